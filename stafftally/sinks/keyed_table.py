@@ -1,0 +1,115 @@
+"""Upserts on plain Parquet, for tables that small batches keep current."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from stafftally.functions.counting import sums
+from stafftally.workspace import list_paths
+
+_SNAPSHOTS, _CHANGES = "snapshots", "changes"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A snapshot plus numbered change sets, merged when the table is read.
+
+    An upsert writes only its own rows, so its cost follows the batch and not the table. A
+    version counts once Spark has marked its folder as complete, and is never touched again: a
+    stopped write leaves the last state readable. Only one job may write to a table at a time.
+
+    Attributes:
+        schema: The table's columns, as a schema string.
+        key: A changed row replaces all earlier rows with equal values in these columns, which
+            must not be null in it. A snapshot may hold repeated and null keys.
+        compact_after: How many change sets may pile up before a new snapshot is written.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str]
+    compact_after: int = 30
+
+    def version(self) -> int | None:
+        """The last complete version, or None if nothing is stored yet."""
+        return max(self._complete("*"), default=None)
+
+    def load(self, rows: DataFrame, version: int | None = None) -> None:
+        """Store `rows` as the table's whole content in `version`, by default the next one."""
+        self._write(rows, _SNAPSHOTS, self._new_version(version))
+
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, delete: Column | None = None
+    ) -> None:
+        """Store one changed row per key as `version`, by default the next one.
+
+        Rows for which `delete` holds remove their key instead.
+        """
+        version = self._new_version(version)
+        deleted = F.lit(False) if delete is None else delete
+        self._write(rows.withColumn("deleted", deleted), _CHANGES, version)
+        if len(self._parts(version)[1]) >= self.compact_after:
+            self._write(self.read(version), _SNAPSHOTS, version)
+
+    def add(self, amounts: DataFrame, version: int | None = None) -> None:
+        """In a table of counts, add `amounts` to the stored values and remove all-zero rows."""
+        stored = self.read()
+        counts = [name for name in stored.columns if name not in self.key]
+        added = amounts.groupBy(*self.key).agg(F.struct(*sums(counts)).alias("added"))
+        totals = added.join(stored, list(self.key), "left").selectExpr(
+            *self.key, *(f"coalesce({name}, 0) + added.{name} AS {name}" for name in counts)
+        )
+        self.upsert(totals, version, delete=F.expr(" AND ".join(f"{n} = 0" for n in counts)))
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that one upsert stored, with their `deleted` flag."""
+        return self._change_sets([version]).drop("version")
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table's rows as of `version`, by default the last one."""
+        snapshots, change_sets = self._parts(version)
+        folders = [self._folder(_SNAPSHOTS, number) for number in snapshots]
+        base = self.spark.read.schema(self.schema).parquet(*folders)
+        if not change_sets:
+            return base
+        changed = self._change_sets(change_sets)
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+        latest = changed.withColumn("age", F.row_number().over(newest_first))
+        current = latest.where("age = 1 AND NOT deleted").select(*base.columns)
+        if not snapshots:
+            return current
+        return current.unionByName(base.join(changed, list(self.key), "left_anti"))
+
+    def _folder(self, kind: str, version: int | str) -> str:
+        return f"{self.path}/{kind}/version={version}"
+
+    def _complete(self, kind: str) -> list[int]:
+        markers = list_paths(self.spark, f"{self._folder(kind, '*')}/_SUCCESS")
+        return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
+
+    def _new_version(self, wanted: int | None) -> int:
+        earliest = max(self._complete("*"), default=-1) + 1
+        if wanted is not None and wanted < earliest:
+            raise ValueError(f"{self.path} already has version {wanted} or a later one")
+        return earliest if wanted is None else wanted
+
+    def _parts(self, version: int | None) -> tuple[list[int], list[int]]:
+        """The snapshot, if there is one, and the later change sets that make up a version."""
+        last = float("inf") if version is None else version
+        snapshots = [number for number in self._complete(_SNAPSHOTS) if number <= last][-1:]
+        first = snapshots[0] + 1 if snapshots else 0
+        return snapshots, [number for number in self._complete(_CHANGES) if first <= number <= last]
+
+    def _change_sets(self, versions: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version bigint")
+        folders = [self._folder(_CHANGES, version) for version in versions]
+        return reader.option("basePath", f"{self.path}/{_CHANGES}").parquet(*folders)
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(self._folder(kind, version))
