@@ -8,9 +8,12 @@ Neighbours are always reduced by aggregates, never gathered, so hubs need no spe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stafftally.operators.relational import lookup
+from stafftally.operators.relational import lookup, union_all
 from stafftally.workspace import materialize, materialize_and_measure
 
+# Communities are settled once fewer than this share of the nodes would still rather move.
+_SETTLED_SHARE = 0.01
+
 
 def both_ways(edges: DataFrame, *carried: str) -> DataFrame:
     """Every edge between two different nodes, and its reverse."""
@@ -104,28 +107,31 @@ def page_rank(
 def communities(nodes: DataFrame, edges: DataFrame, max_passes: int = 20) -> DataFrame:
     """`nodes` with `group`, the least node of their community, and its `group_size`.
 
-    This is label propagation on edges with a `weight`, each given in one direction: nodes keep
-    joining the community that they are tied to most. A node also votes for its own community, as
-    strongly as its heaviest edge, which stops two close nodes from swapping places for ever.
+    This is label propagation on edges with a `weight`, each given in one direction. Nodes start
+    out with their closest neighbour and keep joining the community that they are tied to most.
+    In each pass a different quarter of them waits, or close nodes would swap places for ever.
     """
-    ties = both_ways(edges, "weight")
-    loyalty = ties.groupBy("node", F.col("node").alias("neighbour")).agg(F.max("weight"))
-    ties = materialize(ties.union(loyalty), "ties")
-    leaders = ties.where("node = neighbour").selectExpr("node", "node AS leader")
-    for _ in range(max_passes):
-        votes = (
-            lookup(ties, leaders, ["node"])
-            .groupBy("neighbour", "leader")
-            .agg(F.sum("weight").alias("votes"), F.expr("bool_or(node = neighbour) AS stays"))
+    ties = materialize(both_ways(edges, "weight"), "ties")
+    closest = F.min_by("neighbour", F.struct(-F.col("weight"), "neighbour"))
+    leaders = ties.groupBy("node").agg(F.least("node", closest).alias("leader"))
+    for seed in range(max_passes):
+        votes = lookup(ties, leaders, ["node"]).selectExpr("neighbour AS node", "leader", "weight")
+        standing = leaders.withColumn("current", F.col("leader"))
+        tallies = (
+            union_all([votes, standing])
+            .groupBy("node", "leader")
+            .agg(F.round(F.sum("weight"), 9).alias("votes"), F.max("current").alias("current"))
+            .groupBy("node")
+            .agg(
+                F.max_by("leader", F.struct("votes", "current", "leader")).alias("favourite"),
+                F.max("current").alias("current"),
+            )
         )
-        winner = F.min(F.struct(-F.round("votes", 9), "leader", "stays")).alias("winner")
-        chosen = votes.groupBy(F.col("neighbour").alias("node")).agg(winner)
-        leaders, step = materialize_and_measure(
-            chosen.select("node", "winner.leader", "winner.stays"),
-            "communities",
-            moved=F.count_if(~F.col("stays")),
+        tallies, step = materialize_and_measure(
+            tallies, "communities", restless=F.avg(F.expr("int(favourite != current)"))
         )
-        leaders = leaders.drop("stays")
-        if not step["moved"]:
+        waits = f"pmod(xxhash64({seed}, node), 4) = 0"
+        leaders = tallies.selectExpr("node", f"if({waits}, current, favourite) AS leader")
+        if (step["restless"] or 0) < _SETTLED_SHARE:
             break
     return _named_groups(nodes, leaders)

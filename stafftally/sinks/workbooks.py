@@ -174,7 +174,7 @@ def write_workbooks(
     Returns:
         The stored index: `keys`, file_name and path.
     """
-    planned = _plan_sheets(rows, sheets, keys, style, folder)
+    planned = _plan_sheets(rows, sheets, keys, style, f"{folder}/files")
     # A cell has under 100 bytes of markup, and escaping turns a character into at most 7 bytes.
     row_bytes = F.aggregate("widths", F.lit(100.0), lambda total, width: total + 100 + 7 * width)
     openings = planned.select(

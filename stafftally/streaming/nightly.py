@@ -51,7 +51,7 @@ class LatestRecords(StreamJob):
 class NightlyIntake(StreamJob):
     """Lands each exported row once, and reports repeats and lateness per export day and module."""
 
-    late_after: timedelta = timedelta(hours=24)
+    late_after_hours: int = 24
 
     @property
     def _deliveries(self) -> KeyedTable:
@@ -65,10 +65,10 @@ class NightlyIntake(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         rows = self.arrivals("nightly_records").withColumn("export_date", F.to_date("exported_at"))
         landing = rows.drop("arrival_id", "received_at").dropDuplicates().writeStream
-        is_late = F.col("received_at") - F.col("exported_at") > F.lit(self.late_after)
+        delay = F.col("received_at") - F.col("exported_at")
         deliveries = rows.groupBy("export_date", "module_no").agg(
             F.count("*").alias("delivered_rows"),
-            F.count_if(is_late).alias("late_rows"),
+            F.count_if(delay > timedelta(hours=self.late_after_hours)).alias("late_rows"),
             F.max("received_at").alias("last_received"),
         )
         return {

@@ -16,6 +16,7 @@ SQL_TYPES = {
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
     "array<string>": "VARCHAR[]",
+    "array<double>": "DOUBLE[]",
     "array<bigint>": "BIGINT[]",
 }
 

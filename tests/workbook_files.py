@@ -3,9 +3,13 @@
 import io
 import re
 import zipfile
+from collections import defaultdict
 from xml.dom import minidom
 from xml.sax.saxutils import escape
 
+from stafftally import STANDARD_MODULES
+from stafftally.sources.sheets import owed_tables
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
@@ -58,6 +62,15 @@ def build_workbook(sheets: dict, shared_strings: str = "", properties: str = "")
     return content.getvalue()
 
 
+def complete_set(rows_by_sheet: dict | None = None) -> list[tuple[str, bytes]]:
+    """A tenant's eight files by name, with these rows in the staff, user and program sheets."""
+    books = defaultdict(dict)
+    for sheet in (sheet for table in owed_tables(STANDARD_MODULES) for sheet in table.sheets):
+        rows = [] if sheet.module_no else (rows_by_sheet or {}).get(sheet.name, [])
+        books[sheet.file_name][sheet.name] = [sheet.headers, *rows]
+    return [(name, build_workbook(book)) for name, book in books.items()]
+
+
 def elements(content: bytes, part: str, tag: str) -> list:
     """The XML elements with that tag in one part of a file."""
     xml = zipfile.ZipFile(io.BytesIO(content)).read(part)
