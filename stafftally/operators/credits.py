@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stafftally.functions.counting import sums
-from stafftally.operators.relational import lookup
+from stafftally.operators.relational import hot_keys, lookup, salted_lookup
 from stafftally.specs import COLLAB, OWN, RECORD_KEY
 
 
@@ -72,9 +72,9 @@ def resolve_collaborators(exports: Exports) -> DataFrame:
 
     A row without an account or a record stays, with nulls; one with several of either repeats.
     """
-    scope = exports.scope
+    name = [*exports.scope, "user_name"]
     accounts = exports.accounts.where("is_active = 1").select(
-        *scope, F.col("full_name").alias("user_name"), "email"
+        *exports.scope, F.col("full_name").alias("user_name"), "email"
     )
     days = identified(exports.records).select(
         *exports.record_key,
@@ -82,7 +82,8 @@ def resolve_collaborators(exports: Exports) -> DataFrame:
         F.to_date("modified").alias("modified_date"),
     )
     listed = exports.collaborators.select(*exports.record_key, "user_name")
-    resolved = lookup(lookup(listed, days, exports.record_key), accounts, [*scope, "user_name"])
+    dated = lookup(listed, days, exports.record_key)
+    resolved = salted_lookup(dated, accounts, name, hot_keys(listed, name))
     return resolved.select(*listed.columns, "email", "created_date", "modified_date")
 
 

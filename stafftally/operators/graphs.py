@@ -80,28 +80,26 @@ def page_rank(
     """Each node's `score`, after that many steps from an even start. Scores sum to 1.
 
     A node passes its score on in proportion to its edges' `weight`, or evenly to all nodes if it
-    has no edges. Both inputs are read more than once, so they should be stored tables.
+    has no edges. The edges are read twice, so they should be a stored table.
     """
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("total"))
-    passing = lookup(edges, outgoing, ["node"]).selectExpr(
-        "node", "neighbour", "weight / total AS share"
-    )
+    # The steps shuffle every edge, so they work on whole-number ids instead of the nodes' values.
+    numbered = nodes.select("node", F.monotonically_increasing_id().alias("id"))
+    ids, found = materialize_and_measure(numbered, "node-ids", nodes=F.count("*"))
+    node_count = max(found["nodes"], 1)
+    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("total")).join(ids, "node")
+    passing = lookup(edges, outgoing, ["node"]).join(ids.toDF("neighbour", "to"), "neighbour")
     # An empty edge to itself keeps a node that nobody points to in every step's result.
-    staying = nodes.selectExpr("node", "node AS neighbour", "0.0D AS share")
-    flows, sizes = materialize_and_measure(
-        passing.unionByName(staying), "flows", nodes=F.count_if(F.col("share") == 0)
-    )
-    scores = nodes.selectExpr("node", "0.0D AS inflow")
-    node_count = max(sizes["nodes"], 1)
-    even_share = 1 / node_count
+    staying = ids.selectExpr("id", "id", "0.0D")
+    flows = passing.selectExpr("id", "to", "weight / total AS share").union(staying)
+    flows = materialize(flows, "flows")
+
+    scores, even_share = ids.selectExpr("id", "0.0D AS inflow"), 1 / node_count
     for _ in range(iterations):
         inflow = F.sum((F.col("inflow") + even_share) * F.col("share")) * damping
-        received = lookup(flows, scores, ["node"]).groupBy("neighbour").agg(inflow)
-        scores, step = materialize_and_measure(
-            received.toDF("node", "inflow"), "scores", passed=F.sum("inflow")
-        )
+        received = flows.join(scores, "id", "left").groupBy("to").agg(inflow).toDF("id", "inflow")
+        scores, step = materialize_and_measure(received, "scores", passed=F.sum("inflow"))
         even_share = (1 - (step["passed"] or 0)) / node_count
-    return scores.select("node", (F.col("inflow") + even_share).alias("score"))
+    return ids.join(scores, "id").select("node", (F.col("inflow") + even_share).alias("score"))
 
 
 def communities(nodes: DataFrame, edges: DataFrame, max_passes: int = 20) -> DataFrame:

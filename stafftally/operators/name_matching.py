@@ -110,8 +110,12 @@ def name_suggestions(collaborators: DataFrame, accounts: DataFrame) -> DataFrame
         .agg(F.min("full_name").alias("suggested_name"))
     )
     unknown, candidates = materialize(unknown, "unknown-names"), materialize(candidates, "names")
+    probes = unknown.select("probe").distinct()
+    probes = probes.join(candidates.select("target"), F.col("probe") == F.col("target"), "left")
+    equal = probes.where("target IS NOT NULL").withColumn("edit_distance", F.lit(0))
+    near = near_pairs(probes.where("target IS NULL").select("probe"), candidates.select("target"))
     best = (
-        near_pairs(unknown.select("probe").distinct(), candidates.select("target"))
+        equal.unionByName(near)
         .join(candidates, "target")
         .groupBy("probe")
         .agg(F.min(F.struct("edit_distance", "suggested_name")).alias("best"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from stafftally.functions.counting import sums
-from stafftally.functions.text import fold, strip
+from stafftally.functions.text import WHITE_SPACE, fold, strip
 from stafftally.operators.credits import identified, owned
 from stafftally.operators.relational import lookup
 from stafftally.specs import RECORD_KEY
@@ -67,12 +67,12 @@ def double_entries(records: DataFrame) -> DataFrame:
     """Titles that one person entered under several ids in one module on one day."""
     return (
         owned(records)
+        .where(F.col("created").isNotNull() & F.col("title").rlike(f"[^{WHITE_SPACE}]"))
         .withColumns({"created_date": F.to_date("created"), "title_key": fold("title")})
-        .where("created_date IS NOT NULL AND title_key != ''")
         .groupBy("module_no", "email", "created_date", "title_key")
         .agg(
-            F.count_distinct("record_id").alias("record_count"),
-            F.expr("sort_array(collect_list(DISTINCT record_id)) AS record_ids"),
+            F.size(F.collect_set("record_id")).cast("bigint").alias("record_count"),
+            F.sort_array(F.collect_set("record_id")).alias("record_ids"),
         )
         .where("record_count > 1")
     )

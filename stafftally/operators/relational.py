@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 
 from stafftally.workspace import materialize
 
+# A key is hot from about this many rows on. Those beyond the commonest are left to adaptive
+# execution, like all keys in a plain `lookup`.
+_HOT_ROWS = 50_000
+_MOST_HOT_KEYS = 100
+_SAMPLE_SHARE = 0.002
+_SALTS = 1024
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables; a column that a table lacks is null in its rows."""
@@ -22,11 +29,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     execution split the partition of a hot key over many tasks.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
+    # Keys come coarsest first, but a sort-merge join is fastest with the finest key leading.
+    condition = " AND ".join(f"{key} <=> {aliases[key]}" for key in reversed(keys))
     joined = rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for the keys that are commonest in a sample of `rows`.
+
+    It only steers how work is split, so a key that the sample misjudges changes no result.
+    """
+    key_hash = F.xxhash64(*keys)
+    sampled = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(key_hash).count()
+    commonest = sampled.where(F.col("count") >= _HOT_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
+    return key_hash.isin([row[0] for row in commonest.take(_MOST_HOT_KEYS)])
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "left"
+) -> DataFrame:
+    """A `lookup` that spreads the rows of `hot_keys` over many tasks, copying their matches.
+
+    Adaptive execution splits a partition only if its input is large. That misses a key whose
+    rows each have many matches, such as a shared account that is on every agency's roster.
+    """
+    scatter = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), _SALTS)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_hot, scatter).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(every_salt))
+    return lookup(salted, copied, ["_salt", *keys], how).drop("_salt")
+
+
 def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The full outer join of tables that each hold a key once, with null matching null.
 

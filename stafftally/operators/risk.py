@@ -39,6 +39,7 @@ def _histories(exports: Exports, periods: Sequence[ReportingPeriod]) -> DataFram
         .where("day IS NOT NULL")
         .groupBy("email", "day")
         .agg(*sums(["credits"]), F.bool_or(F.col("credit_role") == OWN).alias("owned"))
+        .repartition("email")
         .select("*", F.inline(F.array(*windows)))
         .withColumn("age", F.expr("if(day < start, datediff(start, day), NULL)"))
     )

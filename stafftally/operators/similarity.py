@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stafftally.parallel import spread
+
 MAX_EDITS = 2
 
 # Deletion signatures grow with the square of a text's length, so longer texts use segments.
@@ -15,10 +17,9 @@ def _deletion_signatures(texts: DataFrame, column: str) -> DataFrame:
     Two texts within two edits share such a remainder, and only near-equal texts do. A deletion
     just past the end removes nothing, which yields the remainders of one deletion and of none.
     """
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    spread = texts.repartition(cores, column)
     return (
-        spread.selectExpr(column, f"explode(sequence(1, length({column}) + 1)) AS i")
+        spread(texts, column)
+        .selectExpr(column, f"explode(sequence(1, length({column}) + 1)) AS i")
         .selectExpr(column, "i", f"overlay({column}, '', i, 1) AS rest")
         .selectExpr(column, "rest", "explode(sequence(i, length(rest) + 1)) AS j")
         .selectExpr(column, "xxhash64(overlay(rest, '', j, 1)) AS signature")

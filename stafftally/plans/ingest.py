@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from stafftally.operators.credits import Exports
 from stafftally.operators.delivery import report_name
-from stafftally.operators.relational import lookup, union_all
+from stafftally.operators.relational import union_all
 from stafftally.operators.rosters import clean_roster, staff_rows
 from stafftally.operators.scorecards import scorecards
+from stafftally.parallel import concurrently
 from stafftally.period import ReportingPeriod
 from stafftally.plans.defaults import RUN_DATE, output_folder
 from stafftally.sinks.monthly import MonthlyTable
 from stafftally.sinks.scorecard_workbooks import write_scorecard_workbooks
 from stafftally.sources import sheets, untyped, workbooks
 from stafftally.sources.tables import InputTables
-from stafftally.specs import LAYOUTS, TOTALS
+from stafftally.specs import LAYOUTS, TOTALS, RosterLayout
 from stafftally.workspace import materialize, write_table
 
 
@@ -101,24 +102,26 @@ def monthly_run_from_workbooks(
     loaded = workbooks.ingest(workbooks.current_files(files), owed)
     failures = union_all([loaded.rejections, workbooks.missing_files(files, owed)])
     failures = MonthlyTable(spark, f"{out_dir}/failed_tenants").replace(period, failures)
-    served = files.select("tenant_id").distinct().join(failures, "tenant_id", "left_anti")
 
+    def of_served(table: DataFrame) -> DataFrame:
+        return table.join(failures, "tenant_id", "left_anti")
+
+    served = of_served(files.select("tenant_id").distinct())
     rows = loaded.tables
     exports = Exports(rows["records"], rows["collaborators"], rows["accounts"], ("tenant_id",))
     rosters = {
-        layout: lookup(
-            clean_roster(rows[layout.name], layout, "tenant_id"), served, ["tenant_id"], "left_semi"
-        )
+        layout: clean_roster(of_served(rows[layout.name]), layout, "tenant_id")
         for layout in LAYOUTS
     }
-    stored = {}
-    for layout, card in scorecards(rosters, exports, modules, period).items():
-        table = MonthlyTable(spark, f"{out_dir}/tenant_{layout.name}_scorecards")
-        stored[layout] = table.replace(period, card)
+    cards = scorecards(rosters, exports, modules, period)
+
+    def export(layout: RosterLayout) -> DataFrame:
         reports = served.withColumn("report_name", report_name(F.lit(layout.name.title())))
         path = f"{out_dir}/tenant_workbooks"
-        write_scorecard_workbooks(stored[layout], reports, layout, modules, period, path)
-    return staff_rows(stored, "tenant_id", keep=[*TOTALS, "zero_entries"])
+        return write_scorecard_workbooks(cards[layout], reports, layout, modules, period, path)
+
+    concurrently(spark, export, cards)
+    return staff_rows(cards, "tenant_id", keep=[*TOTALS, "zero_entries"])
 
 
 def untyped_records_load(

@@ -11,6 +11,7 @@ from stafftally.operators.backfill import staff_totals_by_month
 from stafftally.operators.relational import union_all
 from stafftally.operators.rosters import staff_rows
 from stafftally.operators.scorecards import numbered, scorecards
+from stafftally.parallel import concurrently
 from stafftally.period import ReportingPeriod
 from stafftally.plans.defaults import RUN_DATE, output_folder, recent_periods
 from stafftally.plans.reports import position_scorecard
@@ -20,7 +21,7 @@ from stafftally.sinks.publication import Publication
 from stafftally.sinks.scorecard_workbooks import write_scorecard_workbooks, write_year_workbooks
 from stafftally.sinks.workbooks import summarize_workbooks
 from stafftally.sources.tables import InputTables
-from stafftally.specs import POSITION, TOTALS
+from stafftally.specs import POSITION, TOTALS, RosterLayout
 
 
 def monthly_run(
@@ -36,10 +37,12 @@ def monthly_run(
     out_dir = output_folder(spark, out_dir)
     routes = tables.read("report_routes")
     cards = scorecards(tables.rosters(), tables.exports(), tables.modules(), period)
-    stored = {}
-    for layout, card in cards.items():
+
+    def store(layout: RosterLayout) -> DataFrame:
         table = MonthlyTable(spark, f"{out_dir}/{layout.name}_scorecards")
-        stored[layout] = table.replace(period, numbered(card, layout))
+        return table.replace(period, numbered(cards[layout], layout))
+
+    stored = concurrently(spark, store, cards)
     manifests = MonthlyTable(spark, f"{out_dir}/delivery_manifest")
     manifests.replace(period, delivery.manifest(routes, period))
     totals = staff_rows(stored, keep=[*TOTALS, "zero_entries"])
@@ -120,13 +123,16 @@ def scorecard_workbook_export(
     names = tables.read("report_routes").select(
         "agency_id", delivery.report_name("agency_name").alias("report_name")
     )
-    indexes = []
-    for layout, card in scorecards(rosters, tables.exports(), modules, period).items():
+    cards = scorecards(rosters, tables.exports(), modules, period)
+
+    def export(layout: RosterLayout) -> DataFrame:
         reports = names.join(rosters[layout].select("agency_id").distinct(), "agency_id")
-        index = write_scorecard_workbooks(card, reports, layout, modules, period, path)
+        index = write_scorecard_workbooks(cards[layout], reports, layout, modules, period, path)
         name_cell = F.lit(list(layout.headers).index("staff_name"))
-        indexes.append(index.withColumns({"layout": F.lit(layout.name), "name_cell": name_cell}))
-    return summarize_workbooks(union_all(indexes), F.col("name_cell")).select(
+        return index.withColumns({"layout": F.lit(layout.name), "name_cell": name_cell})
+
+    written = union_all(concurrently(spark, export, cards).values())
+    return summarize_workbooks(written, F.col("name_cell")).select(
         "agency_id",
         "layout",
         "file_name",

@@ -14,6 +14,7 @@ from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from stafftally.functions.counting import quoted
 from stafftally.operators.scorecards import needed_widths
+from stafftally.parallel import spread
 from stafftally.sinks.xlsx import NAMESPACE, pack_workbooks
 from stafftally.sources.xlsx import BOOLEAN, NUMBER, decode_workbooks
 from stafftally.workspace import materialize, qualified_path, write_table
@@ -177,24 +178,22 @@ def write_workbooks(
     planned = _plan_sheets(rows, sheets, keys, style, f"{folder}/files")
     # A cell has under 100 bytes of markup, and escaping turns a character into at most 7 bytes.
     row_bytes = F.aggregate("widths", F.lit(100.0), lambda total, width: total + 100 + 7 * width)
-    openings = planned.select(
+    sheet = F.struct(
         "path",
-        "sheet_no",
-        "sheet_name",
-        _opening_xml(style).alias("opening_xml"),
+        F.col("sheet_no").alias("number"),
+        F.col("sheet_name").alias("name"),
         _closing_xml(style).alias("closing_xml"),
         (row_bytes * F.col("sheet_rows") >= 2**31).alias("huge"),
     )
+    openings = planned.select("path", "sheet_no", sheet.alias("sheet"), _opening_xml(style).alias("xml"))
     placed = rows.join(planned.select(*keys, "sheet_no", "path"), [*keys, "sheet_no"])
-    in_sheet = Window.partitionBy("path", "sheet_no").orderBy(F.isnull("opening_xml"), *order)
+    in_sheet = Window.partitionBy("path", "sheet_no").orderBy(F.isnull("sheet"), *order)
     pieces = (
-        placed.unionByName(openings, allowMissingColumns=True)
-        .repartition("path")
+        spread(placed.unionByName(openings, allowMissingColumns=True), "path")
         .withColumn("sheet_row", F.row_number().over(in_sheet))
         .sortWithinPartitions("path", "sheet_no", "sheet_row")
         .withColumn("sheet_row", F.col("sheet_row").cast("string"))
-        .withColumn("xml", F.coalesce("opening_xml", _row_xml(style, rows.schema)))
-        .select("path", "sheet_no", "sheet_name", "xml", "closing_xml", "huge")
+        .select("sheet", F.coalesce("xml", _row_xml(style, rows.schema)).alias("xml"))
     )
     pack_workbooks(pieces)
     return write_table(planned.select(*keys, "file_name", "path").distinct(), f"{folder}/index")
@@ -209,8 +208,7 @@ def summarize_workbooks(index: DataFrame, name_position: Column) -> DataFrame:
     counts from 0.
     """
     files = index.withColumns({"file_path": F.col("path"), "header_row": F.lit(1)})
-    cores = index.sparkSession.sparkContext.defaultParallelism
-    decoded = decode_workbooks(files.repartition(cores, "path"))
+    decoded = decode_workbooks(spread(files, "path"))
 
     def cells_of(kind: str) -> Column:
         return F.filter("cells", lambda _, i: F.substring("kinds", i + 1, 1) == kind)

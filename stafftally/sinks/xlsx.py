@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stafftally.files import replace_file, ship_with_tasks
@@ -42,6 +43,7 @@ _STYLES = f"""<styleSheet xmlns="{NAMESPACE}">
 _UNWRITABLE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]")
 _BANNED_IN_SHEET_NAMES = re.compile(r"[\x00-\x1f\U0000fffe\U0000ffff\[\]:*?/\\]")
 _MAX_SHEET_NAME = 31
+_COMPRESSION = {"compression": zipfile.ZIP_DEFLATED, "compresslevel": 3}
 
 
 def legal_sheet_name(name: str) -> str:
@@ -88,37 +90,41 @@ def _package_parts(sheet_names: Sequence[str]) -> dict[str, str]:
     }
 
 
-def _pack(path: str, pieces: Iterable[dict]) -> None:
-    """Stream one file's pieces into its archive, holding no more than a batch in memory."""
+def _pack(path: str, chunks: Iterable[tuple[dict, str]]) -> None:
+    """Stream one file's sheets into its archive, holding no more than a batch in memory."""
     sheet_names = []
-    with replace_file(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
-        for _, sheet in groupby(pieces, itemgetter("sheet_no")):
-            opening = next(sheet)
-            sheet_names.append(legal_sheet_name(opening["sheet_name"]))
+    with replace_file(path) as out, zipfile.ZipFile(out, "w", **_COMPRESSION) as archive:
+        for sheet, sheet_chunks in groupby(chunks, itemgetter(0)):
+            sheet_names.append(legal_sheet_name(sheet["name"]))
             part = f"xl/worksheets/sheet{len(sheet_names)}.xml"
-            with archive.open(part, "w", force_zip64=opening["huge"]) as stream:
-                stream.write(_encode(_DECLARATION + opening["xml"]))
-                stream.writelines(_encode(piece["xml"]) for piece in sheet)
-                stream.write(_encode(opening["closing_xml"]))
+            texts = chain([_DECLARATION], map(itemgetter(1), sheet_chunks), [sheet["closing_xml"]])
+            with archive.open(part, "w", force_zip64=sheet["huge"]) as stream:
+                for xml in texts:
+                    stream.write(_UNWRITABLE.sub(lambda c: f"_x{ord(c[0]):04X}_", xml).encode())
         for part, xml in _package_parts(sheet_names).items():
             archive.writestr(part, _DECLARATION + xml)
 
 
-def _encode(xml: str) -> bytes:
-    return _UNWRITABLE.sub(lambda match: f"_x{ord(match[0]):04X}_", xml).encode()
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, str]]:
+    """The pieces joined into one text per sheet and batch, each with the sheet it belongs to."""
+    sheet = None
+    for batch in batches:
+        openings = pc.indices_nonzero(batch["sheet"].is_valid()).to_pylist()
+        for start, end in pairwise(sorted({0, *openings, batch.num_rows})):
+            sheet = batch["sheet"][start].as_py() or sheet
+            yield sheet, "".join(batch["xml"][start:end].to_pylist())
 
 
 def pack_workbooks(pieces: DataFrame) -> int:
-    """Write one file per `path` and return how many there are.
+    """Write the files that the pieces make up, and return how many there are.
 
-    A file's pieces must lie together and in order. Each has path, sheet_no and xml. A sheet's
-    first piece also has sheet_name, closing_xml and `huge`, true if the sheet may exceed 2 GB.
+    A file's pieces must lie together and in order. Each has `xml`. The first piece of a sheet
+    also has `sheet`: path, number, name, closing_xml and `huge`, true if it may exceed 2 GB.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for path, file_pieces in groupby(rows, itemgetter("path")):
-            _pack(path, file_pieces)
+        for path, chunks in groupby(_chunks(batches), lambda chunk: chunk[0]["path"]):
+            _pack(path, chunks)
             yield pa.record_batch({"path": [path]})
 
     return pieces.mapInArrow(pack, "path string").count()

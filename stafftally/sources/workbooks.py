@@ -53,7 +53,7 @@ def missing_files(files: DataFrame, tables: Sequence[SheetTable]) -> DataFrame:
     )
 
 
-def _spread(files: DataFrame) -> DataFrame:
+def _dealt_out(files: DataFrame) -> DataFrame:
     """Deal the files out to all cores if they are stored in too few pieces to keep them busy."""
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.isStreaming or len(files.inputFiles()) < cores:
@@ -76,7 +76,7 @@ def _wanted(tables: Sequence[SheetTable]) -> Column:
 
 
 def _decode(files: DataFrame, tables: Sequence[SheetTable], with_rows: bool) -> DataFrame:
-    named = _spread(files.where(F.col("file_name").isin(file_names(tables))))
+    named = _dealt_out(files.where(F.col("file_name").isin(file_names(tables))))
     return xlsx.decode_workbooks(named.withColumn("wanted", _wanted(tables)), with_rows)
 
 
@@ -115,7 +115,7 @@ def layout_problems(files: DataFrame, tables: Sequence[SheetTable]) -> DataFrame
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Per file name, sheet and header: how many files have it, in which columns and when."""
-    raw = _spread(files.select("file_id", "file_name", "header_row", "received_at", "file_bytes"))
+    raw = _dealt_out(files.select("file_id", "file_name", "header_row", "received_at", "file_bytes"))
     summaries = xlsx.decode_workbooks(raw, with_rows=False)
     outlines = summaries.select("file_name", "received_at", F.inline("sheets"))
     sheets = materialize(outlines.withColumnRenamed("name", "sheet_name"), "sheet-headers")

@@ -12,8 +12,11 @@ import re
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
+from functools import cache
 from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,19 +48,26 @@ _DECODED = pa.schema(
 )
 _INPUTS = ("file_bytes", "file_path", "header_row", "wanted")
 _BATCH_ROWS = 10_000
+_MAX_COLUMNS = 16_384
 _NO_CELL = (None, ABSENT)
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
-def _text_of(item: ElementTree.Element) -> str:
-    """A string item's text: its runs joined, without phonetic hints."""
-    pieces = [
-        piece.text or ""
-        for child in item
-        for piece in (child if child.tag.endswith("}r") else (child,))
-        if piece.tag.endswith("}t")
-    ]
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), "".join(pieces))
+def _items(stream: IO[bytes], holder: str, document: Element) -> Iterator[Element]:
+    """Stream the children of the element at the path `holder`; the rest is put in `document`."""
+    builder = ElementTree.TreeBuilder()
+    top = builder.start("top", {})
+    parser, chunk_bytes, parent = ElementTree.XMLParser(target=builder), 2**10, None
+    while chunk := stream.read(chunk_bytes):
+        parser.feed(chunk)
+        chunk_bytes = min(4 * chunk_bytes, 2**15)
+        parent = top.find(holder) if parent is None else parent
+        if parent is not None:
+            yield from parent[:-1]
+            del parent[:-1]
+    parser.close()
+    document.extend(top)
+    yield from top.iterfind(f"{holder}/*")
 
 
 def _number_text(written: str) -> str:
@@ -69,12 +79,12 @@ def _number_text(written: str) -> str:
     return str(int(number)) if is_whole else written
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
-    if not 1 <= number <= 16_384:
-        raise ValueError(f"bad cell address {address!r}")
+    if not 1 <= number <= _MAX_COLUMNS:
+        raise ValueError(f"bad column {letters!r}")
     return number
 
 
@@ -94,11 +104,15 @@ class _Workbook:
         }
         from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
         self._number_kind = NUMBER_1904 if from_1904 else NUMBER
-        self._strings = [
-            _text_of(element)
+        namespace = book.tag.removesuffix("workbook")
+        self._value_tag, self._text_tag, self._run_tag = (namespace + tag for tag in "vtr")
+        self._column_number = cache(_column_number)
+        self._strings = []
+        self._unread_strings = (
+            self._text(item)
             for part in self._targets(main, "/sharedStrings").values()
-            for element in self._elements(part, ("}si",))
-        ]
+            for item in _items(self._archive.open(part), "{*}sst", Element("unused"))
+        )
 
     def _targets(self, part: str, kind: str) -> dict[str, str]:
         """The parts of one kind that `part` links to, by link id."""
@@ -110,46 +124,50 @@ class _Workbook:
             if link.get("Type").endswith(kind)
         }
 
-    def _elements(self, part: str, tags: tuple[str, ...]) -> Iterator[ElementTree.Element]:
-        with self._archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(tags):
-                    yield element
-                    element.clear()
-
-    def _cell(self, cell: ElementTree.Element) -> tuple[str | None, str]:
-        stored_as = cell.get("t", "n")
-        for child in cell:
-            if child.tag.endswith("}is"):
-                return _text_of(child), TEXT
-            if child.tag.endswith("}v") and child.text:
-                if stored_as == "n":
-                    return _number_text(child.text), self._number_kind
-                if stored_as == "b":
-                    return str(child.text in ("1", "true")), BOOLEAN
-                return self._strings[int(child.text)] if stored_as == "s" else child.text, TEXT
-        return _NO_CELL
-
-    def rows(self, outline: dict) -> Iterator[tuple[int, ElementTree.Element]]:
-        """The numbered rows of the outline's sheet. View settings are noted in the outline."""
-        row_no = 0
-        for element in self._elements(self.sheets[outline["name"]], ("}row", "}pane", "Filter")):
-            if element.tag.endswith("}row"):
-                row_no = int(element.get("r", row_no + 1))
-                if not 0 < row_no < 2**31:
-                    raise ValueError(f"bad row number {row_no}")
-                yield row_no, element
-            elif element.tag.endswith("}autoFilter"):
-                outline["filter_range"] = element.get("ref")
-            elif element.get("state") == "frozen":
-                outline["frozen_columns"] = min(int(float(element.get("xSplit", 0))), 16_384)
-
-    def cells(self, row: ElementTree.Element, columns: Sequence[int] | None) -> list[tuple]:
+    def _text(self, item: Element) -> str:
+        """A string item's text: its runs joined, without phonetic hints."""
+        text = item.findtext(self._text_tag, "")
+        for run in item.findall(self._run_tag):
+            text += run.findtext(self._text_tag, "")
+        if "_x" not in text:
+            return text
+        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+
+    def _shared_string(self, index: int) -> str:
+        if index >= len(self._strings):
+            self._strings += islice(self._unread_strings, index + 1 - len(self._strings))
+        return self._strings[index]
+
+    def _cell(self, cell: Element) -> tuple[str | None, str]:
+        stored_as, value = cell.get("t", "n"), cell.findtext(self._value_tag)
+        if not value:
+            is_inline = stored_as == "inlineStr" and len(cell)
+            return (self._text(cell[-1]), TEXT) if is_inline else _NO_CELL
+        if stored_as == "n":
+            return _number_text(value), self._number_kind
+        if stored_as == "b":
+            return str(value in ("1", "true")), BOOLEAN
+        return self._shared_string(int(value)) if stored_as == "s" else value, TEXT
+
+    def rows(self, outline: dict) -> Iterator[tuple[int, Element]]:
+        """The numbered rows of the outline's sheet. After the last, its view settings are noted."""
+        row_no, rest = 0, Element("sheet")
+        for row in _items(self._archive.open(self.sheets[outline["name"]]), "*/{*}sheetData", rest):
+            row_no = int(row.get("r", row_no + 1))
+            if not 0 < row_no < 2**31:
+                raise ValueError(f"bad row number {row_no}")
+            yield row_no, row
+        for pane in rest.iterfind(".//{*}pane[@state='frozen']"):
+            outline["frozen_columns"] = int(float(pane.get("xSplit", 0))) % _MAX_COLUMNS
+        for row_filter in rest.iterfind("*/{*}autoFilter"):
+            outline["filter_range"] = row_filter.get("ref")
+
+    def cells(self, row: Element, columns: Sequence[int] | None) -> list[tuple]:
         """The (text, kind) of the row's cells in those columns, or up to its last cell."""
         found, column = {}, 0
         for cell in row:
-            address = cell.get("r")
-            column = _column_number(address) if address else column + 1
+            letters = cell.get("r", "").rstrip("0123456789")
+            column = self._column_number(letters) if letters else column + 1
             found[column] = cell
         if columns is None:
             columns = range(1, max(found, default=0) + 1)
