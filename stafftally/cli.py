@@ -16,7 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stafftally import streaming
 from stafftally.period import ReportingPeriod
-from stafftally.plans import audits, ingest, insights, network, nightly, publishing, reports
+from stafftally.plans import (
+    audits,
+    ingest,
+    insights,
+    network,
+    nightly,
+    publishing,
+    reports,
+    tenants,
+)
 from stafftally.session import build_session
 from stafftally.sources.tables import InputTables
 
@@ -28,7 +37,7 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs in `stafftally.plans`, by name."""
     return {
         name: job
-        for module in (publishing, ingest, reports, audits, insights, network, nightly)
+        for module in (publishing, tenants, ingest, reports, audits, insights, network, nightly)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

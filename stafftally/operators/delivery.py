@@ -52,3 +52,25 @@ def manifest(routes: DataFrame, period: ReportingPeriod, title: str = REPORT_TIT
             "attachment_name",
         )
     )
+
+
+def delivery_gaps(staff: DataFrame, routes: DataFrame) -> DataFrame:
+    """The agencies whose report would not arrive, each with the first `gap` that applies.
+
+    'no_route': staff but no route. 'no_report': a route but no staff, so nothing to attach.
+    'no_recipient' and 'no_sender': a route that lacks them.
+    """
+    sizes = staff.groupBy("agency_id").agg(F.count("*").alias("staff_rows"))
+    recipients = F.size(F.concat(comma_list("send_to"), comma_list("cc")))
+    gap = (
+        F.when(F.isnull("agency_name"), "no_route")
+        .when(F.col("staff_rows") == 0, "no_report")
+        .when(recipients == 0, "no_recipient")
+        .when(F.size(comma_list("send_from")) == 0, "no_sender")
+    )
+    return (
+        routes.join(sizes, "agency_id", "full")
+        .fillna({"staff_rows": 0})
+        .select("agency_id", "agency_name", "staff_rows", gap.alias("gap"))
+        .where("gap IS NOT NULL")
+    )

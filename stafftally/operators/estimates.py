@@ -1,4 +1,4 @@
-"""Quick answers from mergeable sketches, whose size does not grow with the data."""
+"""Quick overviews of a whole export, for questions where a close answer is enough."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from stafftally.functions.counting import sums
 from stafftally.functions.dates import month_start, whole_seconds_between
 from stafftally.operators.credits import Exports, credits_by, identified
 from stafftally.operators.relational import lookup
+from stafftally.parallel import task_count
 
 # 2^14 registers give a standard error of 0.8% on distinct counts.
 _DISTINCT_PRECISION = 14
@@ -38,6 +39,8 @@ def edit_lag_quantiles(records: DataFrame) -> DataFrame:
     edited = identified(records).where("modified > created")
     lags = edited.withColumn("lag", whole_seconds_between(F.col("created"), F.col("modified")))
     quantiles = F.percentile_approx("lag", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    # Each task's summary is merged in one place, so their number must not follow the input size.
+    lags = lags.coalesce(task_count(records.sparkSession))
     return lags.rollup("module_no").agg(
         F.count("*").alias("edited_rows"),
         *(quantiles[place].alias(f"lag_p{percent}") for place, percent in enumerate(percents)),

@@ -1,4 +1,4 @@
-"""Where matching people by display name loses or inflates credits, and how to mend it."""
+"""Where matching people by name and email loses or inflates credits, and how to mend it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from stafftally.operators import credits
 from stafftally.operators.credits import Exports
 from stafftally.operators.graphs import connected_components
 from stafftally.operators.relational import lookup, union_all
-from stafftally.operators.similarity import near_pairs
+from stafftally.operators.similarity import with_nearest
 from stafftally.period import ReportingPeriod
 from stafftally.specs import RECORD_KEY
 from stafftally.workspace import materialize
@@ -104,25 +104,25 @@ def name_suggestions(collaborators: DataFrame, accounts: DataFrame) -> DataFrame
         .where("known IS NULL")
         .select("user_name", "collaborator_rows", fold(composed("user_name")).alias("probe"))
     )
-    candidates = (
-        named.where("is_active = 1")
-        .groupBy(fold(composed("full_name")).alias("target"))
-        .agg(F.min("full_name").alias("suggested_name"))
-    )
-    unknown, candidates = materialize(unknown, "unknown-names"), materialize(candidates, "names")
-    probes = unknown.select("probe").distinct()
-    probes = probes.join(candidates.select("target"), F.col("probe") == F.col("target"), "left")
-    equal = probes.where("target IS NOT NULL").withColumn("edit_distance", F.lit(0))
-    near = near_pairs(probes.where("target IS NULL").select("probe"), candidates.select("target"))
-    best = (
-        equal.unionByName(near)
-        .join(candidates, "target")
-        .groupBy("probe")
-        .agg(F.min(F.struct("edit_distance", "suggested_name")).alias("best"))
-    )
-    return lookup(unknown, best, ["probe"]).select(
-        "user_name", "collaborator_rows", "best.suggested_name", "best.edit_distance"
+    candidates = named.where("is_active = 1").select(
+        fold(composed("full_name")).alias("target"), F.col("full_name").alias("suggestion")
     )
+    return with_nearest(unknown, candidates).withColumnRenamed("suggestion", "suggested_name")
+
+
+def email_suggestions(staff: DataFrame, accounts: DataFrame) -> DataFrame:
+    """For each staff email that no account has, the likely intended one within two edits.
+
+    Case is ignored. Only active accounts that are on no roster are suggested, since an address
+    that a colleague is listed under is no correction.
+    """
+    known = accounts.select("email").distinct()
+    unknown = lookup(staff.where("email != ''"), known, ["email"], "left_anti")
+    active = credits.active_names(accounts).select("email").distinct()
+    unlisted = active.join(staff.select("email").distinct(), "email", "left_anti")
+    candidates = unlisted.select(fold("email").alias("target"), F.col("email").alias("suggestion"))
+    suggested = with_nearest(unknown.withColumn("probe", fold("email")), candidates)
+    return suggested.withColumnRenamed("suggestion", "suggested_email")
 
 
 def identity_clusters(

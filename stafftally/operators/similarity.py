@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stafftally.operators.relational import lookup
 from stafftally.parallel import spread
+from stafftally.workspace import materialize
 
 MAX_EDITS = 2
 
@@ -69,3 +71,25 @@ def near_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
         .select("probe", "target", distance.alias("edit_distance"))
         .where("edit_distance >= 0")
     )
+
+
+def with_nearest(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Replace each row's `probe` by the nearest `suggestion` and its edit_distance, or by nulls.
+
+    `candidates` pairs a `target` to compare with the suggestion to give; ties go to the least.
+    Probes that equal a target are settled first, which spares most of the signatures.
+    """
+    candidates = candidates.groupBy("target").agg(F.min("suggestion").alias("suggestion"))
+    rows, candidates = materialize(rows, "probes"), materialize(candidates, "targets")
+    targets = candidates.select("target")
+    probes = rows.select("probe").distinct().join(targets, F.expr("probe = target"), "left")
+    equal = probes.where("target IS NOT NULL").withColumn("edit_distance", F.lit(0))
+    near = near_pairs(probes.where("target IS NULL").select("probe"), targets)
+    best = (
+        equal.unionByName(near)
+        .join(candidates, "target")
+        .groupBy("probe")
+        .agg(F.min(F.struct("edit_distance", "suggestion")).alias("best"))
+    )
+    kept = rows.drop("probe").columns
+    return lookup(rows, best, ["probe"]).select(*kept, "best.suggestion", "best.edit_distance")

@@ -7,16 +7,19 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks to fill the cluster: one per core, or the configured shuffle width if wider."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows out by key to at least as many tasks as there are cores.
+    """Deal the rows out by key over the whole cluster.
 
     Adaptive execution sizes tasks by their input bytes. This is for steps whose cost lies
     elsewhere: in Python, or in rows that multiply.
     """
-    spark = rows.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    tasks = max(spark.sparkContext.defaultParallelism, int(configured))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def concurrently[Item, Result](

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stafftally.operators import name_matching, reconciliation, record_quality, rosters
+from stafftally.operators import delivery, name_matching, reconciliation, record_quality, rosters
 from stafftally.period import ReportingPeriod
 from stafftally.plans.defaults import RUN_DATE, output_folder
 from stafftally.sources.tables import InputTables
@@ -104,6 +104,18 @@ def collaborator_name_suggestions(spark: SparkSession, data_dir: str) -> DataFra
     return name_matching.name_suggestions(read("record_collaborators"), read("user_accounts"))
 
 
+def roster_email_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely intended address for each staff email that matches no account."""
+    tables = InputTables(spark, data_dir)
+    return name_matching.email_suggestions(tables.staff_emails(), tables.read("user_accounts"))
+
+
+def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agencies whose report would reach nobody, or whose mail would have no report."""
+    tables = InputTables(spark, data_dir)
+    return delivery.delivery_gaps(tables.staff(), tables.read("report_routes"))
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that probably belong to one person, across changes of email and name."""
     read = InputTables(spark, data_dir).read

@@ -181,6 +181,17 @@ SELECT *, exact_credits = 0 AND lenient_credits > 0 AS wrongly_flagged FROM (
     FROM people p)
 """
 
+DELIVERY_GAPS = f"""
+WITH {STAFF}
+SELECT agency_id, agency_name, count(email) AS staff_rows,
+       CASE WHEN agency_name IS NULL THEN 'no_route'
+            WHEN count(email) = 0 THEN 'no_report'
+            WHEN regexp_full_match(concat(send_to, cc), '(,|{SPACE})*') THEN 'no_recipient'
+            WHEN regexp_full_match(concat(send_from), '(,|{SPACE})*') THEN 'no_sender' END AS gap
+FROM report_routes FULL JOIN staff USING (agency_id)
+GROUP BY agency_id, agency_name, send_from, send_to, cc HAVING gap IS NOT NULL
+"""
+
 IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE named AS (
     SELECT agency_id, email, full_name AS name FROM user_accounts

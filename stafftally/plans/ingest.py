@@ -1,24 +1,14 @@
-"""Jobs that start from raw workbooks or untyped text."""
+"""Jobs that check raw workbooks or untyped text and load them into typed tables."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stafftally.operators.credits import Exports
-from stafftally.operators.delivery import report_name
 from stafftally.operators.relational import union_all
-from stafftally.operators.rosters import clean_roster, staff_rows
-from stafftally.operators.scorecards import scorecards
-from stafftally.parallel import concurrently
-from stafftally.period import ReportingPeriod
-from stafftally.plans.defaults import RUN_DATE, output_folder
-from stafftally.sinks.monthly import MonthlyTable
-from stafftally.sinks.scorecard_workbooks import write_scorecard_workbooks
+from stafftally.plans.defaults import output_folder
 from stafftally.sources import sheets, untyped, workbooks
 from stafftally.sources.tables import InputTables
-from stafftally.specs import LAYOUTS, TOTALS, RosterLayout
 from stafftally.workspace import materialize, write_table
 
 
@@ -75,7 +65,7 @@ def workbook_rosters_ingest(
 ) -> DataFrame:
     """Load both staff sheets of all tenants into one raw roster table."""
     path = f"{output_folder(spark, out_dir)}/rosters"
-    wanted = [sheets.POSITION_SHEETS, sheets.PERSON_SHEETS]
+    wanted = sheets.roster_sheets()
     loaded = _load(InputTables(spark, data_dir), wanted, path)
     rosters = union_all(
         rows.withColumn("layout", F.lit(table.name))
@@ -85,45 +75,6 @@ def workbook_rosters_ingest(
     return write_table(rosters.select("file_id", "layout", "sheet_row", "tenant_id", *details), path)
 
 
-def monthly_run_from_workbooks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
-) -> DataFrame:
-    """Turn each tenant's eight raw workbooks into its two formatted scorecard workbooks.
-
-    Only a tenant's latest file of each name counts, and nothing matches across tenants. A tenant
-    with a missing or rejected file is listed in failed_tenants and stops no other. Returns every
-    served staff row's totals.
-    """
-    tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
-    out_dir = output_folder(spark, out_dir)
-    files, modules = tables.read("export_workbooks"), tables.modules()
-    owed = sheets.owed_tables(modules)
-
-    loaded = workbooks.ingest(workbooks.current_files(files), owed)
-    failures = union_all([loaded.rejections, workbooks.missing_files(files, owed)])
-    failures = MonthlyTable(spark, f"{out_dir}/failed_tenants").replace(period, failures)
-
-    def of_served(table: DataFrame) -> DataFrame:
-        return table.join(failures, "tenant_id", "left_anti")
-
-    served = of_served(files.select("tenant_id").distinct())
-    rows = loaded.tables
-    exports = Exports(rows["records"], rows["collaborators"], rows["accounts"], ("tenant_id",))
-    rosters = {
-        layout: clean_roster(of_served(rows[layout.name]), layout, "tenant_id")
-        for layout in LAYOUTS
-    }
-    cards = scorecards(rosters, exports, modules, period)
-
-    def export(layout: RosterLayout) -> DataFrame:
-        reports = served.withColumn("report_name", report_name(F.lit(layout.name.title())))
-        path = f"{out_dir}/tenant_workbooks"
-        return write_scorecard_workbooks(cards[layout], reports, layout, modules, period, path)
-
-    concurrently(spark, export, cards)
-    return staff_rows(cards, "tenant_id", keep=[*TOTALS, "zero_entries"])
-
-
 def untyped_records_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stafftally.period import ReportingPeriod
-from stafftally.workspace import write_table
+from stafftally.workspace import list_paths, write_table
 
 
 def month_folder(path: str, period: ReportingPeriod) -> str:
@@ -32,14 +32,14 @@ class MonthlyTable:
 
     def replace_all(self, periods: Sequence[ReportingPeriod], rows: DataFrame) -> DataFrame:
         """Like `replace` for several months in one job; `rows` say their report_month."""
-        seen = Observation()
-        writer = rows.observe(seen, F.collect_set("report_month").alias("months")).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        earlier_files = {period: self._files(period) for period in periods}
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("report_month").parquet(self.path)
-        for period in periods:
-            if period.key not in seen.get["months"]:
+        for period, files in earlier_files.items():
+            if files & self._files(period):
                 self.replace(period, rows.limit(0))
-        return self.read().where(F.col("report_month").isin([period.key for period in periods]))
+        stored = self.spark.read.schema(rows.schema).parquet(self.path).select(*rows.columns)
+        return stored.where(F.col("report_month").isin([period.key for period in periods]))
 
     def read(self) -> DataFrame:
         """All months, with report_month as the first column."""
@@ -50,3 +50,6 @@ class MonthlyTable:
     def read_month(self, period: ReportingPeriod) -> DataFrame:
         """The rows of one month."""
         return self.spark.read.parquet(month_folder(self.path, period))
+
+    def _files(self, period: ReportingPeriod) -> set[str]:
+        return set(list_paths(self.spark, f"{month_folder(self.path, period)}/*.parquet"))

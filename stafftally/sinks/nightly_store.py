@@ -9,7 +9,7 @@ from stafftally.operators.counts import activity_counts
 from stafftally.operators.credits import Exports
 from stafftally.operators.versions import PRECEDENCE, STATE, count_changes, latest_versions
 from stafftally.period import ReportingPeriod
-from stafftally.sinks.keyed_table import KeyedTable
+from stafftally.sinks.versioned import KeyedTable
 from stafftally.sinks.monthly import month_folder
 from stafftally.sources.tables import declared_schema
 from stafftally.specs import MEASURE_NAMES, RECORD_KEY

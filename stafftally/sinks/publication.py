@@ -12,7 +12,7 @@ from stafftally.operators.counts import partial_counts, staff_totals
 from stafftally.operators.credits import Exports
 from stafftally.operators.delivery import mails
 from stafftally.period import ReportingPeriod
-from stafftally.sinks.keyed_table import KeyedTable
+from stafftally.sinks.versioned import KeyedTable
 from stafftally.sinks.monthly import MonthlyTable
 from stafftally.sources.tables import InputTables
 from stafftally.specs import WINDOW_TOTALS

@@ -4,9 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from stafftally.specs import ModuleSpec
+from stafftally.specs import PERSON, POSITION, ModuleSpec
 
 STAFF_WORKBOOK = "Staff_List.xlsx"
+POSITION_SHEET = "Position Staff List"
+PERSON_SHEET = "Person Staff List"
 USER_WORKBOOK = "User_Export.xlsx"
 
 
@@ -38,16 +40,6 @@ class SheetTable:
     sheets: tuple[Sheet, ...]
 
 
-POSITION_SHEETS = SheetTable(
-    "position",
-    dict.fromkeys(("unit", "job_class", "staff_name", "email"), CellType.TEXT),
-    (Sheet(STAFF_WORKBOOK, "Position Staff List", ("UNIT #", "JOB CLASS", "NAME", "E-MAIL")),),
-)
-PERSON_SHEETS = SheetTable(
-    "person",
-    dict.fromkeys(("last_name", "first_name", "email"), CellType.TEXT),
-    (Sheet(STAFF_WORKBOOK, "Person Staff List", ("Last Name", "First Name", "Email Address")),),
-)
 ACCOUNT_SHEETS = SheetTable(
     "accounts",
     {"full_name": CellType.TEXT, "email": CellType.TEXT, "is_active": CellType.FLAG},
@@ -55,6 +47,26 @@ ACCOUNT_SHEETS = SheetTable(
 )
 
 
+def roster_sheets(
+    file_name: str = STAFF_WORKBOOK,
+    position_sheet: str = POSITION_SHEET,
+    person_sheet: str = PERSON_SHEET,
+) -> list[SheetTable]:
+    """The two staff lists, named like their layouts. Organisations name these sheets freely."""
+    return [
+        SheetTable(
+            POSITION.name,
+            dict.fromkeys(("unit", "job_class", "staff_name", "email"), CellType.TEXT),
+            (Sheet(file_name, position_sheet, ("UNIT #", "JOB CLASS", "NAME", "E-MAIL")),),
+        ),
+        SheetTable(
+            PERSON.name,
+            dict.fromkeys(("last_name", "first_name", "email"), CellType.TEXT),
+            (Sheet(file_name, person_sheet, ("Last Name", "First Name", "Email Address")),),
+        ),
+    ]
+
+
 def record_sheets(modules: Sequence[ModuleSpec]) -> SheetTable:
     """The modules' data sheets, each with its own name for the id."""
     columns = {
@@ -80,15 +92,14 @@ def collaborator_sheets(modules: Sequence[ModuleSpec]) -> SheetTable:
     return SheetTable("collaborators", columns, sheets)
 
 
+def export_sheets(modules: Sequence[ModuleSpec]) -> list[SheetTable]:
+    """The application's exports: accounts, records and collaborators."""
+    return [ACCOUNT_SHEETS, record_sheets(modules), collaborator_sheets(modules)]
+
+
 def owed_tables(modules: Sequence[ModuleSpec]) -> list[SheetTable]:
     """Everything that a monthly run reads from a tenant's workbooks."""
-    return [
-        POSITION_SHEETS,
-        PERSON_SHEETS,
-        ACCOUNT_SHEETS,
-        record_sheets(modules),
-        collaborator_sheets(modules),
-    ]
+    return roster_sheets() + export_sheets(modules)
 
 
 def file_names(tables: Iterable[SheetTable]) -> list[str]:

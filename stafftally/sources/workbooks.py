@@ -24,17 +24,30 @@ FILE_COLUMNS = ("file_id", "tenant_id", "file_name")
 _EPOCH_1904 = date(1904, 1, 1)
 
 
-def read_workbook_folder(spark: SparkSession, folder: str, header_row: int = 1) -> DataFrame:
-    """The files kept as `<folder>/tenant_id=<n>/<name>.xlsx`, as a table of raw files."""
+def _by_file_name(values: Mapping[str, object], value_type: str) -> Column:
+    """The entry of a small Python mapping for each row's file_name."""
+    return F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")[F.col("file_name")]
+
+
+def read_workbook_folder(
+    spark: SparkSession, folder: str, header_rows: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The files kept as `<folder>/tenant_id=<n>/<name>.xlsx`, as a table of raw files.
+
+    Files that lie directly in the folder all belong to tenant 0. Headers stand in row 1, unless
+    `header_rows` gives another row for a file name.
+    """
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-    return found.select(
+    tenant = F.col("tenant_id") if "tenant_id" in found.columns else F.lit(0)
+    files = found.select(
         F.xxhash64("path").alias("file_id"),
-        F.col("tenant_id").cast("bigint"),
+        tenant.cast("bigint").alias("tenant_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.lit(header_row).alias("header_row"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").alias("file_bytes"),
     )
+    header_row = F.coalesce(_by_file_name(header_rows or {}, "int"), F.lit(1))
+    return files.withColumn("header_row", header_row)
 
 
 def current_files(files: DataFrame) -> DataFrame:
@@ -61,11 +74,6 @@ def _dealt_out(files: DataFrame) -> DataFrame:
     return files
 
 
-def _by_file_name(values: Mapping[str, object], value_type: str) -> Column:
-    """The entry of a small Python mapping for each row's file_name."""
-    return F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")[F.col("file_name")]
-
-
 def _wanted(tables: Sequence[SheetTable]) -> Column:
     """For each file, a map from its wanted sheets to their wanted headers."""
     layouts = {name: {} for name in file_names(tables)}

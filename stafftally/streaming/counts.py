@@ -11,7 +11,7 @@ from stafftally.functions.dates import month_key, report_months
 from stafftally.operators import credits
 from stafftally.operators.counts import as_measures, window_conditions
 from stafftally.period import GRACE_DAYS, ReportingPeriod
-from stafftally.sinks.keyed_table import KeyedTable
+from stafftally.sinks.versioned import KeyedTable
 from stafftally.specs import COLLAB
 from stafftally.streaming.job import StreamJob, once_per_batch
 from stafftally.workspace import materialize

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stafftally.sinks.keyed_table import KeyedTable
+from stafftally.sinks.versioned import AppendTable, KeyedTable
 from stafftally.sources.tables import InputTables, declared_schema
 
 
@@ -70,12 +70,18 @@ class StreamJob(ABC):
         return reader.parquet(f"{self.inbox}/{table}")
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        """One of the job's stored tables."""
+        """A table of the job's whose rows change."""
         return KeyedTable(self.spark, f"{self.out_dir}/{name}", schema, key)
 
+    def append_table(self, name: str, schema: str) -> AppendTable:
+        """A table of the job's that only grows."""
+        return AppendTable(self.spark, f"{self.out_dir}/{name}", schema)
+
 
 def once_per_batch(
-    stream: DataFrame, table: KeyedTable, store: Callable[[DataFrame, int], None] | None = None
+    stream: DataFrame,
+    table: KeyedTable | AppendTable,
+    store: Callable[[DataFrame, int], None] | None = None,
 ) -> DataStreamWriter:
     """Turn each micro-batch into exactly one version of `table`, by default through an upsert.
 

@@ -1,19 +1,19 @@
 """Jobs on the stream of nightly record versions."""
 
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stafftally.functions.dates import touched_in_window
+from stafftally.functions.dates import local_time, touched_in_window
 from stafftally.operators import credits
 from stafftally.operators.counts import window_credits
 from stafftally.operators.relational import lookup, union_all
 from stafftally.operators.versions import winning_version
 from stafftally.period import ReportingPeriod
-from stafftally.sinks.keyed_table import KeyedTable
+from stafftally.sinks.versioned import AppendTable, KeyedTable
 from stafftally.sources.tables import declared_schema
 from stafftally.specs import RECORD_KEY
 from stafftally.streaming.job import StreamJob, once_per_batch
@@ -47,6 +47,10 @@ class LatestRecords(StreamJob):
         return self._table.read()
 
 
+def _per_export_day(rows: DataFrame) -> GroupedData:
+    return rows.groupBy(F.to_date("exported_at").alias("export_date"), "module_no")
+
+
 @dataclass(frozen=True)
 class NightlyIntake(StreamJob):
     """Lands each exported row once, and reports repeats and lateness per export day and module."""
@@ -62,28 +66,35 @@ class NightlyIntake(StreamJob):
             key=("export_date", "module_no"),
         )
 
+    @property
+    def landing(self) -> AppendTable:
+        """Every exported row once, without the details of its delivery."""
+        schema = f"{declared_schema('module_records')}, exported_at timestamp_ntz"
+        return self.append_table("landed", schema)
+
+    def _land(self, batch: DataFrame, version: int) -> None:
+        """Append the batch's unseen rows. Only exports as recent as its own can hold a repeat."""
+        oldest = batch.agg(F.min("exported_at")).first()[0] or date.max
+        landed = self.landing.read().where(F.col("exported_at") >= local_time(oldest))
+        self.landing.append(lookup(batch.distinct(), landed, batch.columns, "left_anti"), version)
+
     def writers(self) -> dict[str, DataStreamWriter]:
-        rows = self.arrivals("nightly_records").withColumn("export_date", F.to_date("exported_at"))
-        landing = rows.drop("arrival_id", "received_at").dropDuplicates().writeStream
+        rows = self.arrivals("nightly_records")
         delay = F.col("received_at") - F.col("exported_at")
-        deliveries = rows.groupBy("export_date", "module_no").agg(
+        deliveries = _per_export_day(rows).agg(
             F.count("*").alias("delivered_rows"),
             F.count_if(delay > timedelta(hours=self.late_after_hours)).alias("late_rows"),
             F.max("received_at").alias("last_received"),
         )
+        exported = rows.drop("arrival_id", "received_at")
         return {
-            "landed": landing.format("parquet").option("path", f"{self.out_dir}/landed"),
+            "landed": once_per_batch(exported, self.landing, self._land),
             "deliveries": once_per_batch(deliveries, self._deliveries),
         }
 
-    def landed(self) -> DataFrame:
-        """The landing table: every exported row, without the details of its delivery."""
-        schema = f"{declared_schema('module_records')}, exported_at timestamp_ntz, export_date date"
-        return self.spark.read.schema(schema).parquet(f"{self.out_dir}/landed")
-
     def result(self) -> DataFrame:
         key = list(self._deliveries.key)
-        landed = self.landed().groupBy(key).agg(F.count("*").alias("landed_rows"))
+        landed = _per_export_day(self.landing.read()).agg(F.count("*").alias("landed_rows"))
         return (
             self._deliveries.read()
             .join(landed, key)

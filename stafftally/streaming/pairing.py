@@ -3,11 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stafftally.operators.credits import identified
+from stafftally.operators.relational import union_all
+from stafftally.operators.versions import STATE
+from stafftally.sinks.versioned import AppendTable
 from stafftally.specs import RECORD_KEY
-from stafftally.streaming.job import StreamJob
+from stafftally.streaming.job import StreamJob, once_per_batch
 
 _PAIR_SCHEMA = (
     "module_no bigint, record_id bigint, user_name string, "
@@ -15,19 +19,43 @@ _PAIR_SCHEMA = (
 )
 
 
+def _pair(with_collaborators: DataFrame, with_records: DataFrame) -> DataFrame:
+    collaborators = with_collaborators.where("NOT is_record").select(*RECORD_KEY, "user_name")
+    records = with_records.where("is_record").select(*RECORD_KEY, *STATE)
+    return collaborators.join(records, list(RECORD_KEY))
+
+
 @dataclass(frozen=True)
 class CollaboratorPairing(StreamJob):
     """Appends each pair of a collaborator row and a record row once, whichever came first.
 
-    A partner may come at any time, so all rows stay in the join's state. Run large streams with
-    the RocksDB state store.
+    A partner may come at any time, so no row can ever be forgotten. A stream-stream join would
+    hold them all in executor state, with each key on one task. They are kept in a table instead,
+    and each batch is joined against it by ordinary joins, which can split a crowded record.
     """
 
+    @property
+    def _received(self) -> AppendTable:
+        return self.append_table("received_rows", f"{_PAIR_SCHEMA}, is_record boolean")
+
+    @property
+    def _pairs(self) -> AppendTable:
+        return self.append_table("pairs", _PAIR_SCHEMA)
+
+    def _store(self, batch: DataFrame, version: int) -> None:
+        received = self._received
+        if received.version() != version:
+            received.append(batch, version)
+        new, earlier = received.read(version, version), received.read(last=version - 1)
+        pairs = _pair(new, received.read(last=version)).unionByName(_pair(earlier, new))
+        self._pairs.append(pairs, version)
+
     def writers(self) -> dict[str, DataStreamWriter]:
-        collaborators = identified(self.arrivals("record_collaborators"))
-        records = identified(self.arrivals("module_records"))
-        pairs = collaborators.join(records, list(RECORD_KEY)).writeStream
-        return {"pairs": pairs.format("parquet").option("path", f"{self.out_dir}/pairs")}
+        rows = union_all(
+            self.arrivals(table).withColumn("is_record", F.lit(table == "module_records"))
+            for table in ("record_collaborators", "module_records")
+        )
+        return {"pairs": once_per_batch(identified(rows), self._pairs, self._store)}
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_PAIR_SCHEMA).parquet(f"{self.out_dir}/pairs")
+        return self._pairs.read().drop("version")

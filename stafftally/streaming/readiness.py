@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stafftally.operators.relational import union_all
-from stafftally.sinks.keyed_table import KeyedTable
+from stafftally.sinks.versioned import KeyedTable
 from stafftally.sources.sheets import file_names, owed_tables
 from stafftally.sources.workbooks import FILE_COLUMNS, inspect_files
 from stafftally.streaming.job import StreamJob, once_per_batch

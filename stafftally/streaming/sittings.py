@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stafftally.functions.dates import local_time, whole_seconds_between
 from stafftally.operators.credits import owned
-from stafftally.sinks.keyed_table import KeyedTable
+from stafftally.sinks.versioned import KeyedTable
 from stafftally.streaming.job import StreamJob, once_per_batch
 
 

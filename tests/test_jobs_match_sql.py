@@ -1,30 +1,108 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stafftally.cli import batch_jobs
+from stafftally.plans import (
+    audits,
+    audits_sql,
+    ingest,
+    ingest_sql,
+    insights,
+    insights_sql,
+    network,
+    network_sql,
+    nightly,
+    nightly_sql,
+    publishing,
+    publishing_sql,
+    reports,
+    reports_sql,
+)
 from tests.comparing import assert_matches_sql
 
+STATEMENTS = {
+    publishing.monthly_run: publishing_sql.MONTHLY_RUN,
+    publishing.delivery_manifest: publishing_sql.DELIVERY_MANIFEST,
+    publishing.scorecard_backfill: publishing_sql.SCORECARD_BACKFILL,
+    publishing.publish_recent_months: publishing_sql.PUBLISH_RECENT_MONTHS,
+    publishing.scorecard_csv_export: publishing_sql.SCORECARD_CSV_EXPORT,
+    publishing.scorecard_workbook_export: publishing_sql.SCORECARD_WORKBOOK_EXPORT,
+    publishing.multi_month_workbook_export: publishing_sql.MULTI_MONTH_WORKBOOK_EXPORT,
+    ingest.untyped_records_load: ingest_sql.UNTYPED_RECORDS_LOAD,
+    reports.clean_position_roster: reports_sql.CLEAN_POSITION_ROSTER,
+    reports.clean_person_roster: reports_sql.CLEAN_PERSON_ROSTER,
+    reports.resolve_collaborators: reports_sql.RESOLVE_COLLABORATORS,
+    reports.activity_counts: reports_sql.ACTIVITY_COUNTS,
+    reports.position_scorecard: reports_sql.POSITION_SCORECARD,
+    reports.person_scorecard: reports_sql.PERSON_SCORECARD,
+    reports.directory_scorecard: reports_sql.DIRECTORY_SCORECARD,
+    reports.roster_coverage: reports_sql.ROSTER_COVERAGE,
+    reports.column_widths: reports_sql.COLUMN_WIDTHS,
+    reports.reporting_periods: reports_sql.REPORTING_PERIODS,
+    reports.module_tables_side_by_side: reports_sql.MODULE_TABLES_SIDE_BY_SIDE,
+    audits.record_row_validation: audits_sql.RECORD_ROW_VALIDATION,
+    audits.export_column_profile: audits_sql.EXPORT_COLUMN_PROFILE,
+    audits.repeated_record_keys: audits_sql.REPEATED_RECORD_KEYS,
+    audits.double_entered_records: audits_sql.DOUBLE_ENTERED_RECORDS,
+    audits.orphan_collaborators: audits_sql.ORPHAN_COLLABORATORS,
+    audits.roster_vacancies: audits_sql.ROSTER_VACANCIES,
+    audits.roster_directory_reconciliation: audits_sql.ROSTER_DIRECTORY_RECONCILIATION,
+    audits.credit_reconciliation: audits_sql.CREDIT_RECONCILIATION,
+    audits.off_roster_activity: audits_sql.OFF_ROSTER_ACTIVITY,
+    audits.distinct_record_counts: audits_sql.DISTINCT_RECORD_COUNTS,
+    audits.unmatched_collaborator_names: audits_sql.UNMATCHED_COLLABORATOR_NAMES,
+    audits.namesake_credits: audits_sql.NAMESAKE_CREDITS,
+    audits.lenient_match_gain: audits_sql.LENIENT_MATCH_GAIN,
+    audits.delivery_gaps: audits_sql.DELIVERY_GAPS,
+    audits.identity_clusters: audits_sql.IDENTITY_CLUSTERS,
+    insights.zero_entry_staff: insights_sql.ZERO_ENTRY_STAFF,
+    insights.zero_entry_streaks: insights_sql.ZERO_ENTRY_STREAKS,
+    insights.grace_day_sensitivity: insights_sql.GRACE_DAY_SENSITIVITY,
+    insights.window_credit_detail: insights_sql.WINDOW_CREDIT_DETAIL,
+    insights.unit_rollup: insights_sql.UNIT_ROLLUP,
+    insights.top_contributors: insights_sql.TOP_CONTRIBUTORS,
+    insights.job_class_standing: insights_sql.JOB_CLASS_STANDING,
+    insights.running_year_to_date: insights_sql.RUNNING_YEAR_TO_DATE,
+    insights.starter_cohort_retention: insights_sql.STARTER_COHORT_RETENTION,
+    insights.agency_volume_forecast: insights_sql.AGENCY_VOLUME_FORECAST,
+    insights.heavy_collaborators: insights_sql.HEAVY_COLLABORATORS,
+    network.cross_agency_collaboration: network_sql.CROSS_AGENCY_COLLABORATION,
+    network.collaboration_pairs: network_sql.COLLABORATION_PAIRS,
+    network.collaboration_groups: network_sql.COLLABORATION_GROUPS,
+    network.collaboration_influence: network_sql.COLLABORATION_INFLUENCE,
+    nightly.records_upsert: nightly_sql.RECORDS_UPSERT,
+    nightly.counts_incremental_refresh: nightly_sql.COUNTS_INCREMENTAL_REFRESH,
+    nightly.record_version_history: nightly_sql.RECORD_VERSION_HISTORY,
+    nightly.counts_as_issued: nightly_sql.COUNTS_AS_ISSUED,
+    nightly.report_restatement: nightly_sql.REPORT_RESTATEMENT,
+}
 
-def statement_of(job):
-    return getattr(import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs' results. On tiny tables a job uses one core, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
 
-STATED_JOBS = [job for job in batch_jobs().values() if statement_of(job)]
+    def run(job, folder):
+        return job(spark, folder).checkpoint()
 
+    pool = ThreadPoolExecutor(5)
+    runs = [(case["job"], request.getfixturevalue(case["tables"])) for case in cases]
+    yield {arguments: pool.submit(run, *arguments) for arguments in runs}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), statement_of(job), awkward_dir)
 
-
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), statement_of(job), sample_dir)
+@pytest.mark.parametrize("job", STATEMENTS)
+@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+def test_the_result_is_the_statements(request, results, tables, job):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(results[job, folder].result(), STATEMENTS[job], folder)
 
 
 @pytest.mark.parametrize("job", batch_jobs().values())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_no_input_gives_no_rows(request, results, tables, job):
+    assert results[job, request.getfixturevalue(tables)].result().collect() == []

@@ -9,7 +9,7 @@ import pytest
 from stafftally.operators.similarity import near_pairs
 from stafftally.plans import audits
 from tests.comparing import in_order, rows_of
-from tests.tables import EMOJI, awkward_tables, frame
+from tests.tables import EMOJI, awkward_tables, frame, write_tables
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -55,3 +55,19 @@ def test_suggestions_are_the_nearest_active_names(spark, awkward_dir):
             distance, best = min((edit_distance(key(name), key(other)), other) for other in active)
             expected.append((name, rows, *((best, distance) if distance <= 2 else (None, None))))
     assert rows_of(audits.collaborator_name_suggestions(spark, awkward_dir)) == in_order(expected)
+
+
+def test_misspelt_staff_emails_get_the_nearest_unlisted_account(spark, tmp_path):
+    listed = ["ana@e.org", "anna@e.org", "Bo.Bell@e.org", "bo.bel@e.og", "cyrus@e.org", " ", None]
+    accounts = [("ana@e.org", 1), ("bo.bell@e.org", 1), ("cyrus1@e.org", 0), (None, 1)]
+    folder = write_tables(
+        tmp_path,
+        person_roster=[(1, "L", "F", email) for email in listed * 2],
+        user_accounts=[("N", *account) for account in accounts * 2],
+    )
+    assert rows_of(audits.roster_email_suggestions(spark, folder)) == [
+        (1, "Bo.Bell@e.org", "bo.bell@e.org", 0),
+        (1, "anna@e.org", None, None),
+        (1, "bo.bel@e.og", "bo.bell@e.org", 2),
+        (1, "cyrus@e.org", None, None),
+    ]

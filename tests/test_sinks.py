@@ -13,7 +13,7 @@ from stafftally import ReportingPeriod
 from stafftally.operators.versions import arrival_batches
 from stafftally.plans import audits, nightly_sql, publishing, publishing_sql
 from stafftally.sinks.csv_reports import read_csv_reports, write_csv_reports
-from stafftally.sinks.keyed_table import KeyedTable
+from stafftally.sinks.versioned import KeyedTable
 from stafftally.sinks.monthly import MonthlyTable
 from stafftally.sinks.nightly_store import StoredCounts, StoredRecords
 from stafftally.sinks.publication import OUTBOX_STEP, Publication, publish_totals

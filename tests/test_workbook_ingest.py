@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stafftally import STANDARD_MODULES
-from stafftally.plans import ingest
+from stafftally.plans import ingest, tenants
 from stafftally.plans.publishing_sql import MONTHLY_RUN
 from stafftally.sources import sheets, workbooks
 from tests.comparing import in_order, rows_of, run_sql
@@ -151,7 +151,7 @@ def test_tenants_are_served_apart_and_failures_stop_no_one(spark, tmp_path):
         (4, PROGRAMS, b"supersedes a sound file"),
     )
     out = tmp_path / "out"
-    assert rows_of(ingest.monthly_run_from_workbooks(spark, folder, str(out))) == [
+    assert rows_of(tenants.monthly_run_from_workbooks(spark, folder, str(out))) == [
         (1, "position", "Ames, Ana", "a@e.org", 1, 0, 1, 0, 0, 0, False),
         (2, "position", "Ames, Ana", "a@e.org", 0, 0, 0, 0, 0, 1, True),
     ]
@@ -161,6 +161,24 @@ def test_tenants_are_served_apart_and_failures_stop_no_one(spark, tmp_path):
     assert sorted((len(rows[1]), len(rows)) for rows in written) == [(45, 1)] * 2 + [(47, 2)] * 2
 
 
+def test_one_organisation_can_run_from_a_plain_folder_under_its_own_names(spark, tmp_path):
+    for name, content in complete_set({PROGRAM_DATA: [[1, "a@e.org", "5/2/2022"]]}):
+        (tmp_path / name).write_bytes(content)
+    staff = {
+        "Field Staff": [["UNIT #", "JOB CLASS", "NAME", "E-MAIL"]],
+        "City Staff": [["Last Name", "First Name", "Email Address"], ["Ames", "Ana", "a@e.org"]],
+    }
+    (tmp_path / "Our Staff 100%.xlsx").write_bytes(build_workbook(staff))
+    totals = tenants.monthly_run_from_folder(
+        spark,
+        str(tmp_path),
+        staff_workbook="Our Staff 100%.xlsx",
+        position_sheet="Field Staff",
+        person_sheet="City Staff",
+    )
+    assert rows_of(totals) == [(0, "person", "Ana Ames", "a@e.org", 1, 0, 1, 0, 0, 0, False)]
+
+
 @pytest.fixture(scope="module")
 def sample_files(sample_dir):
     files = pq.read_table(Path(sample_dir, "export_workbooks.parquet")).to_pylist()
@@ -214,11 +232,11 @@ def test_sample_files_load_as_read_cell_by_cell(spark, sample_dir, sample_files,
 
 
 def test_sample_tenants_get_what_a_run_of_their_own_gives(spark, sample_dir, sample_files, tmp_path):
-    tenants = defaultdict(dict)
+    latest = defaultdict(dict)
     for file in sorted(sample_files, key=lambda file: file["file_id"]):
-        tenants[file["tenant_id"]][file["file_name"]] = plain_rows(file, OWED)
+        latest[file["tenant_id"]][file["file_name"]] = plain_rows(file, OWED)
     expected = []
-    for tenant_id, files in tenants.items():
+    for tenant_id, files in latest.items():
         if len(files) == 8 and None not in files.values():
             rows = {t.name: [row for file in files.values() for row in file[t.name]] for t in OWED}
             records = [(*r[3:6], *(day and at(str(day)) for day in r[6:])) for r in rows["records"]]
@@ -232,7 +250,7 @@ def test_sample_tenants_get_what_a_run_of_their_own_gives(spark, sample_dir, sam
             )
             expected += [row[1:] for row in run_sql(MONTHLY_RUN, folder).fetchall()]
     assert expected
-    assert rows_of(ingest.monthly_run_from_workbooks(spark, sample_dir)) == in_order(expected)
+    assert rows_of(tenants.monthly_run_from_workbooks(spark, sample_dir)) == in_order(expected)
 
 
 def test_sample_header_drift_equals_a_plain_tally(spark, sample_dir, sample_files):
