@@ -5,7 +5,6 @@ spark-defaults.conf.
 """
 
 import argparse
-import dataclasses
 import inspect
 import re
 from collections.abc import Callable, Sequence
@@ -57,7 +56,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if kind is bool:
         parser.add_argument(flag, action="store_true")
     elif parameter.name == "run_date":
-        parser.add_argument(flag, type=_CONVERTERS[date], default=date.today(), help="default: today")
+        parser.add_argument(
+            flag, type=_CONVERTERS[date], default=date.today(), help="default: today"
+        )
     else:
         required = parameter.default is parameter.empty or parameter.name == "out_dir"
         parser.add_argument(
@@ -77,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "tables"):
                 _add_option(command, parameter)
-        if dataclasses.is_dataclass(job):
+        if inspect.isclass(job):
             command.add_argument("--interval", help="keep running, e.g. '5 minutes'")
         command.add_argument("--save-to", help="store the result in this new Parquet folder")
     return parser
@@ -99,7 +100,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save_to")
     spark = build_session()
-    result = job(spark, **options) if inspect.isfunction(job) else _run_stream(job, spark, **options)
+    result = _run_stream(job, spark, **options) if inspect.isclass(job) else job(spark, **options)
     if save_to:
         result.write.parquet(save_to)
     else:

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from stafftally.functions.counting import row_sum, sums
 from stafftally.functions.dates import in_window, touched_in_window

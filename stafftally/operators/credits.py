@@ -129,7 +129,9 @@ def record_weights(
     return tallies.where(" OR ".join(["credits > 1", *(f"{name} > 0" for name in conditions)]))
 
 
-def weigh(collaborators: DataFrame, weights: DataFrame, key: Sequence[str] = RECORD_KEY) -> DataFrame:
+def weigh(
+    collaborators: DataFrame, weights: DataFrame, key: Sequence[str] = RECORD_KEY
+) -> DataFrame:
     """The collaborator rows that have an id, with their `record_weights`."""
     listed = identified(collaborators).select(*key, "user_name")
     defaults = {name: 0 for name in weights.columns if name not in key} | {"credits": 1}

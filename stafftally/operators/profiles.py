@@ -1,8 +1,9 @@
 """Work profiles: record owners grouped by their mix of modules."""
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stafftally.operators.credits import owned
@@ -28,13 +29,30 @@ def module_mixes(records: DataFrame, modules: Sequence[ModuleSpec], min_rows: in
     )
 
 
-def _nearest(centres: Centres) -> Column:
-    """A struct of the squared `distance` to the nearest centre and that centre's profile_no."""
+def _with_nearest(mixes: DataFrame, centres: Centres, name: str) -> DataFrame:
+    """Add the nearest centre's number as `name`, and the squared `distance` to it.
+
+    The centres enter as one constant, so every pass reuses the same generated code.
+    """
+    values = F.from_json(F.lit(json.dumps(centres)), "map<string, array<double>>")
     choices = []
-    for number, centre in centres.items():
-        squares = (f"pow(module_shares[{axis}] - {x!r}D, 2)" for axis, x in enumerate(centre))
-        choices.append(f"struct({' + '.join(squares)} AS distance, {number} AS profile_no)")
-    return F.expr(f"array_min(array({', '.join(choices)}))")
+    for number, centre in sorted(centres.items()):
+        gaps = (f"module_shares[{i}] - centres['{number}'][{i}]" for i in range(len(centre)))
+        distance = " + ".join(f"pow({gap}, 2)" for gap in gaps)
+        choices.append(f"struct({distance} AS distance, {number} AS {name})")
+    nearest = F.expr(f"array_min(array({', '.join(choices)})) AS nearest")
+    kept = mixes.drop("distance").columns
+    return mixes.withColumn("centres", values).select(*kept, nearest).select(*kept, "nearest.*")
+
+
+def _with_spare_centre(mixes: DataFrame, centres: Centres, profiles: int) -> Centres:
+    """Give a profile that has no members the mix that the others fit worst, if there is one."""
+    unused = set(range(profiles)) - set(centres)
+    if not unused:
+        return centres
+    worst_fit = F.max(F.struct("distance", "module_shares"))
+    distance, shares = _with_nearest(mixes, centres, "profile_no").agg(worst_fit).first()[0]
+    return {**centres, min(unused): shares} if distance > 1e-12 else centres
 
 
 def work_profiles(
@@ -48,25 +66,24 @@ def work_profiles(
     """
     mixes = materialize(module_mixes(records, modules, min_rows), "module-mixes")
     mean = F.array(*(F.avg(F.col("module_shares")[axis]) for axis in range(len(modules))))
-    profile = F.expr("CAST(array_position(module_shares, array_max(module_shares)) - 1 AS int)")
-    centres = dict(mixes.groupBy(profile).agg(mean).collect())
+    largest = "CAST(array_position(module_shares, array_max(module_shares)) - 1 AS int)"
+    grouped = mixes.withColumn("profile_no", F.expr(largest))
+    centres = dict(grouped.groupBy("profile_no").agg(mean).collect())
     for _ in range(max_passes if centres else 0):
-        unused = set(range(len(modules))) - set(centres)
-        if unused:
-            outlier = F.max(F.struct(_nearest(centres)["distance"], "module_shares"))
-            distance, shares = mixes.agg(outlier).first()[0]
-            if distance > 1e-12:
-                centres[min(unused)] = shares
-        previous, profile = profile, _nearest(centres)["profile_no"]
+        centres = _with_spare_centre(mixes, centres, len(modules))
         groups = (
-            mixes.select("module_shares", profile.alias("now"), previous.alias("before"))
-            .groupBy("now")
-            .agg(mean.alias("centre"), F.expr("count(*) size"), F.expr("count_if(now != before) new"))
+            _with_nearest(grouped, centres, "better")
+            .groupBy("better")
+            .agg(
+                mean.alias("centre"),
+                F.count("*").alias("members"),
+                F.count_if(F.col("better") != F.col("profile_no")).alias("newcomers"),
+            )
             .collect()
         )
-        centres = {group.now: group.centre for group in groups}
-        moved = sum(group.new for group in groups) / sum(group.size for group in groups)
-        if moved <= (_SETTLED_SHARE if len(centres) == len(modules) else 0):
-            profile = previous
+        moving = sum(group.newcomers for group in groups) / sum(group.members for group in groups)
+        if moving < _SETTLED_SHARE and all(group.newcomers < group.members for group in groups):
             break
-    return mixes.withColumn("profile_no", profile)
+        grouped = _with_nearest(mixes, centres, "profile_no")
+        centres = {group.better: group.centre for group in groups}
+    return grouped.drop("distance")

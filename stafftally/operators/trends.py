@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stafftally.functions import dates
 from stafftally.functions.counting import row_sum
 from stafftally.operators.credits import home_agencies, identified, owned
-from stafftally.operators.relational import lookup, side_by_side
+from stafftally.operators.relational import side_by_side
 from stafftally.period import GRACE_DAYS, ReportingPeriod
 from stafftally.specs import ModuleSpec
 from stafftally.workspace import materialize

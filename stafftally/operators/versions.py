@@ -43,7 +43,9 @@ def arrival_batches(nightly: DataFrame, count: int) -> list[DataFrame]:
     span = last - first + timedelta(seconds=1)
     bounds = [local_time(first + span * step / count) for step in range(count + 1)]
     received = F.col("received_at")
-    return [nightly.where((received >= lower) & (received < upper)) for lower, upper in pairwise(bounds)]
+    return [
+        nightly.where((received >= start) & (received < end)) for start, end in pairwise(bounds)
+    ]
 
 
 def version_history(records: DataFrame, nightly: DataFrame, export_date: date) -> DataFrame:

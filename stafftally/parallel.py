@@ -26,6 +26,7 @@ def concurrently[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
     """Submit each item's independent Spark jobs at the same time, and wait for all of them."""
+    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        running = {item: pool.submit(in_callers_job_group(work), item) for item in items}
     return {item: future.result() for item, future in running.items()}

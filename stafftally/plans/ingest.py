@@ -71,8 +71,9 @@ def workbook_rosters_ingest(
         rows.withColumn("layout", F.lit(table.name))
         for table, rows in zip(wanted, loaded, strict=True)
     )
+    origin = ("file_id", "layout", "sheet_row", "tenant_id")
     details = ("unit", "job_class", "staff_name", "last_name", "first_name", "email")
-    return write_table(rosters.select("file_id", "layout", "sheet_row", "tenant_id", *details), path)
+    return write_table(rosters.select(*origin, *details), path)
 
 
 def untyped_records_load(

@@ -104,7 +104,7 @@ def active_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how long after creation records are last edited, to judge the grace period."""
+    """About how long after creation records are last edited, to size the grace period."""
     return estimates.edit_lag_quantiles(InputTables(spark, data_dir).read("module_records"))
 
 

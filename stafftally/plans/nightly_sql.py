@@ -47,7 +47,8 @@ WITH runs(run_date) AS (VALUES (DATE '2022-07-01'), (DATE '2022-07-08'), (DATE '
 winners AS (
     SELECT * FROM runs JOIN nightly_records ON received_at < run_date WHERE record_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY run_date, module_no, record_id ORDER BY exported_at DESC, arrival_id DESC) = 1),
+        PARTITION BY run_date, module_no, record_id
+        ORDER BY exported_at DESC, arrival_id DESC) = 1),
 merged AS (
     SELECT * FROM winners UNION ALL BY NAME
     SELECT * FROM (FROM runs, module_records)

@@ -25,7 +25,9 @@ LEFT JOIN (SELECT * FROM user_accounts WHERE is_active = 1) a
 LEFT JOIN module_records r ON r.module_no = c.module_no AND r.record_id = c.record_id
 """
 
-ACTIVITY_COUNTS = f"WITH {CREDITS} SELECT email, module_no, {six_counts()} FROM credits GROUP BY ALL"
+ACTIVITY_COUNTS = f"""
+WITH {CREDITS} SELECT email, module_no, {six_counts()} FROM credits GROUP BY ALL
+"""
 
 POSITION_SCORECARD = f"WITH {SCORECARDS} SELECT * FROM position_card"
 

@@ -14,6 +14,13 @@ from stafftally.sinks.monthly import month_folder
 from stafftally.sources.tables import declared_schema
 from stafftally.specs import MEASURE_NAMES, RECORD_KEY
 
+_RECORDS_SCHEMA = (
+    f"{declared_schema('module_records')}, exported_at timestamp_ntz, arrival_id bigint"
+)
+_COUNTS_SCHEMA = ", ".join(
+    ["email string", "module_no bigint", *(f"{name} bigint" for name in MEASURE_NAMES)]
+)
+
 
 @dataclass(frozen=True)
 class StoredRecords:
@@ -25,8 +32,7 @@ class StoredRecords:
     @property
     def table(self) -> KeyedTable:
         """The rows, with the exported_at and arrival_id of those that came in a nightly row."""
-        schema = f"{declared_schema('module_records')}, exported_at timestamp_ntz, arrival_id bigint"
-        return KeyedTable(self.spark, self.path, schema, RECORD_KEY)
+        return KeyedTable(self.spark, self.path, _RECORDS_SCHEMA, RECORD_KEY)
 
     def start_from(self, full_export: DataFrame) -> None:
         """Store the full export, unless the table exists already."""
@@ -58,9 +64,8 @@ class StoredCounts:
     @property
     def table(self) -> KeyedTable:
         """The six measures per email and module."""
-        schema = ", ".join(["email string", *(f"{n} bigint" for n in ("module_no", *MEASURE_NAMES))])
         folder = month_folder(self.path, self.period)
-        return KeyedTable(self.records.spark, folder, schema, ("email", "module_no"))
+        return KeyedTable(self.records.spark, folder, _COUNTS_SCHEMA, ("email", "module_no"))
 
     def refresh(self, collaborators: DataFrame, accounts: DataFrame) -> None:
         """Count everything the first time, and afterwards only what each merge changed."""

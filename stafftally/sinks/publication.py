@@ -67,8 +67,8 @@ class Publication:
             else:
                 rows = self._mails(period)
             self._output(step).replace(period, rows)
-            entry = {"month": period.key, "step": step}
-            self._ledger.upsert(self.tables.spark.sql("SELECT :month report_month, :step step", entry))
+            entry = self.tables.spark.sql("SELECT ? AS report_month, ? AS step", [period.key, step])
+            self._ledger.upsert(entry)
         return len(due)
 
     def read(self, step: str) -> DataFrame:

@@ -185,7 +185,9 @@ def write_workbooks(
         _closing_xml(style).alias("closing_xml"),
         (row_bytes * F.col("sheet_rows") >= 2**31).alias("huge"),
     )
-    openings = planned.select("path", "sheet_no", sheet.alias("sheet"), _opening_xml(style).alias("xml"))
+    openings = planned.select(
+        "path", "sheet_no", sheet.alias("sheet"), _opening_xml(style).alias("xml")
+    )
     placed = rows.join(planned.select(*keys, "sheet_no", "path"), [*keys, "sheet_no"])
     in_sheet = Window.partitionBy("path", "sheet_no").orderBy(F.isnull("sheet"), *order)
     pieces = (

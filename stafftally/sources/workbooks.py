@@ -123,8 +123,7 @@ def layout_problems(files: DataFrame, tables: Sequence[SheetTable]) -> DataFrame
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Per file name, sheet and header: how many files have it, in which columns and when."""
-    raw = _dealt_out(files.select("file_id", "file_name", "header_row", "received_at", "file_bytes"))
-    summaries = xlsx.decode_workbooks(raw, with_rows=False)
+    summaries = xlsx.decode_workbooks(_dealt_out(files), with_rows=False)
     outlines = summaries.select("file_name", "received_at", F.inline("sheets"))
     sheets = materialize(outlines.withColumnRenamed("name", "sheet_name"), "sheet-headers")
     place = F.col("pos") + 1

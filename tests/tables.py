@@ -78,7 +78,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         *('Lund, "Zo"', "two\r\nlines", "bell\x07", "_x0041_", "back\\", WIDE_LETTER, EMOJI),
         "long remark " * 30,
     ]
-    units = [None, "0", "00", "2", "007", "7", "10", "9" * 30, "1" + "0" * 30, "", "7\n", "12A", "-1"]
+    units = [None, "0", "00", "2", "007", "7", "10", "9" * 30, "1" + "0" * 30]
+    units += ["", "7\n", "12A", "-1"]
     ids = [None, 2**40, -5, *range(25)]
     modules = [0, 0, 0, 1, 2, 4, 5]
     agencies = [1, 1, 1, 2, 3, 2**33]
@@ -111,7 +112,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (2**33, "Twin", "from@e.org", " , ", None),
             (9, "No Staff", "from@e.org", "n@e.org", ""),
         ],
-        "position_roster": draw(90, agencies, units, [None, "0", "A", "a "], roster_names, roster_emails),
+        "position_roster": draw(
+            90, agencies, units, [None, "0", "A", "a "], roster_names, roster_emails
+        ),
         "person_roster": draw(
             40, agencies, [None, "Number5", " Lund", "Lee"], [None, "Pat", "Lee", ""], roster_emails
         ),

@@ -28,7 +28,7 @@ def test_a_batch_job_takes_its_run_date_and_folders(spark, awkward_dir, tmp_path
 def test_a_stream_job_catches_up_and_saves_its_result(spark, empty_dir, tmp_path):
     rows = [(0, 1, "a", at("2022-05-03"))]
     write_rows(tmp_path / "module_records" / "first.parquet", "module_records", rows)
-    folders = ["--data-dir", empty_dir, "--inbox", str(tmp_path), "--out-dir", str(tmp_path / "out")]
+    folders = ["--data-dir", empty_dir, "--inbox", str(tmp_path), "--out-dir", f"{tmp_path}/out"]
     saved = str(tmp_path / "saved")
     main(["stream_owner_month_counts", *folders, "--grace-days", "0", "--save-to", saved])
     assert rows_of(spark.read.parquet(saved)) == [("a", 0, "2022-05", 1, 0)]

@@ -25,7 +25,8 @@ def data_dir(request):
 def test_active_people_are_within_five_percent(spark, data_dir):
     exact = run_sql(
         f"""WITH {CREDITS}
-        SELECT module_no, date_trunc('month', created)::DATE AS month, count(*), count(DISTINCT email)
+        SELECT module_no, date_trunc('month', created)::DATE AS month,
+               count(*), count(DISTINCT email)
         FROM credits WHERE created IS NOT NULL GROUP BY CUBE (module_no, month)""",
         data_dir,
     )
@@ -60,8 +61,8 @@ def risks(spark, sample_dir):
 
 def test_risk_covers_everyone_active_before_the_month(risks, sample_dir):
     statement = f"""WITH {CREDITS}
-    SELECT email,
-           (DATE '2022-05-01' - max(created) FILTER (created < DATE '2022-05-01'))::INT AS idle_days,
+    SELECT email, (DATE '2022-05-01' - max(created) FILTER (created < DATE '2022-05-01'))::INT
+               AS idle_days,
            count(*) FILTER (created BETWEEN {MAY}) = 0 AS went_quiet
     FROM credits GROUP BY email HAVING idle_days IS NOT NULL"""
     assert_matches_sql(risks.drop("risk"), statement, sample_dir)

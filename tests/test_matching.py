@@ -33,7 +33,8 @@ def test_no_near_pair_is_missed(spark, lengths):
     chance, alphabet = random.Random(3), f"aé{EMOJI}"
     seeds = ["".join(chance.choices(alphabet, k=length)) for length in lengths]
     probes, targets = (
-        {*seeds, *(misspelt(seed, alphabet, chance) for seed in seeds * copies)} for copies in (16, 4)
+        {*seeds, *(misspelt(seed, alphabet, chance) for seed in seeds * copies)}
+        for copies in (16, 4)
     )
     distances = ((p, t, edit_distance(p, t)) for p in probes for t in targets)
     found = near_pairs(

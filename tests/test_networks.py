@@ -53,11 +53,11 @@ def test_pairs_equal_intersecting_everyones_records(spark):
         for person in chance.sample(people[: max(size, 60)], size):
             records[person].add(record_id)
     expected = [
-        (a, b, len(records[a] & records[b]), len(records[a] & records[b]) / len(records[a] | records[b]))
+        (a, b, shared, shared / len(records[a] | records[b]))
         for a, b in combinations(people, 2)
-        if len(records[a] & records[b]) >= 2
+        if (shared := len(records[a] & records[b])) >= 2
     ]
-    rows = [(0, record_id, person, False, True) for person in people for record_id in records[person]]
+    rows = [(0, record, person, False, True) for person in people for record in records[person]]
     assert_same_rows(collaboration.frequent_pairs(frame(spark, MEMBERS, rows)).collect(), expected)
 
 
@@ -77,7 +77,8 @@ def test_planted_teams_are_found_despite_a_shared_account(spark):
         owner, partner = chance.sample(team, 2)
         guest = chance.choices(["desk", chance.choice(everybody), partner], [4, 1, 5])[0]
         listed = {partner, guest} - {owner}
-        rows += [(0, record_id, owner, True, False), *((0, record_id, p, False, True) for p in listed)]
+        rows.append((0, record_id, owner, True, False))
+        rows += [(0, record_id, person, False, True) for person in listed]
     found = dict(rows_of(collaboration.teams(frame(spark, MEMBERS, rows)), "email", "team_email"))
     for team in planted:
         assert [person for person in everybody if found[person] == found[team[0]]] == team
@@ -86,7 +87,8 @@ def test_planted_teams_are_found_despite_a_shared_account(spark):
 
 def test_teams_are_compared_with_their_main_unit(spark):
     teams = [(email, "a", 4) for email in "abcd"] + [("e", "e", 1)]
-    posts = [(1, "9", "a"), (1, "9", "a"), (1, "2", "b"), (1, "9", "b"), (2, "9", "c"), (1, None, "d")]
+    posts = [(1, "9", "a"), (1, "9", "a"), (1, "2", "b"), (1, "9", "b")]
+    posts += [(2, "9", "c"), (1, None, "d")]
     compared = collaboration.teams_against_units(
         frame(spark, "email string, team_email string, team_size int", teams),
         frame(spark, "agency_id int, unit string, email string", posts),
@@ -104,6 +106,8 @@ def test_sample_teams_recover_roster_units_that_they_never_saw(spark, sample_dir
     members = network.collaboration_teams(spark, sample_dir).where("team_size > 1").collect()
     pairs = list(combinations([row for row in members if row.unit is not None], 2))
     same_team = {n for n, (a, b) in enumerate(pairs) if a.team_email == b.team_email}
-    same_unit = {n for n, (a, b) in enumerate(pairs) if (a.agency_id, a.unit) == (b.agency_id, b.unit)}
+    same_unit = {
+        n for n, (a, b) in enumerate(pairs) if (a.agency_id, a.unit) == (b.agency_id, b.unit)
+    }
     agreeing = len(same_team & same_unit)
     assert agreeing / len(same_team) > 0.8 and agreeing / len(same_unit) > 0.8

@@ -63,7 +63,7 @@ def test_a_lookup_into_an_aggregate_splits_its_hot_key(spark, configure, plan_of
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) AS k", "md5(string(id)) v")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, id, 0) k", "md5(string(id)) v")
     table = spark.range(90_000).groupBy(F.nullif("id", F.lit(1)).alias("k")).count()
     total = lookup(rows, table, ["k"]).agg(F.sum("count"), F.max("v"))
     assert total.collect()[0][0] == 90_000

@@ -55,7 +55,8 @@ def write_export(tmp_path, name, text):
 
 def test_foreign_line_ends_extra_columns_and_empty_modules_are_fine(spark, tmp_path):
     header = "program_id,user,reported_by_email,created,modified,title"
-    write_export(tmp_path, "Program_Activities_Export", f"{header}\r\n7,x,a,2022-05-03 14:07:09,,t\r\n")
+    record = "7,x,a,2022-05-03 14:07:09,,t"
+    write_export(tmp_path, "Program_Activities_Export", f"{header}\r\n{record}\r\n")
     write_export(tmp_path, "Indirect_Activity_Export", "")
     assert rows_of(read_module_folders(spark, str(tmp_path), [PROGRAMS, INDIRECT])) == [
         (0, "Program Activities", 7, "a", at("2022-05-03 14:07:09"), None, "t")
@@ -63,7 +64,8 @@ def test_foreign_line_ends_extra_columns_and_empty_modules_are_fine(spark, tmp_p
 
 
 def test_a_csv_export_without_its_id_column_is_refused(spark, tmp_path):
-    write_export(tmp_path, "Program_Activities_Export", "id,reported_by_email,created,modified,title")
+    header = "id,reported_by_email,created,modified,title"
+    write_export(tmp_path, "Program_Activities_Export", header)
     with pytest.raises(MissingColumnsError, match="program_id"):
         read_module_folders(spark, str(tmp_path), [PROGRAMS])
 

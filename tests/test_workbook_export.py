@@ -43,7 +43,8 @@ def test_every_cell_header_and_width_is_the_scorecards(awkward_dir, exported, la
     for agency_id in (1, 2, 2**33):
         content = exported(layout, agency_id)
         (sheet,) = read_workbook(content).values()
-        headers, widths = zip(*(c[3:] for c in columns if c[:2] == (agency_id, layout)), strict=True)
+        own_columns = [column[3:] for column in columns if column[:2] == (agency_id, layout)]
+        headers, widths = zip(*own_columns, strict=True)
         expected = [headers, *(row[2:] for row in card if row[0] == agency_id)]
         assert [tuple(cells.values()) for cells in sheet.values()] == expected
         assert list(sheet) == list(range(1, len(expected) + 1))

@@ -62,7 +62,8 @@ def test_the_1904_date_system_is_honoured(spark, tmp_path):
 
 
 def test_every_way_of_storing_text_is_read(spark, tmp_path):
-    shared = "<si><t>user</t></si><si><r><t>An</t></r><r><rPr/><t>a </t></r><rPh><t>x</t></rPh></si>"
+    shared = "<si><t>user</t></si>"
+    shared += "<si><r><t>An</t></r><r><rPr/><t>a </t></r><rPh><t>x</t></rPh></si>"
     rows = (
         '<row><c t="str"><f>"program_id"</f><v>program_id</v></c><c t="s"><v>0</v></c></row>'
         '<row><c><v>1.2E3</v></c><c t="s"><v>1</v></c></row>'
@@ -231,7 +232,7 @@ def test_sample_files_load_as_read_cell_by_cell(spark, sample_dir, sample_files,
         assert rows_of(rows) == in_order(row for file in expected for row in file[name])
 
 
-def test_sample_tenants_get_what_a_run_of_their_own_gives(spark, sample_dir, sample_files, tmp_path):
+def test_sample_tenants_equal_runs_of_their_own(spark, sample_dir, sample_files, tmp_path):
     latest = defaultdict(dict)
     for file in sorted(sample_files, key=lambda file: file["file_id"]):
         latest[file["tenant_id"]][file["file_name"]] = plain_rows(file, OWED)
