@@ -19,6 +19,12 @@ def report_file_name(name: Column, period: ReportingPeriod) -> Column:
     return F.concat(name, F.lit(f" {period.key}.xlsx"))
 
 
+def routed_reports(staff: DataFrame, routes: DataFrame, title: str = REPORT_TITLE) -> DataFrame:
+    """The agency_id and report_name of every agency that has both staff and a route."""
+    staffed = routes.join(staff.select("agency_id").distinct(), "agency_id")
+    return staffed.select("agency_id", report_name("agency_name", title).alias("report_name"))
+
+
 def mails(routes: DataFrame, period: ReportingPeriod, title: str = REPORT_TITLE) -> DataFrame:
     """One mail per route, with `send_to` and `cc` as arrays of addresses."""
     name = report_name("agency_name", title)

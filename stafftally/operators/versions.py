@@ -5,7 +5,7 @@ exported_at, then arrival_id, wins, and it replaces all of that record's rows in
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,17 +35,17 @@ def latest_versions(nightly: DataFrame, *per: str) -> DataFrame:
     return winners.select(*per, *RECORD_KEY, *(f"winner.{name}" for name in STATE + PRECEDENCE))
 
 
-def arrival_batches(nightly: DataFrame, count: int) -> list[DataFrame]:
-    """The nightly rows cut into that many equally long stretches of received_at."""
+def arrival_stretches(nightly: DataFrame, count: int) -> list[Column]:
+    """Conditions that cut the rows into that many equally long stretches of received_at.
+
+    The last one is open-ended. There are none if there are no rows.
+    """
     first, last = nightly.agg(F.min("received_at"), F.max("received_at")).first()
     if first is None:
         return []
-    span = last - first + timedelta(seconds=1)
-    bounds = [local_time(first + span * step / count) for step in range(count + 1)]
-    received = F.col("received_at")
-    return [
-        nightly.where((received >= start) & (received < end)) for start, end in pairwise(bounds)
-    ]
+    starts = (first + (last - first) * step / count for step in range(count))
+    reached = [F.col("received_at") >= local_time(start) for start in starts]
+    return [*(this & ~following for this, following in pairwise(reached)), reached[-1]]
 
 
 def version_history(records: DataFrame, nightly: DataFrame, export_date: date) -> DataFrame:

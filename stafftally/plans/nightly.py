@@ -4,10 +4,13 @@ Here `run_date` is the day of that export. The month before it has been reported
 month is the open one that the deliveries mostly fill.
 """
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stafftally.functions.dates import local_time
 from stafftally.operators import versions
 from stafftally.period import ReportingPeriod
 from stafftally.plans.defaults import RUN_DATE, output_folder
@@ -20,10 +23,22 @@ def _open_period(run_date: date) -> ReportingPeriod:
     return ReportingPeriod(run_date.year, run_date.month)
 
 
-def _deliveries(tables: InputTables, batches: int, replays: int) -> list[DataFrame]:
-    """The nightly rows in order of receipt, followed by the earliest `replays` batches again."""
-    in_order = versions.arrival_batches(tables.read("nightly_records"), batches)
-    return in_order + in_order[:replays]
+def _deliveries(tables: InputTables, batches: int, since: date | None) -> Iterator[DataFrame]:
+    """The nightly rows in batches, in order of receipt.
+
+    More rows may come in while the job runs, so the newest batch is read again at the end. Rows
+    that were merged before have no effect the second time.
+    """
+
+    def received() -> DataFrame:
+        nightly = tables.read("nightly_records")
+        return nightly.where(F.col("received_at") >= local_time(since)) if since else nightly
+
+    nightly = received()
+    stretches = versions.arrival_stretches(nightly, batches)
+    yield from map(nightly.where, stretches)
+    if stretches:
+        yield received().where(stretches[-1])
 
 
 def records_upsert(
@@ -31,17 +46,17 @@ def records_upsert(
     data_dir: str,
     out_dir: str | None = None,
     batches: int = 3,
-    replays: int = 1,
+    since: date | None = None,
 ) -> DataFrame:
     """Keep a stored record table current by merging the nightly rows into it, batch by batch.
 
-    A batch may safely be offered again, as after a run whose outcome is unknown; `replays` says
-    how many are. Returns the table.
+    The first run stores the full export. Later runs may limit themselves to the rows received
+    `since` a day; overlap with earlier runs is harmless. Returns the table.
     """
     tables = InputTables(spark, data_dir)
     records = StoredRecords(spark, f"{output_folder(spark, out_dir)}/current_records")
     records.start_from(tables.read("module_records"))
-    for batch in _deliveries(tables, batches, replays):
+    for batch in _deliveries(tables, batches, since):
         records.merge(batch)
     return records.table.read()
 
@@ -52,7 +67,7 @@ def counts_incremental_refresh(
     out_dir: str | None = None,
     run_date: date = RUN_DATE,
     batches: int = 3,
-    replays: int = 1,
+    since: date | None = None,
 ) -> DataFrame:
     """Keep the open month's stored counts current while merging as in `records_upsert`."""
     tables, out_dir = InputTables(spark, data_dir), output_folder(spark, out_dir)
@@ -61,7 +76,7 @@ def counts_incremental_refresh(
     counts = StoredCounts(records, f"{out_dir}/current_counts", _open_period(run_date))
     records.start_from(exports.records)
     counts.refresh(exports.collaborators, exports.accounts)
-    for batch in _deliveries(tables, batches, replays):
+    for batch in _deliveries(tables, batches, since):
         records.merge(batch)
         counts.refresh(exports.collaborators, exports.accounts)
     return counts.table.read()

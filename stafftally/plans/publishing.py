@@ -25,27 +25,39 @@ from stafftally.specs import POSITION, TOTALS, RosterLayout
 
 
 def monthly_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    workbooks: bool = False,
 ) -> DataFrame:
     """Publish every agency's scorecard in both layouts, then queue the mails.
 
-    Replaces the report month in the tables position_scorecards, person_scorecards and
-    delivery_manifest. Scorecards are stored in agency order, so reading one agency skips the
-    rest. Returns every staff row's totals as stored.
+    Replaces the report month in the tables position_scorecards and person_scorecards, which are
+    kept in agency order so that reading one agency skips the rest. With `workbooks`, the mails'
+    attachments are written too. The month's delivery_manifest is empty until all that is done.
+    Returns every staff row's totals as stored.
     """
     tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
     out_dir = output_folder(spark, out_dir)
-    routes = tables.read("report_routes")
-    cards = scorecards(tables.rosters(), tables.exports(), tables.modules(), period)
+    routes, modules = tables.read("report_routes"), tables.modules()
+    cards = scorecards(tables.rosters(), tables.exports(), modules, period)
 
-    def store(layout: RosterLayout) -> DataFrame:
+    def publish(layout: RosterLayout) -> DataFrame:
         table = MonthlyTable(spark, f"{out_dir}/{layout.name}_scorecards")
-        return table.replace(period, numbered(cards[layout], layout))
+        card = table.replace(period, numbered(cards[layout], layout))
+        if workbooks:
+            reports, path = delivery.routed_reports(card, routes), f"{out_dir}/workbooks"
+            write_scorecard_workbooks(card, reports, layout, modules, period, path)
+        return card
 
-    stored = concurrently(spark, store, cards)
+    manifest = delivery.manifest(routes, period)
     manifests = MonthlyTable(spark, f"{out_dir}/delivery_manifest")
-    manifests.replace(period, delivery.manifest(routes, period))
-    totals = staff_rows(stored, keep=[*TOTALS, "zero_entries"])
+    if manifests.files(period):
+        manifests.replace(period, manifest.limit(0))
+    published = concurrently(spark, publish, cards)
+    manifests.replace(period, manifest)
+    totals = staff_rows(published, keep=[*TOTALS, "zero_entries"])
     return totals.select(F.lit(period.key).alias("report_month"), "*")
 
 
@@ -119,14 +131,11 @@ def scorecard_workbook_export(
     """Write each routed agency's scorecards as formatted workbooks, and check them by reading."""
     tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
     path = f"{output_folder(spark, out_dir)}/workbooks"
-    modules, rosters = tables.modules(), tables.rosters()
-    names = tables.read("report_routes").select(
-        "agency_id", delivery.report_name("agency_name").alias("report_name")
-    )
+    routes, modules, rosters = tables.read("report_routes"), tables.modules(), tables.rosters()
     cards = scorecards(rosters, tables.exports(), modules, period)
 
     def export(layout: RosterLayout) -> DataFrame:
-        reports = names.join(rosters[layout].select("agency_id").distinct(), "agency_id")
+        reports = delivery.routed_reports(rosters[layout], routes)
         index = write_scorecard_workbooks(cards[layout], reports, layout, modules, period, path)
         name_cell = F.lit(list(layout.headers).index("staff_name"))
         return index.withColumns({"layout": F.lit(layout.name), "name_cell": name_cell})

@@ -4,29 +4,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that must be made before a session starts.
+STARTUP_SETTINGS = {
+    # Iterative and multi-step jobs generate the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
     # Joins on names, emails and record keys count on hot partitions being split at run time.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Partitions that turn out small are joined by hashing, which saves sorting the large side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Equal code is then recognised in different stages.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Streams have no watermarks, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Iterative and multi-step jobs generate the same code again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    # Recording the Python call site of every expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session or a new one. `settings` add to and override `SETTINGS`."""
-    builder = SparkSession.builder.appName("stafftally")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """The running session or a new one. `settings` override all others."""
+    settings = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("stafftally").config(map=settings).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in settings and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -32,11 +32,11 @@ class MonthlyTable:
 
     def replace_all(self, periods: Sequence[ReportingPeriod], rows: DataFrame) -> DataFrame:
         """Like `replace` for several months in one job; `rows` say their report_month."""
-        earlier_files = {period: self._files(period) for period in periods}
+        earlier_files = {period: self.files(period) for period in periods}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("report_month").parquet(self.path)
         for period, files in earlier_files.items():
-            if files & self._files(period):
+            if files & self.files(period):
                 self.replace(period, rows.limit(0))
         stored = self.spark.read.schema(rows.schema).parquet(self.path).select(*rows.columns)
         return stored.where(F.col("report_month").isin([period.key for period in periods]))
@@ -51,5 +51,6 @@ class MonthlyTable:
         """The rows of one month."""
         return self.spark.read.parquet(month_folder(self.path, period))
 
-    def _files(self, period: ReportingPeriod) -> set[str]:
+    def files(self, period: ReportingPeriod) -> set[str]:
+        """The files that hold a month; none if it was never written."""
         return set(list_paths(self.spark, f"{month_folder(self.path, period)}/*.parquet"))

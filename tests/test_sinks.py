@@ -10,8 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stafftally import ReportingPeriod
-from stafftally.operators.versions import arrival_batches
-from stafftally.plans import audits, nightly_sql, publishing, publishing_sql
+from stafftally.operators.versions import arrival_stretches
+from stafftally.plans import audits, nightly, nightly_sql, publishing, publishing_sql
 from stafftally.sinks.csv_reports import read_csv_reports, write_csv_reports
 from stafftally.sinks.versioned import KeyedTable
 from stafftally.sinks.monthly import MonthlyTable
@@ -19,7 +19,7 @@ from stafftally.sinks.nightly_store import StoredCounts, StoredRecords
 from stafftally.sinks.publication import OUTBOX_STEP, Publication, publish_totals
 from stafftally.sources.tables import InputTables
 from tests.comparing import assert_matches_sql, rows_of
-from tests.tables import frame, write_tables
+from tests.tables import at, frame, write_tables
 
 MARCH, APRIL, MAY, JUNE = ReportingPeriod(2022, 3).through(ReportingPeriod(2022, 6))
 
@@ -57,15 +57,18 @@ def test_one_published_month_equals_that_month_of_a_backfill(spark, awkward_dir,
     assert rows_of(table.read()) == rows_of(backfill)
 
 
-def test_no_mail_is_queued_if_a_scorecard_cannot_be_written(spark, awkward_dir, tmp_path):
+def test_no_mail_stays_queued_if_a_scorecard_cannot_be_written(spark, awkward_dir, tmp_path):
+    publishing.delivery_manifest(spark, awkward_dir, str(tmp_path))
     (tmp_path / "person_scorecards").write_text("a file where the table's folder should be")
     with pytest.raises(Exception, match="person_scorecards"):
         publishing.monthly_run(spark, awkward_dir, str(tmp_path))
-    assert not (tmp_path / "delivery_manifest").exists()
+    assert spark.read.parquet(str(tmp_path / "delivery_manifest")).isEmpty()
 
 
 def test_a_monthly_run_stores_full_scorecards_under_its_month(spark, awkward_dir, tmp_path):
-    totals = publishing.monthly_run(spark, awkward_dir, str(tmp_path), date(2022, 5, 15))
+    run_date = date(2022, 5, 15)
+    totals = publishing.monthly_run(spark, awkward_dir, str(tmp_path), run_date, workbooks=True)
+    assert len(list(tmp_path.rglob("Twin Staff Entries 2022-04.xlsx"))) == 4
     names = ("position_scorecards", "person_scorecards", "delivery_manifest")
     positions, persons, manifest = (
         MonthlyTable(spark, str(tmp_path / name)).read_month(APRIL) for name in names
@@ -137,7 +140,8 @@ def test_nightly_batches_may_come_in_any_order_and_counts_catch_up(spark, awkwar
     counts = StoredCounts(records, str(tmp_path / "counts"), JUNE)
     records.start_from(exports.records)
     counts.refresh(exports.collaborators, exports.accounts)
-    early, late = arrival_batches(tables.read("nightly_records"), 2)
+    rows = tables.read("nightly_records")
+    early, late = map(rows.where, arrival_stretches(rows, 2))
     for batch in (late, early, late):
         records.merge(batch)
     assert records.table.changes(3).isEmpty()
@@ -147,6 +151,15 @@ def test_nightly_batches_may_come_in_any_order_and_counts_catch_up(spark, awkwar
     assert_matches_sql(counts.table.read(), nightly_sql.COUNTS_INCREMENTAL_REFRESH, awkward_dir)
 
 
+def test_a_later_run_merges_only_what_was_received_since(spark, tmp_path):
+    rows = [(0, n, "a", None, None, at("2022-06-16"), n, at(f"2022-06-{n}")) for n in (17, 18)]
+    folder, out = write_tables(tmp_path, nightly_records=rows), str(tmp_path)
+    merged = nightly.records_upsert(spark, folder, out, batches=1, since=date(2022, 6, 18))
+    assert rows_of(merged, "record_id") == [(18,)]
+    merged = nightly.records_upsert(spark, folder, out, batches=1)
+    assert rows_of(merged, "record_id") == [(17,), (18,)]
+
+
 def test_a_publication_resumes_without_repeating_finished_work(spark, awkward_dir, tmp_path):
     def attempt():
         return Publication(InputTables(spark, awkward_dir), str(tmp_path))
