@@ -67,5 +67,5 @@ def digits_first_order(text: Column) -> list[Column]:
 
     Numbers are compared by their count of digits and then as text, so any length is exact.
     """
-    number = F.when(matches_fully(text, "[0-9]+"), F.ltrim(text, F.lit("0")))
+    number = F.when(matches_fully(text, "[0-9]+"), F.regexp_replace(text, "^0+", ""))
     return [number.isNull(), F.length(number), number, text]

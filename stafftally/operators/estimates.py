@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from stafftally.functions.counting import sums
 from stafftally.functions.dates import month_start, whole_seconds_between
 from stafftally.operators.credits import Exports, credits_by, identified
-from stafftally.operators.relational import lookup
-from stafftally.parallel import task_count
+from stafftally.parallel import core_count
+from stafftally.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8% on distinct counts.
 _DISTINCT_PRECISION = 14
@@ -40,7 +40,7 @@ def edit_lag_quantiles(records: DataFrame) -> DataFrame:
     lags = edited.withColumn("lag", whole_seconds_between(F.col("created"), F.col("modified")))
     quantiles = F.percentile_approx("lag", [p / 100 for p in percents], _QUANTILE_ACCURACY)
     # Each task's summary is merged in one place, so their number must not follow the input size.
-    lags = lags.coalesce(task_count(records.sparkSession))
+    lags = lags.coalesce(core_count(lags))
     return lags.rollup("module_no").agg(
         F.count("*").alias("edited_rows"),
         *(quantiles[place].alias(f"lag_p{percent}") for place, percent in enumerate(percents)),
@@ -53,14 +53,12 @@ def heavy_collaborators(collaborators: DataFrame, one_in: int = 1000) -> DataFra
     Counting is exact: it is combined inside each task before the shuffle, which makes it about
     as cheap as a sketch here and leaves no module to be merged by a single task.
     """
-    per_name = (
-        collaborators.where("user_name IS NOT NULL")
-        .groupBy("module_no", "user_name")
-        .agg(F.count("*").alias("estimated_rows"))
-    )
-    totals = per_name.groupBy("module_no").agg(F.sum("estimated_rows").alias("module_rows"))
+    named = collaborators.where("user_name IS NOT NULL")
+    per_name = named.groupBy("module_no", "user_name").agg(F.count("*").alias("estimated_rows"))
+    totals = named.groupBy("module_no").agg(F.count("*").alias("module_rows"))
+    # Once stored, the totals are known to be small, and the names are not shuffled by module.
     return (
-        lookup(per_name, totals, ["module_no"])
+        per_name.join(materialize(totals, "module-rows"), "module_no")
         .where(F.col("estimated_rows") * one_in >= F.col("module_rows"))
         .select("module_no", "user_name", "module_rows", "estimated_rows")
     )

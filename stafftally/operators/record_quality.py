@@ -51,11 +51,7 @@ def repeated_keys(records: DataFrame, collaborators: DataFrame) -> DataFrame:
             F.count_distinct("reported_by_email").alias("owner_count"),
         )
     )
-    listed = (
-        lookup(collaborators, repeated, RECORD_KEY, "left_semi")
-        .groupBy(*RECORD_KEY)
-        .agg(F.count("*").alias("collaborator_rows"))
-    )
+    listed = collaborators.groupBy(*RECORD_KEY).agg(F.count("*").alias("collaborator_rows"))
     return (
         versions.join(listed, list(RECORD_KEY), "left")
         .fillna({"collaborator_rows": 0})

@@ -21,15 +21,17 @@ def run_calendar(records: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
         .groupBy(F.to_date("created").alias("run_date"))
         .agg(F.count("record_id").alias("records"))
     )
-    volumes = (
-        days.withColumn("month", F.explode(dates.report_months("run_date", grace_days)))
-        .groupBy("month")
-        .agg(F.sum("records").alias("window_records"))
+    # A day is filed under the months that count it, and under the month that a run on it covers.
+    month, counting = F.col("month"), dates.report_months("run_date", grace_days)
+    covered = dates.month_index("run_date") - 1
+    counted = F.when(F.array_contains(counting, month), F.col("records")).otherwise(0)
+    runs = (
+        days.withColumn("month", F.explode(F.array_union(counting, F.array(covered))))
+        .withColumn("window_records", F.sum(counted).over(Window.partitionBy(month)))
+        .where(month == covered)
     )
-    runs = days.withColumn("month", dates.month_index("run_date") - 1)
-    month = F.col("month")
     window_end = F.date_add(dates.month_start("run_date"), grace_days - 1)
-    return runs.join(volumes, "month", "left").select(
+    return runs.select(
         "run_date",
         dates.month_of_index(month).alias("report_month"),
         dates.month_key(month).alias("month_key"),
@@ -37,7 +39,7 @@ def run_calendar(records: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
         dates.month_of_index(month).alias("window_start"),
         window_end.alias("window_end"),
         (F.col("run_date") > window_end).alias("window_closed"),
-        F.coalesce("window_records", F.lit(0)).alias("window_records"),
+        "window_records",
     )
 
 

@@ -7,10 +7,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
-def task_count(spark: SparkSession) -> int:
-    """Enough tasks to fill the cluster: one per core, or the configured shuffle width if wider."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, configured)
+def core_count(rows: DataFrame) -> int:
+    """How many tasks fill the cluster that the rows are computed on."""
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -19,7 +18,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by their input bytes. This is for steps whose cost lies
     elsewhere: in Python, or in rows that multiply.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(core_count(rows), *keys)
 
 
 def concurrently[Item, Result](

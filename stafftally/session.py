@@ -18,8 +18,6 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Joins on names, emails and record keys count on hot partitions being split at run time.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Partitions that turn out small are joined by hashing, which saves sorting the large side.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Equal code is then recognised in different stages.
     "spark.sql.codegen.useIdInClassName": "false",
     # Streams have no watermarks, so their state belongs on disk and not on the heap.

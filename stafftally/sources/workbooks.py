@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stafftally.functions import cells
 from stafftally.operators.relational import lookup, union_all
+from stafftally.parallel import core_count, spread
 from stafftally.sources import xlsx
 from stafftally.sources.sheets import CellType, SheetTable, file_names
 from stafftally.workspace import materialize, new_folder, write_table
@@ -68,10 +69,8 @@ def missing_files(files: DataFrame, tables: Sequence[SheetTable]) -> DataFrame:
 
 def _dealt_out(files: DataFrame) -> DataFrame:
     """Deal the files out to all cores if they are stored in too few pieces to keep them busy."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or len(files.inputFiles()) < cores:
-        return files.repartition(cores, "file_id")
-    return files
+    too_few = files.isStreaming or len(files.inputFiles()) < core_count(files)
+    return spread(files, "file_id") if too_few else files
 
 
 def _wanted(tables: Sequence[SheetTable]) -> Column:
