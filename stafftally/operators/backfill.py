@@ -5,49 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stafftally.functions.counting import sums
-from stafftally.functions.dates import earliest_report_month, month_index, month_range
-from stafftally.operators.counts import as_measures, with_zero_flag
+from stafftally.functions.dates import earliest_report_month, month_index
+from stafftally.operators.counts import with_zero_flag
 from stafftally.operators.credits import Exports, credits_by
 from stafftally.operators.relational import lookup
 from stafftally.period import ReportingPeriod
-from stafftally.specs import MEASURE_NAMES, MEASURES, TOTALS
+from stafftally.specs import MEASURES, TOTALS, Measure
 
-# A month index that no date has. Every credit is filed under it, for the year-to-date measures.
-_ANY_TIME = -(2**31)
 
-
-def _counts_by_month(exports: Exports, periods: Sequence[ReportingPeriod]) -> DataFrame:
-    """Per email, `months`: a map from month index to the six measures."""
-    graces = {period.grace_days for period in periods}
-    if len(graces) != 1:
-        raise ValueError("a backfill needs periods that all have the same grace days")
-    (grace_days,) = graces
+def _credits_by_span(exports: Exports, grace_days: int) -> DataFrame:
+    """Credits by the first and last report month that hold each of their record's two dates."""
     spans = {}
     for event in ("created", "modified"):
         spans[f"{event}_from"] = earliest_report_month(event, grace_days)
         spans[f"{event}_to"] = month_index(event)
-    months = F.array_union(
-        month_range(F.col("created_from"), F.col("created_to")),
-        month_range(F.col("modified_from"), F.col("modified_to")),
-    )
-    filed = (
-        credits_by(exports, spans)
-        .withColumn("month", F.explode(F.array_append(months, _ANY_TIME)))
-        .where(F.col("month").isin(_ANY_TIME, *(period.index for period in periods)))
-        .selectExpr(
-            "*",
-            "if(month BETWEEN created_from AND created_to, credits, 0) AS created_credits",
-            "if(month BETWEEN modified_from AND modified_to, credits, 0) AS modified_credits",
-        )
-    )
-    monthly = as_measures(filed, ["email", "month"]).groupBy("email", "month")
-    entry = F.struct("month", F.struct(*MEASURE_NAMES))
-    return (
-        monthly.agg(*sums(MEASURE_NAMES))
-        .groupBy("email")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("months"))
-    )
+    return credits_by(exports, spans)
+
+
+def _total_sql(measure: Measure, period: ReportingPeriod) -> str:
+    counted = f"credit_role = '{measure.role}'"
+    if measure.windowed:
+        counted += f" AND {period.index} BETWEEN {measure.event}_from AND {measure.event}_to"
+    return f"sum(if({counted}, credits, 0L))"
 
 
 def staff_totals_by_month(
@@ -55,18 +34,17 @@ def staff_totals_by_month(
 ) -> DataFrame:
     """Every staff row once per report_month, with the totals and flag of that month's run.
 
-    All months see the same export, so the year-to-date totals are equal in each.
+    All months see the same export, so the year-to-date totals are equal in each. A person's
+    months travel as arrays and become rows only after the last shuffle.
     """
-    calendar = F.array(
-        *(
-            F.struct(F.lit(period.index).alias("month"), F.lit(period.key).alias("report_month"))
-            for period in periods
-        )
-    )
-    totals = [
-        f"coalesce(months[{'month' if measure.windowed else _ANY_TIME}].{measure.name}, 0) {total}"
+    if len({period.grace_days for period in periods}) != 1:
+        raise ValueError("a backfill needs periods that all have the same grace days")
+    series = [
+        F.expr(f"array({', '.join(_total_sql(measure, period) for period in periods)}) AS {total}")
         for measure, total in zip(MEASURES, TOTALS, strict=True)
     ]
-    covered = lookup(staff, _counts_by_month(exports, periods), ["email"])
-    rows = covered.select("*", F.inline(calendar))
+    per_person = _credits_by_span(exports, periods[0].grace_days).groupBy("email").agg(*series)
+    months = F.posexplode(F.lit([period.key for period in periods])).alias("place", "report_month")
+    totals = [f"coalesce({total}[place], 0) AS {total}" for total in TOTALS]
+    rows = lookup(staff, per_person, ["email"]).select("*", months)
     return with_zero_flag(rows.selectExpr("report_month", *staff.columns, *totals))
