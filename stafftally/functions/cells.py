@@ -43,14 +43,12 @@ def parse_id(text: Column, pattern: str = "[0-9]+") -> Column:
 
 def parse_day(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The day as written in the first format that fits; an offset never moves it."""
-    rewritten = [
-        F.when(
-            matches_fully(text, pattern),
-            F.regexp_replace(text, rf"\A(?:{pattern})\z", "${year}-${month}-${day}"),
-        )
+    # Text that does not fit takes the second branch, leaves the groups empty and fails the cast.
+    rewritten = (
+        F.regexp_replace(text, rf"\A(?:{pattern}|(?s:.*))\z", "${year}-${month}-${day}")
         for pattern in formats
-    ]
-    return F.coalesce(*rewritten).try_cast("date")
+    )
+    return F.coalesce(*(day.try_cast("date") for day in rewritten))
 
 
 def parse_serial_day(text: Column, epoch: Column) -> Column:

@@ -102,17 +102,22 @@ def _escaped_sql(text: str) -> str:
 
 def _row_xml(style: SheetFormat, schema: StructType) -> Column:
     """A data row, from its `sheet_row`. Text is stored as text, so it never acts as a formula."""
-    cells = []
-    for name, letters in style.letters.items():
-        kind, text = schema[name].dataType, f"CAST({quoted(name)} AS string)"
+    bodies = []
+    for name in style.headers:
+        kind, value = schema[name].dataType, quoted(name)
         if isinstance(kind, BooleanType):
-            body = f"""'t="b"><v>', CAST(CAST({quoted(name)} AS int) AS string), '</v></c>'"""
+            bodies.append(f"""concat('t="b"><v>', string(int({value})), '</v></c>')""")
         elif isinstance(kind, NumericType):
-            body = f"""'t="n"><v>', {text}, '</v></c>'"""
+            bodies.append(f"""concat('t="n"><v>', string({value}), '</v></c>')""")
         else:
-            body = f"'{_TEXT_OPEN}', {_escaped_sql(text)}, '{_TEXT_CLOSE}'"
-        cells.append(f"""concat('<c r="{letters}', sheet_row, '" ', {body})""")
-    return F.expr(f"""concat_ws('', '<row r="', sheet_row, '">', {", ".join(cells)}, '</row>')""")
+            text = _escaped_sql(f"string({value})")
+            bodies.append(f"concat('{_TEXT_OPEN}', {text}, '{_TEXT_CLOSE}')")
+    cells = F.zip_with(
+        F.split(F.lit(" ".join(style.letters.values())), " "),
+        F.expr(f"array({', '.join(bodies)})"),
+        lambda letters, body: F.concat(F.lit('<c r="'), letters, "sheet_row", F.lit('" '), body),
+    )
+    return F.concat_ws("", F.lit('<row r="'), "sheet_row", F.lit('">'), cells, F.lit("</row>"))
 
 
 def _file_path(folder: str, keys: Sequence[str]) -> Column:

@@ -148,7 +148,7 @@ def header_drift(files: DataFrame) -> DataFrame:
 def _typed(text: Column, kind: Column, cell_type: CellType) -> Column:
     is_number = kind.isin(xlsx.NUMBER, xlsx.NUMBER_1904)
     if cell_type is CellType.ID:
-        return F.when(is_number, cells.parse_id(text, "-?[0-9]+")).otherwise(cells.parse_id(text))
+        return F.when(is_number | ~text.startswith("-"), cells.parse_id(text, "-?[0-9]+"))
     if cell_type is CellType.DAY:
         epoch = F.when(kind == xlsx.NUMBER_1904, _EPOCH_1904).otherwise(cells.SERIAL_EPOCH)
         from_serial = cells.parse_serial_day(text, epoch)
@@ -158,21 +158,6 @@ def _typed(text: Column, kind: Column, cell_type: CellType) -> Column:
     return text
 
 
-def _typed_row(table: SheetTable, null_tokens: Sequence[str]) -> Column:
-    """On a decoded sheet row of the table, a struct of its values; null on any other row.
-
-    The field `invalid` holds the position of the first cell that does not fit its type.
-    """
-    values, invalid = [], []
-    for position, (name, cell_type) in enumerate(table.columns.items()):
-        text = cells.null_if_token(F.get("cells", position), null_tokens)
-        value = _typed(text, F.substring("kinds", position + 1, 1), cell_type)
-        values.append(value.alias(name))
-        invalid.append(F.when(text.isNotNull() & value.isNull(), position))
-    row = F.struct(*values, F.coalesce(*invalid).alias("invalid"))
-    return F.when(F.col("part") == table.name, row)
-
-
 @dataclass(frozen=True)
 class Ingest:
     """The outcome of loading workbooks.
@@ -188,34 +173,51 @@ class Ingest:
     rejections: DataFrame
 
 
-def _stage(files: DataFrame, tables: Sequence[SheetTable], null_tokens: Sequence[str]) -> DataFrame:
-    """Decode and type every file once. `part` is a row's table, or 'files' for a summary."""
-    parts = {name: {} for name in file_names(tables)}
+def _origin(tables: Sequence[SheetTable]) -> Column:
+    """For each sheet row, the `table` that it belongs to and its sheet's module_no."""
+    origins = {name: {} for name in file_names(tables)}
     for table in tables:
         for sheet in table.sheets:
-            parts[sheet.file_name][sheet.name] = {"part": table.name, "module_no": sheet.module_no}
-    origins = _by_file_name(parts, "map<string, struct<part string, module_no bigint>>")
-    origin = origins[F.col("sheet_name")]
-    is_summary = F.col("sheet_row").isNull()
-    has_value = F.exists("cells", lambda text: cells.null_if_token(text, null_tokens).isNotNull())
-    typed = (
+            origin = {"table": table.name, "module_no": sheet.module_no}
+            origins[sheet.file_name][sheet.name] = origin
+    by_sheet = _by_file_name(origins, "map<string, struct<table string, module_no bigint>>")
+    return by_sheet[F.col("sheet_name")]
+
+
+def _staged_columns(table: SheetTable) -> dict[str, str]:
+    """Where staged rows keep each of the table's columns. All tables share the text columns."""
+    return {
+        name: f"text_{position}" if cell_type is CellType.TEXT else f"{table.name}_{name}"
+        for position, (name, cell_type) in enumerate(table.columns.items())
+    }
+
+
+def _stage(files: DataFrame, tables: Sequence[SheetTable], null_tokens: Sequence[str]) -> DataFrame:
+    """Decode and type every file once.
+
+    `part` is a row's table, or 'files' for a summary. `invalid` is the position of a row's first
+    cell that does not fit its type, and invalid_text that cell.
+    """
+    texts = {
+        f"text_{position}": cells.null_if_token(F.get("cells", position), null_tokens)
+        for position in range(max(len(table.columns) for table in tables))
+    }
+    values, faults = {}, []
+    for table in tables:
+        for position, (name, cell_type) in enumerate(table.columns.items()):
+            if cell_type is not CellType.TEXT:
+                text, kind = F.col(f"text_{position}"), F.substring("kinds", position + 1, 1)
+                applies = (F.col("part") == table.name) & text.isNotNull()
+                column = _staged_columns(table)[name]
+                values[column] = F.when(applies, _typed(text, kind, cell_type))
+                faults.append(F.when(applies & F.isnull(column), position))
+    staged = (
         _decode(files.select(*FILE_COLUMNS, "header_row", "file_bytes"), tables, with_rows=True)
-        .where(is_summary | has_value)
-        .withColumn("part", F.when(is_summary, "files").otherwise(origin["part"]))
-        .withColumns({table.name: _typed_row(table, null_tokens) for table in tables})
-    )
-    invalid = F.coalesce(*(F.col(table.name)["invalid"] for table in tables))
-    staged = typed.select(
-        *FILE_COLUMNS,
-        "sheet_name",
-        "sheet_row",
-        origin["module_no"].alias("module_no"),
-        *(table.name for table in tables),
-        F.get(_wanted(tables)[F.col("sheet_name")], invalid).alias("invalid_column"),
-        F.get("cells", invalid).alias("invalid_text"),
-        "sheets",
-        "error",
-        "part",
+        .withColumns({"part": F.coalesce(_origin(tables)["table"], F.lit("files")), **texts})
+        .withColumns(values)
+        .withColumn("invalid", F.coalesce(*faults, F.lit(None).cast("int")))
+        .withColumn("invalid_text", F.get("cells", "invalid"))
+        .drop("cells", "kinds")
     )
     return materialize(staged, "sheet-rows", partition_by=["part"])
 
@@ -224,15 +226,27 @@ def _rejections(staged: DataFrame, tables: Sequence[SheetTable]) -> DataFrame:
     layout = staged.where("part = 'files'").select(
         *FILE_COLUMNS, F.inline(_problems(tables)), F.col("error").alias("detail")
     )
+    header = F.get(_wanted(tables)[F.col("sheet_name")], "invalid")
     first_case = F.min_by(F.format_string("row %d: %s", "sheet_row", "invalid_text"), "sheet_row")
     values = (
-        staged.where("invalid_column IS NOT NULL")
-        .groupBy(*FILE_COLUMNS, "sheet_name", F.col("invalid_column").alias("column_name"))
+        staged.where("invalid IS NOT NULL")
+        .groupBy(*FILE_COLUMNS, "sheet_name", header.alias("column_name"))
         .agg(first_case.alias("detail"))
     )
     return union_all([layout, values.withColumn("problem", F.lit("invalid_value"))])
 
 
+def _table_rows(staged: DataFrame, table: SheetTable) -> DataFrame:
+    values = [F.col(column).alias(name) for name, column in _staged_columns(table).items()]
+    if any(sheet.module_no is not None for sheet in table.sheets):
+        values.insert(0, _origin([table])["module_no"].alias("module_no"))
+    return (
+        staged.where(F.col("part") == table.name)
+        .select("file_id", "sheet_row", "tenant_id", *values)
+        .dropna(how="all", subset=list(table.columns))
+    )
+
+
 def ingest(
     files: DataFrame,
     tables: Sequence[SheetTable],
@@ -249,10 +263,4 @@ def ingest(
     quarantine = quarantine or new_folder(files.sparkSession, "rejections")
     rejections = write_table(_rejections(staged, tables), quarantine)
     accepted = staged.join(rejections.select("file_id"), "file_id", "left_anti")
-    loaded = {}
-    for table in tables:
-        by_module = ["module_no"] if any(s.module_no is not None for s in table.sheets) else []
-        values = [f"{table.name}.{column}" for column in table.columns]
-        rows = accepted.where(F.col("part") == table.name)
-        loaded[table.name] = rows.select("file_id", "sheet_row", "tenant_id", *by_module, *values)
-    return Ingest(loaded, rejections)
+    return Ingest({table.name: _table_rows(accepted, table) for table in tables}, rejections)
