@@ -93,9 +93,10 @@ def page_rank(
     flows = passing.selectExpr("id", "to", "weight / total AS share").union(staying)
     flows = materialize(flows, "flows")
 
+    # A score is the node's inflow along edges plus an even share of all that did not flow.
     scores, even_share = ids.selectExpr("id", "0.0D AS inflow"), 1 / node_count
     for _ in range(iterations):
-        inflow = F.sum((F.col("inflow") + even_share) * F.col("share")) * damping
+        inflow = damping * (F.expr("sum(inflow * share)") + even_share * F.sum("share"))
         received = flows.join(scores, "id", "left").groupBy("to").agg(inflow).toDF("id", "inflow")
         scores, step = materialize_and_measure(received, "scores", passed=F.sum("inflow"))
         even_share = (1 - (step["passed"] or 0)) / node_count

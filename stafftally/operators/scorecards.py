@@ -52,7 +52,7 @@ def scorecard(
 ) -> DataFrame:
     """A cleaned roster joined to `counts_per_person`, with its columns in report order.
 
-    Roster columns that the layout does not show, such as agency_id, come first.
+    Roster columns that the layout does not show, such as agency_id and row_no, come first.
     """
     details = detail_columns(modules)
     covered = lookup(fill_attributes(roster, layout), per_person, [*scope, "email"])
@@ -86,11 +86,12 @@ def report_order(layout: RosterLayout) -> list[Column]:
     return [*lead, *map(F.col, ["staff_name", "email", *others])]
 
 
-def numbered(card: DataFrame, layout: RosterLayout, owner: str = "agency_id") -> DataFrame:
-    """The scorecard with row_no, each row's place in its owner's report."""
-    shown = [name for name in card.columns if name != owner]
-    placed = number_rows(card, [owner], report_order(layout), "row_no")
-    return placed.selectExpr(owner, "row_no", *shown)
+def numbered(roster: DataFrame, layout: RosterLayout, owner: str = "agency_id") -> DataFrame:
+    """A cleaned roster with row_no, each row's place in its owner's report.
+
+    The order does not depend on counts, so the narrow roster is sorted and not the scorecard.
+    """
+    return number_rows(fill_attributes(roster, layout), [owner], report_order(layout), "row_no")
 
 
 def display_headers(

@@ -21,7 +21,7 @@ from stafftally.sinks.publication import Publication
 from stafftally.sinks.scorecard_workbooks import write_scorecard_workbooks, write_year_workbooks
 from stafftally.sinks.workbooks import summarize_workbooks
 from stafftally.sources.tables import InputTables
-from stafftally.specs import POSITION, TOTALS, RosterLayout
+from stafftally.specs import LAYOUTS, POSITION, TOTALS, RosterLayout
 
 
 def monthly_run(
@@ -40,12 +40,13 @@ def monthly_run(
     """
     tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
     out_dir = output_folder(spark, out_dir)
-    routes, modules = tables.read("report_routes"), tables.modules()
-    cards = scorecards(tables.rosters(), tables.exports(), modules, period)
+    routes, modules, exports = tables.read("report_routes"), tables.modules(), tables.exports()
+    rosters = concurrently(spark, lambda layout: numbered(tables.roster(layout), layout), LAYOUTS)
+    cards = scorecards(rosters, exports, modules, period)
 
     def publish(layout: RosterLayout) -> DataFrame:
         table = MonthlyTable(spark, f"{out_dir}/{layout.name}_scorecards")
-        card = table.replace(period, numbered(cards[layout], layout))
+        card = table.replace(period, cards[layout].orderBy("agency_id", "row_no"))
         if workbooks:
             reports, path = delivery.routed_reports(card, routes), f"{out_dir}/workbooks"
             write_scorecard_workbooks(card, reports, layout, modules, period, path)

@@ -37,8 +37,8 @@ def activity_counts(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 def _scorecard(tables: InputTables, layout: RosterLayout, run_date: date) -> DataFrame:
     period = ReportingPeriod.for_run(run_date)
     per_person = scorecards.counts_per_person(tables.exports(), STANDARD_MODULES, period)
-    card = scorecards.scorecard(tables.roster(layout), per_person, layout, STANDARD_MODULES)
-    return scorecards.numbered(card, layout)
+    roster = scorecards.numbered(tables.roster(layout), layout)
+    return scorecards.scorecard(roster, per_person, layout, STANDARD_MODULES)
 
 
 def position_scorecard(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

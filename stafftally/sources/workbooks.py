@@ -195,8 +195,8 @@ def _staged_columns(table: SheetTable) -> dict[str, str]:
 def _stage(files: DataFrame, tables: Sequence[SheetTable], null_tokens: Sequence[str]) -> DataFrame:
     """Decode and type every file once.
 
-    `part` is a row's table, or 'files' for a summary. `invalid` is the position of a row's first
-    cell that does not fit its type, and invalid_text that cell.
+    `part` is a row's table, or 'files' for a summary with its layout `problems`. `invalid` is the
+    position of a row's first cell that does not fit its type, and invalid_text that cell.
     """
     texts = {
         f"text_{position}": cells.null_if_token(F.get("cells", position), null_tokens)
@@ -213,18 +213,19 @@ def _stage(files: DataFrame, tables: Sequence[SheetTable], null_tokens: Sequence
                 faults.append(F.when(applies & F.isnull(column), position))
     staged = (
         _decode(files.select(*FILE_COLUMNS, "header_row", "file_bytes"), tables, with_rows=True)
+        .withColumn("problems", F.when(F.isnull("sheet_row"), _problems(tables)))
         .withColumns({"part": F.coalesce(_origin(tables)["table"], F.lit("files")), **texts})
         .withColumns(values)
         .withColumn("invalid", F.coalesce(*faults, F.lit(None).cast("int")))
         .withColumn("invalid_text", F.get("cells", "invalid"))
-        .drop("cells", "kinds")
+        .drop("cells", "kinds", "sheets")
     )
     return materialize(staged, "sheet-rows", partition_by=["part"])
 
 
 def _rejections(staged: DataFrame, tables: Sequence[SheetTable]) -> DataFrame:
     layout = staged.where("part = 'files'").select(
-        *FILE_COLUMNS, F.inline(_problems(tables)), F.col("error").alias("detail")
+        *FILE_COLUMNS, F.inline("problems"), F.col("error").alias("detail")
     )
     header = F.get(_wanted(tables)[F.col("sheet_name")], "invalid")
     first_case = F.min_by(F.format_string("row %d: %s", "sheet_row", "invalid_text"), "sheet_row")
