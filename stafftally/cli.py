@@ -55,15 +55,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     if kind is bool:
         parser.add_argument(flag, action="store_true")
-    elif parameter.name == "run_date":
-        parser.add_argument(
-            flag, type=_CONVERTERS[date], default=date.today(), help="default: today"
-        )
-    else:
-        required = parameter.default is parameter.empty or parameter.name == "out_dir"
-        parser.add_argument(
-            flag, type=_CONVERTERS[kind], required=required, default=argparse.SUPPRESS
-        )
+        return
+    option = parser.add_argument(flag, type=_CONVERTERS[kind], default=argparse.SUPPRESS)
+    option.required = parameter.default is parameter.empty or parameter.name == "out_dir"
+    default = date.today() if parameter.name == "run_date" else parameter.default
+    if isinstance(default, kind):
+        option.default, option.help = default, "default: %(default)s"
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stafftally.functions.counting import sums
 from stafftally.operators import credits, graphs
 from stafftally.operators.credits import Exports
-from stafftally.operators.relational import lookup
+from stafftally.operators.relational import lookup, salted_lookup
 from stafftally.specs import COLLAB, OWN, RECORD_KEY
 from stafftally.workspace import materialize
 
@@ -18,19 +18,15 @@ def cross_agency_collaboration(exports: Exports) -> DataFrame:
     """Collaboration credits by the home agencies of the record's owner and of the collaborator."""
     homes = credits.home_agencies(exports.accounts)
     owners = (
-        lookup(credits.owned(exports.records), homes, ["email"], "inner")
+        salted_lookup(credits.owned(exports.records), homes, ["email"], "inner")
         .groupBy(*RECORD_KEY, F.col("agency_id").alias("owner_agency_id"))
         .agg(F.count("*").alias("record_rows"))
     )
-    holders = (
-        credits.active_names(exports.accounts)
-        .groupBy("user_name", "email")
-        .agg(F.count("*").alias("account_rows"))
-        .join(homes.withColumnRenamed("agency_id", "collab_agency_id"), "email")
-    )
+    collab_homes = homes.withColumnRenamed("agency_id", "collab_agency_id")
+    holders = credits.name_holders(exports.accounts).join(collab_homes, "email")
     listed = lookup(credits.identified(exports.collaborators), owners, RECORD_KEY, "inner")
     return (
-        lookup(listed, holders, ["user_name"], "inner")
+        salted_lookup(listed, holders, ["user_name"], "inner", sample_from=exports.collaborators)
         .groupBy("owner_agency_id", "collab_agency_id")
         .agg(
             F.expr("sum(record_rows * account_rows) AS credits"),
@@ -84,8 +80,8 @@ def frequent_pairs(members: DataFrame) -> DataFrame:
     people = sized.groupBy("email").agg(F.count("*").alias("records"), F.max(record).alias("aside"))
     people = materialize(people, "people")
 
-    kept = lookup(sized.where("crowd > 1"), people, ["email"]).where(record != F.col("aside"))
-    pairs = _meetings(kept)
+    in_company = sized.where("crowd > 1")
+    pairs = _meetings(salted_lookup(in_company, people, ["email"]).where(record != F.col("aside")))
     for side in "ab":
         details = people.toDF(*(f"{name}_{side}" for name in people.columns))
         pairs = lookup(pairs, details, [f"email_{side}"])
@@ -93,7 +89,7 @@ def frequent_pairs(members: DataFrame) -> DataFrame:
         "*", "aside.module_no", "aside.record_id", "if(aside = aside_a, email_b, email_a) AS email"
     )
     return (
-        lookup(open_question, sized.where("crowd > 1"), [*RECORD_KEY, "email"])
+        lookup(open_question, in_company, [*RECORD_KEY, "email"])
         .withColumn("shared_records", F.expr("meetings + if(crowd IS NULL, 0, 1)"))
         .where("shared_records >= 2")
         .withColumn("overlap", F.expr("shared_records / (records_a + records_b - shared_records)"))
@@ -102,7 +98,10 @@ def frequent_pairs(members: DataFrame) -> DataFrame:
 
 
 def listings(members: DataFrame) -> DataFrame:
-    """Edges from owners to the others they list, with the number of records as `weight`."""
+    """Edges from owners to the others they list, with the number of records as `weight`.
+
+    Collaborators are never paired with each other, so a crowded record gives an edge per member.
+    """
     owners = members.where("owns").select(*RECORD_KEY, F.col("email").alias("node"))
     listed = members.where("collaborates").select(*RECORD_KEY, F.col("email").alias("neighbour"))
     return (

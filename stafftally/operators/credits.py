@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stafftally.functions.counting import sums
-from stafftally.operators.relational import hot_keys, lookup, salted_lookup
+from stafftally.operators.relational import lookup, salted_lookup
 from stafftally.specs import COLLAB, OWN, RECORD_KEY
 
 
@@ -83,21 +83,33 @@ def resolve_collaborators(exports: Exports) -> DataFrame:
     )
     listed = exports.collaborators.select(*exports.record_key, "user_name")
     dated = lookup(listed, days, exports.record_key)
-    resolved = salted_lookup(dated, accounts, name, hot_keys(listed, name))
+    resolved = salted_lookup(dated, accounts, name, sample_from=listed)
     return resolved.select(*listed.columns, "email", "created_date", "modified_date")
 
 
+def name_holders(accounts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The distinct `active_names`, each with its number of account_rows."""
+    holders = active_names(accounts, scope).groupBy(*scope, "user_name", "email")
+    return holders.agg(F.count("*").alias("account_rows"))
+
+
+def _per_account_row(held: DataFrame, counts: Sequence[str]) -> DataFrame:
+    multiplied = held.withColumns({count: F.expr(f"{count} * account_rows") for count in counts})
+    return multiplied.drop("user_name", "account_rows")
+
+
 def credit_accounts(
     by_name: DataFrame, accounts: DataFrame, counts: Sequence[str], scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace user_name by the emails it credits, multiplying `counts` for repeated accounts."""
-    holders = active_names(accounts, scope).groupBy(*scope, "user_name", "email")
-    holders = holders.agg(F.count("*").alias("account_rows"))
-    return (
-        lookup(by_name, holders, [*scope, "user_name"], "inner")
-        .withColumns({count: F.expr(f"{count} * account_rows") for count in counts})
-        .drop("user_name", "account_rows")
-    )
+    """In subtotals by user_name, replace the name by the emails that its `counts` go to."""
+    held = lookup(by_name, name_holders(accounts, scope), [*scope, "user_name"], "inner")
+    return _per_account_row(held, counts)
+
+
+def _with_holders(listed: DataFrame, exports: Exports) -> DataFrame:
+    """Single collaborator rows joined to their `name_holders`."""
+    holders, name = name_holders(exports.accounts, exports.scope), [*exports.scope, "user_name"]
+    return salted_lookup(listed, holders, name, "inner", sample_from=exports.collaborators)
 
 
 def both_roles(own: DataFrame, collab: DataFrame) -> DataFrame:
@@ -186,13 +198,12 @@ def record_credits(exports: Exports, conditions: Mapping[str, Column]) -> DataFr
     own = owned(exports.records).select(
         *exports.record_key, "email", F.lit(1).alias("credits"), *met
     )
-    weighted = weighted_collaborators(exports, conditions)
-    collab = credit_accounts(weighted, exports.accounts, ["credits", *conditions], exports.scope)
-    return both_roles(own, collab)
+    held = _with_holders(weighted_collaborators(exports, conditions), exports)
+    return both_roles(own, _per_account_row(held, ["credits", *conditions]))
 
 
 def participants(exports: Exports) -> DataFrame:
     """Who is credited on which record in which role, with repeats but without weights."""
     own = owned(exports.records).select(*exports.record_key, "email")
     listed = identified(exports.collaborators).select(*exports.record_key, "user_name")
-    return both_roles(own, credit_accounts(listed, exports.accounts, [], exports.scope))
+    return both_roles(own, _with_holders(listed, exports).select(*own.columns))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stafftally.functions.dates import in_window, touched_in_window
 from stafftally.operators.backfill import staff_totals_by_month
 from stafftally.operators.credits import Exports, active_names, credits_by, identified, owned
-from stafftally.operators.relational import hot_keys, lookup, salted_lookup
+from stafftally.operators.relational import lookup, salted_lookup
 from stafftally.period import ReportingPeriod
 from stafftally.specs import COLLAB, OWN, RECORD_KEY
 
@@ -104,12 +104,12 @@ def window_credit_detail(staff: DataFrame, exports: Exports, period: ReportingPe
     timely = identified(exports.records).where(touched_in_window(period)).withColumns(flags)
     shown = [*RECORD_KEY, "title", *flags]
     owners = owned(timely).select("email", *shown)
-    own = salted_lookup(owners, staff, ["email"], hot_keys(owners, ["email"]), "inner")
+    own = salted_lookup(owners, staff, ["email"], "inner")
 
     names = lookup(active_names(exports.accounts), staff, ["email"], "inner")
     listed = identified(exports.collaborators).select(*RECORD_KEY, "user_name")
     dated = lookup(listed, timely.select(*shown), RECORD_KEY, "inner")
-    collab = salted_lookup(dated, names, ["user_name"], hot_keys(listed, ["user_name"]), "inner")
+    collab = salted_lookup(dated, names, ["user_name"], "inner", sample_from=listed)
 
     own, collab = (
         credits.select("agency_id", "email", F.lit(role).alias("credit_role"), *shown)

@@ -9,7 +9,7 @@ from stafftally.functions.text import composed, fold, lenient_form, name_words
 from stafftally.operators import credits
 from stafftally.operators.credits import Exports
 from stafftally.operators.graphs import connected_components
-from stafftally.operators.relational import lookup, union_all
+from stafftally.operators.relational import lookup, salted_lookup, union_all
 from stafftally.operators.similarity import with_nearest
 from stafftally.period import ReportingPeriod
 from stafftally.specs import RECORD_KEY
@@ -29,7 +29,7 @@ def unmatched_names(collaborators: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     reason = F.when(F.isnull("active"), "unknown").when(~F.col("active"), "inactive")
     return (
-        lookup(collaborators, standing, ["user_name"])
+        salted_lookup(collaborators, standing, ["user_name"])
         .where("credited IS NOT TRUE")
         .groupBy("user_name", reason.otherwise("no_email").alias("reason"))
         .agg(

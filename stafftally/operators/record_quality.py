@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType
 from stafftally.functions.counting import sums
 from stafftally.functions.text import WHITE_SPACE, fold, strip
 from stafftally.operators.credits import identified, owned
-from stafftally.operators.relational import lookup
+from stafftally.operators.relational import lookup, salted_lookup
 from stafftally.specs import RECORD_KEY
 
 # Texts longer than their SHA-256 digest are compared by it, so that notes are never shuffled.
@@ -20,7 +20,8 @@ def faulty_records(records: DataFrame, accounts: DataFrame) -> DataFrame:
     """The record rows that break a rule, each with the array of all its `faults`."""
     repeated = identified(records).groupBy(*RECORD_KEY).count().where("count > 1")
     known = accounts.select(F.col("email").alias("reported_by_email"), F.lit(True).alias("known"))
-    marked = lookup(lookup(records, repeated, RECORD_KEY), known.distinct(), ["reported_by_email"])
+    marked = salted_lookup(records, known.distinct(), ["reported_by_email"])
+    marked = lookup(marked, repeated, RECORD_KEY)
     rules = {
         "no_id": "record_id IS NULL",
         "repeated_key": "count IS NOT NULL",

@@ -10,7 +10,7 @@ from stafftally.workspace import materialize
 
 # A key is hot from about this many rows on. Those beyond the commonest are left to adaptive
 # execution, like all keys in a plain `lookup`.
-_HOT_ROWS = 50_000
+_HOT_ROWS = 25_000
 _MOST_HOT_KEYS = 100
 _SAMPLE_SHARE = 0.002
 _SALTS = 1024
@@ -35,25 +35,32 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for the keys that are commonest in a sample of `rows`.
-
-    It only steers how work is split, so a key that the sample misjudges changes no result.
-    """
-    key_hash = F.xxhash64(*keys)
-    sampled = rows.select(*keys).sample(_SAMPLE_SHARE, seed=0).groupBy(key_hash).count()
-    commonest = sampled.where(F.col("count") >= _HOT_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
-    return key_hash.isin([row[0] for row in commonest.take(_MOST_HOT_KEYS)])
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the commonest keys in a sample. A misjudged key changes no result."""
+    sampled = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(key_hash.alias("key")).count()
+    hot = sampled.where(F.col("count") >= _HOT_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
+    return [row.key for row in hot.take(_MOST_HOT_KEYS)]
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """A `lookup` that spreads the rows of `hot_keys` over many tasks, copying their matches.
+    """A `lookup` that finds the hot keys first and spreads their rows, copying their matches.
 
-    Adaptive execution splits a partition only if its input is large. That misses a key whose
-    rows each have many matches, such as a shared account that is on every agency's roster.
+    This is for keys that are known to be skewed, like the name and email of a shared account.
+    Adaptive execution splits a partition only if its input is large, which also misses a key
+    whose rows each have many matches. If `rows` are costly to compute, `sample_from` names a
+    cheaper table with the same keys.
     """
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    hot = _hot_hashes(rows if sample_from is None else sample_from, key_hash)
+    if not hot:
+        return lookup(rows, table, keys, how)
+    is_hot = key_hash.isin(hot)
     scatter = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), _SALTS)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
     salted = rows.withColumn("_salt", F.when(is_hot, scatter).otherwise(0))

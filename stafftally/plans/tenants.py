@@ -1,13 +1,12 @@
 """The whole monthly job from raw workbooks to formatted ones, for any number of tenants."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stafftally.operators.credits import Exports
-from stafftally.operators.delivery import report_name
 from stafftally.operators.relational import union_all
 from stafftally.operators.rosters import clean_roster, staff_rows
 from stafftally.operators.scorecards import scorecards
@@ -18,12 +17,16 @@ from stafftally.sinks.monthly import MonthlyTable
 from stafftally.sinks.scorecard_workbooks import write_scorecard_workbooks
 from stafftally.sources import sheets, workbooks
 from stafftally.sources.tables import InputTables
-from stafftally.specs import LAYOUTS, STANDARD_MODULES, TOTALS, ModuleSpec, RosterLayout
+from stafftally.specs import PERSON, POSITION, STANDARD_MODULES, TOTALS, ModuleSpec, RosterLayout
+
+# What a tenant's two reports are called, in their sheet and file names.
+REPORT_NAMES = {POSITION: "Position Staff Entries", PERSON: "Person Staff Entries"}
 
 
 def _serve_tenants(
     files: DataFrame,
     staff_lists: Sequence[sheets.SheetTable],
+    report_names: Mapping[RosterLayout, str],
     modules: Sequence[ModuleSpec],
     period: ReportingPeriod,
     out_dir: str,
@@ -40,13 +43,13 @@ def _serve_tenants(
     exports = Exports(rows["records"], rows["collaborators"], rows["accounts"], ("tenant_id",))
     rosters = {
         layout: clean_roster(of_served(rows[layout.name]), layout, "tenant_id")
-        for layout in LAYOUTS
+        for layout in report_names
     }
     cards = scorecards(rosters, exports, modules, period)
     served = of_served(files.select("tenant_id").distinct())
 
     def export(layout: RosterLayout) -> DataFrame:
-        reports = served.withColumn("report_name", report_name(F.lit(layout.name.title())))
+        reports = served.withColumn("report_name", F.lit(report_names[layout]))
         path = f"{out_dir}/tenant_workbooks"
         return write_scorecard_workbooks(cards[layout], reports, layout, modules, period, path)
 
@@ -64,8 +67,9 @@ def monthly_run_from_workbooks(
     served staff row's totals.
     """
     tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
-    files, out_dir = tables.read("export_workbooks"), output_folder(spark, out_dir)
-    return _serve_tenants(files, sheets.roster_sheets(), tables.modules(), period, out_dir)
+    files, modules = tables.read("export_workbooks"), tables.modules()
+    out_dir = output_folder(spark, out_dir)
+    return _serve_tenants(files, sheets.roster_sheets(), REPORT_NAMES, modules, period, out_dir)
 
 
 def monthly_run_from_folder(
@@ -77,13 +81,17 @@ def monthly_run_from_folder(
     staff_workbook: str = sheets.STAFF_WORKBOOK,
     position_sheet: str = sheets.POSITION_SHEET,
     person_sheet: str = sheets.PERSON_SHEET,
+    position_report: str = REPORT_NAMES[POSITION],
+    person_report: str = REPORT_NAMES[PERSON],
 ) -> DataFrame:
     """Like `monthly_run_from_workbooks`, on a folder of xlsx files and the standard modules.
 
     `data_dir` holds one organisation's files, or a subfolder `tenant_id=<n>` for each of many.
-    The remaining options describe the staff workbook, the only one that is kept by hand.
+    The remaining options describe the staff workbook, the only one that is kept by hand, and name
+    the two reports.
     """
     files = workbooks.read_workbook_folder(spark, data_dir, {staff_workbook: header_row})
     staff_lists = sheets.roster_sheets(staff_workbook, position_sheet, person_sheet)
     period, out_dir = ReportingPeriod.for_run(run_date), output_folder(spark, out_dir)
-    return _serve_tenants(files, staff_lists, STANDARD_MODULES, period, out_dir)
+    names = {POSITION: position_report, PERSON: person_report}
+    return _serve_tenants(files, staff_lists, names, STANDARD_MODULES, period, out_dir)

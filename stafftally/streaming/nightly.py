@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stafftally.functions.dates import local_time, touched_in_window
 from stafftally.operators import credits
 from stafftally.operators.counts import window_credits
-from stafftally.operators.relational import lookup, union_all
+from stafftally.operators.relational import lookup, salted_lookup, union_all
 from stafftally.operators.versions import winning_version
 from stafftally.period import ReportingPeriod
 from stafftally.sinks.versioned import AppendTable, KeyedTable
@@ -136,8 +136,9 @@ class ZeroEntryWatch(StreamJob):
         """The records that list a watched person: all that a batch needs of the collaborators."""
         names = credits.active_names(exports.accounts)
         names = names.join(self._table.read(0), "email", "left_semi").distinct()
-        listed = lookup(credits.identified(exports.collaborators), names, ["user_name"], "inner")
-        return materialize(listed.select(*RECORD_KEY, "email"), "watched-listings")
+        listed = credits.identified(exports.collaborators)
+        watched = salted_lookup(listed, names, ["user_name"], "inner")
+        return materialize(watched.select(*RECORD_KEY, "email"), "watched-listings")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         exports = self.tables.exports()

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from stafftally.session import build_session
-from tests.tables import awkward_tables, write_tables
+from tests.tables import awkward_tables, skewed_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +48,12 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def skewed_dir(tmp_path_factory):
+    """Tables in which one account holds most rows."""
+    return write_tables(tmp_path_factory.mktemp("skewed"), **skewed_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """The module catalog, and no rows in any other table."""

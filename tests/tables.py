@@ -132,3 +132,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         ],
         "untyped_records": [(number, *row) for number, row in enumerate(untyped)],
     }
+
+
+def skewed_tables() -> dict[str, list[tuple]]:
+    """The awkward tables, with one shared account on so many rows that joins treat it as hot."""
+    tables, busy = awkward_tables(seed=8), range(100, 60_100)
+    day, owners = at("2022-05-05"), ["desk@example.org"] * 3 + ["p5@example.org"]
+    tables["user_accounts"] += [("Desk", "desk@example.org", 1, 1), ("Desk", "p6@example.org", 1)]
+    tables["person_roster"] += [(agency, "Desk", None, "desk@example.org") for agency in (1, 2)]
+    tables["module_records"] += [(3, n, owners[n % 4], day, day) for n in busy]
+    tables["record_collaborators"] += [(3, n, "Desk") for n in busy]
+    return tables

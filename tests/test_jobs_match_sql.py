@@ -79,6 +79,15 @@ STATEMENTS = {
     nightly.counts_as_issued: nightly_sql.COUNTS_AS_ISSUED,
     nightly.report_restatement: nightly_sql.REPORT_RESTATEMENT,
 }
+SALTING_JOBS = [
+    reports.resolve_collaborators,
+    audits.record_row_validation,
+    audits.distinct_record_counts,
+    audits.unmatched_collaborator_names,
+    insights.window_credit_detail,
+    network.cross_agency_collaboration,
+    network.collaboration_pairs,
+]
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +111,13 @@ def test_the_result_is_the_statements(request, results, tables, job):
     assert_matches_sql(results[job, folder].result(), STATEMENTS[job], folder)
 
 
+@pytest.mark.parametrize("job", SALTING_JOBS)
+@pytest.mark.parametrize("tables", ["skewed_dir"])
+def test_salting_a_shared_account_changes_no_result(request, results, tables, job):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(results[job, folder].result(), STATEMENTS[job], folder)
+
+
 @pytest.mark.parametrize("job", batch_jobs().values())
 @pytest.mark.parametrize("tables", ["empty_dir"])
 def test_no_input_gives_no_rows(request, results, tables, job):

@@ -9,13 +9,7 @@ from stafftally import POSITION, STANDARD_MODULES, ReportingPeriod
 from stafftally.operators import scorecards
 from stafftally.operators.counts import activity_counts
 from stafftally.operators.credits import Exports
-from stafftally.operators.relational import (
-    hot_keys,
-    lookup,
-    number_rows,
-    salted_lookup,
-    side_by_side,
-)
+from stafftally.operators.relational import lookup, number_rows, salted_lookup, side_by_side
 from stafftally.plans import insights, reports
 from stafftally.sources.tables import InputTables
 from stafftally.workspace import materialize, shared_folder
@@ -74,7 +68,7 @@ def test_a_salted_lookup_spreads_a_hot_key_and_changes_no_row(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(240_000).selectExpr("if(id % 2 = 0, id, NULL) AS k", "id")
     table = frame(spark, "k bigint, v int", [(None, 1), (None, 2), (8, 3), (9, 4)])
-    salted = salted_lookup(rows, table, ["k"], hot_keys(rows, ["k"]))
+    salted = salted_lookup(rows, table, ["k"])
     per_task = [row[1] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 360_000 and max(per_task) < 60_000
     assert salted.exceptAll(lookup(rows, table, ["k"])).isEmpty()

@@ -165,19 +165,25 @@ def test_tenants_are_served_apart_and_failures_stop_no_one(spark, tmp_path):
 def test_one_organisation_can_run_from_a_plain_folder_under_its_own_names(spark, tmp_path):
     for name, content in complete_set({PROGRAM_DATA: [[1, "a@e.org", "5/2/2022"]]}):
         (tmp_path / name).write_bytes(content)
+    person_headers = ["Last Name", "First Name", "Email Address"]
     staff = {
-        "Field Staff": [["UNIT #", "JOB CLASS", "NAME", "E-MAIL"]],
-        "City Staff": [["Last Name", "First Name", "Email Address"], ["Ames", "Ana", "a@e.org"]],
+        "Field Staff": [["Title"], ["UNIT #", "JOB CLASS", "NAME", "E-MAIL"]],
+        "City Staff": [["Title"], person_headers, ["Ames", "Ana", "a@e.org"]],
     }
     (tmp_path / "Our Staff 100%.xlsx").write_bytes(build_workbook(staff))
     totals = tenants.monthly_run_from_folder(
         spark,
         str(tmp_path),
+        str(tmp_path / "out"),
+        header_row=2,
         staff_workbook="Our Staff 100%.xlsx",
         position_sheet="Field Staff",
         person_sheet="City Staff",
+        person_report="City Entries",
     )
     assert rows_of(totals) == [(0, "person", "Ana Ames", "a@e.org", 1, 0, 1, 0, 0, 0, False)]
+    (report,) = tmp_path.rglob("City Entries 2022-05.xlsx")
+    assert list(read_workbook(report.read_bytes())) == ["City Entries"]
 
 
 @pytest.fixture(scope="module")
