@@ -24,7 +24,7 @@ def cross_agency_collaboration(exports: Exports) -> DataFrame:
     )
     collab_homes = homes.withColumnRenamed("agency_id", "collab_agency_id")
     holders = credits.name_holders(exports.accounts).join(collab_homes, "email")
-    listed = lookup(credits.identified(exports.collaborators), owners, RECORD_KEY, "inner")
+    listed = salted_lookup(credits.identified(exports.collaborators), owners, RECORD_KEY, "inner")
     return (
         salted_lookup(listed, holders, ["user_name"], "inner", sample_from=exports.collaborators)
         .groupBy("owner_agency_id", "collab_agency_id")
@@ -105,7 +105,7 @@ def listings(members: DataFrame) -> DataFrame:
     owners = members.where("owns").select(*RECORD_KEY, F.col("email").alias("node"))
     listed = members.where("collaborates").select(*RECORD_KEY, F.col("email").alias("neighbour"))
     return (
-        owners.join(listed, list(RECORD_KEY))
+        salted_lookup(listed, owners, RECORD_KEY, "inner")
         .where("node != neighbour")
         .groupBy("node", "neighbour")
         .agg(F.count("*").alias("weight"))

@@ -82,7 +82,7 @@ def resolve_collaborators(exports: Exports) -> DataFrame:
         F.to_date("modified").alias("modified_date"),
     )
     listed = exports.collaborators.select(*exports.record_key, "user_name")
-    dated = lookup(listed, days, exports.record_key)
+    dated = salted_lookup(listed, days, exports.record_key)
     resolved = salted_lookup(dated, accounts, name, sample_from=listed)
     return resolved.select(*listed.columns, "email", "created_date", "modified_date")
 

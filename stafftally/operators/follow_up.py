@@ -108,7 +108,7 @@ def window_credit_detail(staff: DataFrame, exports: Exports, period: ReportingPe
 
     names = lookup(active_names(exports.accounts), staff, ["email"], "inner")
     listed = identified(exports.collaborators).select(*RECORD_KEY, "user_name")
-    dated = lookup(listed, timely.select(*shown), RECORD_KEY, "inner")
+    dated = salted_lookup(listed, timely.select(*shown), RECORD_KEY, "inner")
     collab = salted_lookup(dated, names, ["user_name"], "inner", sample_from=listed)
 
     own, collab = (

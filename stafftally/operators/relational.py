@@ -51,10 +51,9 @@ def salted_lookup(
 ) -> DataFrame:
     """A `lookup` that finds the hot keys first and spreads their rows, copying their matches.
 
-    This is for keys that are known to be skewed, like the name and email of a shared account.
-    Adaptive execution splits a partition only if its input is large, which also misses a key
-    whose rows each have many matches. If `rows` are costly to compute, `sample_from` names a
-    cheaper table with the same keys.
+    This is for keys that are known to be skewed, like the name of a shared account, and for joins
+    in which a row may have many matches: adaptive execution looks only at a partition's input.
+    If `rows` are costly to compute, `sample_from` names a cheaper table with the same keys.
     """
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     hot = _hot_hashes(rows if sample_from is None else sample_from, key_hash)

@@ -68,7 +68,10 @@ class StoredCounts:
         return KeyedTable(self.records.spark, folder, _COUNTS_SCHEMA, ("email", "module_no"))
 
     def refresh(self, collaborators: DataFrame, accounts: DataFrame) -> None:
-        """Count everything the first time, and afterwards only what each merge changed."""
+        """Count everything the first time, and afterwards only what each merge changed.
+
+        Collaborators and accounts come with the full export and must be the same in every call.
+        """
         records = self.records.table
         latest, counted = records.version(), self.table.version()
         if counted is None:

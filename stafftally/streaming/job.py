@@ -86,11 +86,12 @@ def once_per_batch(
     """Turn each micro-batch into exactly one version of `table`, by default through an upsert.
 
     Batch n becomes version n + 1, which leaves version 0 for initial content. After a stop, Spark
-    runs the last batch again; if its version is already there, it is not stored twice.
+    runs the last batch again; if its version is already there, it is not stored twice. A table
+    that is further ahead belongs to another checkpoint, and refuses the batch.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if (table.version() or 0) <= batch_id:
+        if table.version() != batch_id + 1:
             (store or table.upsert)(batch, batch_id + 1)
         else:
             # A stateful stream advances its state only when the whole batch is computed.

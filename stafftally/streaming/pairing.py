@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stafftally.operators.credits import identified
-from stafftally.operators.relational import union_all
+from stafftally.operators.relational import salted_lookup, union_all
 from stafftally.operators.versions import STATE
 from stafftally.sinks.versioned import AppendTable
 from stafftally.specs import RECORD_KEY
@@ -22,7 +22,7 @@ _PAIR_SCHEMA = (
 def _pair(with_collaborators: DataFrame, with_records: DataFrame) -> DataFrame:
     collaborators = with_collaborators.where("NOT is_record").select(*RECORD_KEY, "user_name")
     records = with_records.where("is_record").select(*RECORD_KEY, *STATE)
-    return collaborators.join(records, list(RECORD_KEY))
+    return salted_lookup(collaborators, records, RECORD_KEY, "inner")
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class CollaboratorPairing(StreamJob):
 
     A partner may come at any time, so no row can ever be forgotten. A stream-stream join would
     hold them all in executor state, with each key on one task. They are kept in a table instead,
-    and each batch is joined against it by ordinary joins, which can split a crowded record.
+    and each batch is joined against it by batch joins, which spread a crowded record.
     """
 
     @property

@@ -1,12 +1,16 @@
 """Each streaming job across a crash and a restart. People and files are made up."""
 
+import time
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stafftally import STANDARD_MODULES, ReportingPeriod, streaming
+from stafftally.sinks.versioned import KeyedTable
 from stafftally.sources import sheets
 from stafftally.sources.tables import InputTables
+from stafftally.streaming.job import once_per_batch
 from tests.comparing import rows_of
 from tests.tables import at, write_rows, write_tables
 from tests.workbook_files import complete_set
@@ -136,3 +140,28 @@ def test_a_tenant_is_ready_when_its_latest_files_are_sound(run):
         (2, 1, owed[:-1], [sheets.USER_WORKBOOK], False, None),
         (3, 1, owed, [], False, None),
     ]
+
+
+def test_a_table_that_is_ahead_of_the_checkpoint_stops_the_stream(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), "id bigint", key=["id"])
+    table.upsert(spark.range(1), version=5)
+    spark.range(3).write.parquet(str(tmp_path / "inbox"))
+    stream = spark.readStream.schema(table.schema).parquet(str(tmp_path / "inbox"))
+    writer = once_per_batch(stream, table).trigger(availableNow=True)
+    with pytest.raises(StreamingQueryException, match="already has version 1 or a later one"):
+        writer.start(checkpointLocation=str(tmp_path / "new")).awaitTermination()
+
+
+def test_a_running_job_takes_in_later_files(spark, empty_dir, tmp_path):
+    job = streaming.LatestRecords(InputTables(spark, empty_dir), str(tmp_path), f"{tmp_path}/out")
+    (tmp_path / "nightly_records").mkdir()
+    (query,) = job.start(interval="100 milliseconds")
+    try:
+        for day in (20, 21):
+            write_rows(tmp_path / "draft", "nightly_records", [nightly(day, 7, "a", day, day)])
+            (tmp_path / "draft").rename(tmp_path / "nightly_records" / f"{day}.parquet")
+            deadline = time.monotonic() + 60
+            while rows_of(job.result(), "arrival_id") != [(day,)]:
+                assert query.isActive and time.monotonic() < deadline
+    finally:
+        query.stop()

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from stafftally.files import read_file, replace_file
 from stafftally.plans import publishing, reports_sql
 from stafftally.sinks.workbooks import MAX_SHEET_ROWS, SheetFormat, write_workbooks
 from stafftally.sinks.xlsx import legal_sheet_name
@@ -100,6 +101,16 @@ def test_a_rerun_replaces_the_files_and_their_index(spark, tmp_path):
     ]
 
 
+def test_a_task_that_dies_while_writing_leaves_the_old_file(tmp_path):
+    path = f"file:{tmp_path}/new folder/100%20.xlsx"
+    with replace_file(path) as stream:
+        stream.write(b"complete")
+    with pytest.raises(ConnectionError), replace_file(path) as stream:
+        stream.write(b"half")
+        raise ConnectionError
+    assert read_file(path) == (tmp_path / "new folder" / "100%20.xlsx").read_bytes() == b"complete"
+
+
 def test_an_overlong_sheet_fails_before_any_file_is_written(spark, tmp_path):
     rows = spark.range(MAX_SHEET_ROWS).selectExpr("'big' team", "1 sheet_no", "id n")
     sheets = [("big", "big.xlsx", 1, "Big"), ("small", "small.xlsx", 1, "Small")]
