@@ -187,6 +187,7 @@ def write_workbooks(
         "path",
         F.col("sheet_no").alias("number"),
         F.col("sheet_name").alias("name"),
+        F.lit(f"$A$1:${_column_letters(len(style.headers))}$1").alias("filtered"),
         _closing_xml(style).alias("closing_xml"),
         (row_bytes * F.col("sheet_rows") >= 2**31).alias("huge"),
     )
@@ -209,20 +210,20 @@ def write_workbooks(
 def summarize_workbooks(index: DataFrame, name_position: Column) -> DataFrame:
     """Read the indexed files back and give control figures for each sheet.
 
-    Returns the index's columns with sheet_no, sheet_name, column_count, frozen_columns,
+    Returns a file's keys and name with sheet_no, sheet_name, column_count, frozen_columns,
     filter_range, data_rows, flagged_rows (rows with a true cell), count_sum (of all number
     cells), and top_name and bottom_name: the first and last row's cell at `name_position`, which
     counts from 0.
     """
-    files = index.withColumns({"file_path": F.col("path"), "header_row": F.lit(1)})
-    decoded = decode_workbooks(spread(files, "path"))
+    files = spread(index, "path").withColumnRenamed("path", "file_path")
+    decoded = decode_workbooks(files.withColumn("header_row", F.lit(1)))
 
     def cells_of(kind: str) -> Column:
         return F.filter("cells", lambda _, i: F.substring("kinds", i + 1, 1) == kind)
 
     numbers = F.aggregate(cells_of(NUMBER), F.expr("0L"), lambda total, n: total + n.cast("bigint"))
     name = F.get("cells", name_position)
-    broken = F.raise_error(F.format_string("cannot read %s back: %s", "path", "error"))
+    broken = F.raise_error(F.format_string("cannot read %s back: %s", "file_name", "error"))
     outlines = F.when(F.col("error").isNotNull(), broken).otherwise(F.col("sheets"))
     return (
         decoded.select("*", F.posexplode_outer(outlines).alias("place", "sheet"))

@@ -60,16 +60,30 @@ def _links(targets: Sequence[tuple[str, str]]) -> str:
     return f'<Relationships xmlns="{_OPEN_XML}/package/2006/relationships">{links}</Relationships>'
 
 
-def _package_parts(sheet_names: Sequence[str]) -> dict[str, str]:
+def _workbook_xml(sheets: Sequence[dict]) -> str:
+    """The list of a workbook's sheets and of the ranges that their filters apply to."""
+    names = [legal_sheet_name(sheet["name"]) for sheet in sheets]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"the sheets of a workbook need different names, got {names}")
+    entries, filters = "", ""
+    for place, (name, sheet) in enumerate(zip(names, sheets, strict=True)):
+        entries += f'<sheet name={quoteattr(name)} sheetId="{place + 1}" r:id="rId{place + 1}"/>'
+        cells = escape("'{}'!{}".format(name.replace("'", "''"), sheet["filtered"]))
+        filters += (
+            f'<definedName name="_xlnm._FilterDatabase" localSheetId="{place}" hidden="1">'
+            f"{cells}</definedName>"
+        )
+    return (
+        f'<workbook xmlns="{NAMESPACE}" xmlns:r="{_LINK_TYPES}">'
+        f"<bookViews><workbookView/></bookViews><sheets>{entries}</sheets>"
+        f"<definedNames>{filters}</definedNames></workbook>"
+    )
+
+
+def _package_parts(sheets: Sequence[dict]) -> dict[str, str]:
     """Everything that a workbook needs besides its sheets, by path in the archive."""
-    if len({name.lower() for name in sheet_names}) < len(sheet_names):
-        raise ValueError(f"the sheets of a workbook need different names, got {sheet_names}")
-    parts = [("worksheet", f"worksheets/sheet{n}.xml") for n in range(1, len(sheet_names) + 1)]
+    parts = [("worksheet", f"worksheets/sheet{n}.xml") for n in range(1, len(sheets) + 1)]
     parts.append(("styles", "styles.xml"))
-    sheets = "".join(
-        f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
-        for number, name in enumerate(sheet_names, 1)
-    )
     overrides = "".join(
         f'<Override PartName="/xl/{target}" ContentType="{_CONTENT_TYPES}.{kind}+xml"/>'
         for kind, target in [("sheet.main", "workbook.xml"), *parts]
@@ -81,10 +95,7 @@ def _package_parts(sheet_names: Sequence[str]) -> dict[str, str]:
             f'<Default Extension="xml" ContentType="application/xml"/>{overrides}</Types>'
         ),
         "_rels/.rels": _links([("officeDocument", "xl/workbook.xml")]),
-        "xl/workbook.xml": (
-            f'<workbook xmlns="{NAMESPACE}" xmlns:r="{_LINK_TYPES}">'
-            f"<bookViews><workbookView/></bookViews><sheets>{sheets}</sheets></workbook>"
-        ),
+        "xl/workbook.xml": _workbook_xml(sheets),
         "xl/_rels/workbook.xml.rels": _links(parts),
         "xl/styles.xml": _STYLES,
     }
@@ -92,16 +103,16 @@ def _package_parts(sheet_names: Sequence[str]) -> dict[str, str]:
 
 def _pack(path: str, chunks: Iterable[tuple[dict, str]]) -> None:
     """Stream one file's sheets into its archive, holding no more than a batch in memory."""
-    sheet_names = []
+    sheets = []
     with replace_file(path) as out, zipfile.ZipFile(out, "w", **_COMPRESSION) as archive:
         for sheet, sheet_chunks in groupby(chunks, itemgetter(0)):
-            sheet_names.append(legal_sheet_name(sheet["name"]))
-            part = f"xl/worksheets/sheet{len(sheet_names)}.xml"
+            sheets.append(sheet)
+            part = f"xl/worksheets/sheet{len(sheets)}.xml"
             texts = chain([_DECLARATION], map(itemgetter(1), sheet_chunks), [sheet["closing_xml"]])
             with archive.open(part, "w", force_zip64=sheet["huge"]) as stream:
                 for xml in texts:
                     stream.write(_UNWRITABLE.sub(lambda c: f"_x{ord(c[0]):04X}_", xml).encode())
-        for part, xml in _package_parts(sheet_names).items():
+        for part, xml in _package_parts(sheets).items():
             archive.writestr(part, _DECLARATION + xml)
 
 
@@ -119,7 +130,8 @@ def pack_workbooks(pieces: DataFrame) -> int:
     """Write the files that the pieces make up, and return how many there are.
 
     A file's pieces must lie together and in order. Each has `xml`. The first piece of a sheet
-    also has `sheet`: path, number, name, closing_xml and `huge`, true if it may exceed 2 GB.
+    also has `sheet`: path, number, name, the `filtered` cells, closing_xml, and `huge`, which is
+    true if the sheet may exceed 2 GB.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

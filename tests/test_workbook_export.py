@@ -65,6 +65,8 @@ def test_sheets_are_frozen_filtered_and_highlighted(
     rows = read_workbook(content)["Twin Staff Entries"]
     assert attribute(content, SHEET, "pane", "topLeftCell") == [corner]
     assert attribute(content, SHEET, "autoFilter", "ref") == [filtered]
+    (named_range,) = elements(content, "xl/workbook.xml", "definedName")
+    assert named_range.firstChild.data.replace("$", "") == f"'Twin Staff Entries'!{filtered}"
     highlighted = attribute(content, SHEET, "conditionalFormatting", "sqref")
     assert highlighted == [f"{name_column}1:{name_column}{len(rows)}"]
     assert elements(content, SHEET, "formula")[0].firstChild.data == rule
