@@ -110,7 +110,9 @@ def communities(nodes: DataFrame, edges: DataFrame, max_passes: int = 20) -> Dat
     out with their closest neighbour and keep joining the community that they are tied to most.
     In each pass a different quarter of them waits, or close nodes would swap places for ever.
     """
-    ties = materialize(both_ways(edges, "weight"), "ties")
+    # The passes work on hashes, which Spark can aggregate without sorting.
+    hashed = edges.selectExpr("xxhash64(node) node", "xxhash64(neighbour) neighbour", "weight")
+    ties = materialize(both_ways(hashed, "weight"), "ties")
     closest = F.min_by("neighbour", F.struct(-F.col("weight"), "neighbour"))
     leaders = ties.groupBy("node").agg(F.least("node", closest).alias("leader"))
     for seed in range(max_passes):
@@ -133,4 +135,5 @@ def communities(nodes: DataFrame, edges: DataFrame, max_passes: int = 20) -> Dat
         leaders = tallies.selectExpr("node", f"if({waits}, current, favourite) AS leader")
         if (step["restless"] or 0) < _SETTLED_SHARE:
             break
-    return _named_groups(nodes, leaders)
+    named = nodes.select("node", F.xxhash64("node").alias("hash"))
+    return _named_groups(nodes, named.join(leaders.toDF("hash", "leader"), "hash").drop("hash"))

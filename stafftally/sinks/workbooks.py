@@ -215,6 +215,7 @@ def summarize_workbooks(index: DataFrame, name_position: Column) -> DataFrame:
     cells), and top_name and bottom_name: the first and last row's cell at `name_position`, which
     counts from 0.
     """
+    file_columns = index.drop("path").columns
     files = spread(index, "path").withColumnRenamed("path", "file_path")
     decoded = decode_workbooks(files.withColumn("header_row", F.lit(1)))
 
@@ -227,7 +228,7 @@ def summarize_workbooks(index: DataFrame, name_position: Column) -> DataFrame:
     outlines = F.when(F.col("error").isNotNull(), broken).otherwise(F.col("sheets"))
     return (
         decoded.select("*", F.posexplode_outer(outlines).alias("place", "sheet"))
-        .groupBy(*index.columns, F.coalesce("sheet_name", "sheet.name").alias("sheet_name"))
+        .groupBy(*file_columns, F.coalesce("sheet_name", "sheet.name").alias("sheet_name"))
         .agg(
             (F.max("place") + 1).alias("sheet_no"),
             F.max(F.array_size("sheet.headers")).alias("column_count"),
