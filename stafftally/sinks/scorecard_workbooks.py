@@ -9,7 +9,8 @@ from stafftally.operators.delivery import report_file_name
 from stafftally.operators.scorecards import display_headers, report_order
 from stafftally.period import ReportingPeriod
 from stafftally.sinks.monthly import month_folder
-from stafftally.sinks.workbooks import SheetFormat, write_workbooks
+from stafftally.sinks.sheet_xml import SheetFormat
+from stafftally.sinks.workbooks import write_workbooks
 from stafftally.specs import TOTALS, ModuleSpec, RosterLayout
 from stafftally.workspace import materialize
 

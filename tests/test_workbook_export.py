@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 
 from stafftally.files import read_file, replace_file
 from stafftally.plans import publishing, reports_sql
-from stafftally.sinks.workbooks import MAX_SHEET_ROWS, SheetFormat, write_workbooks
+from stafftally.sinks.sheet_xml import SheetFormat
+from stafftally.sinks.workbooks import MAX_SHEET_ROWS, write_workbooks
 from stafftally.sinks.xlsx import legal_sheet_name
 from tests.comparing import in_order, rows_of, run_sql
 from tests.tables import EMOJI, frame
