@@ -149,7 +149,7 @@ def teams(members: DataFrame) -> DataFrame:
     """Everyone's working team: email, team_email (its least member) and team_size.
 
     A tie counts by the share that it takes of both people's collaboration. A shared account that
-    appears on everybody's records is then close to nobody and cannot fuse the teams.
+    is listed on everybody's records is then close to nobody and cannot fuse the teams.
     """
     ties = materialize(_ties(members), "collaboration-ties")
     totals = graphs.both_ways(ties, "weight").groupBy("node").agg(F.sum("weight"))
