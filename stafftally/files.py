@@ -1,4 +1,4 @@
-"""Whole-file reads and writes from inside tasks, for the one format that Spark cannot write."""
+"""Whole-file reads and writes from inside tasks, for the formats that Spark cannot write."""
 
 import posixpath
 import sys
@@ -27,10 +27,15 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return file_system, posixpath.join(root, inner)
 
 
+def open_file(path: str) -> pa.NativeFile:
+    """A stream of the file's bytes as they are stored."""
+    file_system, location = _locate(path)
+    return file_system.open_input_file(location)
+
+
 def read_file(path: str) -> bytes:
     """The file's content."""
-    file_system, location = _locate(path)
-    with file_system.open_input_file(location) as stream:
+    with open_file(path) as stream:
         return stream.read()
 
 
