@@ -1,37 +1,46 @@
-"""A bitmap of fixed size that spares a join most of the rows that would find no partner."""
+"""A bitmap of bounded size that spares a join most of the rows that would find no partner."""
 
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_ADDRESS_BITS = 26
+_MOST_BITS = 1 << 26
+_BITS_PER_KEY = 4096
 
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """8 MB however many keys it holds. It passes all of them, and more others as it fills up."""
+    """At most 8 MB, however many keys it holds. It passes them all, and more others as it fills."""
 
     bits: np.ndarray
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Self:
         """The filter for a column of 64-bit hashes."""
-        address = f"shiftrightunsigned({key}, {64 - _ADDRESS_BITS})"
+        address = f"pmod({key}, {_MOST_BITS})"
         filled = (
             rows.groupBy(F.expr(f"{address} div 64").alias("place"))
             .agg(F.expr(f"bit_or(shiftleft(1L, int({address} % 64)))").alias("bits"))
             .toArrow()
         )
-        bits = np.zeros((1 << _ADDRESS_BITS) // 64, "<i8")
-        bits[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+        bits = np.zeros(min(_BITS_PER_KEY << len(filled).bit_length(), _MOST_BITS) // 64, "<i8")
+        np.bitwise_or.at(bits, filled["place"].to_numpy() % len(bits), filled["bits"].to_numpy())
         return cls(bits.view(np.uint8))
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        """The places of the unsigned hashes that may be among the keys."""
-        address = (hashes >> (64 - _ADDRESS_BITS)).view(np.int64)
+        """The places of the hashes that may be among the keys."""
+        address = hashes.view(np.int64) & (8 * len(self.bits) - 1)
         found = self.bits.take(address >> 3)
         near = np.flatnonzero(found)
         return near[(found[near] >> (address[near] & 7)) & 1 == 1]
+
+    def condition(self, spark: SparkSession, hashes: Column) -> Column:
+        """`passes` as a condition. The bitmap enters as a subquery, to stay out of plan texts."""
+        bitmap = spark.createDataFrame(pa.table({"bits": [self.bits.tobytes()]})).scalar()
+        address = F.pmod(hashes, F.lit(8 * len(self.bits))).cast("int")
+        byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(address, 3) + 1, 1)), 16, 10)
+        return F.getbit(byte.cast("int"), address % 8) == 1

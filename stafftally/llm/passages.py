@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stafftally.llm.arrays import changes, hash_windows, ranges
 from stafftally.llm.chaining import align_chain, collinear_chains
-from stafftally.llm.tables import stage, texts_of
+from stafftally.llm.tables import sparse_join, stage, texts_of
 from stafftally.llm.tasks import map_rows, map_texts, packed
 from stafftally.llm.words import split_words
 from stafftally.operators.relational import lookup
@@ -105,8 +105,8 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, reach: int) -> DataFrame
         return f"substring(coded, 4 * {first} + 1, 4 * (array_max({places}) + {reach} - {first}))"
 
     involved = chains.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
-    coded = map_texts(texts, encode, "doc_id long, coded binary")
-    coded = stage(coded.join(involved, "doc_id", "left_semi"), "coded-words")
+    texts = sparse_join(texts, involved, "doc_id", "left_semi")
+    coded = stage(map_texts(texts, encode, "doc_id long, coded binary"), "coded-words")
     sourced = lookup(chains, coded.toDF("source_id", "coded"), ["source_id"], "inner")
     sourced = sourced.selectExpr(*chains.columns, f"{excerpt('source_places')} AS source")
     both = sourced.join(coded, "doc_id")
@@ -193,6 +193,6 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         F.collect_set(F.array("start", "end")).alias("spans"),
         F.sort_array(F.collect_set("source_id")).alias("source_ids"),
     )
-    rows = texts_of(documents).join(listed, "doc_id", "left")
+    rows = sparse_join(texts_of(documents), listed, "doc_id", "left")
     rows = rows.withColumn("source_ids", F.coalesce("source_ids", F.array()))
     return map_texts(rows, cut, "doc_id long, text string, removed_words long, source_ids array<long>")

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stafftally.llm.key_filter import KeyFilter
+from stafftally.operators.relational import lookup
 from stafftally.workspace import materialize, materialize_and_measure
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -67,10 +69,22 @@ def stage_and_measure(
         return materialize_and_measure(rows, purpose, **aggregates)
 
 
-def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """Each document once, with all its columns, unless its `doc_id` is among `ids`.
+def sparse_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """A `lookup` for wide rows of which few have a partner: most of the others are not shuffled.
 
-    The ids are stored first, so that Spark knows their size and can spare the texts a shuffle.
+    `table` grows with the corpus, so it is never broadcast; a `KeyFilter` of it is. An outer or
+    anti join reads `rows` twice.
     """
-    documents, ids = one_per_id(documents), stage(ids.select("doc_id"), "dropped-ids")
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+    table, hashed = stage(table, "partners"), F.xxhash64(F.col(key).cast("string"))
+    wanted = KeyFilter.of(table.select(hashed.alias("key")), "key")
+    may_match = wanted.condition(rows.sparkSession, hashed)
+    joined = lookup(rows.where(may_match), table.hint("merge"), [key], how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each document once, with all its columns, unless its `doc_id` is among `ids`."""
+    rows = one_per_id(documents).select("doc_id", F.struct("*").alias("row"))
+    return sparse_join(rows, ids.select("doc_id"), "doc_id", "left_anti").select("row.*")

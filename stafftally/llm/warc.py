@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stafftally.files import open_file, replace_file
-from stafftally.llm.tables import one_per_id, stage
+from stafftally.llm.tables import one_per_id, sparse_join, stage
 from stafftally.llm.tasks import map_partitions, map_rows
 from stafftally.llm.warc_format import HTTP_HEAD, chunked, http_payload, parse_records, record_bytes
 from stafftally.operators.relational import lookup
@@ -128,9 +128,9 @@ def write_archives(
     pages = pages.withColumn("identity", F.unhex(F.sha2("payload", 256)))
     shared = pages.where(F.length("payload") >= layout.min_revisit_bytes).groupBy("identity")
     holders = shared.agg(F.max("page_id").alias("holder"), F.count("*").alias("copies"))
-    holders = stage(holders.where("copies > 1").drop("copies"), "payload-holders")
-    pages = lookup(pages, holders, ["identity"]).withColumn("sha1", F.unhex(F.sha1("payload")))
-    return stage(map_partitions(pages.drop("identity"), write, "path string"), "archive-files")
+    pages = sparse_join(pages, holders.where("copies > 1").drop("copies"), "identity", "left")
+    pages = pages.drop("identity").withColumn("sha1", F.unhex(F.sha1("payload")))
+    return stage(map_partitions(pages, write, "path string"), "archive-files")
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
