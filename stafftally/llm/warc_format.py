@@ -59,7 +59,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         fields, name = {}, ""
         while (text := stream.readline().decode(errors="replace")).strip():
             if text[0] in " \t" and name:
-                fields[name] += " " + text.strip()
+                fields[name] = f"{fields[name]} {text.strip()}".lstrip()
             else:
                 name, _, value = text.partition(":")
                 fields[name := name.strip().lower()] = value.strip()
