@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stafftally.llm.arrays import bounds_of, ranges
-from stafftally.llm.pruned_graph import GraphShape, beam_search, build_graph, on_sphere
+from stafftally.llm.pruned_graph import GraphShape, as_points, beam_search, build_graph, directions
 from stafftally.llm.tables import one_per_id, stage
 from stafftally.llm.tasks import map_groups, map_partitions
 
@@ -66,7 +66,7 @@ def build_index(
         for shard in _rows(batches):
             vectors = _matrix(shard["vectors"], shard["dimension"])
             nodes, node_of = np.unique(vectors, axis=0, return_inverse=True)
-            graph, entries = build_graph(on_sphere(nodes), shape)
+            graph, entries = build_graph(as_points(nodes), shape)
             arrays = (each.tobytes() for each in (nodes, node_of.astype(np.int32), graph, entries))
             yield [[value] for value in (shard["dimension"], shard["ids"], *arrays)]
 
@@ -122,10 +122,8 @@ def search_index(
 
     def propose(pair: dict, nodes: np.ndarray, asked: np.ndarray) -> np.ndarray:
         graph = np.frombuffer(pair["graph"], np.int32).reshape(len(nodes), -1)
-        scaled = asked / np.abs(asked).max(axis=1, keepdims=True)
-        lifted = np.pad(scaled, [(0, 0), (0, 1)]).astype(np.float32)
         entries, width = np.frombuffer(pair["entries"], np.int32), max(shape.search_beam, 2 * k)
-        return beam_search(on_sphere(nodes), graph, entries, lifted, width)
+        return beam_search(as_points(nodes), graph, entries, directions(asked), width)
 
     return _nearest(index, queries, k, propose)
 

@@ -21,7 +21,7 @@ class GraphShape:
     relaxation: float = 1.2  # an edge goes if a kept neighbour is this many times nearer its end
     build_beam: int = 48
     search_beam: int = 96
-    entries: int = 16  # searches start at the most central point and at so many others
+    entries: int = 16  # searches start at so many of the longest points, and as many others
 
 
 def beam_search(
@@ -58,25 +58,41 @@ def beam_search(
     return found
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at unit length, in single precision."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
+
+
+def as_points(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, scaled together so that none overflows or vanishes."""
+    sizes = np.abs(vectors).max(axis=1, keepdims=True)
+    return (vectors / sizes * np.maximum(sizes / sizes.max(), 1e-15)).astype(np.float32)
+
+
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, proposed: np.ndarray, shape: GraphShape
 ) -> np.ndarray:
     """Each node's edges: its nearest proposed points, but none that a kept one leads to as well.
 
-    Points have unit length, so half a squared distance is one minus an inner product.
+    Points are taken by falling inner product, so long vectors get the many edges that searches
+    need. Pruning goes by the distance between directions: half its square is one less the cosine.
     """
     none, rows = len(points), np.arange(len(nodes))
     vectors = points.take(proposed, axis=0, mode="clip")
-    distances = np.maximum(1 - (vectors @ points[nodes, :, None])[..., 0], 0)
-    distances[(proposed == none) | (proposed == nodes[:, None])] = np.inf
+    lengths = np.linalg.norm(vectors, axis=2)
+    nearness = (vectors @ directions(points[nodes])[..., None])[..., 0]
+    distances = 1 - nearness / lengths
+    vectors /= lengths[..., None]
+    nearness[(proposed == none) | (proposed == nodes[:, None])] = -np.inf
     edges = np.full((len(nodes), shape.degree), none, np.int32)
     for place in range(shape.degree):
-        nearest = distances.argmin(axis=1)
-        kept = np.where(np.isfinite(distances[rows, nearest]), proposed[rows, nearest], none)
+        nearest = nearness.argmax(axis=1)
+        kept = np.where(np.isfinite(nearness[rows, nearest]), proposed[rows, nearest], none)
         edges[:, place] = kept
         onward = 1 - (vectors @ vectors[rows, nearest, :, None])[..., 0]
         covered = shape.relaxation**2 * onward <= distances
-        distances[covered | (proposed == kept[:, None])] = np.inf
+        nearness[covered | (proposed == kept[:, None])] = -np.inf
     return edges
 
 
@@ -95,22 +111,11 @@ def _add_reverse_edges(points: np.ndarray, graph: np.ndarray, shape: GraphShape)
         graph[nodes] = robust_prune(points, nodes, np.hstack([graph[nodes], incoming]), shape)
 
 
-def on_sphere(vectors: np.ndarray) -> np.ndarray:
-    """The vectors scaled and given one more component, so that all have unit length.
-
-    For a query that is 0 in this component, the nearest point has the largest inner product.
-    """
-    scaled = vectors / np.abs(vectors).max()
-    squares = np.einsum("ij,ij->i", scaled, scaled)
-    lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-    return (lifted / np.sqrt(squares.max())).astype(np.float32)
-
-
 def build_graph(points: np.ndarray, shape: GraphShape) -> tuple[np.ndarray, np.ndarray]:
-    """The graph over points of unit length, grown from a random one, and its entry points."""
+    """The graph over the points, grown from a random one, and its entry points."""
     count, random = len(points), np.random.default_rng(0)
-    central = np.argmax(points @ points.mean(axis=0))
-    entries = distinct(np.append(random.permutation(count)[: shape.entries], central))
+    longest = np.argsort(-np.linalg.norm(points, axis=1), kind="stable")
+    entries = np.union1d(longest[: shape.entries], random.permutation(count)[: shape.entries])
     graph = np.full((count, shape.degree), count, np.int32)
     hops = 1 + random.permutation(count - 1)[: shape.degree]
     graph[:, : len(hops)] = (np.arange(count)[:, None] + hops) % count
