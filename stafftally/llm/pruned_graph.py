@@ -114,8 +114,9 @@ def _add_reverse_edges(points: np.ndarray, graph: np.ndarray, shape: GraphShape)
 def build_graph(points: np.ndarray, shape: GraphShape) -> tuple[np.ndarray, np.ndarray]:
     """The graph over the points, grown from a random one, and its entry points."""
     count, random = len(points), np.random.default_rng(0)
-    longest = np.argsort(-np.linalg.norm(points, axis=1), kind="stable")
-    entries = np.union1d(longest[: shape.entries], random.permutation(count)[: shape.entries])
+    by_length = np.argsort(-np.linalg.norm(points, axis=1), kind="stable")
+    longest, others = np.split(by_length, [shape.entries])
+    entries = np.concatenate([longest, random.permutation(others)[: shape.entries]])
     graph = np.full((count, shape.degree), count, np.int32)
     hops = 1 + random.permutation(count - 1)[: shape.degree]
     graph[:, : len(hops)] = (np.arange(count)[:, None] + hops) % count
