@@ -52,7 +52,9 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        # Of several threads, only the one that turned the setting on turns it off.
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
