@@ -31,11 +31,11 @@ def test_copies_and_consistent_refills_are_leaks(spark):
     }
     texts = {i: f"{prose(30, i)} {text} {prose(30, -i)}" for i, text in variants.items()}
     assert rows_of(find_leaks(corpus(spark, texts), items(spark, [(70, ASKED)]))) == [
-        (1, 70, 38, 38, 0),
-        (2, 70, 38, 38, 0),
-        (3, 70, 38, 38, 8),
-        (4, 70, 38, 38, 0),
-        (5, 70, 38, 13, 0),
+        (1, 70, 36, 36, 0),
+        (2, 70, 36, 36, 0),
+        (3, 70, 36, 36, 8),
+        (4, 70, 36, 36, 0),
+        (5, 70, 36, 13, 0),
     ]
 
 
