@@ -1,7 +1,6 @@
 """Connected components of links between documents."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -38,7 +38,8 @@ class Island:
         packing, placed = packing.copy(), packing != _UNPLACED
         packing[placed] = np.unique(packing[placed], return_inverse=True)[1]
         rooms = self.capacity - np.bincount(packing[placed], self.lengths[placed]).astype(int)
-        bins, free = len(rooms), sorted((room, at) for at, room in enumerate(rooms.tolist()) if room)
+        bins = len(rooms)
+        free = sorted((room, number) for number, room in enumerate(rooms.tolist()) if room)
         waiting = np.flatnonzero(~placed)
         seeming = self.lengths[waiting] * (1 + jitter * self.random.random(len(waiting)))
         waiting = waiting[np.argsort(-seeming, kind="stable")]

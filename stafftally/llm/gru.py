@@ -76,7 +76,7 @@ class Network:
         self.to_class[:, -1] = np.log(np.append(by_class.sum(axis=1), counts[-1]) / counts.sum())
 
     def _step(self, driven: np.ndarray, state: np.ndarray):
-        """The next state, and what its gradient needs. `driven` is the input's share of the gates."""
+        """The next state and what its gradient needs, given the input's share of the gates."""
         size = len(state)
         recalled = self.from_state @ state
         gates = 0.5 + 0.5 * np.tanh(driven[: 2 * size] + recalled[: 2 * size])
@@ -85,7 +85,7 @@ class Network:
         return following, (state, gates, candidate, recalled[2 * size :])
 
     def _output(self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None):
-        """Each target's log probability. Given `gradient`, fills it and returns that of `states`."""
+        """Each target's log probability. Fills any `gradient`, and returns that of `states`."""
         states = np.vstack([states, np.ones(len(targets), states.dtype)])
         classes, places = np.divmod(targets, self.architecture.class_size)
         scores, class_errors = _softmax(self.to_class @ states, classes)
@@ -155,7 +155,8 @@ class Network:
             widths = running[first:end]
             lanes = ranges(0, widths)
             tokens = starts[lanes] + np.repeat(np.arange(first, end), widths)
-            driven = self.from_input @ self.embedding.take(previous[tokens], axis=1) + self.gate_bias
+            embedded = self.embedding.take(previous[tokens], axis=1)
+            driven = self.from_input @ embedded + self.gate_bias
             states = []
             for at, width in zip(bounds_of(widths).tolist(), widths.tolist()):
                 state, _ = self._step(driven[:, at : at + width], state[:, :width])

@@ -12,7 +12,8 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE {_WORDS},
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
+        range(1, greatest(len(words) - 3, 2)),
+        lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
     FROM words WHERE len(words) > 0),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
@@ -21,7 +22,8 @@ links AS (
     HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id)
 SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles,
        min(other) AS component_id, doc_id = min(other) AS kept
 FROM reached GROUP BY doc_id

@@ -181,6 +181,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     looked_up = lookup(words, model.counts, ["word"]).groupBy("doc_id")
     looked_up = looked_up.agg(F.count("count").alias("more_known"), F.sum(log_count).alias("more"))
     all_mass, rare_mass = np.log10([model.total_mass, model.output_masses()[-1]]).tolist()
+    unigram = F.col("log_counts") + F.col("more") - F.col("n_tokens") * all_mass
     within_rare = F.col("rare_log_counts") + F.col("more") - F.col("rare") * rare_mass
     return (
         partial.join(looked_up, "doc_id", "left")
@@ -189,7 +190,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             "doc_id",
             "n_tokens",
             (F.col("known") + F.col("more_known")).alias("n_known"),
-            (F.col("log_counts") + F.col("more") - F.col("n_tokens") * all_mass).alias("base_score"),
+            unigram.alias("base_score"),
             (F.col("network") + within_rare).alias("score"),
         )
     )

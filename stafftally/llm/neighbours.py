@@ -77,7 +77,7 @@ def build_index(
 
 def _best_rows(pair: dict, asking: np.ndarray, reached: np.ndarray, scores: np.ndarray, k: int):
     """The `k` best rows for each query, given the nodes that it reached and their scores."""
-    query_ids, ids = np.frombuffer(pair["query_ids"], np.int64), np.frombuffer(pair["ids"], np.int64)
+    query_ids, ids = (np.frombuffer(pair[name], np.int64) for name in ("query_ids", "ids"))
     node_of = np.frombuffer(pair["node_of"], np.int32)
     sizes = np.bincount(node_of)
     # Ties go to smaller ids, so only the first k rows of a node and the query's own can matter.

@@ -49,7 +49,7 @@ class Repeats:
 
 
 def _seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """`key` and `place` of the run with the least hash in every stretch (Schleimer et al., 2003)."""
+    """`key` and `place` of each stretch's run with the least hash (Schleimer et al., 2003)."""
     spacing = repeats.seed_spacing
 
     def winnow(batch: pa.RecordBatch):
@@ -142,7 +142,8 @@ def _hidden_passages(unaligned: DataFrame, min_words: int) -> DataFrame:
         broken = (np.diff(places) > min_words) | (np.diff(places) != np.diff(source_places))
         for first, end in pairwise([0, *(np.flatnonzero(broken) + 1), len(places)]):
             own = places[first], places[end - 1] + min_words
-            yield doc_id, source_id, *own, source_places[first], source_places[end - 1] + min_words, 0
+            other = source_places[first], source_places[end - 1] + min_words
+            yield doc_id, source_id, *own, *other, 0
 
     windows = unaligned.selectExpr("doc_id", "start", "posexplode(windows) AS (step, key)")
     matches = _matches(windows.selectExpr("doc_id", "start + step AS place", "key"))
@@ -162,7 +163,8 @@ def find_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -
     texts = texts_of(documents)
     seeds = stage(_seeds(texts, repeats), "seeds")
     chains = stage(_chains(_matches(seeds), repeats), "chains")
-    aligned = stage(_alignments(_with_excerpts(chains, texts, repeats.reach), repeats), "alignments")
+    excerpts = _with_excerpts(chains, texts, repeats.reach)
+    aligned = stage(_alignments(excerpts, repeats), "alignments")
     hidden = _hidden_passages(aligned.where("source_id IS NULL"), repeats.min_words)
     return aligned.where("source_id IS NOT NULL").drop("windows").union(stage(hidden, "hidden"))
 
@@ -186,7 +188,8 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
                 stays[start + 1 : end + 1] = False
             first, last = words.origins[number], words.origins[number + 1] - 1
             kept = np.repeat(stays, np.diff(starts, prepend=first, append=last))
-            texts[row], removed[row] = words.units[first:last][kept].tobytes().decode(), (~stays).sum()
+            texts[row] = words.units[first:last][kept].tobytes().decode()
+            removed[row] = np.count_nonzero(~stays)
         return batch["doc_id"], texts, removed, batch["source_ids"]
 
     listed = passages.groupBy("doc_id").agg(
@@ -195,4 +198,5 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     )
     rows = sparse_join(texts_of(documents), listed, "doc_id", "left")
     rows = rows.withColumn("source_ids", F.coalesce("source_ids", F.array()))
-    return map_texts(rows, cut, "doc_id long, text string, removed_words long, source_ids array<long>")
+    schema = "doc_id long, text string, removed_words long, source_ids array<long>"
+    return map_texts(rows, cut, schema)

@@ -140,11 +140,13 @@ def _fit_weights(examples: DataFrame, ratios: np.ndarray, shards: int, training:
         places = [features[first:end] for first, end in pairwise(bounds)]
         rows = [(each, _scaled(ratios, each, np.array([0, len(each)]))) for each in places]
         signs = 2.0 * shard["label"].to_numpy() - 1
-        weighted = np.append(dual_coordinate_descent(rows, signs, _FEATURES, training), 1) * len(rows)
+        weights = dual_coordinate_descent(rows, signs, _FEATURES, training)
+        weighted = np.append(weights, 1) * len(rows)
         return np.flatnonzero(weighted), weighted[weighted != 0]
 
     dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
-    fitted = map_groups(dealt.repartition(shards, "shard"), ["shard"], fit, "place int, value double")
+    dealt = dealt.repartition(shards, "shard")
+    fitted = map_groups(dealt, ["shard"], fit, "place int, value double")
     sums = sum_vectors(fitted, _FEATURES + 2)
     return sums[:-1] / max(sums[-1], 1)
 

@@ -185,7 +185,8 @@ def _records(files: DataFrame) -> DataFrame:
 
     schema = ", ".join([*(f"{column} string" for column in _FIELDS), "block binary", _CONTENT])
     paths = files.select("path").repartition(max(files.count(), 1))
-    numbers = {name: F.col(name).try_cast("long") for name in ("page_id", "segment", "total_length")}
+    numeric = ("page_id", "segment", "total_length")
+    numbers = {name: F.col(name).try_cast("long") for name in numeric}
     return map_partitions(paths, read, schema).withColumns(numbers)
 
 

@@ -18,7 +18,8 @@ LONG, TWIN, OTHER_TWIN, REPEATED, CONFLICTING = 4, 5, 6, 7, 8
 def words(count: int, seed: int) -> list[str]:
     """Random lower-case words, which almost never repeat."""
     draw = random.Random(seed)
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(5, 11))) for _ in range(count)]
+    letters = (draw.choices(string.ascii_lowercase, k=draw.randint(5, 11)) for _ in range(count))
+    return list(map("".join, letters))
 
 
 def prose(count: int, seed: int, line_words: int = 10) -> str:

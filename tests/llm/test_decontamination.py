@@ -23,7 +23,7 @@ def test_copies_and_consistent_refills_are_leaks(spark):
         3: QUESTION.format("Quinn", "Éa", "3.5", "nine", "miles", "Quinn", "nine", "Quinn"),
         4: QUESTION.format("Quinn", "Tam", 3, 9, "m", "Quinn", 9, "Quinn") + " " + ASKED,
         5: " ".join(ASKED.split()[5:18]),
-        # Not leaks: too short a part, a number or a name refilled in two ways, and two names as one.
+        # No leaks: too short a part, a number or a name refilled in two ways, two names as one.
         6: " ".join(ASKED.split()[5:17]),
         7: QUESTION.format("Quinn", "Tam", 3, 9, "miles", "Quinn", 4, "Quinn"),
         8: QUESTION.format("Quinn", "Tam", 3, 9, "miles", "Rue", 9, "Quinn"),

@@ -71,7 +71,8 @@ def test_personal_data_is_reported_by_kind_and_place(spark, sample_dir, texts):
         spans = sorted(plainly(text), key=lambda span: span[1])
         listed = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
-        assert report[doc_id][1:6] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
+        digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert report[doc_id][1:6] == (*counts, digest)
         assert set(listed) <= set(report[doc_id].spans.split(","))
 
 

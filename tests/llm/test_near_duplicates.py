@@ -35,7 +35,7 @@ def drifting_copies(count: int, seed: int) -> list[str]:
 @pytest.mark.parametrize("percent, block_documents", [(85, 256), (80, 8)])
 def test_groups_equal_those_of_all_pairs(spark, percent, block_documents):
     footer = " ".join(words(60, 7))
-    boilerplate = [" ".join(words(3 + number % 9, 100 + number)) + " " + footer for number in range(40)]
+    boilerplate = [" ".join([*words(3 + n % 9, 100 + n), footer]) for n in range(40)]
     texts = drifting_copies(150, 1) + drifting_copies(30, 2) + boilerplate
     random.Random(0).shuffle(texts)
     found = near_duplicate_groups(corpus(spark, texts), Banding(percent / 100), block_documents)

@@ -32,7 +32,8 @@ def in_far_clusters(random):
 def test_recall_against_brute_force(spark, draw):
     vectors = draw(np.random.default_rng(0))
     embeddings = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
-    index, queries = build_index(embeddings, shard_vectors=1500), embeddings.where("vec_id % 20 = 0")
+    index = build_index(embeddings, shard_vectors=1500)
+    queries = embeddings.where("vec_id % 20 = 0")
     found = rows_of(search_index(index, queries))
     truth = set()
     for query in range(0, 3000, 20):

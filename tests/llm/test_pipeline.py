@@ -38,7 +38,8 @@ def losses(spark, docs, data_dir, ids):
 def test_each_stage_takes_effect(spark, data_dir):
     texts = {i: prose(40, i) if i % 2 else spoiled(i) for i in range(100, 160)}
     one_line, block = prose(100, 1, 100), prose(300, 2)
-    texts |= {1: block, 2: block, 3: f"{prose(900, 3)}\n{block}", 4: one_line, 5: f"{one_line} more"}
+    texts |= {1: block, 2: block, 3: f"{prose(900, 3)}\n{block}"}
+    texts |= {4: one_line, 5: f"{one_line} more"}
     texts |= {6: f"{prose(40, 6)} {ITEM}", 7: spoiled(7)}
     docs = corpus(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
     dropped, packed = losses(spark, docs, data_dir, set(texts))

@@ -32,18 +32,20 @@ def test_descent_reaches_the_optimum_or_says_so():
 
 @pytest.mark.parametrize("training", [Training(), Training(max_examples=90, shard_indicators=2500)])
 def test_unseen_texts_are_told_apart_by_their_whole_text(spark, training):
-    texts = [" ".join(words(40, number)) if number % 2 else spoiled(number) for number in range(300)]
+    texts = [" ".join(words(40, n)) if n % 2 else spoiled(n) for n in range(300)]
     texts.append(" ".join(words(2000, 0)))
     texts.append(f"{texts[-1]} {spoiled(0)}")
     documents, labels = corpus(spark, texts), labels_of(spark, ((i, i % 2) for i in range(200)))
-    scores = by_id(score_quality(documents, fit_quality_model(documents, labels, training=training)))
+    model = fit_quality_model(documents, labels, training=training)
+    scores = by_id(score_quality(documents, model))
     assert [scores[number].predicted for number in range(200, 300)] == [0, 1] * 50
     assert scores[301].score < scores[300].score
 
 
 def test_odd_rows_and_labels(spark):
     documents = odd_corpus(spark)
-    labels = labels_of(spark, [(1, 0), (2, 0), (2, 1), (3, None), (None, 1), (4, 1), (5, 1), (99, 7)])
+    unusable = [(2, 1), (3, None), (None, 1), (99, 7)]
+    labels = labels_of(spark, [(1, 0), (2, 0), (4, 1), (5, 1), *unusable])
     model = fit_quality_model(documents, with_clashes(labels))
     scores = by_id(score_quality(documents, model), "score")
     assert scores.keys() == ODD_TEXTS.keys()

@@ -39,7 +39,9 @@ def test_chunked_framing_round_trips(payload, chunk_bytes):
     assert http_payload(HTTP_HEAD + chunked(payload, chunk_bytes)) == payload
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nhello\r\n", b"9\r\nhello\r\n0\r\n\r\n", b"-1\r\n\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"5\r\nhello\r\n", b"9\r\nhello\r\n0\r\n\r\n", b"-1\r\n\r\n"]
+)
 def test_broken_framing_is_refused(body):
     with pytest.raises(ValueError, match="chunk"):
         http_payload(CHUNKED + body)
@@ -84,11 +86,13 @@ def test_odd_pages_round_trip(spark, tmp_path, min_revisit_bytes, empty_holder):
     pages = [(1, None, None), (2, "", ""), (3, "http://a.example/é b\r\nX: 1", tricky)]
     pages += [(4, "u", long), (2**40, "v", long), (-5, "w", long)]
     noise = [pages[2], (None, "x", "no id")]
-    rows = with_clashes(spark.createDataFrame(pages + noise, "page_id long, url string, html string"))
+    schema = "page_id long, url string, html string"
+    rows = with_clashes(spark.createDataFrame(pages + noise, schema))
     layout = ArchiveLayout(20_000, 5000, 777, min_revisit_bytes)
     files = write_archives(rows, str(tmp_path), layout)
     found = by_id(read_archives(files).select("page_id", "payload", "refers_to", "url", "problem"))
-    assert {i: row.payload for i, row in found.items()} == {i: (h or "").encode() for i, _, h in pages}
+    payloads = {i: (html or "").encode() for i, _, html in pages}
+    assert {i: row.payload for i, row in found.items()} == payloads
     holders = {1: empty_holder, 2: None, 3: None, 4: 2**40, -5: 2**40, 2**40: None}
     assert {i: row.refers_to for i, row in found.items()} == holders
     assert (found[1].url, found[3].url) == ("urn:page:1", "http://a.example/%C3%A9%20b%0D%0AX:%201")
