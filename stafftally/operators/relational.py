@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from stafftally.workspace import materialize
 
-# A key is hot from about this many rows on. Those beyond the commonest are left to adaptive
-# execution, like all keys in a plain `lookup`.
+# A key is hot from about this many rows on.
 _HOT_ROWS = 25_000
-_MOST_HOT_KEYS = 100
 _SAMPLE_SHARE = 0.002
 _SALTS = 1024
 
@@ -35,11 +33,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*aliases.values())
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The hashes of the commonest keys in a sample. A misjudged key changes no result."""
-    sampled = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(key_hash.alias("key")).count()
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """The condition that `keys` are hot in a sample of `rows`, or None if none are.
+
+    Keys are taken commonest first, up to four for each shuffle partition. That bounds the list,
+    and any further key holds less than a quarter of an average partition. A misjudged key changes
+    no result.
+    """
+    key_hash = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+    sampled = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(F.expr(key_hash).alias("key")).count()
     hot = sampled.where(F.col("count") >= _HOT_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count"))
-    return [row.key for row in hot.take(_MOST_HOT_KEYS)]
+    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = ", ".join(f"{row.key}L" for row in hot.take(most))
+    return F.expr(f"{key_hash} IN ({listed})") if listed else None
+
+
+def with_one_salt(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """Add `_salt`, which scatters the rows of hot keys and is 0 for the others."""
+    scatter = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), _SALTS)
+    return rows.withColumn("_salt", F.when(is_hot, scatter).otherwise(0))
+
+
+def with_every_salt(table: DataFrame, is_hot: Column) -> DataFrame:
+    """A copy of each row for every `_salt` that `with_one_salt` may give its key."""
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
+    return table.withColumn("_salt", F.explode(every_salt))
 
 
 def salted_lookup(
@@ -55,15 +73,10 @@ def salted_lookup(
     in which a row may have many matches: adaptive execution looks only at a partition's input.
     If `rows` are costly to compute, `sample_from` names a cheaper table with the same keys.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    hot = _hot_hashes(rows if sample_from is None else sample_from, key_hash)
-    if not hot:
+    is_hot = hot_keys(rows if sample_from is None else sample_from, keys)
+    if is_hot is None:
         return lookup(rows, table, keys, how)
-    is_hot = key_hash.isin(hot)
-    scatter = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), _SALTS)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-    salted = rows.withColumn("_salt", F.when(is_hot, scatter).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(every_salt))
+    salted, copied = with_one_salt(rows, is_hot), with_every_salt(table, is_hot)
     return lookup(salted, copied, ["_salt", *keys], how).drop("_salt")
 
 

@@ -1,5 +1,6 @@
 """Keeps the cluster busy where Spark's own sizing would not."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -12,13 +13,18 @@ def core_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal the rows out by key over the whole cluster.
+def stored_bytes(rows: DataFrame) -> int:
+    """About how large the files are that a plain scan reads."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, *keys: str, tasks: float = 0) -> DataFrame:
+    """Deal the rows out by key to as many `tasks` as their work needs, and at least to every core.
 
     Adaptive execution sizes tasks by their input bytes. This is for steps whose cost lies
     elsewhere: in Python, or in rows that multiply.
     """
-    return rows.repartition(core_count(rows), *keys)
+    return rows.repartition(max(math.ceil(tasks), core_count(rows)), *keys)
 
 
 def concurrently[Item, Result](

@@ -28,12 +28,15 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session or a new one. `settings` override all others."""
-    settings = {**STARTUP_SETTINGS, **(settings or {})}
-    spark = SparkSession.builder.appName("stafftally").config(map=settings).getOrCreate()
-    submitted = spark.sparkContext.getConf()
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Give any session those of the `DEFAULT_SETTINGS` that nobody has set."""
     for name, value in DEFAULT_SETTINGS.items():
-        if name not in settings and not submitted.contains(name):
+        if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session or a new one. `settings` override all others."""
+    builder = SparkSession.builder.appName("stafftally")
+    return apply_defaults(builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stafftally.operators.credits import Exports
 from stafftally.operators.rosters import clean_roster, staff_emails, staff_rows
+from stafftally.session import apply_defaults
 from stafftally.specs import LAYOUTS, STANDARD_MODULES, ModuleSpec, RosterLayout
 
 _RECORD = {
@@ -18,6 +19,7 @@ _RECORD = {
     "created": "timestamp_ntz",
     "modified": "timestamp_ntz",
 }
+_ROUTE = {"agency_name": "string", "send_from": "string", "send_to": "string", "cc": "string"}
 
 # The columns that every reader of a table needs.
 REQUIRED_COLUMNS = {
@@ -28,13 +30,8 @@ REQUIRED_COLUMNS = {
         "data_sheet": "string",
         "id_column": "string",
     },
-    "report_routes": {
-        "agency_id": "bigint",
-        "agency_name": "string",
-        "send_from": "string",
-        "send_to": "string",
-        "cc": "string",
-    },
+    "report_routes": {"agency_id": "bigint", **_ROUTE},
+    "tenant_routes": {"route_id": "bigint", "tenant_id": "bigint", "layout": "string", **_ROUTE},
     "position_roster": {
         "agency_id": "bigint",
         "unit": "string",
@@ -104,11 +101,17 @@ def declared_schema(table: str) -> str:
 
 @dataclass(frozen=True)
 class InputTables:
-    """A folder that holds each input table as a file or folder called `<table>.parquet`."""
+    """A folder that holds each input table as a file or folder called `<table>.parquet`.
+
+    Every job starts from one, so this is also where a caller's session gets the default settings.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        apply_defaults(self.spark)
+
     def read(self, table: str, *optional: str) -> DataFrame:
         """The required and the requested optional columns, typed. Others are ignored."""
         columns = REQUIRED_COLUMNS[table] | {c: OPTIONAL_COLUMNS[table][c] for c in optional}
