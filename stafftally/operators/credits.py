@@ -17,7 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stafftally.functions.counting import sums
-from stafftally.operators.relational import lookup, salted_lookup
+from stafftally.operators.relational import (
+    hot_keys,
+    lookup,
+    salted_lookup,
+    with_every_salt,
+    with_one_salt,
+)
 from stafftally.specs import COLLAB, OWN, RECORD_KEY
 
 
@@ -98,12 +104,18 @@ def _per_account_row(held: DataFrame, counts: Sequence[str]) -> DataFrame:
     return multiplied.drop("user_name", "account_rows")
 
 
+def credit_holders(
+    by_name: DataFrame, holders: DataFrame, counts: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
+    """`credit_accounts` with the `name_holders` at hand, for callers that need them repeatedly."""
+    return _per_account_row(lookup(by_name, holders, [*scope, "user_name"], "inner"), counts)
+
+
 def credit_accounts(
     by_name: DataFrame, accounts: DataFrame, counts: Sequence[str], scope: Sequence[str] = ()
 ) -> DataFrame:
     """In subtotals by user_name, replace the name by the emails that its `counts` go to."""
-    held = lookup(by_name, name_holders(accounts, scope), [*scope, "user_name"], "inner")
-    return _per_account_row(held, counts)
+    return credit_holders(by_name, name_holders(accounts, scope), counts, scope)
 
 
 def _with_holders(listed: DataFrame, exports: Exports) -> DataFrame:
@@ -173,6 +185,24 @@ def credit_subtotals(exports: Exports, conditions: Mapping[str, Column]) -> Data
     return both_roles(owner_subtotals(exports, conditions), collab)
 
 
+def _with_tallied_records(listed: DataFrame, records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Collaborator rows beside each distinct row of their record, with its copies as `credits`.
+
+    Records are shuffled once, for the tally and the join together. Only the crowded ones are
+    tallied beforehand, so that their rows can stay spread out.
+    """
+
+    def tallied(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns).agg(*_tallies({}))
+
+    crowded = hot_keys(records.select(*key).union(listed.select(*key)), key)
+    crowded = F.lit(False) if crowded is None else crowded
+    usual = tallied(records.where(~crowded).repartition(*key))
+    copied = with_every_salt(tallied(records.where(crowded)), crowded)
+    scattered = with_one_salt(listed.where(crowded), crowded).join(copied, [*key, "_salt"], "left")
+    return listed.where(~crowded).join(usual, key, "left").unionByName(scattered.drop("_salt"))
+
+
 def credits_by(exports: Exports, traits: Mapping[str, Column]) -> DataFrame:
     """Credits by email, credit_role and the named traits of their records, such as a month.
 
@@ -181,10 +211,9 @@ def credits_by(exports: Exports, traits: Mapping[str, Column]) -> DataFrame:
     scope, key = exports.scope, exports.record_key
     described = identified(exports.records).withColumns(dict(traits))
     own = owned(described).groupBy(*scope, "email", *traits).agg(*_tallies({}))
-    kinds = described.groupBy(*key, *traits).agg(*_tallies({}))
     listed = identified(exports.collaborators).select(*key, "user_name")
     by_name = (
-        lookup(listed, kinds, key)
+        _with_tallied_records(listed, described.select(*key, *traits), key)
         .fillna({"credits": 1})
         .groupBy(*scope, "user_name", *traits)
         .agg(*sums(["credits"]))

@@ -41,13 +41,12 @@ def unmatched_names(collaborators: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def namesakes(collaborators: DataFrame, accounts: DataFrame) -> DataFrame:
     """The names held by several active account rows, and the extra matches that they cause."""
+    holders = credits.name_holders(accounts)
+    sizes = holders.groupBy("user_name").agg(*sums(["account_rows"])).where("account_rows > 1")
     shared = (
-        credits.active_names(accounts)
-        .groupBy("user_name")
-        .agg(
-            F.count("*").alias("account_rows"), F.sort_array(F.collect_set("email")).alias("emails")
-        )
-        .where("account_rows > 1")
+        lookup(holders.drop("account_rows"), sizes, ["user_name"], "inner")
+        .groupBy("user_name", "account_rows")
+        .agg(F.sort_array(F.collect_list("email")).alias("emails"))
     )
     return (
         lookup(shared, _rows_per_name(credits.identified(collaborators)), ["user_name"])

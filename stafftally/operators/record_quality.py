@@ -21,7 +21,8 @@ def faulty_records(records: DataFrame, accounts: DataFrame) -> DataFrame:
     repeated = identified(records).groupBy(*RECORD_KEY).count().where("count > 1")
     known = accounts.select(F.col("email").alias("reported_by_email"), F.lit(True).alias("known"))
     marked = salted_lookup(records, known.distinct(), ["reported_by_email"])
-    marked = lookup(marked, repeated, RECORD_KEY)
+    # Rows without an id share a handful of keys, which are salted like any crowded record.
+    marked = salted_lookup(marked, repeated, RECORD_KEY, sample_from=records)
     rules = {
         "no_id": "record_id IS NULL",
         "repeated_key": "count IS NOT NULL",
@@ -45,7 +46,7 @@ def repeated_keys(records: DataFrame, collaborators: DataFrame) -> DataFrame:
         .where("row_count > 1")
     )
     versions = (
-        lookup(records, repeated, RECORD_KEY, "inner")
+        lookup(identified(records), repeated, RECORD_KEY, "inner")
         .groupBy(*RECORD_KEY, "row_count")
         .agg(
             F.expr("count(DISTINCT struct(reported_by_email, created, modified)) AS version_count"),
@@ -62,16 +63,19 @@ def repeated_keys(records: DataFrame, collaborators: DataFrame) -> DataFrame:
 
 def double_entries(records: DataFrame) -> DataFrame:
     """Titles that one person entered under several ids in one module on one day."""
-    return (
+    activity = ["module_no", "email", "created_date", "title_key"]
+    entries = (
         owned(records)
         .where(F.col("created").isNotNull() & F.col("title").rlike(f"[^{WHITE_SPACE}]"))
         .withColumns({"created_date": F.to_date("created"), "title_key": fold("title")})
-        .groupBy("module_no", "email", "created_date", "title_key")
-        .agg(
-            F.size(F.collect_set("record_id")).cast("bigint").alias("record_count"),
-            F.sort_array(F.collect_set("record_id")).alias("record_ids"),
-        )
-        .where("record_count > 1")
+    )
+    # Ids are gathered only for the few activities that have several.
+    doubled = entries.groupBy(activity).agg(F.expr("min(record_id) < max(record_id) AS doubled"))
+    return (
+        lookup(entries, doubled.where("doubled"), activity, "left_semi")
+        .groupBy(activity)
+        .agg(F.sort_array(F.collect_set("record_id")).alias("record_ids"))
+        .selectExpr(*activity, "bigint(size(record_ids)) AS record_count", "record_ids")
     )
 
 
