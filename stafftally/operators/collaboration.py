@@ -25,15 +25,15 @@ def cross_agency_collaboration(exports: Exports) -> DataFrame:
     collab_homes = homes.withColumnRenamed("agency_id", "collab_agency_id")
     holders = credits.name_holders(exports.accounts).join(collab_homes, "email")
     listed = salted_lookup(credits.identified(exports.collaborators), owners, RECORD_KEY, "inner")
-    return (
-        salted_lookup(listed, holders, ["user_name"], "inner", sample_from=exports.collaborators)
-        .groupBy("owner_agency_id", "collab_agency_id")
-        .agg(
-            F.expr("sum(record_rows * account_rows) AS credits"),
-            F.count_distinct(*RECORD_KEY).alias("record_count"),
-            F.count_distinct("email").alias("people_count"),
-        )
+    met = salted_lookup(listed, holders, ["user_name"], "inner", sample_from=exports.collaborators)
+    # Two distinct counts in one aggregate would triple the rows, so each is reduced on its own.
+    met, pair = materialize(met, "agency-credits"), ["owner_agency_id", "collab_agency_id"]
+    by_record = met.groupBy(pair).agg(
+        F.expr("sum(record_rows * account_rows) AS credits"),
+        F.count_distinct(*RECORD_KEY).alias("record_count"),
     )
+    by_person = met.groupBy(pair).agg(F.count_distinct("email").alias("people_count"))
+    return by_record.join(by_person, pair)
 
 
 def memberships(exports: Exports) -> DataFrame:
@@ -84,7 +84,8 @@ def frequent_pairs(members: DataFrame) -> DataFrame:
     pairs = _meetings(salted_lookup(in_company, people, ["email"]).where(record != F.col("aside")))
     for side in "ab":
         details = people.toDF(*(f"{name}_{side}" for name in people.columns))
-        pairs = lookup(pairs, details, [f"email_{side}"])
+        hubs_in = in_company.withColumnRenamed("email", f"email_{side}")
+        pairs = salted_lookup(pairs, details, [f"email_{side}"], sample_from=hubs_in)
     open_question = pairs.withColumn("aside", F.least("aside_a", "aside_b")).selectExpr(
         "*", "aside.module_no", "aside.record_id", "if(aside = aside_a, email_b, email_a) AS email"
     )
@@ -153,9 +154,10 @@ def teams(members: DataFrame) -> DataFrame:
     """
     ties = materialize(_ties(members), "collaboration-ties")
     totals = graphs.both_ways(ties, "weight").groupBy("node").agg(F.sum("weight"))
+    weighed = ties
     for end in ("node", "neighbour"):
-        ties = lookup(ties, totals.toDF(end, f"{end}_total"), [end])
-    closeness = ties.withColumn("weight", F.expr("weight / (node_total + neighbour_total)"))
+        weighed = salted_lookup(weighed, totals.toDF(end, f"{end}_total"), [end], sample_from=ties)
+    closeness = weighed.withColumn("weight", F.expr("weight / (node_total + neighbour_total)"))
     return graphs.communities(_people(members), closeness).toDF("email", "team_email", "team_size")
 
 

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from stafftally.functions.counting import sums
 from stafftally.functions.dates import month_start, whole_seconds_between
 from stafftally.operators.credits import Exports, credits_by, identified
-from stafftally.parallel import core_count
 from stafftally.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8% on distinct counts.
 _DISTINCT_PRECISION = 14
 
-# A quantile's rank is off by at most one part in this many.
+# A quantile's rank is off by at most 1 / 5000 from sketching and 1 / 2000 from spacing the points.
 _QUANTILE_ACCURACY = 5000
+_BUNDLE_POINTS = 1000
+_BUNDLES = 256
 
 
 def active_people(exports: Exports) -> DataFrame:
@@ -34,16 +35,30 @@ def active_people(exports: Exports) -> DataFrame:
 
 
 def edit_lag_quantiles(records: DataFrame) -> DataFrame:
-    """Per module and overall, quantiles of the seconds from creating a record to its last edit."""
+    """Per module and overall, quantiles of the seconds from creating a record to its last edit.
+
+    Every task of the scan sketches its own rows. The sketches are merged in bundles, each bundle
+    is reduced to evenly spaced quantiles, and those are weighed by the rows that they stand for.
+    """
     percents = (50, 90, 99)
-    edited = identified(records).where("modified > created")
-    lags = edited.withColumn("lag", whole_seconds_between(F.col("created"), F.col("modified")))
-    quantiles = F.percentile_approx("lag", [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    # Each task's summary is merged in one place, so their number must not follow the input size.
-    lags = lags.coalesce(core_count(lags))
-    return lags.rollup("module_no").agg(
-        F.count("*").alias("edited_rows"),
-        *(quantiles[place].alias(f"lag_p{percent}") for place, percent in enumerate(percents)),
+    lag = whole_seconds_between(F.col("created"), F.col("modified"))
+    shares = ", ".join(f"{(point + 0.5) / _BUNDLE_POINTS}D" for point in range(_BUNDLE_POINTS))
+    points = F.percentile_approx(lag, F.expr(f"array({shares})"), _QUANTILE_ACCURACY)
+    bundles = (
+        identified(records)
+        .where("modified > created")
+        .withColumn("bundle", F.spark_partition_id() % _BUNDLES)
+        .groupBy("module_no", "bundle")
+        .agg(F.count("*").alias("rows"), points.alias("points"))
+    )
+    quantiles = F.percentile("lag", [p / 100 for p in percents], F.col("rows"))
+    return (
+        bundles.selectExpr("module_no", "rows", "posexplode(points) AS (place, lag)")
+        .rollup("module_no")
+        .agg(
+            F.expr("sum(rows) FILTER (WHERE place = 0) AS edited_rows"),
+            *(F.floor(quantiles[n]).alias(f"lag_p{percent}") for n, percent in enumerate(percents)),
+        )
     )
 
 

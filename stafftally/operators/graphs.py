@@ -2,17 +2,28 @@
 
 Nodes are in the column `node`, and an edge leads from `node` to `neighbour`. Every pass is
 stored in the shared folder, so plans stay short and a lost executor costs at most one pass.
-Neighbours are always reduced by aggregates, never gathered, so hubs need no special care.
+Neighbours are always reduced by aggregates, never gathered, and joins salt the hubs.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stafftally.operators.relational import lookup, union_all
+from stafftally.operators.relational import (
+    hot_keys,
+    lookup,
+    number_rows,
+    salted_lookup,
+    union_all,
+    with_every_salt,
+    with_one_salt,
+)
+from stafftally.parallel import spread
 from stafftally.workspace import materialize, materialize_and_measure
 
-# Communities are settled once fewer than this share of the nodes would still rather move.
-_SETTLED_SHARE = 0.01
+_EDGES_PER_TASK = 5_000_000
 
 
 def both_ways(edges: DataFrame, *carried: str) -> DataFrame:
@@ -33,11 +44,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Each edge once, with both ends replaced by their leaders."""
-    edges = edges.where("node < neighbour")
+    led = edges.where("node < neighbour")
     for _ in range(2):
-        led = lookup(edges, leaders, ["node"], "inner")
-        edges = led.selectExpr("neighbour AS node", "leader AS neighbour")
-    return edges
+        led = salted_lookup(led, leaders, ["node"], "inner", sample_from=edges)
+        led = led.selectExpr("neighbour AS node", "leader AS neighbour")
+    return led
 
 
 def _named_groups(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -74,66 +85,101 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _named_groups(nodes, materialize(leaders, "components"))
 
 
+def _numbered(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node with a unique whole-number `id`, and the edges as `id`, `to` and `weight`.
+
+    Spark compares and aggregates such ids much faster than the nodes' own values. They follow the
+    nodes' order, so that nothing depends on how the rows were partitioned.
+    """
+    ids = materialize(number_rows(nodes.select("node"), [], ["node"], "id"), "node-ids")
+    arcs = salted_lookup(edges, ids, ["node"], "inner")
+    arcs = salted_lookup(arcs, ids.toDF("neighbour", "to"), ["neighbour"], "inner", edges)
+    return ids, arcs.select("id", "to", "weight")
+
+
+@contextmanager
+def pinned(arcs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins a row per `id` onto the arcs, and never shuffles the arcs again.
+
+    They are partitioned once, with hubs salted, and cached. A lost partition is rebuilt from their
+    stored table.
+    """
+    arcs, found = materialize_and_measure(arcs, "arcs", arcs=F.count("*"))
+    is_hub = hot_keys(arcs, ["id"])
+    keys = ["id"] if is_hub is None else ["id", "_salt"]
+    arcs = arcs if is_hub is None else with_one_salt(arcs, is_hub)
+    arcs = spread(arcs, *keys, tasks=found["arcs"] / _EDGES_PER_TASK).sortWithinPartitions(*keys)
+
+    def along_arcs(state: DataFrame) -> DataFrame:
+        return arcs.join(state if is_hub is None else with_every_salt(state, is_hub), keys, "left")
+
+    try:
+        arcs.persist().count()
+        yield along_arcs
+    finally:
+        arcs.unpersist()
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Each node's `score`, after that many steps from an even start. Scores sum to 1.
 
     A node passes its score on in proportion to its edges' `weight`, or evenly to all nodes if it
-    has no edges. The edges are read twice, so they should be a stored table.
+    has no edges. The edges are read several times, so they should be a stored table.
     """
-    # The steps shuffle every edge, so they work on whole-number ids instead of the nodes' values.
-    numbered = nodes.select("node", F.monotonically_increasing_id().alias("id"))
-    ids, found = materialize_and_measure(numbered, "node-ids", nodes=F.count("*"))
-    node_count = max(found["nodes"], 1)
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("total")).join(ids, "node")
-    passing = lookup(edges, outgoing, ["node"]).join(ids.toDF("neighbour", "to"), "neighbour")
-    # An empty edge to itself keeps a node that nobody points to in every step's result.
-    staying = ids.selectExpr("id", "id", "0.0D")
-    flows = passing.selectExpr("id", "to", "weight / total AS share").union(staying)
-    flows = materialize(flows, "flows")
+    ids, arcs = _numbered(nodes, edges)
+    node_count = max(ids.count(), 1)
+    arcs = materialize(arcs, "numbered-edges")
+    outgoing = arcs.groupBy("id").agg(F.sum("weight").alias("total"))
+    flows = salted_lookup(arcs, outgoing, ["id"]).selectExpr("id", "to", "weight / total AS share")
 
     # A score is the node's inflow along edges plus an even share of all that did not flow.
     scores, even_share = ids.selectExpr("id", "0.0D AS inflow"), 1 / node_count
-    for _ in range(iterations):
-        inflow = damping * (F.expr("sum(inflow * share)") + even_share * F.sum("share"))
-        received = flows.join(scores, "id", "left").groupBy("to").agg(inflow).toDF("id", "inflow")
-        scores, step = materialize_and_measure(received, "scores", passed=F.sum("inflow"))
-        even_share = (1 - (step["passed"] or 0)) / node_count
+    # An empty edge to itself keeps a node that nobody points to in every step's result.
+    with pinned(flows.union(ids.selectExpr("id", "id", "0.0D"))) as along_flows:
+        for _ in range(iterations):
+            inflow = damping * (F.expr("sum(inflow * share)") + even_share * F.sum("share"))
+            received = along_flows(scores).groupBy("to").agg(inflow).toDF("id", "inflow")
+            scores, step = materialize_and_measure(received, "scores", passed=F.sum("inflow"))
+            even_share = (1 - (step["passed"] or 0)) / node_count
     return ids.join(scores, "id").select("node", (F.col("inflow") + even_share).alias("score"))
 
 
-def communities(nodes: DataFrame, edges: DataFrame, max_passes: int = 20) -> DataFrame:
+def _favourites(votes: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each node's `current` leader, and its `favourite` by weight. A tie keeps the current one."""
+    standing = leaders.withColumn("current", F.col("leader"))
+    return (
+        union_all([votes.selectExpr("to AS id", "leader", "weight"), standing])
+        .groupBy("id", "leader")
+        .agg(F.round(F.sum("weight"), 9).alias("votes"), F.max("current").alias("current"))
+        .groupBy("id")
+        .agg(
+            F.max_by("leader", F.struct("votes", "current", "leader")).alias("favourite"),
+            F.max("current").alias("current"),
+        )
+    )
+
+
+def communities(nodes: DataFrame, edges: DataFrame, max_passes: int = 500) -> DataFrame:
     """`nodes` with `group`, the least node of their community, and its `group_size`.
 
     This is label propagation on edges with a `weight`, each given in one direction. Nodes start
-    out with their closest neighbour and keep joining the community that they are tied to most.
-    In each pass a different quarter of them waits, or close nodes would swap places for ever.
+    out with their closest neighbour and keep joining the community that they are tied to most,
+    until nobody would move. In each pass a different quarter of them waits, or close nodes would
+    swap places for ever. Not to settle within `max_passes` is an error.
     """
-    # The passes work on hashes, which Spark can aggregate without sorting.
-    hashed = edges.selectExpr("xxhash64(node) node", "xxhash64(neighbour) neighbour", "weight")
-    ties = materialize(both_ways(hashed, "weight"), "ties")
-    closest = F.min_by("neighbour", F.struct(-F.col("weight"), "neighbour"))
-    leaders = ties.groupBy("node").agg(F.least("node", closest).alias("leader"))
-    for seed in range(max_passes):
-        votes = lookup(ties, leaders, ["node"]).selectExpr("neighbour AS node", "leader", "weight")
-        standing = leaders.withColumn("current", F.col("leader"))
-        tallies = (
-            union_all([votes, standing])
-            .groupBy("node", "leader")
-            .agg(F.round(F.sum("weight"), 9).alias("votes"), F.max("current").alias("current"))
-            .groupBy("node")
-            .agg(
-                F.max_by("leader", F.struct("votes", "current", "leader")).alias("favourite"),
-                F.max("current").alias("current"),
-            )
-        )
-        tallies, step = materialize_and_measure(
-            tallies, "communities", restless=F.avg(F.expr("int(favourite != current)"))
-        )
-        waits = f"pmod(xxhash64({seed}, node), 4) = 0"
-        leaders = tallies.selectExpr("node", f"if({waits}, current, favourite) AS leader")
-        if (step["restless"] or 0) < _SETTLED_SHARE:
-            break
-    named = nodes.select("node", F.xxhash64("node").alias("hash"))
-    return _named_groups(nodes, named.join(leaders.toDF("hash", "leader"), "hash").drop("hash"))
+    ids, ties = _numbered(nodes, materialize(both_ways(edges, "weight"), "ties"))
+    closest = F.min_by("to", F.struct(-F.col("weight"), "to"))
+    leaders = materialize(ties.groupBy("id").agg(F.least("id", closest).alias("leader")), "leaders")
+    restless = F.count_if(F.col("favourite") != F.col("current"))
+    with pinned(ties) as along_ties:
+        for seed in range(max_passes):
+            choices = _favourites(along_ties(leaders), leaders)
+            choices, step = materialize_and_measure(choices, "communities", restless=restless)
+            # As text, the seed stays out of the generated code, which all passes then share.
+            waits = f"pmod(xxhash64('{seed}', id), 4) = 0"
+            leaders = choices.selectExpr("id", f"if({waits}, current, favourite) AS leader")
+            if not step["restless"]:
+                return _named_groups(nodes, ids.join(leaders, "id").drop("id"))
+    raise RuntimeError(f"the communities did not settle in {max_passes} passes")

@@ -62,14 +62,17 @@ def work_profiles(
 
     People start in the profile of their largest module, which MLlib's k-means cannot be told to
     do. That makes runs repeatable, and the result can only be tighter than that grouping. Each
-    pass is one aggregation that returns a row per profile.
+    pass is one aggregation that returns a row per profile, and not to settle within `max_passes`
+    is an error.
     """
     mixes = materialize(module_mixes(records, modules, min_rows), "module-mixes")
     mean = F.array(*(F.avg(F.col("module_shares")[axis]) for axis in range(len(modules))))
     largest = "CAST(array_position(module_shares, array_max(module_shares)) - 1 AS int)"
     grouped = mixes.withColumn("profile_no", F.expr(largest))
     centres = dict(grouped.groupBy("profile_no").agg(mean).collect())
-    for _ in range(max_passes if centres else 0):
+    if not centres:
+        return grouped
+    for _ in range(max_passes):
         centres = _with_spare_centre(mixes, centres, len(modules))
         groups = (
             _with_nearest(grouped, centres, "better")
@@ -83,7 +86,7 @@ def work_profiles(
         )
         moving = sum(group.newcomers for group in groups) / sum(group.members for group in groups)
         if moving < _SETTLED_SHARE and all(group.newcomers < group.members for group in groups):
-            break
+            return grouped.drop("distance")
         grouped = _with_nearest(mixes, centres, "profile_no")
         centres = {group.better: group.centre for group in groups}
-    return grouped.drop("distance")
+    raise RuntimeError(f"the work profiles did not settle in {max_passes} passes")

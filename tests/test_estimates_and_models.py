@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stafftally import STANDARD_MODULES, ReportingPeriod
+from stafftally.operators.estimates import edit_lag_quantiles
 from stafftally.operators.profiles import work_profiles
 from stafftally.operators.risk import zero_entry_risk
 from stafftally.plans import insights
@@ -120,3 +121,18 @@ def test_equal_mixes_share_a_profile_even_if_others_stay_empty(spark):
     records = frame(spark, "module_no int, record_id int, reported_by_email string", rows)
     profiles = work_profiles(records, STANDARD_MODULES)
     assert rows_of(profiles, "email", "profile_no") == [("a", 0), ("b", 0), ("c", 3)]
+
+
+def test_profiles_that_have_not_settled_are_an_error(spark, sample_dir):
+    records = InputTables(spark, sample_dir).read("module_records")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        work_profiles(records, STANDARD_MODULES, max_passes=1)
+
+
+def test_lag_quantiles_weigh_unlike_partitions_by_their_rows(spark):
+    lags = spark.range(1, 90_001, 1, 3).union(spark.range(90_001, 100_001, 1, 20))
+    start = "timestamp_ntz'2022-01-01'"
+    moments = f"{start} AS created", f"{start} + make_dt_interval(0, 0, 0, id) AS modified"
+    estimated = edit_lag_quantiles(lags.selectExpr("0 AS module_no", "id AS record_id", *moments))
+    for row in rows_of(estimated):
+        assert row[1] == 100_000 and row[2:] == pytest.approx((50_000, 90_000, 99_000), abs=100)

@@ -85,6 +85,22 @@ def test_planted_teams_are_found_despite_a_shared_account(spark):
     assert found["loner"] == "loner"
 
 
+def test_communities_settle_completely_or_fail(spark):
+    chance = random.Random(3)
+    pairs = chance.sample(list(combinations(range(150), 2)), 500)
+    edges = [(*pair, chance.randint(1, 9)) for pair in pairs]
+    schema = "node long, neighbour long, weight int"
+    graph = spark.range(150).toDF("node"), frame(spark, schema, edges)
+    groups = dict(rows_of(graphs.communities(*graph), "node", "group"))
+    ties = np.zeros((150, 150))
+    for one, other, weight in edges:
+        ties[one, groups[other]] += weight
+        ties[other, groups[one]] += weight
+    assert all(ties[node, group] == ties[node].max() for node, group in groups.items())
+    with pytest.raises(RuntimeError, match="did not settle"):
+        graphs.communities(*graph, max_passes=1)
+
+
 def test_teams_are_compared_with_their_main_unit(spark):
     teams = [(email, "a", 4) for email in "abcd"] + [("e", "e", 1)]
     posts = [(1, "9", "a"), (1, "9", "a"), (1, "2", "b"), (1, "9", "b")]
