@@ -1,76 +1,99 @@
-"""An exact join on edit distance that compares only texts which share a signature."""
+"""An exact join on edit distance that compares only texts which share a signature.
+
+Signatures are made from a text's `rest`. That is the whole text at first. Where many texts share a
+segment, such as a mail domain, it is cut out and the search goes on in what is left, among the
+texts of that `context`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stafftally.operators.relational import lookup
+from stafftally.operators.relational import lookup, union_all
 from stafftally.parallel import spread
 from stafftally.workspace import materialize
 
 MAX_EDITS = 2
 
-# Deletion signatures grow with the square of a text's length, so longer texts use segments.
+# Deletion signatures grow with the square of a text's length, so longer texts use segments. Once
+# cutting has begun, it goes on until little is left.
 _LONG_TEXT = 48
+_LONG_REST = 16
+
+# A segment that more targets have than this picks no candidates.
+_CROWD = 16
+_TEXTS_PER_TASK = 20_000
 
 
 def _deletion_signatures(texts: DataFrame, column: str) -> DataFrame:
-    """Every text with each thing that is left of it after deleting up to two characters.
+    """Every text with each thing that is left of its rest after deleting up to two characters.
 
     Two texts within two edits share such a remainder, and only near-equal texts do. A deletion
     just past the end removes nothing, which yields the remainders of one deletion and of none.
     """
     return (
-        spread(texts, column)
-        .selectExpr(column, f"explode(sequence(1, length({column}) + 1)) AS i")
-        .selectExpr(column, "i", f"overlay({column}, '', i, 1) AS rest")
-        .selectExpr(column, "rest", "explode(sequence(i, length(rest) + 1)) AS j")
-        .selectExpr(column, "xxhash64(overlay(rest, '', j, 1)) AS signature")
+        spread(texts, column, tasks=texts.count() / _TEXTS_PER_TASK)
+        .selectExpr("*", "explode(sequence(1, length(rest) + 1)) AS i")
+        .selectExpr(column, "context", "i", "overlay(rest, '', i, 1) AS rest")
+        .selectExpr("*", "explode(sequence(i, length(rest) + 1)) AS j")
+        .selectExpr(column, "xxhash64(context, overlay(rest, '', j, 1)) AS signature")
     )
 
 
 def _segment_signatures(texts: DataFrame, column: str, slack: int) -> DataFrame:
-    """Every text with its three segments. Two edits leave one of them whole, but may move it.
+    """Every text with the three segments of its rest, and the `rest` without each of them.
 
-    With `slack`, the segments are those of any text that much longer or shorter, and shifted by
-    up to that much.
+    Two edits leave one segment whole, but may move it. With `slack`, the segments are those of
+    any text that much longer or shorter, and shifted by up to that much.
     """
     return (
-        texts.selectExpr(column, f"explode(sequence(-{slack}, {slack})) AS growth")
-        .selectExpr(column, f"length({column}) + growth AS size", "explode(array(0, 1, 2)) AS part")
+        texts.selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS growth")
         .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
-        .selectExpr("*", "CAST(size / 3 AS int) AS width")
-        .where("part * width + shift >= 0")
+        .where(f"abs(shift) + abs(growth + shift) <= {slack}")
+        .selectExpr("*", "length(rest) + growth AS size", "explode(array(0, 1, 2)) AS part")
+        .selectExpr("*", "int(size / 3) AS width", "part * int(size / 3) + shift + 1 AS start")
+        .where("start >= 1")
         .selectExpr(
             column,
-            f"xxhash64(size, part, substring({column}, part * width + shift + 1, width)) signature",
+            "xxhash64(context, size, part, substring(rest, start, width)) AS signature",
+            "overlay(rest, '', start, width) AS rest",
         )
     )
 
 
+def candidate_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pairs of `probe` and `target` that include all within `MAX_EDITS`, with repeats."""
+    probes = probes.selectExpr("probe", "0L AS context", "probe AS rest")
+    targets = targets.selectExpr("target", "0L AS context", "target AS rest")
+    length, long, asked, offered = F.length("rest"), _LONG_TEXT, [], []
+    while True:
+        asked.append(_deletion_signatures(probes.where(length < long + MAX_EDITS), "probe"))
+        offered.append(_deletion_signatures(targets.where(length < long), "target"))
+        if targets.where(length >= long).isEmpty():
+            break
+        probes = _segment_signatures(probes.where(length >= long - MAX_EDITS), "probe", MAX_EDITS)
+        targets = _segment_signatures(targets.where(length >= long), "target", slack=0)
+        crowded = targets.groupBy("signature").count().where(F.col("count") > _CROWD)
+        crowded = materialize(crowded, "crowded-segments")
+        asked.append(probes.drop("rest"))
+        offered.append(lookup(targets, crowded, ["signature"], "left_anti").drop("rest"))
+        probes, targets = (
+            materialize(lookup(side, crowded, ["signature"], "left_semi").distinct(), "rests")
+            .withColumnRenamed("signature", "context")
+            for side in (probes, targets)
+        )
+        long = _LONG_REST
+    # Size estimates ignore the fan-out into signatures, so a broadcast must be ruled out.
+    return union_all(asked).hint("merge").join(union_all(offered), "signature").drop("signature")
+
+
 def near_pairs(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """All (probe, target, edit_distance) within `MAX_EDITS`; a pair may appear more than once.
 
     `probes` and `targets` hold distinct texts in the columns `probe` and `target`.
     """
-    probe_length, target_length = F.length("probe"), F.length("target")
-    probe_signatures = _deletion_signatures(
-        probes.where(probe_length < _LONG_TEXT + MAX_EDITS), "probe"
-    ).union(
-        _segment_signatures(
-            probes.where(probe_length >= _LONG_TEXT - MAX_EDITS), "probe", slack=MAX_EDITS
-        )
-    )
-    target_signatures = _deletion_signatures(
-        targets.where(target_length < _LONG_TEXT), "target"
-    ).union(_segment_signatures(targets.where(target_length >= _LONG_TEXT), "target", slack=0))
     distance = F.levenshtein("probe", "target", MAX_EDITS)
-    # Size estimates ignore the fan-out into signatures, so a broadcast must be ruled out.
-    return (
-        probe_signatures.hint("merge")
-        .join(target_signatures, "signature")
-        .select("probe", "target", distance.alias("edit_distance"))
-        .where("edit_distance >= 0")
-    )
+    pairs = candidate_pairs(probes, targets).withColumn("edit_distance", distance)
+    return pairs.where("edit_distance >= 0")
 
 
 def with_nearest(rows: DataFrame, candidates: DataFrame) -> DataFrame:

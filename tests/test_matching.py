@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from stafftally.operators.similarity import near_pairs
+from stafftally.operators.similarity import candidate_pairs, near_pairs
 from stafftally.plans import audits
 from tests.comparing import in_order, rows_of
 from tests.tables import EMOJI, awkward_tables, frame, write_tables
@@ -43,6 +43,32 @@ def test_no_near_pair_is_missed(spark, lengths):
     assert set(rows_of(found)) == {pair for pair in distances if pair[2] <= 2}
 
 
+def test_no_near_pair_is_missed_among_texts_with_long_common_parts(spark):
+    chance = random.Random(4)
+    common = "".join(chance.choices("abcdef", k=56))
+    probes, targets = (
+        {misspelt(misspelt(common, "xy", chance), "xy", chance) for _ in range(count)}
+        for count in (40, 120)
+    )
+    distances = ((p, t, edit_distance(p, t)) for p in probes for t in targets)
+    found = near_pairs(
+        frame(spark, "probe string", zip(probes)), frame(spark, "target string", zip(targets))
+    )
+    assert set(rows_of(found.distinct())) == {pair for pair in distances if pair[2] <= 2}
+
+
+def test_long_addresses_of_one_domain_are_not_all_compared(spark):
+    domain = "'@extension.university-of-somewhere.example'"
+    address = f"concat(left(md5(string(id)), 10), {domain})"
+    targets = spark.range(20_000).selectExpr(f"{address} AS target")
+    probes = targets.selectExpr("overlay(target, 'x', 4, 1) AS probe")
+    pairs = candidate_pairs(probes, targets).groupBy("probe", "target").count()
+    is_near = "probe = overlay(target, 'x', 4, 1)"
+    figures = pairs.selectExpr(f"count_if({is_near})", "count(*)", "sum(count)")
+    near, different, rows = figures.first()
+    assert near == 20_000 and different < 2 * near and rows < near**2 / 100
+
+
 def test_suggestions_are_the_nearest_active_names(spark, awkward_dir):
     def key(name):
         return unicodedata.normalize("NFC", name).lower().strip()
