@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 
 from stafftally.functions.counting import row_sum, sums
 from stafftally.functions.dates import in_window, local_time
+from stafftally.operators.batch_keys import BatchKeys
 from stafftally.operators.counts import as_measures, partial_counts, staff_totals, window_conditions
-from stafftally.operators.credits import Exports, both_roles, credit_accounts, identified, owned
+from stafftally.operators.credits import (
+    Exports,
+    both_roles,
+    credit_holders,
+    identified,
+    name_holders,
+    owned,
+)
 from stafftally.operators.relational import lookup, union_all
 from stafftally.period import ReportingPeriod
 from stafftally.specs import MEASURE_NAMES, MEASURES, RECORD_KEY, WINDOW_TOTALS
@@ -103,15 +111,22 @@ def counts_as_issued(
     return union_all([standing, merged]).groupBy("run_date", "email").agg(*sums(counts))
 
 
-def count_changes(exports: Exports, replacements: DataFrame, period: ReportingPeriod) -> DataFrame:
+def count_changes(
+    records: DataFrame,
+    collaborators: DataFrame,
+    holders: DataFrame,
+    replacements: DataFrame,
+    period: ReportingPeriod,
+) -> DataFrame:
     """What replacing records adds to the counts, by email and module. Callers sum the rows.
 
     `replacements` has one new row per record, and should be a stored table. Only those records
     and their collaborators are counted: the old rows negatively, the new ones positively.
+    `holders` are the `name_holders` of the accounts.
     """
     conditions = window_conditions(period)
     amounts = ["credits", *conditions]
-    old = lookup(exports.records, replacements.select(*RECORD_KEY), RECORD_KEY, "left_semi")
+    old = lookup(identified(records), replacements.select(*RECORD_KEY), RECORD_KEY, "left_semi")
     signed = union_all(
         rows.select(
             *RECORD_KEY,
@@ -128,11 +143,12 @@ def count_changes(exports: Exports, replacements: DataFrame, period: ReportingPe
         F.least(F.sum("credits"), F.lit(0)).alias("credits"), *sums(conditions)
     )
     by_name = (
-        lookup(exports.collaborators, per_record, RECORD_KEY, "inner")
+        lookup(identified(collaborators), per_record, RECORD_KEY, "inner")
         .groupBy("user_name", "module_no")
         .agg(*sums(amounts))
     )
-    collab = credit_accounts(by_name, exports.accounts, amounts)
+    by_name = materialize(by_name, "changes-by-name")
+    collab = credit_holders(by_name, BatchKeys.of(by_name, "user_name").narrow(holders), amounts)
     return as_measures(both_roles(own, collab), ["email", "module_no"])
 
 
@@ -142,8 +158,9 @@ def restatement(
     """The staff rows whose totals the nightly rows change, with their flag before and after."""
     replacements = materialize(latest_versions(nightly), "latest-versions")
     change_names = [f"{name}_change" for name in MEASURE_NAMES]
+    holders = name_holders(exports.accounts)
     changes = (
-        count_changes(exports, replacements, period)
+        count_changes(exports.records, exports.collaborators, holders, replacements, period)
         .groupBy("email")
         .agg(*sums(MEASURE_NAMES))
         .toDF("email", *change_names)

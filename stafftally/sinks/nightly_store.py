@@ -5,14 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stafftally.operators.batch_keys import BatchKeys
 from stafftally.operators.counts import activity_counts
-from stafftally.operators.credits import Exports
+from stafftally.operators.credits import Exports, identified, name_holders
 from stafftally.operators.versions import PRECEDENCE, STATE, count_changes, latest_versions
 from stafftally.period import ReportingPeriod
-from stafftally.sinks.versioned import KeyedTable
 from stafftally.sinks.monthly import month_folder
+from stafftally.sinks.versioned import KeyedTable
 from stafftally.sources.tables import declared_schema
-from stafftally.specs import MEASURE_NAMES, RECORD_KEY
+from stafftally.specs import MEASURE_NAMES, RECORD_KEY, RECORD_ORDER
+from stafftally.workspace import materialize
 
 _RECORDS_SCHEMA = (
     f"{declared_schema('module_records')}, exported_at timestamp_ntz, arrival_id bigint"
@@ -32,7 +34,7 @@ class StoredRecords:
     @property
     def table(self) -> KeyedTable:
         """The rows, with the exported_at and arrival_id of those that came in a nightly row."""
-        return KeyedTable(self.spark, self.path, _RECORDS_SCHEMA, RECORD_KEY)
+        return KeyedTable(self.spark, self.path, _RECORDS_SCHEMA, RECORD_ORDER)
 
     def start_from(self, full_export: DataFrame) -> None:
         """Store the full export, unless the table exists already."""
@@ -42,9 +44,11 @@ class StoredRecords:
 
     def merge(self, nightly: DataFrame) -> None:
         """Take in the batch's rows that are newer than what is stored; a repeat has none."""
-        versioned = self.table.read().where("arrival_id IS NOT NULL")
+        offered = materialize(latest_versions(nightly), "offered-versions")
+        touched = self.table.read(among=BatchKeys.of(offered, *RECORD_ORDER))
+        versioned = touched.where("arrival_id IS NOT NULL")
         stored = versioned.select(*RECORD_KEY, F.struct(*PRECEDENCE).alias("stored"))
-        offered = latest_versions(nightly).join(stored, list(RECORD_KEY), "left")
+        offered = offered.join(stored, list(RECORD_KEY), "left")
         newer = offered.where(F.isnull("stored") | (F.struct(*PRECEDENCE) > F.col("stored")))
         self.table.upsert(newer.drop("stored"))
 
@@ -67,17 +71,32 @@ class StoredCounts:
         folder = month_folder(self.path, self.period)
         return KeyedTable(self.records.spark, folder, _COUNTS_SCHEMA, ("email", "module_no"))
 
+    def _sorted_copy(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
+        """The rows stored once in key order, so that every later batch can read its own alone."""
+        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+        copy = KeyedTable(self.records.spark, f"{self.path}/{name}", schema, key)
+        if copy.version() is None:
+            copy.load(rows)
+        return copy.read()
+
     def refresh(self, collaborators: DataFrame, accounts: DataFrame) -> None:
         """Count everything the first time, and afterwards only what each merge changed.
 
         Collaborators and accounts come with the full export and must be the same in every call.
         """
         records = self.records.table
+        listed = self._sorted_copy("collaborators", identified(collaborators), *RECORD_ORDER)
+        holders = self._sorted_copy("name_holders", name_holders(accounts), "user_name")
         latest, counted = records.version(), self.table.version()
         if counted is None:
             exports = Exports(records.read(latest), collaborators, accounts)
             self.table.load(activity_counts(exports, self.period), latest)
             return
         for version in range(counted + 1, latest + 1):
-            before = Exports(records.read(version - 1), collaborators, accounts)
-            self.table.add(count_changes(before, records.changes(version), self.period), version)
+            changed = records.changes(version)
+            if changed.isEmpty():
+                continue
+            keys = BatchKeys.of(changed, *RECORD_ORDER)
+            before = records.read(version - 1, among=keys)
+            amounts = count_changes(before, keys.narrow(listed), holders, changed, self.period)
+            self.table.add(amounts, version)

@@ -6,14 +6,16 @@ table at a time.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stafftally.functions.counting import sums
-from stafftally.workspace import list_paths
+from stafftally.operators.batch_keys import BatchKeys
+from stafftally.workspace import list_paths, materialize
 
 
 @dataclass(frozen=True)
@@ -24,15 +26,21 @@ class AppendTable:
     path: str
     schema: str
 
+    def _newest_first(self, first: float, last: float) -> Iterator[int]:
+        """One listing names the folders; only those that are asked for are looked into."""
+        folders = list_paths(self.spark, f"{self.path}/version=*")
+        for version in sorted((int(path.rpartition("=")[2]) for path in folders), reverse=True):
+            marker = f"{self.path}/version={version}/_SUCCESS"
+            if first <= version <= last and list_paths(self.spark, marker):
+                yield version
+
     def versions(self, first: int = 0, last: float = math.inf) -> list[int]:
         """The complete versions in that range, in order."""
-        markers = list_paths(self.spark, f"{self.path}/version=*/_SUCCESS")
-        found = (int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
-        return sorted(version for version in found if first <= version <= last)
+        return sorted(self._newest_first(first, last))
 
-    def version(self) -> int | None:
-        """The last complete version, or None if nothing is stored yet."""
-        return max(self.versions(), default=None)
+    def version(self, last: float = math.inf) -> int | None:
+        """The last complete version up to `last`, or None if there is none."""
+        return next(self._newest_first(0, last), None)
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as that version, in place of any half-written attempt at it."""
@@ -52,7 +60,8 @@ class AppendTable:
 class KeyedTable:
     """A table with upserts: a snapshot and later change sets, merged when it is read.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table.
+    An upsert writes only its own rows, so its cost follows the batch and not the table. Rows are
+    stored in key order, so with the most selective column first, a few keys can be read alone.
 
     Attributes:
         schema: The table's columns, as a schema string.
@@ -77,13 +86,13 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The last complete version, or None if nothing is stored yet."""
-        return max(self._snapshots.versions() + self._changes.versions(), default=None)
+        return max({self._snapshots.version(), self._changes.version()} - {None}, default=None)
 
     def load(self, rows: DataFrame, version: int = 0) -> None:
         """Store the table's first content."""
         if self.version() is not None:
             raise ValueError(f"{self.path} has been loaded already")
-        self._snapshots.append(rows, version)
+        self._snapshots.append(rows.orderBy(*self.key), version)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete: Column | None = None
@@ -94,15 +103,17 @@ class KeyedTable:
         """
         version = version or (self.version() or 0) + 1
         deleted = F.lit(False) if delete is None else delete
-        self._changes.append(rows.withColumn("deleted", deleted), version)
+        ordered = rows.withColumn("deleted", deleted).sortWithinPartitions(*self.key)
+        self._changes.append(ordered, version)
         if version - (self._snapshots.version() or 0) >= self.compact_after:
-            self._snapshots.append(self.read(version), version)
+            self._snapshots.append(self.read(version).orderBy(*self.key), version)
 
     def add(self, amounts: DataFrame, version: int | None = None) -> None:
         """In a table of counts, add `amounts` to the stored values and remove all-zero rows."""
-        stored = self.read()
-        counts = [name for name in stored.columns if name not in self.key]
+        counts = [name for name in StructType.fromDDL(self.schema).names if name not in self.key]
         added = amounts.groupBy(*self.key).agg(F.struct(*sums(counts)).alias("added"))
+        added = materialize(added, "added-counts")
+        stored = self.read(among=BatchKeys.of(added, *self.key))
         totals = added.join(stored, list(self.key), "left").selectExpr(
             *self.key, *(f"coalesce({name}, 0) + added.{name} AS {name}" for name in counts)
         )
@@ -112,13 +123,15 @@ class KeyedTable:
         """The rows that one upsert stored, with their `deleted` flag."""
         return self._changes.read(version, version).drop("version")
 
-    def read(self, version: float = math.inf) -> DataFrame:
-        """The table's rows as of `version`, by default the last one."""
-        snapshot = max(self._snapshots.versions(last=version), default=-1)
-        base = self._snapshots.read(snapshot, snapshot).drop("version")
+    def read(self, version: float = math.inf, among: BatchKeys | None = None) -> DataFrame:
+        """The table's rows as of `version`, by default the last one, narrowed to `among`."""
+        snapshot = self._snapshots.version(version)
+        snapshot = -1 if snapshot is None else snapshot
+        narrow = among.narrow if among else lambda rows: rows
+        base = narrow(self._snapshots.read(snapshot, snapshot).drop("version"))
         if not self._changes.versions(snapshot + 1, version):
             return base
-        changed = self._changes.read(snapshot + 1, version)
+        changed = narrow(self._changes.read(snapshot + 1, version))
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
         latest = changed.withColumn("age", F.row_number().over(newest_first))
         current = latest.where("age = 1 AND NOT deleted").select(*base.columns)

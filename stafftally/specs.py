@@ -12,6 +12,8 @@ OWN, COLLAB = "own", "collab"
 
 # Ids repeat across modules, so it takes both columns to name a record.
 RECORD_KEY = ("module_no", "record_id")
+# The same with the selective column first: the order in which tables of records are stored.
+RECORD_ORDER = RECORD_KEY[::-1]
 
 
 @dataclass(frozen=True)

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from stafftally.functions.counting import sums
 from stafftally.functions.dates import month_key, report_months
 from stafftally.operators import credits
+from stafftally.operators.batch_keys import BatchKeys
 from stafftally.operators.counts import as_measures, window_conditions
 from stafftally.period import GRACE_DAYS, ReportingPeriod
 from stafftally.sinks.versioned import KeyedTable
-from stafftally.specs import COLLAB
+from stafftally.specs import COLLAB, RECORD_ORDER
 from stafftally.streaming.job import StreamJob, once_per_batch
 from stafftally.workspace import materialize
 
@@ -56,8 +57,8 @@ class OwnerMonthCounts(StreamJob):
 class CollaboratorCounts(StreamJob):
     """The three collaboration measures per email and module, as collaborator rows arrive.
 
-    Records and accounts are at rest, and are read when the job starts. Each batch is counted like
-    a full export and added to the stored counts, so the stream itself holds no state.
+    Records and accounts are at rest, and are sorted when the job starts. Each batch reads only its
+    own part of them and is added to the stored counts, so the stream itself holds no state.
     """
 
     period: ReportingPeriod = field(default_factory=ReportingPeriod.for_run)
@@ -74,13 +75,17 @@ class CollaboratorCounts(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         conditions = window_conditions(self.period)
         amounts = ["credits", *conditions]
-        accounts = self.tables.read("user_accounts")
+        holders = credits.name_holders(self.tables.read("user_accounts"))
+        holders = materialize(holders.orderBy("user_name"), "name-holders")
         weights = credits.record_weights(self.tables.read("module_records"), conditions)
-        weights = materialize(weights, "record-weights")
+        weights = materialize(weights.orderBy(*RECORD_ORDER), "record-weights")
 
         def store(batch: DataFrame, version: int) -> None:
-            by_name = credits.weigh(batch, weights).groupBy("user_name", "module_no")
-            earned = credits.credit_accounts(by_name.agg(*sums(amounts)), accounts, amounts)
+            weighed = credits.weigh(batch, BatchKeys.of(batch, *RECORD_ORDER).narrow(weights))
+            by_name = weighed.groupBy("user_name", "module_no").agg(*sums(amounts))
+            by_name = materialize(by_name, "credits-by-name")
+            named = BatchKeys.of(by_name, "user_name").narrow(holders)
+            earned = credits.credit_holders(by_name, named, amounts)
             earned = earned.withColumn("credit_role", F.lit(COLLAB))
             self._table.add(as_measures(earned, self._table.key), version)
 

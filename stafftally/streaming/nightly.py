@@ -9,13 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stafftally.functions.dates import local_time, touched_in_window
 from stafftally.operators import credits
+from stafftally.operators.batch_keys import BatchKeys
 from stafftally.operators.counts import window_credits
 from stafftally.operators.relational import lookup, salted_lookup, union_all
 from stafftally.operators.versions import winning_version
 from stafftally.period import ReportingPeriod
 from stafftally.sinks.versioned import AppendTable, KeyedTable
 from stafftally.sources.tables import declared_schema
-from stafftally.specs import RECORD_KEY
+from stafftally.specs import RECORD_KEY, RECORD_ORDER
 from stafftally.streaming.job import StreamJob, once_per_batch
 from stafftally.workspace import materialize
 
@@ -138,7 +139,8 @@ class ZeroEntryWatch(StreamJob):
         names = names.join(self._table.read(0), "email", "left_semi").distinct()
         listed = credits.identified(exports.collaborators)
         watched = salted_lookup(listed, names, ["user_name"], "inner")
-        return materialize(watched.select(*RECORD_KEY, "email"), "watched-listings")
+        ordered = watched.select(*RECORD_KEY, "email").orderBy(*RECORD_ORDER)
+        return materialize(ordered, "watched-listings")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         exports = self.tables.exports()
@@ -148,7 +150,8 @@ class ZeroEntryWatch(StreamJob):
         earliest = F.min("received_at").alias("received_at")
 
         def store(batch: DataFrame, version: int) -> None:
-            listed = lookup(listings, batch.groupBy(*RECORD_KEY).agg(earliest), RECORD_KEY, "inner")
+            touched = BatchKeys.of(batch, *RECORD_ORDER).narrow(listings)
+            listed = lookup(touched, batch.groupBy(*RECORD_KEY).agg(earliest), RECORD_KEY, "inner")
             entered = union_all([credits.owned(batch), listed]).groupBy("email").agg(earliest)
             cleared = (
                 lookup(self._table.read(), entered, ["email"], "inner")

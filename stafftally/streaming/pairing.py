@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stafftally.operators.batch_keys import BatchKeys
 from stafftally.operators.credits import identified
 from stafftally.operators.relational import salted_lookup, union_all
-from stafftally.operators.versions import STATE
 from stafftally.sinks.versioned import AppendTable
-from stafftally.specs import RECORD_KEY
+from stafftally.sources.tables import REQUIRED_COLUMNS, declared_schema
+from stafftally.specs import RECORD_KEY, RECORD_ORDER
 from stafftally.streaming.job import StreamJob, once_per_batch
 
+_SIDES = ("record_collaborators", "module_records")
 _PAIR_SCHEMA = (
     "module_no bigint, record_id bigint, user_name string, "
     "reported_by_email string, created timestamp_ntz, modified timestamp_ntz"
 )
 
 
-def _pair(with_collaborators: DataFrame, with_records: DataFrame) -> DataFrame:
-    collaborators = with_collaborators.where("NOT is_record").select(*RECORD_KEY, "user_name")
-    records = with_records.where("is_record").select(*RECORD_KEY, *STATE)
-    return salted_lookup(collaborators, records, RECORD_KEY, "inner")
+def _pair(listed: DataFrame, records: DataFrame) -> DataFrame:
+    return salted_lookup(listed.drop("version"), records.drop("version"), RECORD_KEY, "inner")
 
 
 @dataclass(frozen=True)
@@ -30,31 +30,32 @@ class CollaboratorPairing(StreamJob):
     """Appends each pair of a collaborator row and a record row once, whichever came first.
 
     A partner may come at any time, so no row can ever be forgotten. A stream-stream join would
-    hold them all in executor state, with each key on one task. They are kept in a table instead,
-    and each batch is joined against it by batch joins, which spread a crowded record.
+    hold them all in executor state, with each key on one task. Each side is kept in a table
+    instead, in key order, of which a batch reads only the records that it touches. Batch joins
+    then spread a crowded record.
     """
 
-    @property
-    def _received(self) -> AppendTable:
-        return self.append_table("received_rows", f"{_PAIR_SCHEMA}, is_record boolean")
+    def _received(self, batch: DataFrame, version: int, table: str) -> AppendTable:
+        """All rows of one side so far, with the batch's own stored as `version`."""
+        received = self.append_table(f"received_{table}", declared_schema(table))
+        if received.version() != version:
+            own = batch.where(F.col("side") == table).select(*REQUIRED_COLUMNS[table])
+            received.append(own.sortWithinPartitions(*RECORD_ORDER), version)
+        return received
 
     @property
     def _pairs(self) -> AppendTable:
         return self.append_table("pairs", _PAIR_SCHEMA)
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        received = self._received
-        if received.version() != version:
-            received.append(batch, version)
-        new, earlier = received.read(version, version), received.read(last=version - 1)
-        pairs = _pair(new, received.read(last=version)).unionByName(_pair(earlier, new))
-        self._pairs.append(pairs, version)
+        listed, records = (self._received(batch, version, table) for table in _SIDES)
+        new_listed, new_records = listed.read(version, version), records.read(version, version)
+        awaited = BatchKeys.of(new_listed, *RECORD_ORDER).narrow(records.read(last=version))
+        waiting = BatchKeys.of(new_records, *RECORD_ORDER).narrow(listed.read(last=version - 1))
+        self._pairs.append(_pair(new_listed, awaited).union(_pair(waiting, new_records)), version)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        rows = union_all(
-            self.arrivals(table).withColumn("is_record", F.lit(table == "module_records"))
-            for table in ("record_collaborators", "module_records")
-        )
+        rows = union_all(self.arrivals(table).withColumn("side", F.lit(table)) for table in _SIDES)
         return {"pairs": once_per_batch(identified(rows), self._pairs, self._store)}
 
     def result(self) -> DataFrame:
