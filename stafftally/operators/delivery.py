@@ -1,9 +1,11 @@
 """What each agency's mail says and who gets it. Sending is left to a mailer."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stafftally.functions.text import comma_list
+from stafftally.functions.text import comma_list, strip
 from stafftally.period import ReportingPeriod
 
 REPORT_TITLE = "Staff Entries"
@@ -20,17 +22,29 @@ def report_file_name(name: Column, period: ReportingPeriod) -> Column:
 
 
 def routed_reports(staff: DataFrame, routes: DataFrame, title: str = REPORT_TITLE) -> DataFrame:
-    """The agency_id and report_name of every agency that has both staff and a route."""
-    staffed = routes.join(staff.select("agency_id").distinct(), "agency_id")
-    return staffed.select("agency_id", report_name("agency_name", title).alias("report_name"))
+    """The agency_id, layout and report_name of every staff list whose agency has a route."""
+    listed = routes.join(staff.select("agency_id", "layout").distinct(), "agency_id")
+    name = report_name("agency_name", title)
+    return listed.select("agency_id", "layout", name.alias("report_name"))
+
+
+def current_routes(routes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the routes with the same keys, the one with the greatest route_id."""
+    latest = F.max_by(F.struct(*routes.columns), "route_id").alias("route")
+    return routes.groupBy(*keys).agg(latest).select("route.*")
 
 
-def mails(routes: DataFrame, period: ReportingPeriod, title: str = REPORT_TITLE) -> DataFrame:
-    """One mail per route, with `send_to` and `cc` as arrays of addresses."""
+def mails(
+    routes: DataFrame,
+    period: ReportingPeriod,
+    title: str = REPORT_TITLE,
+    keys: Sequence[str] = ("agency_id",),
+) -> DataFrame:
+    """One mail per route, with its `keys`, and `send_to` and `cc` as arrays of addresses."""
     name = report_name("agency_name", title)
     subject = F.concat(name, F.lit(f" {period.key}"))
     return routes.select(
-        "agency_id",
+        *keys,
         comma_list("send_to").alias("send_to"),
         comma_list("cc").alias("cc"),
         "send_from",
@@ -40,6 +54,17 @@ def mails(routes: DataFrame, period: ReportingPeriod, title: str = REPORT_TITLE)
     )
 
 
+def mail_status() -> Column:
+    """For one of the `mails` and its workbook_path, the first reason to hold it, or 'queued'."""
+    return (
+        F.when(F.isnull("workbook_path"), "not_served")
+        .when(F.isnull("subject"), "no_route")
+        .when(F.size(F.concat("send_to", "cc")) == 0, "no_recipient")
+        .when(F.coalesce(strip("send_from"), F.lit("")) == "", "no_sender")
+        .otherwise("queued")
+    )
+
+
 def manifest(routes: DataFrame, period: ReportingPeriod, title: str = REPORT_TITLE) -> DataFrame:
     """One row per mail and recipient, numbered in written order with 'to' before 'cc'."""
     recipients = F.posexplode(F.concat("send_to", "cc")).alias("place", "recipient")

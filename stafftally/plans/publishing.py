@@ -1,5 +1,6 @@
 """Jobs that store scorecards as tables, CSV or workbooks, and queue their mails."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from stafftally.functions.counting import row_sum
 from stafftally.operators import delivery
 from stafftally.operators.backfill import staff_totals_by_month
-from stafftally.operators.relational import union_all
 from stafftally.operators.rosters import staff_rows
 from stafftally.operators.scorecards import numbered, scorecards
 from stafftally.parallel import concurrently
@@ -17,11 +17,40 @@ from stafftally.plans.defaults import RUN_DATE, output_folder, recent_periods
 from stafftally.plans.reports import position_scorecard
 from stafftally.sinks.csv_reports import read_csv_reports, write_csv_reports
 from stafftally.sinks.monthly import MonthlyTable
+from stafftally.sinks.outbox import Outbox
 from stafftally.sinks.publication import Publication
 from stafftally.sinks.scorecard_workbooks import write_scorecard_workbooks, write_year_workbooks
-from stafftally.sinks.workbooks import summarize_workbooks
+from stafftally.sinks.workbooks import CONTROL_FIGURES, summarize_workbooks
 from stafftally.sources.tables import InputTables
 from stafftally.specs import LAYOUTS, POSITION, TOTALS, RosterLayout
+from stafftally.workspace import materialize
+
+_OUTBOX = "report_outbox"
+
+Cards = Mapping[RosterLayout, DataFrame]
+
+
+def _stored_scorecards(tables: InputTables, period: ReportingPeriod) -> Cards:
+    cards = scorecards(tables.rosters(), tables.exports(), tables.modules(), period)
+    return concurrently(tables.spark, lambda layout: materialize(cards[layout], "scorecard"), cards)
+
+
+def _write_workbooks(
+    cards: Cards, tables: InputTables, period: ReportingPeriod, out_dir: str
+) -> DataFrame:
+    reports = delivery.routed_reports(staff_rows(cards), tables.read("report_routes"))
+    path = f"{out_dir}/workbooks"
+    return write_scorecard_workbooks(cards, reports, tables.modules(), period, path)
+
+
+def _queue_mails(outbox: Outbox, tables: InputTables, index: DataFrame) -> DataFrame:
+    """Queue a row per indexed workbook and recipient, unless its agency has a delivery gap."""
+    routes = tables.read("report_routes")
+    deliverable = routes.join(delivery.delivery_gaps(index, routes), "agency_id", "left_anti")
+    manifest = delivery.manifest(deliverable, outbox.period)
+    attachment = outbox.relative("path").alias("attachment_path")
+    mails = index.join(manifest, "agency_id")
+    return outbox.queue(mails.select("agency_id", "layout", *manifest.columns[1:], attachment))
 
 
 def monthly_run(
@@ -34,9 +63,9 @@ def monthly_run(
     """Publish every agency's scorecard in both layouts, then queue the mails.
 
     Replaces the report month in the tables position_scorecards and person_scorecards, which are
-    kept in agency order so that reading one agency skips the rest. With `workbooks`, the mails'
-    attachments are written too. The month's delivery_manifest is empty until all that is done.
-    Returns every staff row's totals as stored.
+    kept in agency order so that reading one agency skips the rest. With `workbooks`, it also does
+    the work of `agency_report_outbox`. The month's delivery_manifest and report_outbox are empty
+    until all that is done. Returns every staff row's totals as stored.
     """
     tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
     out_dir = output_folder(spark, out_dir)
@@ -46,18 +75,16 @@ def monthly_run(
 
     def publish(layout: RosterLayout) -> DataFrame:
         table = MonthlyTable(spark, f"{out_dir}/{layout.name}_scorecards")
-        card = table.replace(period, cards[layout].orderBy("agency_id", "row_no"))
-        if workbooks:
-            reports, path = delivery.routed_reports(card, routes), f"{out_dir}/workbooks"
-            write_scorecard_workbooks(card, reports, layout, modules, period, path)
-        return card
+        return table.replace(period, cards[layout].orderBy("agency_id", "row_no"))
 
-    manifest = delivery.manifest(routes, period)
     manifests = MonthlyTable(spark, f"{out_dir}/delivery_manifest")
-    if manifests.files(period):
-        manifests.replace(period, manifest.limit(0))
+    outbox = Outbox(spark, out_dir, _OUTBOX, period)
+    manifests.clear(period)
+    outbox.withdraw()
     published = concurrently(spark, publish, cards)
-    manifests.replace(period, manifest)
+    if workbooks:
+        _queue_mails(outbox, tables, _write_workbooks(published, tables, period, out_dir))
+    manifests.replace(period, delivery.manifest(routes, period))
     totals = staff_rows(published, keep=[*TOTALS, "zero_entries"])
     return totals.select(F.lit(period.key).alias("report_month"), "*")
 
@@ -98,13 +125,13 @@ def publish_recent_months(
     out_dir: str | None = None,
     run_date: date = RUN_DATE,
     months: int = 3,
-    steps_per_attempt: int = 3,
+    steps_per_attempt: int | None = None,
 ) -> DataFrame:
     """Store each recent month's totals and queue its mails once, resuming any earlier run.
 
-    A month takes two steps. An attempt ends after `steps_per_attempt` of them, possibly between a
-    month's totals and its mails, and the next one goes on from what it finds stored. The job is
-    over when an attempt finds nothing to do. Returns control figures per month and agency.
+    A month takes two steps. With `steps_per_attempt` the job stops after so many, possibly between
+    a month's totals and its mails, and starts again from what it finds stored; without, it counts
+    the export once. Returns control figures per month and agency.
     """
     publication = Publication(InputTables(spark, data_dir), output_folder(spark, out_dir))
     periods = recent_periods(run_date, months)
@@ -131,18 +158,11 @@ def scorecard_workbook_export(
 ) -> DataFrame:
     """Write each routed agency's scorecards as formatted workbooks, and check them by reading."""
     tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
-    path = f"{output_folder(spark, out_dir)}/workbooks"
-    routes, modules, rosters = tables.read("report_routes"), tables.modules(), tables.rosters()
-    cards = scorecards(rosters, tables.exports(), modules, period)
-
-    def export(layout: RosterLayout) -> DataFrame:
-        reports = delivery.routed_reports(rosters[layout], routes)
-        index = write_scorecard_workbooks(cards[layout], reports, layout, modules, period, path)
-        name_cell = F.lit(list(layout.headers).index("staff_name"))
-        return index.withColumns({"layout": F.lit(layout.name), "name_cell": name_cell})
-
-    written = union_all(concurrently(spark, export, cards).values())
-    return summarize_workbooks(written, F.col("name_cell")).select(
+    out_dir = output_folder(spark, out_dir)
+    Outbox(spark, out_dir, _OUTBOX, period).withdraw()
+    written = _write_workbooks(_stored_scorecards(tables, period), tables, period, out_dir)
+    places = (f"'{lay.name}', {list(lay.headers).index('staff_name')}" for lay in LAYOUTS)
+    return summarize_workbooks(written, F.expr(f"decode(layout, {', '.join(places)})")).select(
         "agency_id",
         "layout",
         "file_name",
@@ -157,6 +177,25 @@ def scorecard_workbook_export(
     )
 
 
+def agency_report_outbox(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Write every routed agency's workbooks, then queue a mail for each that points to its file.
+
+    Replaces the month in report_outbox, which has a row per mail and recipient. Returns those
+    rows with control figures that were read from each attachment by its stored path.
+    """
+    tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
+    outbox = Outbox(spark, output_folder(spark, out_dir), _OUTBOX, period)
+    outbox.withdraw()
+    index = _write_workbooks(_stored_scorecards(tables, period), tables, period, outbox.out_dir)
+    queued = _queue_mails(outbox, tables, index)
+    attached = queued.select("attachment_path", outbox.resolved("attachment_path").alias("path"))
+    files = attached.distinct().join(index.select("path", "file_name", "cells"), "path", "left")
+    opened = queued.join(summarize_workbooks(files), "attachment_path")
+    return opened.select(*queued.columns, "column_count", *CONTROL_FIGURES)
+
+
 def multi_month_workbook_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -165,7 +204,7 @@ def multi_month_workbook_export(
     staff = tables.staff().select("agency_id", "email")
     totals = staff_totals_by_month(staff, tables.exports(), periods)
     index = write_year_workbooks(totals, periods, f"{output_folder(spark, out_dir)}/year_workbooks")
-    return summarize_workbooks(index, name_position=F.lit(0)).select(
+    return summarize_workbooks(index).select(
         "agency_id",
         "sheet_no",
         "sheet_name",

@@ -1,5 +1,6 @@
 """What the jobs in `publishing` return, in DuckDB SQL."""
 
+from stafftally.plans.audits_sql import DELIVERY_GAPS
 from stafftally.plans.common_sql import (
     ALL_COUNTS,
     BACKFILL,
@@ -76,3 +77,11 @@ SELECT agency_id, (date_diff('month', DATE '2021-06-01', first_day) + 1)::INT AS
        sum({TOTALS.replace(",", " +")})::BIGINT AS count_sum, max(email) AS bottom_email
 FROM backfill GROUP BY ALL
 """
+
+# The outbox without attachment_path, which only a run can know.
+QUEUED_AGENCY_MAILS = f"""
+SELECT agency_id, layout, manifest.* EXCLUDE (agency_id),
+       column_count, data_rows, flagged_rows, count_sum
+FROM ({SCORECARD_WORKBOOK_EXPORT}) JOIN ({DELIVERY_MANIFEST}) manifest USING (agency_id)
+ANTI JOIN ({DELIVERY_GAPS}) USING (agency_id)
+"""

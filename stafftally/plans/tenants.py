@@ -1,11 +1,14 @@
 """The whole monthly job from raw workbooks to formatted ones, for any number of tenants."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stafftally.functions.counting import sums
+from stafftally.operators import delivery
 from stafftally.operators.credits import Exports
 from stafftally.operators.relational import union_all
 from stafftally.operators.rosters import clean_roster, staff_rows
@@ -14,47 +17,59 @@ from stafftally.parallel import concurrently
 from stafftally.period import ReportingPeriod
 from stafftally.plans.defaults import RUN_DATE, output_folder
 from stafftally.sinks.monthly import MonthlyTable
+from stafftally.sinks.outbox import Outbox
 from stafftally.sinks.scorecard_workbooks import write_scorecard_workbooks
+from stafftally.sinks.workbooks import CONTROL_FIGURES, summarize_workbooks
 from stafftally.sources import sheets, workbooks
 from stafftally.sources.tables import InputTables
 from stafftally.specs import PERSON, POSITION, STANDARD_MODULES, TOTALS, ModuleSpec, RosterLayout
+from stafftally.workspace import materialize
 
-# What a tenant's two reports are called, in their sheet and file names.
+# What a tenant's two reports are called, in their sheet and file names, unless a route names them.
 REPORT_NAMES = {POSITION: "Position Staff Entries", PERSON: "Person Staff Entries"}
+_OUTBOX = "tenant_outbox"
+
+
+@dataclass(frozen=True)
+class _Served:
+    cards: Mapping[RosterLayout, DataFrame]
+    failures: DataFrame
+    index: DataFrame  # of the written workbooks, by tenant_id and layout
+
+
+def _every_report(files: DataFrame, names: Mapping[RosterLayout, str]) -> DataFrame:
+    """A row per tenant and layout, with its report_name."""
+    named = F.create_map(*(F.lit(text) for lay, name in names.items() for text in (lay.name, name)))
+    tenants = files.select("tenant_id").distinct()
+    return tenants.select("tenant_id", F.explode(named).alias("layout", "report_name"))
 
 
 def _serve_tenants(
     files: DataFrame,
+    reports: DataFrame,
     staff_lists: Sequence[sheets.SheetTable],
-    report_names: Mapping[RosterLayout, str],
     modules: Sequence[ModuleSpec],
     period: ReportingPeriod,
     out_dir: str,
-) -> DataFrame:
+) -> _Served:
     spark, owed = files.sparkSession, [*staff_lists, *sheets.export_sheets(modules)]
-    loaded = workbooks.ingest(workbooks.current_files(files), owed)
+    Outbox(spark, out_dir, _OUTBOX, period).withdraw()
+    superseded = materialize(workbooks.superseded_files(files), "superseded-files")
+    loaded = workbooks.ingest(files, owed, ignored=superseded)
     failures = union_all([loaded.rejections, workbooks.missing_files(files, owed)])
     failures = MonthlyTable(spark, f"{out_dir}/failed_tenants").replace(period, failures)
 
     def of_served(table: DataFrame) -> DataFrame:
         return table.join(failures, "tenant_id", "left_anti")
 
-    rows = loaded.tables
+    rows = {name: of_served(table) for name, table in loaded.tables.items()}
     exports = Exports(rows["records"], rows["collaborators"], rows["accounts"], ("tenant_id",))
-    rosters = {
-        layout: clean_roster(of_served(rows[layout.name]), layout, "tenant_id")
-        for layout in report_names
-    }
-    cards = scorecards(rosters, exports, modules, period)
-    served = of_served(files.select("tenant_id").distinct())
-
-    def export(layout: RosterLayout) -> DataFrame:
-        reports = served.withColumn("report_name", F.lit(report_names[layout]))
-        path = f"{out_dir}/tenant_workbooks"
-        return write_scorecard_workbooks(cards[layout], reports, layout, modules, period, path)
-
-    concurrently(spark, export, cards)
-    return staff_rows(cards, "tenant_id", keep=[*TOTALS, "zero_entries"])
+    rosters = {lay: clean_roster(rows[lay.name], lay, "tenant_id") for lay in REPORT_NAMES}
+    planned = scorecards(rosters, exports, modules, period)
+    cards = concurrently(spark, lambda layout: materialize(planned[layout], "scorecard"), planned)
+    path = f"{out_dir}/tenant_workbooks"
+    index = write_scorecard_workbooks(cards, of_served(reports), modules, period, path)
+    return _Served(cards, failures, index)
 
 
 def monthly_run_from_workbooks(
@@ -67,9 +82,69 @@ def monthly_run_from_workbooks(
     served staff row's totals.
     """
     tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
-    files, modules = tables.read("export_workbooks"), tables.modules()
-    out_dir = output_folder(spark, out_dir)
-    return _serve_tenants(files, sheets.roster_sheets(), REPORT_NAMES, modules, period, out_dir)
+    files, out_dir = tables.read("export_workbooks"), output_folder(spark, out_dir)
+    reports, staff_lists = _every_report(files, REPORT_NAMES), sheets.roster_sheets()
+    served = _serve_tenants(files, reports, staff_lists, tables.modules(), period, out_dir)
+    return staff_rows(served.cards, "tenant_id", keep=[*TOTALS, "zero_entries"])
+
+
+def tenant_report_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Like `monthly_run_from_workbooks`, naming reports by tenant_routes and queueing their mails.
+
+    The month of tenant_outbox is empty until all workbooks are written. Returns a row per tenant
+    and layout: the `status` that says why its mail was held back, if it was, and control figures
+    read back from its workbook.
+    """
+    tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
+    files, out_dir = tables.read("export_workbooks"), output_folder(spark, out_dir)
+    key, outbox = ["tenant_id", "layout"], Outbox(spark, out_dir, _OUTBOX, period)
+    routes = delivery.current_routes(tables.read("tenant_routes"), key)
+    routed = materialize(_every_report(files, REPORT_NAMES).join(routes, key, "left"), "routes")
+    name = F.coalesce(delivery.report_name("agency_name"), "report_name").alias("report_name")
+
+    reports, staff_lists = routed.select(*key, name), sheets.roster_sheets()
+    served = _serve_tenants(files, reports, staff_lists, tables.modules(), period, out_dir)
+    written = summarize_workbooks(served.index.withColumn("workbook_path", outbox.relative("path")))
+    mails = delivery.mails(routed, period, keys=key)
+    outcomes = mails.join(written, key, "left").withColumn("status", delivery.mail_status())
+    outcomes = materialize(outcomes, "delivery-outcomes")
+    attachment = F.col("workbook_path").alias("attachment_path")
+    outbox.queue(outcomes.where("status = 'queued'").select(*mails.columns, attachment))
+    return outcomes.select(
+        *key,
+        "status",
+        "send_from",
+        F.concat("send_to", "cc").alias("recipients"),
+        "subject",
+        "attachment_name",
+        "workbook_path",
+        *CONTROL_FIGURES,
+    )
+
+
+def _ledger(files: DataFrame, served: _Served) -> DataFrame:
+    def file_names(condition: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(condition, F.col("file_name"))))
+
+    def rows_in(layout: RosterLayout) -> Column:
+        return F.expr(f"sum(data_rows) FILTER (WHERE layout = '{layout.name}') {layout.name}_rows")
+
+    facts = [files.select("tenant_id", "size"), served.failures, summarize_workbooks(served.index)]
+    is_missing = F.col("problem") == workbooks.MISSING_FILE
+    return (
+        union_all(facts)
+        .groupBy("tenant_id")
+        .agg(
+            F.sum("size").alias("input_bytes"),
+            file_names(is_missing).alias("missing_files"),
+            file_names(~is_missing).alias("rejected_files"),
+            (F.count("problem") == 0).alias("served"),
+            *map(rows_in, REPORT_NAMES),
+            *sums(["flagged_rows", "count_sum"]),
+        )
+    )
 
 
 def monthly_run_from_folder(
@@ -77,6 +152,7 @@ def monthly_run_from_folder(
     data_dir: str,
     out_dir: str | None = None,
     run_date: date = RUN_DATE,
+    catalog_dir: str | None = None,
     header_row: int = 1,
     staff_workbook: str = sheets.STAFF_WORKBOOK,
     position_sheet: str = sheets.POSITION_SHEET,
@@ -84,14 +160,20 @@ def monthly_run_from_folder(
     position_report: str = REPORT_NAMES[POSITION],
     person_report: str = REPORT_NAMES[PERSON],
 ) -> DataFrame:
-    """Like `monthly_run_from_workbooks`, on a folder of xlsx files and the standard modules.
+    """Like `monthly_run_from_workbooks` on a folder of xlsx files, accounting for every tenant.
 
     `data_dir` holds one organisation's files, or a subfolder `tenant_id=<n>` for each of many.
-    The remaining options describe the staff workbook, the only one that is kept by hand, and name
-    the two reports.
+    The modules are those of the module_catalog in `catalog_dir`, or else the standard ones. The
+    remaining options describe the staff workbook, the only one that is kept by hand, and name the
+    two reports. Stores and returns tenant_ledger: each tenant's input size, its missing and
+    rejected files, and control figures read back from its workbooks if it was served.
     """
-    files = workbooks.read_workbook_folder(spark, data_dir, {staff_workbook: header_row})
+    modules = InputTables(spark, catalog_dir).modules() if catalog_dir else STANDARD_MODULES
     staff_lists = sheets.roster_sheets(staff_workbook, position_sheet, person_sheet)
+    owed = sheets.file_names([*staff_lists, *sheets.export_sheets(modules)])
+    files = workbooks.read_workbook_folder(spark, data_dir, {staff_workbook: header_row})
+    files = files.where(F.col("file_name").isin(owed))
     period, out_dir = ReportingPeriod.for_run(run_date), output_folder(spark, out_dir)
-    names = {POSITION: position_report, PERSON: person_report}
-    return _serve_tenants(files, staff_lists, names, STANDARD_MODULES, period, out_dir)
+    reports = _every_report(files, {POSITION: position_report, PERSON: person_report})
+    served = _serve_tenants(files, reports, staff_lists, modules, period, out_dir)
+    return MonthlyTable(spark, f"{out_dir}/tenant_ledger").replace(period, _ledger(files, served))

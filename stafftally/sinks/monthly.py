@@ -41,6 +41,11 @@ class MonthlyTable:
         stored = self.spark.read.schema(rows.schema).parquet(self.path).select(*rows.columns)
         return stored.where(F.col("report_month").isin([period.key for period in periods]))
 
+    def clear(self, period: ReportingPeriod) -> None:
+        """Leave the month without rows, if it was ever written."""
+        if self.files(period):
+            self.replace(period, self.spark.createDataFrame([], self.read_month(period).schema))
+
     def read(self) -> DataFrame:
         """All months, with report_month as the first column."""
         stored = self.spark.read.parquet(self.path)

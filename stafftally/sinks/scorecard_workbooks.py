@@ -1,12 +1,14 @@
 """The workbooks that agencies receive: one month's scorecard, or a year with a sheet per month."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stafftally.operators.delivery import report_file_name
+from stafftally.operators.relational import union_all
 from stafftally.operators.scorecards import display_headers, report_order
+from stafftally.parallel import concurrently
 from stafftally.period import ReportingPeriod
 from stafftally.sinks.monthly import month_folder
 from stafftally.sinks.sheet_xml import SheetFormat
@@ -30,32 +32,37 @@ def scorecard_format(
 
 
 def write_scorecard_workbooks(
-    card: DataFrame,
+    cards: Mapping[RosterLayout, DataFrame],
     reports: DataFrame,
-    layout: RosterLayout,
     modules: Sequence[ModuleSpec],
     period: ReportingPeriod,
     path: str,
 ) -> DataFrame:
-    """Write a month's workbook for each row of `reports`, and return their index.
+    """Write a month's workbook for each row of `reports`, and return their index with `layout`.
 
-    `reports` holds the columns that say whose report it is, and its report_name.
+    `reports` holds the columns that say whose report it is, its layout and its report_name. The
+    scorecards are read twice, so they should be stored tables.
     """
-    keys = [name for name in reports.columns if name != "report_name"]
-    sheets = reports.select(
-        *keys,
-        report_file_name(F.col("report_name"), period).alias("file_name"),
-        F.lit(1).alias("sheet_no"),
-        F.col("report_name").alias("sheet_name"),
-    )
-    return write_workbooks(
-        card.withColumn("sheet_no", F.lit(1)),
-        sheets,
-        keys,
-        report_order(layout),
-        scorecard_format(layout, modules, period),
-        f"{month_folder(path, period)}/layout={layout.name}",
-    )
+    keys = reports.drop("layout", "report_name").columns
+
+    def write(layout: RosterLayout) -> DataFrame:
+        sheets = reports.where(F.col("layout") == layout.name).select(
+            *keys,
+            report_file_name(F.col("report_name"), period).alias("file_name"),
+            F.lit(1).alias("sheet_no"),
+            F.col("report_name").alias("sheet_name"),
+        )
+        index = write_workbooks(
+            cards[layout].withColumn("sheet_no", F.lit(1)),
+            sheets,
+            keys,
+            report_order(layout),
+            scorecard_format(layout, modules, period),
+            f"{month_folder(path, period)}/layout={layout.name}",
+        )
+        return index.withColumn("layout", F.lit(layout.name))
+
+    return union_all(concurrently(reports.sparkSession, write, cards).values())
 
 
 def write_year_workbooks(

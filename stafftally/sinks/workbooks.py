@@ -6,7 +6,7 @@ result. A file is written by one task, which the format's row limit keeps bounde
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stafftally.operators.scorecards import needed_widths
@@ -14,29 +14,56 @@ from stafftally.parallel import spread
 from stafftally.sinks.sheet_xml import SheetFormat, closing_xml, opening_xml, row_xml
 from stafftally.sinks.xlsx import pack_workbooks
 from stafftally.sources.xlsx import BOOLEAN, NUMBER, decode_workbooks
-from stafftally.workspace import materialize, qualified_path, write_table
+from stafftally.workspace import list_paths, materialize_and_measure, qualified_path, write_table
 
 # The most rows that an xlsx sheet holds, including its header.
 MAX_SHEET_ROWS = 1_048_576
 
+# What `summarize_workbooks` counts in a sheet.
+CONTROL_FIGURES = ("data_rows", "flagged_rows", "count_sum")
+
 # Characters that some file system refuses in a name, and the longest name that all accept.
 _UNSAFE_IN_FILE_NAMES = r'[\x00-\x1f/\\:*?"<>|]'
 _MAX_FILE_NAME_BYTES = 255
+_STAND_IN_NAME = "workbook.xlsx"
+
+# So many cells keep a task busy for about half a minute.
+_CELLS_PER_TASK = 5_000_000
+
+
+def _stored_name(name: Column) -> Column:
+    """The name with unsafe characters percent-encoded, or a stand-in if no path can hold it."""
+
+    def encoded(character: Column) -> Column:
+        unsafe = character.rlike(_UNSAFE_IN_FILE_NAMES) | (character == "%")
+        return F.when(unsafe, F.concat(F.lit("%"), F.hex(character))).otherwise(character)
+
+    safe = F.array_join(F.transform(F.split(name, ""), encoded), "")
+    return F.when(F.octet_length(safe) <= _MAX_FILE_NAME_BYTES, safe).otherwise(_STAND_IN_NAME)
+
+
+def _name_of_stored_file() -> Column:
+    """The reverse of `_stored_name` for an index row. Only the index knows a stand-in's name."""
+    stored = F.substring_index("path", "/", -1)
+    decoded = F.url_decode(F.replace(stored, F.lit("+"), F.lit("%2B")))
+    return F.when(stored == _STAND_IN_NAME, F.col("file_name")).otherwise(decoded)
+
+
+def _new_run_folder(spark: SparkSession, folder: str) -> str:
+    earlier = (int(path.rpartition("=")[2]) for path in list_paths(spark, f"{folder}/run=*"))
+    return qualified_path(spark, f"{folder}/run={max(earlier, default=0) + 1}")
 
 
 def _file_path(folder: str, keys: Sequence[str]) -> Column:
     """A folder per group keeps files of equal name apart."""
-    name = F.regexp_replace("file_name", _UNSAFE_IN_FILE_NAMES, "_")
-    fits = F.octet_length(name) <= _MAX_FILE_NAME_BYTES
-    name = F.when(fits, name).otherwise(F.right(name, F.lit(_MAX_FILE_NAME_BYTES // 4)))
     groups = [F.concat(F.lit(f"{key}="), F.url_encode(F.col(key).cast("string"))) for key in keys]
-    return F.concat_ws("/", F.lit(folder), *groups, name)
+    return F.concat_ws("/", F.lit(folder), *groups, _stored_name(F.col("file_name")))
 
 
 def _plan_sheets(
     rows: DataFrame, sheets: DataFrame, keys: Sequence[str], style: SheetFormat, folder: str
-) -> DataFrame:
-    """Each sheet with its path, widths and sheet_rows. Fails if one is too long."""
+) -> tuple[DataFrame, int]:
+    """Each sheet with its path, widths and sheet_rows, and their sum. Fails if one is too long."""
     sizes = rows.groupBy(*keys, "sheet_no").agg(
         F.count("*").alias("data_rows"), needed_widths(style.headers).alias("widths")
     )
@@ -52,13 +79,14 @@ def _plan_sheets(
         "file_name",
         "sheet_no",
         "sheet_name",
-        _file_path(qualified_path(rows.sparkSession, folder), keys).alias("path"),
+        _file_path(folder, keys).alias("path"),
         F.coalesce("widths", header_widths).alias("widths"),
         F.when(needed > MAX_SHEET_ROWS, F.raise_error(too_long))
         .otherwise(needed)
         .alias("sheet_rows"),
     )
-    return materialize(planned, "sheet-plan")
+    planned, found = materialize_and_measure(planned, "sheet-plan", total=F.sum("sheet_rows"))
+    return planned, found["total"] or 0
 
 
 def write_workbooks(
@@ -69,10 +97,10 @@ def write_workbooks(
     style: SheetFormat,
     folder: str,
 ) -> DataFrame:
-    """Write the files under `<folder>/files`, then their index as `<folder>/index`.
+    """Write the files under a new `<folder>/run=<n>`, then their index as `<folder>/index`.
 
-    Every sheet's length is checked before any file is written. A rerun replaces each file and
-    then the index, which says which files are current.
+    Every sheet's length is checked before any file is written. A rerun replaces the whole set: the
+    index turns to the new run's folder once that is complete, and it holds no outdated file.
 
     Args:
         rows: `keys`, sheet_no and the columns of `style`. They are read twice, so they should
@@ -82,9 +110,10 @@ def write_workbooks(
         order: The order of the rows in a sheet.
 
     Returns:
-        The stored index: `keys`, file_name and path.
+        The stored index: `keys`, file_name, path and the number of `cells`.
     """
-    planned = _plan_sheets(rows, sheets, keys, style, f"{folder}/files")
+    run_folder, width = _new_run_folder(rows.sparkSession, folder), len(style.headers)
+    planned, all_rows = _plan_sheets(rows, sheets, keys, style, run_folder)
     # A cell has under 100 bytes of markup, and escaping turns a character into at most 7 bytes.
     row_bytes = F.aggregate("widths", F.lit(100.0), lambda total, width: total + 100 + 7 * width)
     sheet = F.struct(
@@ -100,18 +129,20 @@ def write_workbooks(
     )
     placed = rows.join(planned.select(*keys, "sheet_no", "path"), [*keys, "sheet_no"])
     in_sheet = Window.partitionBy("path", "sheet_no").orderBy(F.isnull("sheet"), *order)
+    tasks = all_rows * width / _CELLS_PER_TASK
     pieces = (
-        spread(placed.unionByName(openings, allowMissingColumns=True), "path")
+        spread(placed.unionByName(openings, allowMissingColumns=True), "path", tasks=tasks)
         .withColumn("sheet_row", F.row_number().over(in_sheet))
         .sortWithinPartitions("path", "sheet_no", "sheet_row")
         .withColumn("sheet_row", F.col("sheet_row").cast("string"))
         .select("sheet", F.coalesce("xml", row_xml(style, rows.schema)).alias("xml"))
     )
     pack_workbooks(pieces)
-    return write_table(planned.select(*keys, "file_name", "path").distinct(), f"{folder}/index")
+    cells = (F.sum("sheet_rows") * width).alias("cells")
+    return write_table(planned.groupBy(*keys, "file_name", "path").agg(cells), f"{folder}/index")
 
 
-def summarize_workbooks(index: DataFrame, name_position: Column) -> DataFrame:
+def summarize_workbooks(index: DataFrame, name_position: Column | int = 0) -> DataFrame:
     """Read the indexed files back and give control figures for each sheet.
 
     Returns a file's keys and name with sheet_no, sheet_name, column_count, frozen_columns,
@@ -119,8 +150,10 @@ def summarize_workbooks(index: DataFrame, name_position: Column) -> DataFrame:
     cells), and top_name and bottom_name: the first and last row's cell at `name_position`, which
     counts from 0.
     """
+    tasks = (index.agg(F.sum("cells")).first()[0] or 0) / _CELLS_PER_TASK
+    index = index.drop("cells").withColumn("file_name", _name_of_stored_file())
     file_columns = index.drop("path").columns
-    files = spread(index, "path").withColumnRenamed("path", "file_path")
+    files = spread(index, "path", tasks=tasks).withColumnRenamed("path", "file_path")
     decoded = decode_workbooks(files.withColumn("header_row", F.lit(1)))
 
     def cells_of(kind: str) -> Column:

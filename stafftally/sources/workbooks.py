@@ -1,7 +1,7 @@
 """Checks and loads many workbooks at once.
 
 `files` is always a table of raw files: file_id, tenant_id, file_name, header_row, received_at
-and file_bytes. A faulty file is reported and set aside; it never stops the others.
+and file_bytes or file_path. A faulty file is reported and set aside; it never stops the others.
 """
 
 import json
@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from stafftally.functions import cells
 from stafftally.operators.relational import lookup, union_all
-from stafftally.parallel import core_count, spread
+from stafftally.parallel import core_count, spread, stored_bytes
 from stafftally.sources import xlsx
 from stafftally.sources.sheets import CellType, SheetTable, file_names
-from stafftally.workspace import materialize, new_folder, write_table
+from stafftally.workspace import materialize, materialize_and_measure, new_folder, write_table
 
 FILE_COLUMNS = ("file_id", "tenant_id", "file_name")
+HEADER_ROWS_FILE = "header_rows.jsonl"
+MISSING_FILE = "missing_file"
+
+# Decoding so many bytes of workbooks keeps a task busy for about a minute.
+_BYTES_PER_TASK = 32 << 20
 
 # Day 0 in workbooks that use the 1904 date system.
 _EPOCH_1904 = date(1904, 1, 1)
@@ -30,31 +35,52 @@ def _by_file_name(values: Mapping[str, object], value_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")[F.col("file_name")]
 
 
+def _with_listed_header_rows(files: DataFrame, folder: str) -> DataFrame:
+    """Join the header rows on by path. Only paths are shuffled, and tasks then open the files."""
+    listed = files.sparkSession.read.schema("file_name string, header_row int").json(
+        folder, pathGlobFilter=HEADER_ROWS_FILE, recursiveFileLookup=True, mode="FAILFAST"
+    )
+    beside = F.regexp_extract("_metadata.file_path", "/tenant_id=(-?[0-9]+)/[^/]+$", 1)
+    tenant = F.coalesce(beside.try_cast("bigint"), F.lit(0)).alias("tenant_id")
+    listed = listed.groupBy(tenant, "file_name").agg(F.max("header_row").alias("listed_row"))
+    joined = files.drop("file_bytes").join(listed, ["tenant_id", "file_name"], "left")
+    joined = joined.withColumn("header_row", F.coalesce("listed_row", "header_row"))
+    joined, found = materialize_and_measure(joined.drop("listed_row"), "files", size=F.sum("size"))
+    return spread(joined, "file_id", tasks=(found["size"] or 0) / _BYTES_PER_TASK)
+
+
 def read_workbook_folder(
     spark: SparkSession, folder: str, header_rows: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """The files kept as `<folder>/tenant_id=<n>/<name>.xlsx`, as a table of raw files.
+    """The files kept as `<folder>/tenant_id=<n>/<name>.xlsx`, as raw files with their `size`.
 
     Files that lie directly in the folder all belong to tenant 0. Headers stand in row 1, unless
-    `header_rows` gives another row for a file name.
+    `header_rows` gives another row for a file name. A `HEADER_ROWS_FILE` beside the files
+    overrides both, with a JSON line of file_name and header_row for any of them.
     """
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    reader = spark.read.format("binaryFile")
+    found = reader.load(folder, pathGlobFilter="*.xlsx")
     tenant = F.col("tenant_id") if "tenant_id" in found.columns else F.lit(0)
     files = found.select(
         F.xxhash64("path").alias("file_id"),
         tenant.cast("bigint").alias("tenant_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("length").alias("size"),
+        F.col("path").alias("file_path"),
         F.col("content").alias("file_bytes"),
     )
     header_row = F.coalesce(_by_file_name(header_rows or {}, "int"), F.lit(1))
-    return files.withColumn("header_row", header_row)
+    files = files.withColumn("header_row", header_row)
+    if reader.load(folder, pathGlobFilter=HEADER_ROWS_FILE).isEmpty():
+        return files.drop("file_path")
+    return _with_listed_header_rows(files, folder)
 
 
-def current_files(files: DataFrame) -> DataFrame:
-    """Only the last file that each tenant sent under each name. File contents are not grouped."""
+def superseded_files(files: DataFrame) -> DataFrame:
+    """The file_id of every file but the last that its tenant sent under its name."""
     latest = files.groupBy("tenant_id", "file_name").agg(F.max("file_id").alias("file_id"))
-    return files.join(latest.select("file_id"), "file_id", "left_semi")
+    return files.select("file_id").join(latest, "file_id", "left_anti")
 
 
 def missing_files(files: DataFrame, tables: Sequence[SheetTable]) -> DataFrame:
@@ -63,14 +89,16 @@ def missing_files(files: DataFrame, tables: Sequence[SheetTable]) -> DataFrame:
     sent = F.collect_set(F.when(F.col("file_name").isin(owed), F.col("file_name")))
     unsent = files.groupBy("tenant_id").agg(F.array_except(F.lit(owed), sent).alias("unsent"))
     return unsent.select(
-        "tenant_id", F.explode("unsent").alias("file_name"), F.lit("missing_file").alias("problem")
+        "tenant_id", F.explode("unsent").alias("file_name"), F.lit(MISSING_FILE).alias("problem")
     )
 
 
 def _dealt_out(files: DataFrame) -> DataFrame:
-    """Deal the files out to all cores if they are stored in too few pieces to keep them busy."""
-    too_few = files.isStreaming or len(files.inputFiles()) < core_count(files)
-    return spread(files, "file_id") if too_few else files
+    """A large input is decoded where it is read; one too small to fill the cores is dealt out."""
+    if "file_bytes" not in files.columns:
+        return files
+    small = files.isStreaming or stored_bytes(files) < core_count(files) * _BYTES_PER_TASK
+    return spread(files, "file_id") if small else files
 
 
 def _wanted(tables: Sequence[SheetTable]) -> Column:
@@ -211,8 +239,9 @@ def _stage(files: DataFrame, tables: Sequence[SheetTable], null_tokens: Sequence
                 column = _staged_columns(table)[name]
                 values[column] = F.when(applies, _typed(text, kind, cell_type))
                 faults.append(F.when(applies & F.isnull(column), position))
+    content = "file_bytes" if "file_bytes" in files.columns else "file_path"
     staged = (
-        _decode(files.select(*FILE_COLUMNS, "header_row", "file_bytes"), tables, with_rows=True)
+        _decode(files.select(*FILE_COLUMNS, "header_row", content), tables, with_rows=True)
         .withColumn("problems", F.when(F.isnull("sheet_row"), _problems(tables)))
         .withColumns({"part": F.coalesce(_origin(tables)["table"], F.lit("files")), **texts})
         .withColumns(values)
@@ -253,15 +282,21 @@ def ingest(
     tables: Sequence[SheetTable],
     quarantine: str | None = None,
     null_tokens: Sequence[str] = cells.NULL_TOKENS,
+    ignored: DataFrame | None = None,
 ) -> Ingest:
     """Load the tables' sheets from every file that has one of their file names.
 
     A file that won't open, lacks a wanted sheet or header, or holds an invalid id or date in a
     wanted column gives no rows at all, and its reasons are stored at the path `quarantine`. Rows
     whose wanted cells are all null are skipped.
+
+    The files whose file_id is in `ignored` give neither rows nor reasons. They are left out after
+    decoding, since picking the others first would shuffle all their bytes.
     """
     staged = _stage(files, tables, null_tokens)
+    ignored = files.select("file_id").limit(0) if ignored is None else ignored
     quarantine = quarantine or new_folder(files.sparkSession, "rejections")
-    rejections = write_table(_rejections(staged, tables), quarantine)
-    accepted = staged.join(rejections.select("file_id"), "file_id", "left_anti")
+    rejections = _rejections(staged, tables).join(ignored, "file_id", "left_anti")
+    rejections = write_table(rejections, quarantine)
+    accepted = staged.join(rejections.select("file_id").union(ignored), "file_id", "left_anti")
     return Ingest({table.name: _table_rows(accepted, table) for table in tables}, rejections)

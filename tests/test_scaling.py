@@ -6,11 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from stafftally import POSITION, STANDARD_MODULES, ReportingPeriod
-from stafftally.operators import scorecards
+from stafftally.operators import graphs, scorecards
 from stafftally.operators.counts import activity_counts
-from stafftally.operators.credits import Exports
-from stafftally.operators.relational import lookup, number_rows, salted_lookup, side_by_side
+from stafftally.operators.credits import Exports, credits_by
+from stafftally.operators.relational import (
+    hot_keys,
+    lookup,
+    number_rows,
+    salted_lookup,
+    side_by_side,
+)
+from stafftally.parallel import spread
 from stafftally.plans import insights, reports
+from stafftally.sources import sheets, workbooks
 from stafftally.sources.tables import InputTables
 from stafftally.workspace import materialize, shared_folder
 from tests.comparing import rows_of
@@ -105,6 +113,73 @@ def test_any_number_of_tables_is_laid_side_by_side_in_one_shuffle(spark, plan_of
         side_by_side(tables * 2, ["k"])
 
 
+def test_a_callers_plain_session_gets_the_defaults_that_it_left_open(spark):
+    plain, provider = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    plain.conf.set("spark.sql.codegen.useIdInClassName", "true")
+    assert "RocksDB" not in plain.conf.get(provider)
+    InputTables(plain, "anywhere")
+    assert "RocksDB" in plain.conf.get(provider)
+    assert plain.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert plain.conf.get("spark.sql.codegen.useIdInClassName") == "true"
+
+
+def test_more_work_is_spread_over_more_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    sizes = [spread(spark.range(9), "id", tasks=n).rdd.getNumPartitions() for n in (0.5, 999.5)]
+    assert sizes == [cores, 1000]
+
+
+def test_as_many_keys_may_be_hot_as_the_shuffle_is_wide(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    is_hot = hot_keys(spark.range(150 * 60_000).selectExpr("id % 150 AS k"), ["k"])
+    assert spark.range(300).toDF("k").where(is_hot).count() == 150
+
+
+def test_graph_passes_shuffle_no_edges_and_spread_a_hub(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    arcs = spark.range(120_000).selectExpr("if(id % 2 = 0, 0, id) AS id", "id AS to")
+    with graphs.pinned(arcs) as along_arcs:
+        joined = along_arcs(spark.range(120_000).selectExpr("id", "1 AS score"))
+        assert "Exchange" not in plan_of(joined).partition("InMemoryTableScan")[0]
+        per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).sum("score").collect()]
+    assert sum(per_task) == 120_000 and max(per_task) < 1.5 * 120_000 / len(per_task)
+
+
+def test_records_are_shuffled_once_to_be_tallied_and_joined(spark, configure, sample_dir, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    exports = InputTables(spark, sample_dir).exports()
+    plan = plan_of(credits_by(exports, {"month": F.month("created")})).splitlines()
+    assert sum("Exchange" in line and "record_id" in line for line in plan) == 2
+
+
+def test_a_crowded_record_is_tallied_before_it_is_joined(spark):
+    rows = spark.range(200_000).selectExpr("0L module_no", "if(id < 10, id, 10) record_id")
+    exports = Exports(
+        rows.selectExpr("*", "'a' reported_by_email"),
+        rows.selectExpr("*", "'Ana' user_name"),
+        frame(spark, "full_name string, email string, is_active int", [("Ana", "a", 1)]),
+    )
+    counted = credits_by(exports, {"crowded": F.col("record_id") == 10})
+    expected = [("collab", False, 10), ("collab", True, 199_990**2)]
+    assert rows_of(counted, "credit_role", "crowded", "credits")[:2] == expected
+
+
+def test_the_bytes_of_many_workbooks_are_never_shuffled(spark, sample_dir, plan_of, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return materialize(rows, *arguments, **options)
+
+    monkeypatch.setattr(workbooks, "materialize", noting_the_plan)
+    monkeypatch.setattr(workbooks, "_BYTES_PER_TASK", 1)
+    files = InputTables(spark, sample_dir).read("export_workbooks")
+    superseded = workbooks.superseded_files(files)
+    loaded = workbooks.ingest(files, [sheets.ACCOUNT_SHEETS], ignored=superseded)
+    assert "file_bytes" in plans[0] and "Exchange" not in plans[0]
+    assert "file_bytes" not in plan_of(loaded.tables["accounts"])
+
+
 def test_working_tables_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(1).coalesce(1), "test").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

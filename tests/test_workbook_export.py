@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from stafftally.files import read_file, replace_file
 from stafftally.plans import publishing, reports_sql
 from stafftally.sinks.sheet_xml import SheetFormat
-from stafftally.sinks.workbooks import MAX_SHEET_ROWS, write_workbooks
+from stafftally.sinks.workbooks import MAX_SHEET_ROWS, summarize_workbooks, write_workbooks
 from stafftally.sinks.xlsx import legal_sheet_name
 from tests.comparing import in_order, rows_of, run_sql
 from tests.tables import EMOJI, frame
@@ -94,16 +94,26 @@ def test_a_rerun_replaces_the_files_and_their_index(spark, tmp_path):
     first_rows = frame(spark, schema, [("../a", 1, 1)])
     write_numbers(spark, tmp_path, first_rows, [*sheets, ("b", "é" * 200 + ".xlsx", 1, "Only")])
     rows = frame(spark, schema, [("../a", 2, 9), ("../a", 2, None), ("../a", 2, 8)])
-    ((team, _, path),) = rows_of(write_numbers(spark, tmp_path, rows, sheets))
+    ((team, path),) = rows_of(write_numbers(spark, tmp_path, rows, sheets), "team", "path")
     file = Path(path.removeprefix("file:")).resolve()
-    assert team == "../a" and file.parent.parent == tmp_path / "files"
-    assert list(file.parent.iterdir()) == [file]
+    assert team == "../a" and file.parent.parent == tmp_path / "run=2"
+    assert list(file.parent.parent.rglob("*")) == [file.parent, file]
     assert list(read_workbook(file.read_bytes()).items()) == [
         ("First", {1: {1: "N"}}),
         ("Second", {1: {1: "N"}, 3: {1: 8}, 4: {1: 9}}),
     ]
 
 
+def test_any_file_name_is_stored_safely_and_read_back_whole(spark, tmp_path):
+    names = ["A/B: C+D 100%2F\n.xlsx", f"Zoé {EMOJI}.xlsx", "é" * 200 + ".xlsx"]
+    sheets = [(str(team), name, 1, "Only") for team, name in enumerate(names)]
+    no_rows = frame(spark, "team string, sheet_no int, n int", [])
+    index = write_numbers(spark, tmp_path, no_rows, sheets)
+    stored = [path.name for path in sorted(tmp_path.rglob("*.xlsx"))]
+    assert stored == ["A%2FB%3A C+D 100%252F%0A.xlsx", names[1], "workbook.xlsx"]
+    assert rows_of(summarize_workbooks(index), "file_name") == list(zip(names))
+
+
 def test_a_task_that_dies_while_writing_leaves_the_old_file(tmp_path):
     path = f"file:{tmp_path}/new folder/100%20.xlsx"
     with replace_file(path) as stream:

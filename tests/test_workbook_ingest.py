@@ -171,7 +171,7 @@ def test_one_organisation_can_run_from_a_plain_folder_under_its_own_names(spark,
         "City Staff": [["Title"], person_headers, ["Ames", "Ana", "a@e.org"]],
     }
     (tmp_path / "Our Staff 100%.xlsx").write_bytes(build_workbook(staff))
-    totals = tenants.monthly_run_from_folder(
+    ledger = tenants.monthly_run_from_folder(
         spark,
         str(tmp_path),
         str(tmp_path / "out"),
@@ -181,9 +181,10 @@ def test_one_organisation_can_run_from_a_plain_folder_under_its_own_names(spark,
         person_sheet="City Staff",
         person_report="City Entries",
     )
-    assert rows_of(totals) == [(0, "person", "Ana Ames", "a@e.org", 1, 0, 1, 0, 0, 0, False)]
+    assert rows_of(ledger.drop("input_bytes")) == [(0, [], [], True, 0, 1, 0, 4)]
     (report,) = tmp_path.rglob("City Entries 2022-05.xlsx")
-    assert list(read_workbook(report.read_bytes())) == ["City Entries"]
+    cells = list(read_workbook(report.read_bytes())["City Entries"][2].values())
+    assert cells[:9] == [False, "Ana Ames", "a@e.org", 1, 0, 1, 0, 0, 0]
 
 
 @pytest.fixture(scope="module")
