@@ -17,6 +17,7 @@ from stafftally import streaming
 from stafftally.period import ReportingPeriod
 from stafftally.plans import (
     audits,
+    drills,
     ingest,
     insights,
     network,
@@ -28,6 +29,11 @@ from stafftally.plans import (
 from stafftally.session import build_session
 from stafftally.sources.tables import InputTables
 
+_JOB_MODULES = (publishing, tenants, ingest, reports, audits, insights, network, nightly, drills)
+
+# Parameters whose defaults suit a trial call, but would mislead a real run.
+_ALWAYS_REQUIRED = ("out_dir", "export_date")
+
 # How an option's text becomes a value, by the type of the parameter.
 _CONVERTERS = {str: str, int: int, date: date.fromisoformat, ReportingPeriod: ReportingPeriod.of}
 
@@ -36,7 +42,7 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs in `stafftally.plans`, by name."""
     return {
         name: job
-        for module in (publishing, tenants, ingest, reports, audits, insights, network, nightly)
+        for module in _JOB_MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -57,7 +63,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, action="store_true")
         return
     option = parser.add_argument(flag, type=_CONVERTERS[kind], default=argparse.SUPPRESS)
-    option.required = parameter.default is parameter.empty or parameter.name == "out_dir"
+    option.required = parameter.default is parameter.empty or parameter.name in _ALWAYS_REQUIRED
     default = date.today() if parameter.name == "run_date" else parameter.default
     if isinstance(default, kind):
         option.default, option.help = default, "default: %(default)s"

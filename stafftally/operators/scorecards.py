@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stafftally.functions.counting import quoted, row_sum
+from stafftally.functions.counting import quoted
 from stafftally.functions.text import digits_first_order
 from stafftally.operators.counts import partial_counts, with_zero_flag
 from stafftally.operators.credits import Exports
@@ -26,13 +26,17 @@ def detail_columns(modules: Sequence[ModuleSpec]) -> list[str]:
 def counts_per_person(
     exports: Exports, modules: Sequence[ModuleSpec], period: ReportingPeriod
 ) -> DataFrame:
-    """A row per credited email with its `detail_columns`. Any roster can share the result."""
+    """A row per credited email with its totals and `detail_columns`, which any roster can share.
+
+    Totals cover all credits of the exports, also those of a module that is not among `modules`.
+    """
+    totals = [F.sum(name).alias(total) for name, total in zip(MEASURE_NAMES, TOTALS, strict=True)]
     cells = [
         F.expr(f"sum(if(module_no = {module.module_no}, {name}, 0L)) AS {module.prefix}_{name}")
         for module in modules
         for name in MEASURE_NAMES
     ]
-    return partial_counts(exports, period).groupBy(*exports.scope, "email").agg(*cells)
+    return partial_counts(exports, period).groupBy(*exports.scope, "email").agg(*totals, *cells)
 
 
 def fill_attributes(roster: DataFrame, layout: RosterLayout) -> DataFrame:
@@ -56,11 +60,7 @@ def scorecard(
     """
     details = detail_columns(modules)
     covered = lookup(fill_attributes(roster, layout), per_person, [*scope, "email"])
-    totals = {
-        total: row_sum(f"{module.prefix}_{name}" for module in modules)
-        for total, name in zip(TOTALS, MEASURE_NAMES, strict=True)
-    }
-    flagged = with_zero_flag(covered.withColumns(totals).fillna(0, details))
+    flagged = with_zero_flag(covered.fillna(0, [*TOTALS, *details]))
     unshown = [name for name in roster.columns if name not in layout.headers]
     return flagged.selectExpr(*unshown, *layout.headers, *TOTALS, *details)
 

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from stafftally.period import ReportingPeriod
 from stafftally.workspace import new_folder
 
-# A fixed date keeps a call repeatable. The command line passes today's date instead.
+# A fixed date keeps a call repeatable. The command line passes today's date as run_date instead,
+# and asks for an export_date.
 RUN_DATE = date(2022, 6, 15)
 
 

@@ -1,10 +1,9 @@
 """Jobs on the nightly deliveries that follow a full export.
 
-Here `run_date` is the day of that export. The month before it has been reported, and its own
+`export_date` is the day of that export. The month before it has been reported, and its own
 month is the open one that the deliveries mostly fill.
 """
 
-from collections.abc import Iterator
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,26 +18,18 @@ from stafftally.sources.tables import InputTables
 from stafftally.workspace import write_table
 
 
-def _open_period(run_date: date) -> ReportingPeriod:
-    return ReportingPeriod(run_date.year, run_date.month)
+def _open_period(export_date: date) -> ReportingPeriod:
+    return ReportingPeriod(export_date.year, export_date.month)
 
 
-def _deliveries(tables: InputTables, batches: int, since: date | None) -> Iterator[DataFrame]:
-    """The nightly rows in batches, in order of receipt.
-
-    More rows may come in while the job runs, so the newest batch is read again at the end. Rows
-    that were merged before have no effect the second time.
-    """
-
-    def received() -> DataFrame:
-        nightly = tables.read("nightly_records")
-        return nightly.where(F.col("received_at") >= local_time(since)) if since else nightly
-
-    nightly = received()
-    stretches = versions.arrival_stretches(nightly, batches)
-    yield from map(nightly.where, stretches)
-    if stretches:
-        yield received().where(stretches[-1])
+def _deliveries(
+    tables: InputTables, batches: int, since: date | None, replay_last: bool
+) -> list[DataFrame]:
+    """The nightly rows in batches, in order of receipt."""
+    nightly = tables.read("nightly_records")
+    nightly = nightly.where(F.col("received_at") >= local_time(since)) if since else nightly
+    parts = [nightly.where(stretch) for stretch in versions.arrival_stretches(nightly, batches)]
+    return parts + parts[-1:] if replay_last else parts
 
 
 def records_upsert(
@@ -47,16 +38,18 @@ def records_upsert(
     out_dir: str | None = None,
     batches: int = 3,
     since: date | None = None,
+    replay_last: bool = False,
 ) -> DataFrame:
     """Keep a stored record table current by merging the nightly rows into it, batch by batch.
 
     The first run stores the full export. Later runs may limit themselves to the rows received
-    `since` a day; overlap with earlier runs is harmless. Returns the table.
+    `since` a day; overlap with earlier runs is harmless, which `replay_last` shows by merging the
+    last batch twice. Returns the table.
     """
     tables = InputTables(spark, data_dir)
     records = StoredRecords(spark, f"{output_folder(spark, out_dir)}/current_records")
     records.start_from(tables.read("module_records"))
-    for batch in _deliveries(tables, batches, since):
+    for batch in _deliveries(tables, batches, since, replay_last):
         records.merge(batch)
     return records.table.read()
 
@@ -65,41 +58,44 @@ def counts_incremental_refresh(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    run_date: date = RUN_DATE,
+    export_date: date = RUN_DATE,
     batches: int = 3,
     since: date | None = None,
+    replay_last: bool = False,
 ) -> DataFrame:
     """Keep the open month's stored counts current while merging as in `records_upsert`."""
     tables, out_dir = InputTables(spark, data_dir), output_folder(spark, out_dir)
     exports = tables.exports()
     records = StoredRecords(spark, f"{out_dir}/current_records")
-    counts = StoredCounts(records, f"{out_dir}/current_counts", _open_period(run_date))
+    counts = StoredCounts(records, f"{out_dir}/current_counts", _open_period(export_date))
     records.start_from(exports.records)
     counts.refresh(exports.collaborators, exports.accounts)
-    for batch in _deliveries(tables, batches, since):
+    for batch in _deliveries(tables, batches, since, replay_last):
         records.merge(batch)
         counts.refresh(exports.collaborators, exports.accounts)
     return counts.table.read()
 
 
 def record_version_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, export_date: date = RUN_DATE
 ) -> DataFrame:
     """Store which owner and dates each record had, from when to when."""
-    read = InputTables(spark, data_dir).read
-    history = versions.version_history(read("module_records"), read("nightly_records"), run_date)
+    records, nightly = map(InputTables(spark, data_dir).read, ("module_records", "nightly_records"))
+    history = versions.version_history(records, nightly, export_date)
     return write_table(history, f"{output_folder(spark, out_dir)}/record_history")
 
 
-def counts_as_issued(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def counts_as_issued(spark: SparkSession, data_dir: str, export_date: date = RUN_DATE) -> DataFrame:
     """The open month's owner counts as they stood on the 1st, 8th and 15th of the month after."""
-    read, period = InputTables(spark, data_dir).read, _open_period(run_date)
+    read, period = InputTables(spark, data_dir).read, _open_period(export_date)
     days = [period.shifted(1).start + timedelta(weeks=week) for week in range(3)]
     return versions.counts_as_issued(read("module_records"), read("nightly_records"), period, days)
 
 
-def report_restatement(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Whose scorecard, issued on `run_date`, changes once the nightly rows are taken in."""
-    tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
+def report_restatement(
+    spark: SparkSession, data_dir: str, export_date: date = RUN_DATE
+) -> DataFrame:
+    """Whose scorecard, issued on `export_date`, changes once the nightly rows are taken in."""
+    tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(export_date)
     nightly = tables.read("nightly_records")
     return versions.restatement(tables.staff_emails(), tables.exports(), nightly, period)

@@ -2,7 +2,7 @@ import pytest
 
 from stafftally.cli import batch_jobs, main, stream_jobs
 from tests.comparing import rows_of
-from tests.tables import at, write_rows
+from tests.tables import at, write_rows, write_tables
 
 
 def test_help_lists_every_job(capsys):
@@ -32,3 +32,15 @@ def test_a_stream_job_catches_up_and_saves_its_result(spark, empty_dir, tmp_path
     saved = str(tmp_path / "saved")
     main(["stream_owner_month_counts", *folders, "--grace-days", "0", "--save-to", saved])
     assert rows_of(spark.read.parquet(saved)) == [("a", 0, "2022-05", 1, 0)]
+
+
+def test_a_history_needs_the_day_of_the_full_export(spark, tmp_path, capsys):
+    changed = [(0, 1, "new", None, None, at("2023-03-05"), 1, at("2023-03-05"))]
+    folder = write_tables(tmp_path, module_records=[(0, 1, "old")], nightly_records=changed)
+    command = ["record_version_history", "--data-dir", folder, "--out-dir", folder]
+    with pytest.raises(SystemExit):
+        main(command)
+    assert "--export-date" in capsys.readouterr().err
+    main([*command, "--export-date", "2023-03-01"])
+    history = spark.read.parquet(f"{folder}/record_history")
+    assert rows_of(history, "version_no", "reported_by_email") == [(1, "old"), (2, "new")]

@@ -8,6 +8,7 @@ from stafftally.cli import batch_jobs
 from stafftally.plans import (
     audits,
     audits_sql,
+    drills,
     ingest,
     ingest_sql,
     insights,
@@ -27,7 +28,7 @@ STATEMENTS = {
     publishing.monthly_run: publishing_sql.MONTHLY_RUN,
     publishing.delivery_manifest: publishing_sql.DELIVERY_MANIFEST,
     publishing.scorecard_backfill: publishing_sql.SCORECARD_BACKFILL,
-    publishing.publish_recent_months: publishing_sql.PUBLISH_RECENT_MONTHS,
+    drills.publication_with_restart: publishing_sql.PUBLISH_RECENT_MONTHS,
     publishing.scorecard_csv_export: publishing_sql.SCORECARD_CSV_EXPORT,
     publishing.scorecard_workbook_export: publishing_sql.SCORECARD_WORKBOOK_EXPORT,
     publishing.multi_month_workbook_export: publishing_sql.MULTI_MONTH_WORKBOOK_EXPORT,
@@ -73,8 +74,8 @@ STATEMENTS = {
     network.collaboration_pairs: network_sql.COLLABORATION_PAIRS,
     network.collaboration_groups: network_sql.COLLABORATION_GROUPS,
     network.collaboration_influence: network_sql.COLLABORATION_INFLUENCE,
-    nightly.records_upsert: nightly_sql.RECORDS_UPSERT,
-    nightly.counts_incremental_refresh: nightly_sql.COUNTS_INCREMENTAL_REFRESH,
+    drills.upsert_with_replay: nightly_sql.RECORDS_UPSERT,
+    drills.refresh_with_replay: nightly_sql.COUNTS_INCREMENTAL_REFRESH,
     nightly.record_version_history: nightly_sql.RECORD_VERSION_HISTORY,
     nightly.counts_as_issued: nightly_sql.COUNTS_AS_ISSUED,
     nightly.report_restatement: nightly_sql.REPORT_RESTATEMENT,

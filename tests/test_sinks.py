@@ -4,6 +4,7 @@ import csv
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from stafftally import ReportingPeriod
 from stafftally.operators.versions import arrival_stretches
 from stafftally.plans import audits, nightly, nightly_sql, publishing, publishing_sql
+from stafftally.sinks import publication
 from stafftally.sinks.csv_reports import read_csv_reports, write_csv_reports
-from stafftally.sinks.versioned import KeyedTable
 from stafftally.sinks.monthly import MonthlyTable
 from stafftally.sinks.nightly_store import StoredCounts, StoredRecords
 from stafftally.sinks.publication import OUTBOX_STEP, Publication, publish_totals
+from stafftally.sinks.versioned import KeyedTable
 from stafftally.sources.tables import InputTables
+from stafftally.specs import TOTALS
 from tests.comparing import assert_matches_sql, rows_of
 from tests.tables import at, frame, write_tables
 
@@ -178,3 +181,20 @@ def test_a_publication_resumes_without_repeating_finished_work(spark, awkward_di
     assert attempt().run([MARCH, APRIL, MAY]) == 0
     assert files_in(tmp_path) == all_files
     assert_matches_sql(attempt().summary(), publishing_sql.PUBLISH_RECENT_MONTHS, awkward_dir)
+
+
+def test_a_normal_publication_counts_the_export_once(spark, awkward_dir, monkeypatch):
+    counting = Mock(wraps=publication.staff_totals_by_month)
+    monkeypatch.setattr(publication, "staff_totals_by_month", counting)
+    summary = publishing.publish_recent_months(spark, awkward_dir)
+    assert counting.call_count == 1
+    assert_matches_sql(summary, publishing_sql.PUBLISH_RECENT_MONTHS, awkward_dir)
+
+
+def test_totals_include_a_module_that_the_catalog_lacks(spark, tmp_path):
+    records = [(0, 1, "a", at("2021-05-05")), (77, 1, "a", at("2022-05-20"))]
+    folder = write_tables(tmp_path, module_records=records, person_roster=[(1, "L", "F", "a")])
+    single = publishing.monthly_run(spark, folder)
+    backfill = publishing.scorecard_backfill(spark, folder, first_month=MAY.key)
+    for totals in (single, backfill):
+        assert rows_of(totals, *TOTALS, "zero_entries") == [(1, 0, 2, 0, 0, 0, False)]
