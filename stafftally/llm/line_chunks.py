@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stafftally.llm.tables import id_and_text, one_per_id, stage
+from stafftally.llm.tables import id_and_text, one_per_id, sparse_join, stage
 from stafftally.operators.relational import lookup
 
 # The rolling hash is a polynomial in this base, modulo this prime.
@@ -64,7 +64,7 @@ def _later_copies(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """The chunks whose bytes equal those of an earlier chunk. Hashes only pick the suspects."""
     chunks = line_chunks(texts, chunking).withColumn("hash", F.xxhash64("chunk"))
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
-    suspects = lookup(chunks, stage(repeated, "repeated-hashes"), ["hash"], "left_semi")
+    suspects = sparse_join(chunks, repeated, "hash", "left_semi")
     filled_lines = F.size(F.filter(F.split("chunk", "\n"), lambda line: line.rlike(r"\S")))
     suspects = stage(suspects, "suspect-chunks").where(filled_lines >= chunking.min_lines)
     place = F.struct("doc_id", "first_line")
@@ -83,7 +83,7 @@ def _cleaned(documents: DataFrame, chunking: Chunking) -> DataFrame:
         .agg(F.count("*").alias("chunks"), F.flatten(F.collect_list(lines)).alias("removed"))
     )
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    rows = rows.join(stage(removals, "removed-lines"), "doc_id", "left")
+    rows = sparse_join(rows, removals, "doc_id", "left")
     rows = rows.withColumn("lines", F.expr("explode(array(split(row.text, '\n')))"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     text = F.expr(f"if(removed IS NULL, row.text, array_join({kept}, '\n'))")
