@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stafftally.llm.arrays import bounds_of
 from stafftally.llm.components import components
 from stafftally.llm.minhash import Banding, half_keys, shingle_sets, spanning_links
-from stafftally.llm.tables import stage, texts_of, without_ids
+from stafftally.llm.tables import sparse_join, stage, texts_of, without_ids
 from stafftally.llm.tasks import lists, map_groups, map_rows, map_texts
 from stafftally.operators.relational import lookup
 
@@ -58,17 +58,23 @@ def _stars(members: DataFrame) -> DataFrame:
     return headed.groupBy("doc_id", "head").agg(F.count("*").alias("tables"))
 
 
-def _full_sets(texts: DataFrame, banding: Banding) -> DataFrame:
+def _full_sets(texts: DataFrame, stars: DataFrame, banding: Banding) -> DataFrame:
+    """The shingles and half keys of each document in a star, and the `head` it meets most often."""
+
     def expand(batch: pa.RecordBatch):
         sets = shingle_sets(batch["text"], banding.shingle_words)
-        keys = half_keys(sets, banding)
-        return batch["doc_id"], [each.tobytes() for each in sets], [row.tobytes() for row in keys]
+        content = ([row.tobytes() for row in rows] for rows in (sets, half_keys(sets, banding)))
+        return batch["doc_id"], batch["head"], batch["is_head"], *content
 
-    return map_texts(texts, expand, "doc_id long, shingles binary, halves binary")
+    is_head = F.col("doc_id") == F.col("head")
+    likeliest = F.min_by("head", F.struct(is_head, -F.col("tables"), "head")).alias("head")
+    members = stars.groupBy("doc_id").agg(likeliest, F.bool_or(is_head).alias("is_head"))
+    schema = "doc_id long, head long, is_head boolean, shingles binary, halves binary"
+    return map_texts(sparse_join(texts, members, "doc_id", "inner"), expand, schema)
 
 
-def _likeliest_links(stars: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
-    """The confirmed links from each document to the head that it meets in most tables."""
+def _likeliest_links(sets: DataFrame, banding: Banding) -> DataFrame:
+    """The links from documents to their likeliest heads that the full sets confirm."""
 
     def confirm(doc_id: int, head: int, own: bytes, other: bytes):
         own, other = np.frombuffer(own, np.uint64), np.frombuffer(other, np.uint64)
@@ -76,11 +82,9 @@ def _likeliest_links(stars: DataFrame, sets: DataFrame, banding: Banding) -> Dat
         if banding.similar(shared, len(own) + len(other) - shared):
             yield doc_id, head
 
-    likeliest = F.min_by("head", F.struct(-F.col("tables"), "head")).alias("head")
-    pairs = stars.where("doc_id != head").groupBy("doc_id").agg(likeliest).join(sets, "doc_id")
-    pairs = lookup(pairs, sets.selectExpr("doc_id AS head", "shingles AS other"), ["head"], "inner")
-    pairs = pairs.select("doc_id", "head", "shingles", "other")
-    return map_rows(pairs, confirm, "doc_id long, head long")
+    followers = sets.where("doc_id != head").select("doc_id", "head", "shingles")
+    heads = sets.where("is_head").selectExpr("doc_id AS head", "shingles AS other")
+    return map_rows(lookup(followers, heads, ["head"], "inner"), confirm, "doc_id long, head long")
 
 
 def _blocks(members: DataFrame, sizes: DataFrame, block_documents: int) -> DataFrame:
@@ -147,6 +151,8 @@ def _remaining_links(
     members = stage(lookup(members, heads.where("open"), ["head"], "left_semi"), "open-stars")
     blocks = stage(_blocks(members, sizes, block_documents), "blocks")
     tiles = _tiles(members, blocks).join(sets, "doc_id").drop("doc_id")
+    # Ranges even out the tasks, where hashing would give some of them several full tiles.
+    tiles = tiles.repartitionByRange("low", "high")
     return map_groups(tiles, ["low", "high"], compare, "part long, other long")
 
 
@@ -170,9 +176,8 @@ def near_duplicate_groups(
     originals = stage(originals, "distinct-sets")
 
     stars = stage(_stars(_bucket_members(originals)), "stars")
-    candidates = texts.join(stars.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stage(_full_sets(candidates, banding), "shingle-sets")
-    parts = components(_likeliest_links(stars, sets, banding), "part")
+    sets = stage(_full_sets(texts, stars, banding), "shingle-sets")
+    parts = components(_likeliest_links(sets, banding), "part")
     further = _remaining_links(stars, parts, sets, originals, banding, block_documents)
     groups = components(parts.union(further), "least")
 
