@@ -24,13 +24,20 @@ def detail_columns(modules: Sequence[ModuleSpec]) -> list[str]:
 
 
 def counts_per_person(
-    exports: Exports, modules: Sequence[ModuleSpec], period: ReportingPeriod
+    exports: Exports,
+    modules: Sequence[ModuleSpec],
+    period: ReportingPeriod,
+    total_all: bool = False,
 ) -> DataFrame:
     """A row per credited email with its totals and `detail_columns`, which any roster can share.
 
-    Totals cover all credits of the exports, also those of a module that is not among `modules`.
+    Totals cover the chosen `modules`, or with `total_all` every module that the exports hold.
     """
-    totals = [F.sum(name).alias(total) for name, total in zip(MEASURE_NAMES, TOTALS, strict=True)]
+    totalled = F.lit(total_all) | F.col("module_no").isin([module.module_no for module in modules])
+    totals = [
+        F.sum(F.when(totalled, F.col(name)).otherwise(0)).alias(total)
+        for name, total in zip(MEASURE_NAMES, TOTALS, strict=True)
+    ]
     cells = [
         F.expr(f"sum(if(module_no = {module.module_no}, {name}, 0L)) AS {module.prefix}_{name}")
         for module in modules
@@ -72,7 +79,7 @@ def scorecards(
     period: ReportingPeriod,
 ) -> dict[RosterLayout, DataFrame]:
     """A `scorecard` for each cleaned roster. The exports are counted once for all of them."""
-    per_person = materialize(counts_per_person(exports, modules, period), "counts")
+    per_person = materialize(counts_per_person(exports, modules, period, total_all=True), "counts")
     return {
         layout: scorecard(roster, per_person, layout, modules, exports.scope)
         for layout, roster in rosters.items()

@@ -36,7 +36,8 @@ def activity_counts(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 def _scorecard(tables: InputTables, layout: RosterLayout, run_date: date) -> DataFrame:
     period = ReportingPeriod.for_run(run_date)
-    per_person = scorecards.counts_per_person(tables.exports(), STANDARD_MODULES, period)
+    exports = tables.exports()
+    per_person = scorecards.counts_per_person(exports, STANDARD_MODULES, period, total_all=True)
     roster = scorecards.numbered(tables.roster(layout), layout)
     return scorecards.scorecard(roster, per_person, layout, STANDARD_MODULES)
 
@@ -62,7 +63,7 @@ def roster_coverage(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     """Everyone's zero-filled, labelled counts in a long form that suits any number of modules."""
     tables, period = InputTables(spark, data_dir), ReportingPeriod.for_run(run_date)
     modules = tables.modules()
-    per_person = scorecards.counts_per_person(tables.exports(), modules, period)
+    per_person = scorecards.counts_per_person(tables.exports(), modules, period, total_all=True)
     return labels.labelled_coverage(tables.staff_emails(), per_person, modules, period)
 
 
