@@ -1,6 +1,7 @@
 """Turns documents into pieces of token ids with a published tokenizer."""
 
 import os
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -14,9 +15,11 @@ from stafftally.llm.tables import texts_of
 from stafftally.llm.tasks import map_partitions, packed, text_slices
 from stafftally.llm.words import word_strings
 
-# Distinct words are looked up once per this much text.
+# Distinct words are looked up once per this much text, and a worker remembers so many of them.
 _VOCABULARY_BYTES = 1 << 25
-_WORDS_PER_CALL = 500
+_REMEMBERED_WORDS = 1_000_000
+_WORDS_PER_CALL = 100
+_SEPARATOR = "~"
 _PROBE = "It's 10\n\no'clock,  (they) say.\tYes"
 
 
@@ -27,37 +30,51 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder, file_name)
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    by_word = chain.from_iterable(_encode(tokenizer, word) for word in _PROBE.split())
-    return _encode(tokenizer, _PROBE) == list(by_word)
-
-
-def _encode_texts(tokenizer: Tokenizer, slices: list[pa.RecordBatch]):
-    """For each slice, the ids of its texts end to end, and the texts' bounds in them."""
-    for part in slices:
-        encoded = [_encode(tokenizer, text) for text in part["text"].to_pylist()]
-        yield np.fromiter(chain(*encoded), np.uint32), bounds_of(list(map(len, encoded)))
-
-
-def _encode_distinct_words(tokenizer: Tokenizer, slices: list[pa.RecordBatch]):
-    """Like `_encode_texts` and several times faster, for a tokenizer that drops white space."""
-    words, text_bounds = zip(*(word_strings(part["text"]) for part in slices))
-    words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for first in range(0, len(words.dictionary), _WORDS_PER_CALL):
-        some = words.dictionary.slice(first, _WORDS_PER_CALL).to_pylist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    ids, counts = np.concatenate(ids), np.concatenate(counts)
-    starts, numbers = bounds_of(counts), words.indices.to_numpy()
-    for bounds in text_bounds:
-        used, numbers = np.split(numbers, [bounds[-1]])
-        yield ids[ranges(starts[used], counts[used])], bounds_of(counts[used])[bounds]
+class _Encoder:
+    """Gives a tokenizer's ids. If it drops white space, each distinct word is encoded only once."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.by_word = np.array_equal(self._ids(_PROBE), self._one_by_one(_PROBE.split())[0])
+        self.separator_id = self._ids(_SEPARATOR)
+        self.words = pa.array([], pa.string())
+        self.word_ids, self.word_lengths = self._one_by_one([])
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts end to end, and how many each has."""
+        encoded = list(map(self._ids, texts))
+        return np.fromiter(chain(*encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
+    def _in_one_call(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words, told apart by a separator unless one of them yields its id too."""
+        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self.separator_id))
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def encode(self, slices: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice of texts, their ids end to end and how many each text has."""
+        if not self.by_word:
+            yield from (self._one_by_one(texts.to_pylist()) for texts in slices)
+            return
+        known, (words, text_bounds) = len(self.words), zip(*map(word_strings, slices))
+        words = pa.chunked_array([self.words, *words]).dictionary_encode().combine_chunks()
+        new = (
+            self._in_one_call(words.dictionary.slice(first, _WORDS_PER_CALL).to_pylist())
+            for first in range(known, len(words.dictionary), _WORDS_PER_CALL)
+        )
+        ids, lengths = map(np.concatenate, zip((self.word_ids, self.word_lengths), *new))
+        starts, numbers = bounds_of(lengths), words.indices.to_numpy()[known:]
+        self.words, self.word_lengths = (x[:_REMEMBERED_WORDS] for x in (words.dictionary, lengths))
+        self.word_ids = ids[: starts[len(self.words)]]
+        for bounds in text_bounds:
+            used, numbers = np.split(numbers, [bounds[-1]])
+            counts = lengths[used]
+            yield ids[ranges(starts[used], counts)], np.diff(bounds_of(counts)[bounds])
 
 
 def token_pieces(
@@ -73,14 +90,17 @@ def token_pieces(
     repeated ids count once and other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder's words.
+    per_worker = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches):
-        tokenizer = Tokenizer.from_str(definition)
-        encode = _encode_distinct_words if _drops_white_space(tokenizer) else _encode_texts
+        held = per_worker.value
         for batch in text_slices(batches, _VOCABULARY_BYTES):
+            held["encoder"] = held.get("encoder") or _Encoder(held["definition"])
             slices = list(text_slices([batch]))
-            for part, (ids, bounds) in zip(slices, encode(tokenizer, slices)):
-                ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
+            encoded = held["encoder"].encode([part["text"] for part in slices])
+            for part, (ids, sizes) in zip(slices, encoded):
+                ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype("<u4"), sizes + 1
                 pieces = -(-sizes // max_tokens)
                 owner, piece = np.repeat(np.arange(len(part)), pieces), ranges(0, pieces)
                 start = piece * max_tokens
