@@ -16,8 +16,8 @@ from stafftally.llm.pruned_graph import GraphShape, as_points, beam_search, buil
 from stafftally.llm.tables import one_per_id, stage
 from stafftally.llm.tasks import map_groups, map_partitions
 
-_BLOCK_QUERIES = 1024
-_SEARCHES_PER_TASK = 4
+_BLOCK_QUERIES = 4096
+_SEARCHES_PER_TASK = 2
 
 
 def _blocks(embeddings: DataFrame, size: int, purpose: str) -> tuple[DataFrame, int]:
@@ -68,10 +68,11 @@ def build_index(
             nodes, node_of = np.unique(vectors, axis=0, return_inverse=True)
             graph, entries = build_graph(as_points(nodes), shape)
             arrays = (each.tobytes() for each in (nodes, node_of.astype(np.int32), graph, entries))
-            yield [[value] for value in (shard["dimension"], shard["ids"], *arrays)]
+            yield [[each] for each in (shard["block"], shard["dimension"], shard["ids"], *arrays)]
 
     shards, count = _blocks(embeddings, shard_vectors, "vector-shards")
-    schema = "dimension int, ids binary, nodes binary, node_of binary, graph binary, entries binary"
+    schema = """shard int, dimension int,
+        ids binary, nodes binary, node_of binary, graph binary, entries binary"""
     return stage(map_partitions(shards.repartitionById(count, "block"), build, schema), "index")
 
 
@@ -102,9 +103,14 @@ def _nearest(index: DataFrame, queries: DataFrame, k: int, propose: Callable) ->
 
     blocks, count = _blocks(queries, _BLOCK_QUERIES, "query-blocks")
     blocks = blocks.withColumnsRenamed({"ids": "query_ids", "vectors": "queries"})
-    shards = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    tasks = index.count() * count // _SEARCHES_PER_TASK + 1
-    pairs = shards.join(blocks, ["block", "dimension"]).repartition(tasks, "block", "ids")
+    shards = index.selectExpr("coalesce(max(shard), 0) + 1").first()[0]
+    # Each meeting of a shard and a block is a key of its own, so no task sees more than a few.
+    keys, tasks = ["shard", "block", "dimension"], shards * count // _SEARCHES_PER_TASK + 1
+    searched, asking = (
+        side.selectExpr("*", f"explode(sequence(0, {n - 1})) AS {name}").repartition(tasks, *keys)
+        for side, name, n in ((index, "block", count), (blocks, "shard", shards))
+    )
+    pairs = searched.hint("merge").join(asking, keys)
     answers = map_partitions(pairs, answer, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return answers.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
