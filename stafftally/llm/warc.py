@@ -234,7 +234,9 @@ def read_archives(files: DataFrame, with_payloads: bool = True) -> DataFrame:
     held = responses.where("problem IS NULL AND record_id IS NOT NULL")
     held = held.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *content)
     revisits = whole.where("record_type = 'revisit'").select(*own, "refers_to_record")
-    revisits = lookup(revisits, held.dropDuplicates(["refers_to_record"]), ["refers_to_record"])
+    link = "refers_to_record"
+    held = sparse_join(held, revisits.select(link).distinct(), link, "left_semi")
+    revisits = lookup(revisits, held.dropDuplicates([link]), [link])
     lost = F.when(F.col("payload_digest").isNull(), "revisited response missing or damaged")
     revisits = revisits.withColumn("problem", lost)
     both = responses.unionByName(revisits, allowMissingColumns=True)
