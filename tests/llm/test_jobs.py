@@ -1,11 +1,14 @@
 import hashlib
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from stafftally.llm import jobs, jobs_sql
 from stafftally.llm.identifiers import KINDS
+from stafftally.llm.tokens import tokenizer_path
 from tests.comparing import assert_matches_sql, run_sql
 from tests.llm.corpora import by_id
 from tests.llm.test_language_model import unigram_rows
@@ -52,9 +55,14 @@ def test_archived_pages_match_sql(spark, sample_dir):
     assert_matches_sql(jobs.archive_pages(spark, sample_dir), jobs_sql.ARCHIVED_PAGES, sample_dir)
 
 
-def test_packing_is_within_a_sequence_of_the_volume(spark, sample_dir):
+def test_packing_is_within_a_sequence_of_the_volume(spark, sample_dir, texts):
     placed = jobs.pack_sequences(spark, sample_dir)
     assert count_sequences(placed, 4096) < placed.groupBy().sum("length").first()[0] / 4096 + 2
+    tokenizer = Tokenizer.from_file(tokenizer_path(jobs.TOKENIZER_FILE))
+    encoded = dict(zip(texts, tokenizer.encode_batch_fast(list(texts.values()))))
+    for row in placed.collect():
+        ids = np.array([*encoded[row.doc_id].ids, 1], "<u4")[row.start : row.start + 4096]
+        assert (row.length, row.ids_crc32) == (len(ids), zlib.crc32(ids))
 
 
 def test_quality_is_predicted_for_held_out_labels(spark, sample_dir, texts):

@@ -1,9 +1,13 @@
+import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from stafftally.llm import tokens
 from stafftally.llm.grouping_ga import Island
 from stafftally.llm.jobs import TOKENIZER_FILE
 from stafftally.llm.packing import Evolution, assemble_sequences, pack_pieces
@@ -14,8 +18,8 @@ from tests.llm.corpora import ODD_TEXTS, corpus, odd_corpus
 
 def triplets(count: int) -> list[int]:
     """Lengths that fill `count` bins of 100 exactly, on which best fit alone does badly."""
-    random = np.random.default_rng(0)
-    first, second = random.integers(38, 50, count), random.integers(25, 31, count)
+    draw = np.random.default_rng(0)
+    first, second = draw.integers(38, 50, count), draw.integers(25, 31, count)
     return np.concatenate([first, second, 100 - first - second]).tolist()
 
 
@@ -76,6 +80,19 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, file_name):
     assert rows_of(token_pieces(corpus(spark, texts), path, 16)) == expected
 
 
+def test_remembered_and_forgotten_words_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 150)
+    encoder = tokens._Encoder(Path(tokenizer_path(TOKENIZER_FILE)).read_text(encoding="utf-8"))
+    draw, characters = random.Random(0), "aabSé'1.\u0301\u03a3\u00a0   \n"
+    assert encoder.by_word
+    for batch in range(40):
+        alphabet, length = characters + "~" * (batch % 2), 120 * (batch % 3)
+        slices = [["".join(draw.choices(alphabet, k=length * n)) for _ in "ab"] for n in (1, 0, 2)]
+        for texts, (ids, sizes) in zip(slices, encoder.encode(list(map(pa.array, slices)))):
+            expected = [encoder.tokenizer.encode(text).ids for text in texts]
+            assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+
 def test_odd_rows_come_back_from_their_sequences(spark):
     placed = pack_pieces(token_pieces(odd_corpus(spark), tokenizer_path(TOKENIZER_FILE)))
     sequences = dict(rows_of(assemble_sequences(placed), "sequence_id", "ids"))
