@@ -10,7 +10,11 @@ from stafftally.llm.key_filter import KeyFilter
 from stafftally.operators.relational import lookup
 from stafftally.workspace import materialize, materialize_and_measure
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,20 +50,21 @@ def in_first_fold(folds: int) -> Column:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those of `_STEP_SETTINGS` that nobody has set, and take them back afterwards."""
+    unset = [name for name in _STEP_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STEP_SETTINGS[name])
     try:
         yield
     finally:
-        # Of several threads, only the one that turned the setting on turns it off.
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Store `rows` in the shared folder, and let Spark free the shuffles that led to them."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize(rows, purpose)
 
 
@@ -67,7 +72,7 @@ def stage_and_measure(
     rows: DataFrame, purpose: str, **aggregates: Column
 ) -> tuple[DataFrame, dict]:
     """Like `stage`, also returning the named aggregates."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize_and_measure(rows, purpose, **aggregates)
 
 

@@ -33,7 +33,13 @@ def _batch_maker(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
 def map_partitions(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
     """`work` takes a partition's Arrow batches and yields sequences of output columns."""
     make = _batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(make, work(batches)), schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker is reused, and would otherwise keep the peak memory of all its earlier tasks.
+        pa.default_memory_pool().release_unused()
+        return map(make, work(batches))
+
+    return rows.mapInArrow(run, schema)
 
 
 def text_slices(

@@ -16,8 +16,8 @@ from stafftally.llm.tasks import map_partitions, packed, text_slices
 from stafftally.llm.words import word_strings
 
 # Distinct words are looked up once per this much text, and a worker remembers so many of them.
-_VOCABULARY_BYTES = 1 << 25
-_REMEMBERED_WORDS = 1_000_000
+_VOCABULARY_BYTES = 1 << 23
+_REMEMBERED_WORDS = 750_000
 _WORDS_PER_CALL = 100
 _SEPARATOR = "~"
 _PROBE = "It's 10\n\no'clock,  (they) say.\tYes"
