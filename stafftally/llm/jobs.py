@@ -37,11 +37,16 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str, threshold: float = 0
 
 
 def packing_plan(
-    documents: DataFrame, tokenizer_dir: str | None = None, capacity: int = 4096
+    documents: DataFrame,
+    tokenizer_dir: str | None = None,
+    capacity: int = 4096,
+    remembered_words: int = tokens.REMEMBERED_WORDS,
 ) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
     tokenizer_file = tokens.tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
-    pieces = tokens.token_pieces(documents, tokenizer_file, capacity)
+    pieces = tokens.token_pieces(
+        documents, tokenizer_file, capacity, remembered_words=remembered_words
+    )
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 

@@ -1,5 +1,7 @@
 """Runs NumPy and Python steps inside Spark tasks, on bounded slices of Arrow batches."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -30,13 +32,19 @@ def _batch_maker(schema: str) -> Callable[[Sequence], pa.RecordBatch]:
     return make
 
 
+def _return_free_memory() -> None:
+    """A worker is reused, and its allocators would keep the peak memory of its earlier tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def map_partitions(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
     """`work` takes a partition's Arrow batches and yields sequences of output columns."""
     make = _batch_maker(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker is reused, and would otherwise keep the peak memory of all its earlier tasks.
-        pa.default_memory_pool().release_unused()
+        _return_free_memory()
         return map(make, work(batches))
 
     return rows.mapInArrow(run, schema)

@@ -15,9 +15,10 @@ from stafftally.llm.tables import texts_of
 from stafftally.llm.tasks import map_partitions, packed, text_slices
 from stafftally.llm.words import word_strings
 
-# Distinct words are looked up once per this much text, and a worker remembers so many of them.
-_VOCABULARY_BYTES = 1 << 23
-_REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 750_000
+
+# The remembered words are hashed again for each batch, so batches grow with their number.
+_BATCH_BYTES_PER_WORD = 11
 _WORDS_PER_CALL = 100
 _SEPARATOR = "~"
 _PROBE = "It's 10\n\no'clock,  (they) say.\tYes"
@@ -33,8 +34,8 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 class _Encoder:
     """Gives a tokenizer's ids. If it drops white space, each distinct word is encoded only once."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, remembered_words: int):
+        self.tokenizer, self.room = Tokenizer.from_str(definition), remembered_words
         self.by_word = np.array_equal(self._ids(_PROBE), self._one_by_one(_PROBE.split())[0])
         self.separator_id = self._ids(_SEPARATOR)
         self.words = pa.array([], pa.string())
@@ -69,7 +70,7 @@ class _Encoder:
         )
         ids, lengths = map(np.concatenate, zip((self.word_ids, self.word_lengths), *new))
         starts, numbers = bounds_of(lengths), words.indices.to_numpy()[known:]
-        self.words, self.word_lengths = (x[:_REMEMBERED_WORDS] for x in (words.dictionary, lengths))
+        self.words, self.word_lengths = words.dictionary[: self.room], lengths[: self.room]
         self.word_ids = ids[: starts[len(self.words)]]
         for bounds in text_bounds:
             used, numbers = np.split(numbers, [bounds[-1]])
@@ -78,13 +79,18 @@ class _Encoder:
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_file: str, max_tokens: int = 4096, end_id: int = 1
+    documents: DataFrame,
+    tokenizer_file: str,
+    max_tokens: int = 4096,
+    end_id: int = 1,
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """Each document's ids, followed by `end_id`, in pieces of at most `max_tokens`.
 
     The columns are `doc_id`, `piece` from 0, `start` in the document's ids, `length`, and `ids`
     as little-endian unsigned 32-bit numbers. Only a document's last piece may be short. The
     tokenizer is a `tokenizers` JSON file, which is read here and travels with the tasks.
+    `remembered_words` trades a worker's memory for speed, and changes no id.
 
     A null or empty text is one piece that holds `end_id` alone. Rows without an id are left out,
     repeated ids count once and other columns are ignored.
@@ -95,8 +101,8 @@ def token_pieces(
 
     def cut(batches):
         held = per_worker.value
-        for batch in text_slices(batches, _VOCABULARY_BYTES):
-            held["encoder"] = held.get("encoder") or _Encoder(held["definition"])
+        for batch in text_slices(batches, 1 + _BATCH_BYTES_PER_WORD * remembered_words):
+            held["encoder"] = held.get("encoder") or _Encoder(held["definition"], remembered_words)
             slices = list(text_slices([batch]))
             encoded = held["encoder"].encode([part["text"] for part in slices])
             for part, (ids, sizes) in zip(slices, encoded):

@@ -80,9 +80,9 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, file_name):
     assert rows_of(token_pieces(corpus(spark, texts), path, 16)) == expected
 
 
-def test_remembered_and_forgotten_words_keep_their_ids(monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 150)
-    encoder = tokens._Encoder(Path(tokenizer_path(TOKENIZER_FILE)).read_text(encoding="utf-8"))
+def test_remembered_and_forgotten_words_keep_their_ids():
+    definition = Path(tokenizer_path(TOKENIZER_FILE)).read_text(encoding="utf-8")
+    encoder = tokens._Encoder(definition, remembered_words=150)
     draw, characters = random.Random(0), "aabSé'1.\u0301\u03a3\u00a0   \n"
     assert encoder.by_word
     for batch in range(40):
