@@ -43,7 +43,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its sequence and its offset there."""
-    return packing_plan(docs)
+    # After four stages the executors' heaps are fully grown, so Python gets less room than alone.
+    return packing_plan(docs, remembered_words=150_000)
 
 
 STAGES = [
