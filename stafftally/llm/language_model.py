@@ -7,7 +7,7 @@ proper probability that can be compared with that of the unigram model.
 """
 
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +84,20 @@ def _token_counts(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _commonest(counts: DataFrame, least: int, most: int) -> pa.Table:
+    """The commonest words in order: `least` of them, or more where a cut by count stays in `most`.
+
+    The cut comes from a histogram, since a large top list would have to be merged by one task.
+    """
+    words, band = counts.where(F.col("word") != _END_WORD), F.floor(16 * F.log2("count"))
+    histogram = sorted(words.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    cuts = [row[0] for row, total in zip(histogram, totals) if least <= total <= most]
+    top = words.orderBy(F.desc("count"), "word").limit(least)
+    chosen = words.where(band >= cuts[-1]) if cuts else top
+    return chosen.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _train_round(texts: DataFrame, model: LanguageModel, learning_rate: float) -> LanguageModel:
     """The model after a pass over the texts: the tasks' parameters, weighted by their tokens."""
     architecture, parameters = model.architecture, model.parameters
@@ -117,8 +131,7 @@ def train_language_model(
     counts, found = stage_and_measure(
         _token_counts(texts), "token-counts", tokens=F.sum("count"), distinct=F.count("*")
     )
-    commonest = counts.where(F.col("word") != _END_WORD).orderBy(F.desc("count"), "word")
-    commonest = commonest.limit(max(common_words, architecture.rare)).toArrow()
+    commonest = _commonest(counts, architecture.rare, common_words)
     model = LanguageModel(
         counts,
         found["tokens"] or 0,
