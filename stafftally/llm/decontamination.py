@@ -6,7 +6,7 @@ match counts only if its slots are refilled consistently, as they are in a reiss
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from stafftally.llm.arrays import bounds_of
 from stafftally.llm.key_filter import KeyFilter
-from stafftally.llm.tables import stage, texts_of, without_ids
-from stafftally.llm.tasks import map_rows, map_texts, packed
+from stafftally.llm.tables import stage, stage_and_measure, texts_of, without_ids
+from stafftally.llm.tasks import map_partitions, map_rows, packed, text_slices
 from stafftally.llm.words import Tokens, split_terms
 from stafftally.operators.relational import lookup
 
@@ -47,6 +47,7 @@ class Matching:
     window_terms: int = 8
     min_literals: int = 4  # a template window with fewer plain terms is no evidence
     min_terms: int = 13  # matched terms that make a leak; a shorter item must match in full
+    min_item_terms: int = 5  # an item with fewer terms would be met by chance
 
 
 def _term_hashes(words: list[str]) -> np.ndarray:
@@ -80,30 +81,56 @@ def slot_kinds(terms: Tokens, hashes: np.ndarray, capitalised: np.ndarray) -> np
     return kinds
 
 
-def _windows(texts: DataFrame, matching: Matching, wanted: KeyFilter | None = None) -> DataFrame:
-    """The `key` and `place` of each literal and template window, with its terms and their kinds."""
-    width = matching.window_terms
+def _windows(
+    texts: DataFrame, widths: Sequence[int], matching: Matching, wanted: KeyFilter | None = None
+) -> DataFrame:
+    """Each window's `key`, `place`, terms and their kinds, beside its text's `size` in terms.
+
+    Literal windows come in all `widths`. Templates come in the full width alone, since a shorter
+    one says too little.
+    """
 
     def cut(batch: pa.RecordBatch):
         terms, capitalised = split_terms(batch["text"])
-        hashes = terms.hashes()
+        hashes, sizes = terms.hashes(), np.diff(terms.bounds)
         kinds = slot_kinds(terms, hashes, capitalised)
-        firsts, literal = terms.grams(hashes, width)
-        _, template = terms.grams(np.where(kinds == LITERAL, hashes, kinds), width)
-        literals_before = bounds_of(kinds == LITERAL)
-        literals = literals_before[firsts + width] - literals_before[firsts]
-        slotted = (literals >= matching.min_literals) & (literals < width)
-        firsts = np.concatenate([firsts, firsts[slotted]])
-        keys = np.concatenate([literal, template[slotted]])
-        if wanted:
-            passed = wanted.passes(keys)
-            firsts, keys = firsts[passed], keys[passed]
-        owners = np.searchsorted(terms.bounds, firsts, "right") - 1
-        covered, rows = (firsts[:, None] + np.arange(width)).ravel(), np.arange(len(keys) + 1)
-        content = packed(hashes[covered], rows * width), packed(kinds[covered], rows * width)
-        return batch[0].take(owners), keys.view(np.int64), firsts - terms.bounds[owners], *content
-
-    return map_texts(texts, cut, "id long, key long, place int, terms binary, kinds binary")
+        for width in widths:
+            firsts, keys = terms.grams(hashes, width)
+            if width == matching.window_terms:
+                _, template = terms.grams(np.where(kinds == LITERAL, hashes, kinds), width)
+                literals_before = bounds_of(kinds == LITERAL)
+                literals = literals_before[firsts + width] - literals_before[firsts]
+                slotted = (literals >= matching.min_literals) & (literals < width)
+                firsts = np.concatenate([firsts, firsts[slotted]])
+                keys = np.concatenate([keys, template[slotted]])
+            if wanted:
+                passed = wanted.passes(keys)
+                firsts, keys = firsts[passed], keys[passed]
+            owners = np.searchsorted(terms.bounds, firsts, "right") - 1
+            covered, rows = (firsts[:, None] + np.arange(width)).ravel(), np.arange(len(keys) + 1)
+            content = packed(hashes[covered], rows * width), packed(kinds[covered], rows * width)
+            places = firsts - terms.bounds[owners]
+            yield batch[0].take(owners), sizes[owners], keys.view(np.int64), places, *content
+
+    def cut_all(batches):
+        for batch in text_slices(batches):
+            yield from cut(batch)
+
+    schema = "id long, size int, key long, place int, terms binary, kinds binary"
+    return map_partitions(texts, cut_all, schema)
+
+
+def _item_windows(items: DataFrame, matching: Matching) -> tuple[DataFrame, list[int]]:
+    """The items' windows, and the widths that occur. An item too short for a window is one."""
+    full = matching.window_terms
+    widths = range(min(matching.min_item_terms, full), full + 1)
+    windows = _windows(items, widths, matching).where(f"length(kinds) = least(size, {full})")
+    windows, found = stage_and_measure(
+        windows.toDF("item", "size", "key", "item_place", "asked", "kinds"),
+        "item-windows",
+        **{str(width): F.count_if(F.length("kinds") == width) for width in widths},
+    )
+    return windows, [width for width in widths if found[str(width)]]
 
 
 def _occurrences(hits: list[dict], drift: int) -> Iterator[list[dict]]:
@@ -150,14 +177,12 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFr
 
     items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     items = items.withColumn("item", F.xxhash64("text"))
-    asked = _windows(items.select("item", "text").distinct(), matching)
-    asked = stage(asked.toDF("item", "key", "item_place", "asked", "kinds"), "item-windows")
-    lengths = asked.groupBy("item").agg((F.max("item_place") + matching.window_terms).alias("size"))
-    found = _windows(texts, matching, KeyFilter.of(asked, "key"))
+    asked, widths = _item_windows(items.select("item", "text").distinct(), matching)
+    found = _windows(texts, widths, matching, KeyFilter.of(asked, "key"))
     found = found.selectExpr("id AS doc_id", "key", "place", "terms AS found")
     hit = F.expr("struct(place - item_place AS shift, item_place, kinds, asked, found)")
     hits = (
-        lookup(stage(found, "document-windows"), asked.join(lengths, "item"), ["key"], "inner")
+        lookup(stage(found, "document-windows"), asked, ["key"], "inner")
         .groupBy("doc_id", "item", "size")
         .agg(F.sort_array(F.collect_list(hit)))
     )
@@ -174,9 +199,10 @@ def find_leaks(
     The columns are `doc_id`, `item_id`, `item_terms`, `matched_terms` and `changed_slots`, which
     is 0 for a verbatim copy. Case, spacing and punctuation do not matter.
 
-    Texts and items that are null or shorter than a window match nothing. Repeated items count
-    once, and one without an id still matches. Documents without an id are left out, repeated ids
-    count once and other columns are ignored.
+    An item shorter than a window must appear whole and unchanged. Null texts, and items that are
+    null or have fewer than `min_item_terms` terms, match nothing. Repeated items count once, and
+    one without an id still matches. Documents without an id are left out, repeated ids count once
+    and other columns are ignored.
     """
     return _leaks(texts_of(documents), benchmark, matching)
 

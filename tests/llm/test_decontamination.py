@@ -45,6 +45,20 @@ def test_lists_of_names_and_numbers_are_no_template(spark):
     assert find_leaks(documents, benchmark).isEmpty()
 
 
+def test_an_item_shorter_than_a_window_must_appear_whole_and_unchanged(spark):
+    four, five = "Why do cats purr?", "Who first climbed Mount Orvane?"
+    seven = "Which river runs past old Tessaly town?"
+    variants = {1: five.lower(), 2: f"{seven} {ASKED}", 3: five.replace("Orvane", "Kell"), 4: four}
+    texts = {i: f"{prose(30, i)} {text} {prose(30, -i)}" for i, text in variants.items()}
+    documents = corpus(spark, texts | {5: five, 6: seven.removesuffix(" town?"), 7: "town?"})
+    assert rows_of(find_leaks(documents, items(spark, enumerate([five, seven, four, ASKED])))) == [
+        (1, 0, 5, 5, 0),
+        (2, 1, 7, 7, 0),
+        (2, 3, 36, 36, 0),
+        (5, 0, 5, 5, 0),
+    ]
+
+
 def test_odd_rows_and_items(spark):
     ending = " ".join(ODD_TEXTS[LONG].split()[-10:])
     rows = [(1, ending), (1, ending), (None, ending), (2, None), (3, ""), (4, "the greater text")]
