@@ -2,6 +2,9 @@
 
 A rolling hash over the hashes of the last few lines decides where a chunk ends. Ends therefore
 depend on nearby lines only, and a block of lines is cut alike wherever it has been pasted.
+
+Short blocks and the edges of long ones fall between those cuts, so overlapping chunks are matched
+as well: every run of `min_lines` lines that are not blank.
 """
 
 from dataclasses import dataclass
@@ -46,23 +49,52 @@ def _chunk_ends(chunking: Chunking) -> dict[str, Column]:
     return {name: F.expr(step) for name, step in steps.items()}
 
 
-def line_chunks(texts: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Every chunk of every text: `doc_id`, `first_line` from 0, `n_lines` and the `chunk`."""
+def _overlapping_spans(chunking: Chunking) -> dict[str, Column]:
+    """Columns that add every shortest removable run to `spans`.
+
+    A run is taken alone, with the blank lines before it, and with those after it.
+    """
+    first, stop = "filled[i]", f"filled[i + {chunking.min_lines - 1}] + 1"
+    before = "coalesce(get(filled, i - 1) + 1, 0)"
+    after = f"coalesce(get(filled, i + {chunking.min_lines}), size(lines))"
+    edges = (first, stop), (before, stop), (first, after)
+    runs = ", ".join(f"struct({start} AS first, {end} AS stop)" for start, end in edges)
+    starts = f"slice(filled, 1, greatest(size(filled) - {chunking.min_lines - 1}, 0))"
+    steps = {
+        "filled": r"array_compact(transform(lines, (line, i) -> if(line RLIKE r'\S', i, NULL)))",
+        "spans": f"spans || flatten(transform({starts}, (at, i) -> array_distinct(array({runs}))))",
+    }
+    return {name: F.expr(step) for name, step in steps.items()}
+
+
+def line_chunks(
+    texts: DataFrame, chunking: Chunking = Chunking(), overlapping: bool = False
+) -> DataFrame:
+    """Every chunk of every text: `doc_id`, `first_line` from 0, `n_lines` and the `chunk`.
+
+    The chunks lie end to end, unless the `overlapping` ones are asked for too; these may repeat one.
+    """
+    firsts = "slice(array(0) || ends, 1, size(ends))"
+    spans = f"zip_with({firsts}, ends, (first, stop) -> struct(first, stop))"
+    if overlapping:
+        # Shorter chunks are among the runs already, or too short to be removed.
+        spans = f"filter({spans}, span -> span.stop - span.first > {chunking.min_lines})"
+    steps = [*_chunk_ends(chunking).items(), ("spans", F.expr(spans))]
+    steps += _overlapping_spans(chunking).items() if overlapping else []
     rows = texts.select("doc_id", F.split("text", "\n").alias("lines"))
-    for name, step in _chunk_ends(chunking).items():
+    for name, step in steps:
         # Exploding one value keeps Catalyst from copying a step into the next step's lambda.
         rows = rows.withColumn(name, F.explode(F.array(step)))
     chunk = """struct(
-        first AS first_line,
-        stop - first AS n_lines,
-        array_join(slice(lines, first + 1, stop - first), '\n') AS chunk)"""
-    firsts = "slice(array(0) || ends, 1, size(ends))"
-    return rows.selectExpr("doc_id", f"inline(zip_with({firsts}, ends, (first, stop) -> {chunk}))")
+        span.first AS first_line,
+        span.stop - span.first AS n_lines,
+        array_join(slice(lines, span.first + 1, span.stop - span.first), '\n') AS chunk)"""
+    return rows.selectExpr("doc_id", f"inline(transform(spans, span -> {chunk}))")
 
 
 def _later_copies(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """The chunks whose bytes equal those of an earlier chunk. Hashes only pick the suspects."""
-    chunks = line_chunks(texts, chunking).withColumn("hash", F.xxhash64("chunk"))
+    """The chunks whose bytes equal those of one wholly before them. Hashes only pick suspects."""
+    chunks = line_chunks(texts, chunking, overlapping=True).withColumn("hash", F.xxhash64("chunk"))
     repeated = chunks.groupBy("hash").count().where("count > 1").select("hash")
     suspects = sparse_join(chunks, repeated, "hash", "left_semi")
     filled_lines = F.size(F.filter(F.split("chunk", "\n"), lambda line: line.rlike(r"\S")))
@@ -70,17 +102,20 @@ def _later_copies(texts: DataFrame, chunking: Chunking) -> DataFrame:
     place = F.struct("doc_id", "first_line")
     originals = suspects.groupBy("hash", "chunk").agg(F.min(place).alias("original"))
     compared = lookup(suspects, originals, ["chunk", "hash"], "inner")
-    return compared.where(place != F.col("original")).select("doc_id", "first_line", "n_lines")
+    later = "doc_id > original.doc_id OR first_line >= original.first_line + n_lines"
+    return compared.where(later).select("doc_id", "first_line", "n_lines")
 
 
 def _cleaned(documents: DataFrame, chunking: Chunking) -> DataFrame:
-    """`row`, each document with its text cleaned, beside the numbers of chunks and lines cut."""
+    """`row`, each document with its text cleaned, beside the numbers of blocks and lines cut."""
     documents = one_per_id(documents)
     lines = F.expr("sequence(first_line, first_line + n_lines - 1)")
+    blocks = F.expr("bigint(size(array_except(removed, transform(removed, line -> line + 1))))")
     removals = (
         _later_copies(documents.select(*id_and_text()), chunking)
         .groupBy("doc_id")
-        .agg(F.count("*").alias("chunks"), F.flatten(F.collect_list(lines)).alias("removed"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(lines))).alias("removed"))
+        .withColumn("chunks", blocks)
     )
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     rows = sparse_join(rows, removals, "doc_id", "left")
@@ -97,8 +132,9 @@ def _cleaned(documents: DataFrame, chunking: Chunking) -> DataFrame:
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """One row per document: `doc_id`, the cleaned `text`, `removed_chunks` and `removed_lines`.
 
-    Of the chunks that are equal byte for byte, in one document or in many, the first by `doc_id`
-    and line stays. Lines end at a line feed, and the remaining ones are kept as they are.
+    A run of `min_lines` or more lines that are not blank is cut wherever the same bytes stand
+    before it, by `doc_id` and line. Adjacent cut lines count as one of the `removed_chunks`.
+    Lines end at a line feed, and the remaining ones are kept as they are.
 
     Null, empty and one-line texts stay as they are, and a full copy becomes empty. Rows without
     an id are left out, repeated ids count once and other columns are ignored.

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -13,13 +14,32 @@ def pasted_together(count: int) -> list[str]:
     return ["\n".join(line for at in some for line in lines[at : at + 12]) for some in starts]
 
 
-def first_of_each_chunk(documents) -> dict:
-    seen, kept = set(), {}
-    for doc_id, _, _, chunk in rows_of(line_chunks(documents)):
-        removable = sum(bool(line.strip()) for line in chunk.split("\n")) >= 2
-        kept.setdefault(doc_id, []).extend([] if removable and chunk in seen else [chunk])
+def repeated_lines(texts: list[str]) -> set[tuple[int, int]]:
+    """The lines of all blocks, of any length, that stand earlier and have no blank edge."""
+    earliest, repeated = {}, set()
+    for doc_id, text in enumerate(texts):
+        lines = text.split("\n")
+        for first, last in combinations([at for at, line in enumerate(lines) if line.strip()], 2):
+            block = tuple(lines[first : last + 1])
+            if earliest.setdefault(block, (doc_id, last)) < (doc_id, first):
+                repeated |= {(doc_id, at) for at in range(first, last + 1)}
+    return repeated
+
+
+def without_lines(texts: list[str], cut: set[tuple[int, int]]) -> dict:
+    return {
+        i: "\n".join(line for at, line in enumerate(text.split("\n")) if (i, at) not in cut)
+        for i, text in enumerate(texts)
+    }
+
+
+def lines_of_later_chunks(documents) -> set[tuple[int, int]]:
+    seen, later, chunks = set(), set(), rows_of(line_chunks(documents, overlapping=True))
+    for doc_id, first, count, chunk in sorted(set(chunks)):
+        if sum(bool(line.strip()) for line in chunk.split("\n")) >= 2 and chunk in seen:
+            later |= {(doc_id, at) for at in range(first, first + count)}
         seen.add(chunk)
-    return {doc_id: "\n".join(chunks) for doc_id, chunks in kept.items()}
+    return later
 
 
 def test_chunks_cover_each_text_and_have_two_lines(spark):
@@ -42,9 +62,27 @@ def test_a_block_is_cut_alike_wherever_it_is_pasted(spark):
         assert cleaned[doc_id].text.startswith(before) and cleaned[doc_id].text.endswith(after)
 
 
+def test_short_blocks_are_cut_whole_between_any_neighbours(spark):
+    blocks = [prose(10 * lines, lines) for lines in range(1, 9) for _ in range(6)]
+    texts = [f"{prose(20, 100 + i)}\n{each}\n{prose(30, 200 + i)}" for i, each in enumerate(blocks)]
+    cleaned = by_id(remove_repeated_chunks(corpus(spark, texts)))
+    expected = without_lines(texts, repeated_lines(texts))
+    assert {doc_id: row.text for doc_id, row in cleaned.items()} == expected
+    counts = sorted(row[2:] for row in cleaned.values() if row.removed_lines)
+    assert counts == [(1, lines) for lines in range(2, 9) for _ in range(5)]
+
+
+def test_blank_lines_hide_no_repeat_and_a_run_is_no_copy_of_itself(spark):
+    spaced = "\n\na\n\n\nb\n\n"
+    texts = [spaced, spaced, "x\na\n\n\nb\ny", "c\nc\nc", "d\nd\nd\nd\nd"]
+    cleaned = by_id(remove_repeated_chunks(corpus(spark, texts)), "text")
+    assert cleaned == dict(enumerate([spaced, "", "x\ny", "c\nc\nc", "d\nd"]))
+
+
 def test_bytes_decide_even_if_all_chunk_hashes_collide(spark, monkeypatch):
-    documents = corpus(spark, pasted_together(40))
-    expected = first_of_each_chunk(documents)
+    texts = pasted_together(40)
+    documents = corpus(spark, texts)
+    expected = without_lines(texts, repeated_lines(texts) | lines_of_later_chunks(documents))
     assert by_id(remove_repeated_chunks(documents), "text") == expected
     monkeypatch.setattr(F, "xxhash64", lambda column: F.length(column) * 0)
     assert by_id(remove_repeated_chunks(documents), "text") == expected
