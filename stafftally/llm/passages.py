@@ -34,18 +34,20 @@ class Repeats:
 
     min_words: int = 50
     words_per_edit: int = 5  # a passage has at most one edit per so many words
-    seed_words: int = 8
-    seed_spacing: int = 20  # of so many consecutive runs of words, one at least is a seed
+    seed_words: int = 4
+    seed_spacing: int = 1  # of so many consecutive runs of words, one at least is a seed
     max_gap: int = 64  # words that a single seed carries a chain across
+    reach: int = 70  # how far an alignment is extended beyond its outer seeds
 
     def __post_init__(self):
-        if self.seed_words + self.seed_spacing - 1 > self.min_words:
-            raise ValueError("seeds this long or sparse could miss a passage of min_words")
+        if self.seed_words + self.seed_spacing - 1 > self.unedited_words:
+            raise ValueError("seeds this long or sparse could miss a passage with spread edits")
 
     @property
-    def reach(self) -> int:
-        """How far an alignment is extended beyond its outer seeds."""
-        return self.min_words + self.seed_spacing
+    def unedited_words(self) -> int:
+        """Every passage keeps a run of so many words, however its edits are spread."""
+        lengths = range(self.min_words, self.min_words + self.words_per_edit)
+        return min(length // (length // self.words_per_edit + 1) for length in lengths)
 
 
 def _seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
