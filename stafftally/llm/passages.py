@@ -1,155 +1,79 @@
 """Finds and removes passages that repeat, exactly or nearly, what an earlier document says.
 
-Seeds are runs of words chosen by winnowing. Each is joined to its first occurrence only, so a
-passage in a million documents makes a million matches and not their square. The matches of two
-documents are chained, and each chain is aligned on the words themselves.
+Every short run of words is a seed, and is matched with all earlier documents that hold it. The
+matches of two documents are chained, and each chain is aligned on the words themselves.
 
-A seed's first occurrence can be a short quotation that hides a longer repeat between two later
-documents. Wherever an alignment falls short, the full-length windows around its seeds are
-therefore compared across documents as well.
+Common phrases make far more matches than there are words, too many to shuffle. The documents are
+therefore dealt into blocks, and each pair of blocks is matched in one task's memory. The work
+grows with the square of the corpus.
 """
 
-from dataclasses import dataclass
-from itertools import pairwise
+import math
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stafftally.llm.arrays import changes, hash_windows, ranges
-from stafftally.llm.chaining import align_chain, collinear_chains
-from stafftally.llm.tables import sparse_join, stage, texts_of
-from stafftally.llm.tasks import map_rows, map_texts, packed
+from stafftally.llm.passage_search import Block, Repeats, search_block
+from stafftally.llm.tables import sparse_join, stage, stage_and_measure, texts_of
+from stafftally.llm.tasks import map_groups, map_rows, map_texts, packed
 from stafftally.llm.words import split_words
-from stafftally.operators.relational import lookup
+from stafftally.operators.relational import union_all
 
-_PASSAGE = "doc_id long, source_id long, start int, end int, source_start int, source_end int"
+_PASSAGE = (
+    "doc_id long, source_id long, start int, end int, source_start int, source_end int, edits int"
+)
 
 
-@dataclass(frozen=True)
-class Repeats:
-    """What counts as a repeated passage, and how it is looked for."""
-
-    min_words: int = 50
-    words_per_edit: int = 5  # a passage has at most one edit per so many words
-    seed_words: int = 4
-    seed_spacing: int = 1  # of so many consecutive runs of words, one at least is a seed
-    max_gap: int = 64  # words that a single seed carries a chain across
-    reach: int = 70  # how far an alignment is extended beyond its outer seeds
-
-    def __post_init__(self):
-        if self.seed_words + self.seed_spacing - 1 > self.unedited_words:
-            raise ValueError("seeds this long or sparse could miss a passage with spread edits")
-
-    @property
-    def unedited_words(self) -> int:
-        """Every passage keeps a run of so many words, however its edits are spread."""
-        lengths = range(self.min_words, self.min_words + self.words_per_edit)
-        return min(length // (length // self.words_per_edit + 1) for length in lengths)
-
-
-def _seeds(texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """`key` and `place` of each stretch's run with the least hash (Schleimer et al., 2003)."""
-    spacing = repeats.seed_spacing
-
-    def winnow(batch: pa.RecordBatch):
-        words = split_words(batch["text"])
-        keys, lengths = hash_windows(words.hashes(), repeats.seed_words), np.diff(words.bounds)
-        stretches = (lengths - repeats.seed_words - spacing + 2) * (lengths >= repeats.min_words)
-        places = ranges(words.bounds[:-1], stretches)
-        if len(places):
-            places += sliding_window_view(keys, spacing).argmin(axis=1)[places]
-        places = places[changes(places)]
-        rows = np.searchsorted(words.bounds, places, "right") - 1
-        keys, places = keys[places].view(np.int64), places - words.bounds[rows]
-        # Where one word repeats, every run is the least; one per stretch is enough.
-        kept = changes(rows) | changes(keys) | changes(places // spacing)
-        return batch["doc_id"].take(rows[kept]), places[kept], keys[kept]
-
-    return map_texts(texts, winnow, "doc_id long, place int, key long")
-
-
-def _matches(occurrences: DataFrame) -> DataFrame:
-    """Per `doc_id` and `source_id`, the `places` of shared keys and their first `source_places`."""
-    holders = F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
-    shared = occurrences.groupBy("key").agg(*holders).where("source_id < last_id").drop("last_id")
-    shared = stage(lookup(occurrences, shared, ["key"], "inner"), "shared-keys")
-    firsts = shared.where("doc_id = source_id").groupBy("key").agg(F.min("place").alias("first"))
-    return (
-        lookup(shared, firsts, ["key"], "inner")
-        .where("doc_id != source_id OR place != first")
-        .groupBy("doc_id", "source_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "first"))).alias("found"))
-        .selectExpr("doc_id", "source_id", "found.place AS places", "found.first AS source_places")
-    )
-
-
-def _chains(matches: DataFrame, repeats: Repeats) -> DataFrame:
-    def split(doc_id: int, source_id: int, places: list[int], source_places: list[int]):
-        for chain in collinear_chains(list(zip(places, source_places)), repeats.max_gap):
-            yield doc_id, source_id, *zip(*chain)
-
-    schema = "doc_id long, source_id long, places array<int>, source_places array<int>"
-    return map_rows(matches, split, schema)
-
-
-def _with_excerpts(chains: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
-    """Each chain with the words around it in both documents, as 32-bit hashes."""
+def _coded_words(texts: DataFrame, min_words: int) -> DataFrame:
+    """The words of each text that is long enough for a passage, as 32-bit hashes."""
 
     def encode(batch: pa.RecordBatch):
         words = split_words(batch["text"])
         return batch["doc_id"], packed(words.hashes().astype(np.uint32), words.bounds)
 
-    def excerpt(places: str) -> str:
-        first = f"greatest({places}[0] - {reach}, 0)"
-        return f"substring(coded, 4 * {first} + 1, 4 * (array_max({places}) + {reach} - {first}))"
+    coded = map_texts(texts, encode, "doc_id long, coded binary")
+    return coded.where(F.length("coded") >= 4 * min_words)
 
-    involved = chains.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
-    texts = sparse_join(texts, involved, "doc_id", "left_semi")
-    coded = stage(map_texts(texts, encode, "doc_id long, coded binary"), "coded-words")
-    sourced = lookup(chains, coded.toDF("source_id", "coded"), ["source_id"], "inner")
-    sourced = sourced.selectExpr(*chains.columns, f"{excerpt('source_places')} AS source")
-    both = sourced.join(coded, "doc_id")
-    return both.selectExpr(*chains.columns, f"{excerpt('places')} AS words", "source")
 
+def _passages_between(coded: DataFrame, blocks: int, distance: int, repeats: Repeats) -> DataFrame:
+    """The passages between all blocks that lie `distance` apart on a ring of `blocks`."""
 
-def _alignments(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Passages, and for alignments that make none, the hashes of the `windows` from `start` on."""
+    def search(pair: pa.Table):
+        def block(number: int) -> Block:
+            own = pair.filter(pc.field("block") == number).sort_by("doc_id")
+            ids, texts = own["doc_id"].to_numpy(), own["coded"].to_pylist()
+            return Block(ids, texts, repeats.seed_words, len(pair).bit_length())
 
-    def align(doc_id, source_id, places, source_places, words, source):
-        skipped, source_skipped = (max(at[0] - repeats.reach, 0) for at in (places, source_places))
-        chain = [(own - skipped, at - source_skipped) for own, at in zip(places, source_places)]
-        hashes, source = np.frombuffer(words, np.uint32), np.frombuffer(source, np.uint32).tolist()
-        runs = align_chain(hashes.tolist(), source, chain, repeats.words_per_edit, repeats.reach)
-        for anchors, found in runs if doc_id != source_id else [(chain, None)]:
-            if found and found.end - found.start >= repeats.min_words:
-                own = found.start + skipped, found.end + skipped
-                other = found.source_start + source_skipped, found.source_end + source_skipped
-                yield doc_id, source_id, *own, *other, found.edits, None
-            else:
-                start = max(anchors[0][0] - repeats.seed_spacing + 1, 0)
-                around = hashes[start : anchors[-1][0] + repeats.min_words]
-                windows = hash_windows(around, repeats.min_words).view(np.int64)
-                yield doc_id, None, start + skipped, None, None, None, None, windows
+        sides, found = [block(number) for number in pair["block"].unique().to_pylist()], []
+        if len(sides) == 2 or not distance:
+            for texts, sources in zip(sides, sides[::-1]):
+                found += search_block(texts, sources, repeats)
+        return np.array(found, np.int64).reshape(-1, 7).T
 
-    return map_rows(excerpts, align, f"{_PASSAGE}, edits int, windows array<long>")
+    rows = coded.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    pairs = F.array_distinct(F.array("block", (F.col("block") + distance) % blocks))
+    rows = rows.withColumn("pair", F.explode(pairs))
+    # Blocks that lie opposite each other would meet twice.
+    count = distance if 2 * distance == blocks else blocks
+    rows = rows.where(F.col("pair") < count).withColumn("pair", F.col("pair").cast("int"))
+    return map_groups(rows.repartitionById(count, "pair"), ["pair"], search, _PASSAGE)
 
 
-def _hidden_passages(unaligned: DataFrame, min_words: int) -> DataFrame:
-    """The exact passages that the windows of different documents have in common."""
+def _earliest_passages(passages: DataFrame) -> DataFrame:
+    """The passages that hold a word which none from an earlier source, or place, holds."""
 
-    def join_up(doc_id: int, source_id: int, places: list[int], source_places: list[int]):
-        broken = (np.diff(places) > min_words) | (np.diff(places) != np.diff(source_places))
-        for first, end in pairwise([0, *(np.flatnonzero(broken) + 1), len(places)]):
-            own = places[first], places[end - 1] + min_words
-            other = source_places[first], source_places[end - 1] + min_words
-            yield doc_id, source_id, *own, *other, 0
+    def choose(doc_id: int, found: list[dict]):
+        is_open = np.ones(max(passage["end"] for passage in found), bool)
+        for passage in found:
+            if is_open[passage["start"] : passage["end"]].any():
+                is_open[passage["start"] : passage["end"]] = False
+                yield doc_id, *passage.values()
 
-    windows = unaligned.selectExpr("doc_id", "start", "posexplode(windows) AS (step, key)")
-    matches = _matches(windows.selectExpr("doc_id", "start + step AS place", "key"))
-    return map_rows(matches.where("doc_id != source_id"), join_up, f"{_PASSAGE}, edits int")
+    found = F.sort_array(F.collect_list(F.struct(*passages.columns[1:])))
+    return map_rows(passages.groupBy("doc_id").agg(found.alias("found")), choose, _PASSAGE)
 
 
 def find_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -157,18 +81,23 @@ def find_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -
 
     Words `start:end` of `doc_id` match `source_start:source_end` of `source_id` but for `edits`.
     Words lie between ASCII white space, count from 0, and are compared with A to Z lower-cased.
-    Passages may overlap. Repeats within one document are not reported.
+    Passages may overlap, but each adds a word to those of smaller `source_id`. Repeats within
+    one document are not reported.
 
     Null, empty and short texts have no passages. Rows without an id are left out, repeated ids
     count once and other columns are ignored.
     """
-    texts = texts_of(documents)
-    seeds = stage(_seeds(texts, repeats), "seeds")
-    chains = stage(_chains(_matches(seeds), repeats), "chains")
-    excerpts = _with_excerpts(chains, texts, repeats.reach)
-    aligned = stage(_alignments(excerpts, repeats), "alignments")
-    hidden = _hidden_passages(aligned.where("source_id IS NULL"), repeats.min_words)
-    return aligned.where("source_id IS NOT NULL").drop("windows").union(stage(hidden, "hidden"))
+    coded = _coded_words(texts_of(documents), repeats.min_words)
+    coded, size = stage_and_measure(coded, "coded-words", words=F.sum(F.length("coded") / 4))
+    filled = (size["words"] or 1) / repeats.block_words
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    blocks = math.ceil(max(filled, min(cores, 4 * filled)))
+    # Storing each distance by itself keeps only two copies of the words in shuffles at a time.
+    found = [
+        stage(_passages_between(coded, blocks, distance, repeats), "alignments")
+        for distance in range(blocks // 2 + 1)
+    ]
+    return stage(_earliest_passages(union_all(found)), "passages")
 
 
 def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
