@@ -37,7 +37,7 @@ class Disclosure:
     threshold: float = 0.95  # share of the entity's information content that the term tells
     min_documents: int = 2  # fewer documents with both are put down to chance
     general_length: int = 3  # characters that a generalised term keeps
-    everywhere: bool = False  # also hide revealing terms in documents without any identifier
+    everywhere: bool = True  # if false, documents without any identifier keep revealing terms
 
 
 def _hashed_terms(texts: pa.Array, disclosure: Disclosure) -> tuple[Tokens, np.ndarray]:
@@ -168,7 +168,7 @@ def find_private_spans(documents: DataFrame, disclosure: Disclosure = Disclosure
 
     Positions count code points, and `end` is exclusive. `kind` is that of an identifier, or
     'revealing' for a term. Spans of different kinds may overlap. Disclosure is estimated on all
-    documents, but by default those without an identifier are left as they are.
+    documents, and all are searched for revealing terms, whether they hold an identifier or not.
 
     Null and empty texts have no spans. Rows without an id are left out, repeated ids count once
     and other columns are ignored.

@@ -72,6 +72,12 @@ def test_terms_are_hidden_by_how_much_they_tell(spark, everywhere, alone):
     assert by_id(sanitise(documents, spans), "text") == dict(enumerate(expected))
 
 
+def test_a_revealing_term_is_found_in_documents_without_an_identifier(spark):
+    texts = ["ann@mail.example of Zyxville"] * 3 + ["far from Zyxville"] + ["far from of"] * 2000
+    spans = find_private_spans(corpus(spark, texts))
+    assert rows_of(spans.where("doc_id >= 3")) == [(3, "revealing", 9, 17, "[REMOVED]")]
+
+
 def test_terms_count_however_far_they_stand_from_the_identifier(spark):
     filler = " ".join(words(40, 1))
     letters = [f"Zyxville {filler} Quorra ann@mail.example"]
