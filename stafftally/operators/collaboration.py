@@ -1,17 +1,21 @@
 """Who works with whom: between agencies, in pairs, and as a network."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stafftally.functions.counting import sums
 from stafftally.operators import credits, graphs
 from stafftally.operators.credits import Exports
-from stafftally.operators.relational import lookup, salted_lookup
+from stafftally.operators.relational import lookup, number_rows, salted_lookup, union_all
 from stafftally.specs import COLLAB, OWN, RECORD_KEY
 from stafftally.workspace import materialize
 
 # A record's members are paired in blocks of about this many, so that a crowd spans many tasks.
 _BLOCK_MEMBERS = 500
+# Up to so many members are no crowd, and are paired within one row.
+_FEW_MEMBERS = 16
 
 
 def cross_agency_collaboration(exports: Exports) -> DataFrame:
@@ -36,6 +40,35 @@ def cross_agency_collaboration(exports: Exports) -> DataFrame:
     return by_record.join(by_person, pair)
 
 
+def number_people(exports: Exports) -> tuple[Exports, DataFrame]:
+    """The exports with a number in place of each email, and the stored `email` of each `number`.
+
+    The numbers follow the emails' order, so the network operators find the same on either, and
+    shuffle far less on numbers. `with_emails` turns their results back.
+    """
+    owners = credits.owned(exports.records).select(*exports.record_key, "email")
+    accounts = exports.accounts.where("email IS NOT NULL")
+    emails = owners.select("email").union(accounts.select("email"))
+    emails = materialize(emails.distinct(), "emails")
+    people = materialize(number_rows(emails, [], ["email"], "number"), "numbered-emails")
+
+    def numbered(rows: DataFrame, name: str) -> DataFrame:
+        found = salted_lookup(rows, people.hint("merge"), ["email"], "inner")
+        return found.drop("email").withColumnRenamed("number", name)
+
+    records = numbered(owners, "reported_by_email")
+    return replace(exports, records=records, accounts=numbered(accounts, "email")), people
+
+
+def with_emails(rows: DataFrame, people: DataFrame, *columns: str) -> DataFrame:
+    """The rows with emails again in the `columns` that hold numbers from `number_people`."""
+    for column in columns:
+        emails = people.select(F.col("number").alias(column), F.col("email").alias("_email"))
+        rows = lookup(rows, emails.hint("merge"), [column])
+        rows = rows.withColumn(column, F.col("_email")).drop("_email")
+    return rows
+
+
 def memberships(exports: Exports) -> DataFrame:
     """A stored row per record and credited email, saying if it `owns` or `collaborates` on it."""
     roles = (
@@ -49,8 +82,30 @@ def memberships(exports: Exports) -> DataFrame:
     return materialize(roles, "memberships")
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """How many of these records each two emails have in common; `crowd` is a record's size."""
+def _split_by_size(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sorted `emails` of each small record, and the other records' members with its `crowd`."""
+    crowds = members.groupBy(*RECORD_KEY).agg(F.count("*").alias("crowd"))
+    crowds = materialize(crowds.where(F.col("crowd") > _FEW_MEMBERS), "crowds")
+    in_crowd = F.when(F.col("crowd").isNotNull(), F.struct(*RECORD_KEY, "email", "crowd"))
+    gathered = (
+        members.join(crowds, list(RECORD_KEY), "left")
+        .groupBy(*RECORD_KEY, in_crowd.alias("member"))
+        .agg(F.sort_array(F.collect_list("email")).alias("emails"))
+        .where("member IS NOT NULL OR size(emails) > 1")
+    )
+    gathered = materialize(gathered.select("member", "emails"), "gathered-members")
+    crowded = gathered.where("member IS NOT NULL").select("member.*")
+    return gathered.where("member IS NULL").select("emails"), crowded
+
+
+def _small_meetings(records: DataFrame) -> DataFrame:
+    """A row for every two of a record's sorted `emails`."""
+    later = records.selectExpr("emails", "posexplode(emails) AS (place, email_b)")
+    return later.selectExpr("explode(slice(emails, 1, place)) AS email_a", "email_b")
+
+
+def _crowded_meetings(members: DataFrame) -> DataFrame:
+    """A row for every two of these members who are on one record; `crowd` is its size."""
     blocks = F.ceil(F.col("crowd") / _BLOCK_MEMBERS)
     own_block = F.pmod(F.xxhash64("email"), blocks).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
@@ -60,37 +115,40 @@ def _meetings(members: DataFrame) -> DataFrame:
         left.hint("merge")
         .join(right, [*RECORD_KEY, "block"])
         .where("email_a < email_b")
-        .groupBy("email_a", "email_b")
-        .agg(F.count("*").alias("meetings"))
+        .select("email_a", "email_b")
     )
 
 
 def frequent_pairs(members: DataFrame) -> DataFrame:
     """From `memberships`, every two people with at least two records in common, exactly.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each person's most crowded
-    record is set aside; two people who share two records still meet on another one. So a record
-    that lists everybody produces no pairs of its own. Of the two records that a pair set aside,
-    only the less crowded can be common to both, and one lookup settles that.
+    Small records are paired outright, and crowded ones by prefix filtering (Chaudhuri, Ganti and
+    Kaushik, 2006). Each person's most crowded one is set aside; two people who share two records
+    still meet on another one. So a record that lists everybody produces no pairs of its own. Of
+    the two records that a pair set aside, only the less crowded can be common to both, and one
+    lookup settles that.
     """
-    crowds = members.groupBy(*RECORD_KEY).agg(F.count("*").alias("crowd"))
-    sized = lookup(members.select(*RECORD_KEY, "email"), crowds, RECORD_KEY)
-    sized = materialize(sized, "sized-memberships")
+    small, crowded = _split_by_size(members)
     record = F.struct("crowd", *RECORD_KEY)
-    people = sized.groupBy("email").agg(F.count("*").alias("records"), F.max(record).alias("aside"))
-    people = materialize(people, "people")
+    asides = crowded.groupBy("email").agg(F.max(record).alias("aside"))
+    people = members.groupBy("email").agg(F.count("*").alias("records"))
+    people = materialize(people.join(asides, "email", "left"), "people").hint("merge")
 
-    in_company = sized.where("crowd > 1")
-    pairs = _meetings(salted_lookup(in_company, people, ["email"]).where(record != F.col("aside")))
+    not_aside = salted_lookup(crowded, people, ["email"]).where(record != F.col("aside"))
+    meetings = _small_meetings(small).union(_crowded_meetings(not_aside))
+    pairs = meetings.groupBy("email_a", "email_b").agg(F.count("*").alias("meetings"))
     for side in "ab":
         details = people.toDF(*(f"{name}_{side}" for name in people.columns))
-        hubs_in = in_company.withColumnRenamed("email", f"email_{side}")
+        hubs_in = members.withColumnRenamed("email", f"email_{side}")
         pairs = salted_lookup(pairs, details, [f"email_{side}"], sample_from=hubs_in)
-    open_question = pairs.withColumn("aside", F.least("aside_a", "aside_b")).selectExpr(
+        pairs = pairs.where(f"meetings > 1 OR aside_{side} IS NOT NULL")
+    pairs, in_doubt = materialize(pairs, "pairs"), F.isnotnull("aside_a") & F.isnotnull("aside_b")
+    open_question = pairs.where(in_doubt).withColumn("aside", F.least("aside_a", "aside_b"))
+    open_question = open_question.selectExpr(
         "*", "aside.module_no", "aside.record_id", "if(aside = aside_a, email_b, email_a) AS email"
     )
     return (
-        lookup(open_question, in_company, [*RECORD_KEY, "email"])
+        union_all([lookup(open_question, crowded, [*RECORD_KEY, "email"]), pairs.where(~in_doubt)])
         .withColumn("shared_records", F.expr("meetings + if(crowd IS NULL, 0, 1)"))
         .where("shared_records >= 2")
         .withColumn("overlap", F.expr("shared_records / (records_a + records_b - shared_records)"))

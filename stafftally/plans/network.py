@@ -7,8 +7,10 @@ from stafftally.sources.tables import InputTables
 from stafftally.specs import POSITION
 
 
-def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
-    return collaboration.memberships(InputTables(spark, data_dir).exports())
+def _memberships(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The memberships of numbered people, and the people's emails."""
+    exports, people = collaboration.number_people(InputTables(spark, data_dir).exports())
+    return collaboration.memberships(exports), people
 
 
 def cross_agency_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,21 +21,27 @@ def cross_agency_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of people who repeatedly work on the same records, and how far they overlap."""
-    return collaboration.frequent_pairs(_memberships(spark, data_dir))
+    members, people = _memberships(spark, data_dir)
+    pairs = collaboration.frequent_pairs(members)
+    return collaboration.with_emails(pairs, people, "email_a", "email_b")
 
 
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """People in groups that mutual collaboration connects, which shows who is isolated."""
-    return collaboration.mutual_groups(_memberships(spark, data_dir))
+    members, people = _memberships(spark, data_dir)
+    groups = collaboration.mutual_groups(members)
+    return collaboration.with_emails(groups, people, "email", "group_email")
 
 
 def collaboration_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each person is in the network of who lists whom as a collaborator."""
-    return collaboration.influence(_memberships(spark, data_dir))
+    members, people = _memberships(spark, data_dir)
+    return collaboration.with_emails(collaboration.influence(members), people, "email")
 
 
 def collaboration_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams that people really work in, compared with their units on the rosters."""
     positions = InputTables(spark, data_dir).roster(POSITION)
-    teams = collaboration.teams(_memberships(spark, data_dir))
+    members, people = _memberships(spark, data_dir)
+    teams = collaboration.with_emails(collaboration.teams(members), people, "email", "team_email")
     return collaboration.teams_against_units(teams, positions)

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from stafftally.operators import collaboration, graphs
+from stafftally.operators.credits import Exports
 from stafftally.plans import network
 from tests.comparing import assert_same_rows, rows_of
 from tests.tables import frame
@@ -67,6 +68,38 @@ def test_a_record_that_lists_everybody_yields_no_pairs_of_its_own(spark):
     assert rows_of(collaboration.frequent_pairs(members)) == [("7", "8", 2, 1.0)]
 
 
+def test_small_records_never_enter_the_join_of_members_with_members(spark, monkeypatch):
+    joined, join = [], collaboration._crowded_meetings
+
+    def watched(members):
+        joined.extend(rows_of(members, "record_id"))
+        return join(members)
+
+    monkeypatch.setattr(collaboration, "_crowded_meetings", watched)
+    sizes = [40, 30, 3, 2, 2]
+    rows = [(0, at, f"p{n:02}", False, True) for at, size in enumerate(sizes) for n in range(size)]
+    pairs = rows_of(collaboration.frequent_pairs(frame(spark, MEMBERS, rows)))
+    assert joined == [(1,)] * 30
+    assert len(pairs) == 30 * 29 / 2
+    assert pairs[:3] == [("p00", "p01", 5, 1.0), ("p00", "p02", 3, 0.6), ("p00", "p03", 2, 0.4)]
+
+
+def test_numbers_stand_for_emails_in_code_point_order(spark):
+    key = "module_no bigint, record_id bigint"
+    owners = [(0, 1, "\U0001d518"), (0, 1, "b"), (0, 2, "b"), (0, 2, "b"), (0, 3, None)]
+    accounts = [("A", "\uff21", 1), ("A", "B", 1), (None, "b", 1), ("A", "c", 0), ("A", None, 1)]
+    exports = Exports(
+        frame(spark, f"{key}, reported_by_email string", owners),
+        frame(spark, f"{key}, user_name string", [(0, 1, "A"), (0, 2, None), (0, None, "A")]),
+        frame(spark, "full_name string, email string, is_active int", accounts),
+    )
+    numbered, people = collaboration.number_people(exports)
+    emails = ["B", "b", "c", "\uff21", "\U0001d518"]
+    assert rows_of(people, "number", "email") == list(enumerate(emails, 1))
+    members = collaboration.with_emails(collaboration.memberships(numbered), people, "email")
+    assert rows_of(members) == rows_of(collaboration.memberships(exports))
+
+
 def test_planted_teams_are_found_despite_a_shared_account(spark):
     chance = random.Random(2)
     planted = [[f"team{t}-{n}" for n in range(size)] for t, size in enumerate([2, 3, 6, 9, 14])]
