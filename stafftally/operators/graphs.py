@@ -24,6 +24,8 @@ from stafftally.parallel import spread
 from stafftally.workspace import materialize, materialize_and_measure
 
 _EDGES_PER_TASK = 5_000_000
+# Below this share of restless nodes, finding their neighbours costs less than counting all votes.
+_FEW_RESTLESS = 0.05
 
 
 def both_ways(edges: DataFrame, *carried: str) -> DataFrame:
@@ -92,13 +94,14 @@ def _numbered(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]
     nodes' order, so that nothing depends on how the rows were partitioned.
     """
     ids = materialize(number_rows(nodes.select("node"), [], ["node"], "id"), "node-ids")
-    arcs = salted_lookup(edges, ids, ["node"], "inner")
-    arcs = salted_lookup(arcs, ids.toDF("neighbour", "to"), ["neighbour"], "inner", edges)
+    merged = ids.hint("merge")
+    arcs = salted_lookup(edges, merged, ["node"], "inner")
+    arcs = salted_lookup(arcs, merged.toDF("neighbour", "to"), ["neighbour"], "inner", edges)
     return ids, arcs.select("id", "to", "weight")
 
 
 @contextmanager
-def pinned(arcs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def pinned(arcs: DataFrame) -> Iterator[Callable[..., DataFrame]]:
     """A function that joins a row per `id` onto the arcs, and never shuffles the arcs again.
 
     They are partitioned once, with hubs salted, and cached. A lost partition is rebuilt from their
@@ -110,8 +113,9 @@ def pinned(arcs: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     arcs = arcs if is_hub is None else with_one_salt(arcs, is_hub)
     arcs = spread(arcs, *keys, tasks=found["arcs"] / _EDGES_PER_TASK).sortWithinPartitions(*keys)
 
-    def along_arcs(state: DataFrame) -> DataFrame:
-        return arcs.join(state if is_hub is None else with_every_salt(state, is_hub), keys, "left")
+    def along_arcs(state: DataFrame, how: str = "left") -> DataFrame:
+        state = state if is_hub is None else with_every_salt(state, is_hub)
+        return arcs.join(state, keys, how)
 
     try:
         arcs.persist().count()
@@ -161,25 +165,52 @@ def _favourites(votes: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
+def _favourites_again(along_ties: Callable[..., DataFrame], choices: DataFrame) -> DataFrame:
+    """The next `_favourites`, counting votes only for nodes that waited or saw a neighbour move.
+
+    Any other node already follows its favourite, and gets the same votes as before.
+    """
+    # With the filter that joins imply written out, all three joins share one shuffle of these.
+    leaders = choices.where("id IS NOT NULL").select("id", "leader").hint("merge")
+    moved = choices.where("leader != current").select("id").hint("merge")
+    waited = choices.where("leader != favourite").select("id")
+    stirred = along_ties(moved, "left_semi").selectExpr("to AS id").union(waited)
+    stirred = stirred.distinct().hint("merge")
+    asked = along_ties(stirred, "left_semi").selectExpr("to AS id", "id AS to", "weight")
+    counted = _favourites(asked.join(leaders, "id"), leaders.join(stirred, "id", "left_semi"))
+    return leaders.join(counted, "id", "left").selectExpr(
+        "id", "coalesce(favourite, leader) AS favourite", "leader AS current"
+    )
+
+
 def communities(nodes: DataFrame, edges: DataFrame, max_passes: int = 500) -> DataFrame:
     """`nodes` with `group`, the least node of their community, and its `group_size`.
 
     This is label propagation on edges with a `weight`, each given in one direction. Nodes start
     out with their closest neighbour and keep joining the community that they are tied to most,
     until nobody would move. In each pass a different quarter of them waits, or close nodes would
-    swap places for ever. Not to settle within `max_passes` is an error.
+    swap places for ever. Once few are restless, votes are counted again only around those. Not to
+    settle within `max_passes` is an error.
     """
-    ids, ties = _numbered(nodes, materialize(both_ways(edges, "weight"), "ties"))
-    closest = F.min_by("to", F.struct(-F.col("weight"), "to"))
-    leaders = materialize(ties.groupBy("id").agg(F.least("id", closest).alias("leader")), "leaders")
-    restless = F.count_if(F.col("favourite") != F.col("current"))
+    ids, ties = _numbered(nodes, materialize(edges.select("node", "neighbour", "weight"), "ties"))
+    ties = both_ways(ties.toDF("node", "neighbour", "weight"), "weight").toDF(*ties.columns)
+    closest = F.least("id", F.min_by("to", F.struct(-F.col("weight"), "to"))).alias("leader")
+    counts = {"restless": F.count_if(F.col("favourite") != F.col("current")), "all": F.count("*")}
     with pinned(ties) as along_ties:
+        ties = along_ties(ids.select("id").hint("merge"), "left_semi")
+        leaders = materialize(ties.groupBy("id").agg(closest), "leaders")
+        choices, few_move = None, False
         for seed in range(max_passes):
-            choices = _favourites(along_ties(leaders), leaders)
-            choices, step = materialize_and_measure(choices, "communities", restless=restless)
+            if few_move:
+                choices = _favourites_again(along_ties, choices)
+            else:
+                choices = _favourites(along_ties(leaders.hint("merge")), leaders)
+            choices, step = materialize_and_measure(choices, "communities", **counts)
             # As text, the seed stays out of the generated code, which all passes then share.
             waits = f"pmod(xxhash64('{seed}', id), 4) = 0"
-            leaders = choices.selectExpr("id", f"if({waits}, current, favourite) AS leader")
+            choices = choices.selectExpr("*", f"if({waits}, current, favourite) AS leader")
+            leaders = choices.select("id", "leader")
             if not step["restless"]:
                 return _named_groups(nodes, ids.join(leaders, "id").drop("id"))
+            few_move = step["restless"] < _FEW_RESTLESS * step["all"]
     raise RuntimeError(f"the communities did not settle in {max_passes} passes")

@@ -134,6 +134,24 @@ def test_communities_settle_completely_or_fail(spark):
         graphs.communities(*graph, max_passes=1)
 
 
+def test_settled_nodes_are_not_counted_again(spark, monkeypatch):
+    settled = [(n + a, n + b, 1) for n in range(10, 410, 4) for a, b in combinations(range(4), 2)]
+    edges = [*settled, *((n, n + 1, 9 - n) for n in range(3))]
+    schema = "node long, neighbour long, weight int"
+    graph = spark.range(410).toDF("node"), frame(spark, schema, edges)
+    counted, favourites = [], graphs._favourites
+
+    def watched(votes, leaders):
+        counted.append(votes.count())
+        return favourites(votes, leaders)
+
+    monkeypatch.setattr(graphs, "_favourites", watched)
+    groups = dict(rows_of(graphs.communities(*graph), "node", "group"))
+    expected = [0, 0, 0, 0, *range(4, 10), *(n - (n - 10) % 4 for n in range(10, 410))]
+    assert groups == dict(enumerate(expected))
+    assert counted[0] == 2 * len(edges) and 0 < max(counted[1:]) <= 6
+
+
 def test_teams_are_compared_with_their_main_unit(spark):
     teams = [(email, "a", 4) for email in "abcd"] + [("e", "e", 1)]
     posts = [(1, "9", "a"), (1, "9", "a"), (1, "2", "b"), (1, "9", "b")]
