@@ -27,6 +27,12 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return file_system, posixpath.join(root, inner)
 
 
+def list_folder(path: str) -> list[fs.FileInfo]:
+    """What lies directly in the folder."""
+    file_system, location = _locate(path)
+    return file_system.get_file_info(fs.FileSelector(location))
+
+
 def open_file(path: str) -> pa.NativeFile:
     """A stream of the file's bytes as they are stored."""
     file_system, location = _locate(path)

@@ -5,19 +5,29 @@ and file_bytes or file_path. A faulty file is reported and set aside; it never s
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from stafftally.files import list_folder, read_file
 from stafftally.functions import cells
 from stafftally.operators.relational import lookup, union_all
 from stafftally.parallel import core_count, spread, stored_bytes
 from stafftally.sources import xlsx
 from stafftally.sources.sheets import CellType, SheetTable, file_names
-from stafftally.workspace import materialize, materialize_and_measure, new_folder, write_table
+from stafftally.workspace import (
+    materialize,
+    materialize_and_measure,
+    new_folder,
+    qualified_path,
+    write_table,
+)
 
 FILE_COLUMNS = ("file_id", "tenant_id", "file_name")
 HEADER_ROWS_FILE = "header_rows.jsonl"
@@ -25,6 +35,7 @@ MISSING_FILE = "missing_file"
 
 # Decoding so many bytes of workbooks keeps a task busy for about a minute.
 _BYTES_PER_TASK = 32 << 20
+_FOLDERS_PER_TASK = 1000
 
 # Day 0 in workbooks that use the 1904 date system.
 _EPOCH_1904 = date(1904, 1, 1)
@@ -49,6 +60,56 @@ def _with_listed_header_rows(files: DataFrame, folder: str) -> DataFrame:
     return spread(joined, "file_id", tasks=(found["size"] or 0) / _BYTES_PER_TASK)
 
 
+def _tenant_folders(root: str) -> list[str]:
+    """The names of the tenants' subfolders, or none if only Spark's readers can open the path."""
+    try:
+        names = [entry.base_name for entry in list_folder(root) if not entry.is_file]
+    except (OSError, pa.ArrowException):
+        return []
+    return [name for name in names if name.startswith("tenant_id=")]
+
+
+def _list_in_tasks(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """The workbooks in the tenants' folders, each with the `listed_row` of its headers, if any.
+
+    Spark's readers would bring every file's status together in one process. Like them, this
+    passes over hidden and empty files.
+    """
+    schema = "folder string, file_name string, modified long, size long, listed_rows array<int>"
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def workbooks_in(folder: str) -> Iterator[tuple]:
+        found = {file.base_name: file for file in list_folder(f"{root}/{folder}") if file.is_file}
+        listed = {}
+        if HEADER_ROWS_FILE in found:
+            lines = read_file(f"{root}/{folder}/{HEADER_ROWS_FILE}").splitlines()
+            for line in map(json.loads, filter(bytes.strip, lines)):
+                listed.setdefault(line.get("file_name"), []).append(line.get("header_row"))
+        for name, file in found.items():
+            if name.endswith(".xlsx") and not name.startswith((".", "_")) and file.size:
+                yield folder, name, file.mtime_ns // 10**6, file.size, listed.get(name)
+
+    def list_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if rows := [row for name in batch["folder"].to_pylist() for row in workbooks_in(name)]:
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=fields)
+
+    names = spark.createDataFrame(pa.table({"folder": folders}))
+    names = spread(names, "folder", tasks=len(folders) / _FOLDERS_PER_TASK)
+    path = F.concat_ws("/", F.lit(root), "folder", "file_name")
+    files = names.mapInArrow(list_all, schema).select(
+        F.xxhash64(path).alias("file_id"),
+        F.substring_index("folder", "=", -1).cast("bigint").alias("tenant_id"),
+        "file_name",
+        F.timestamp_millis("modified").cast("timestamp_ntz").alias("received_at"),
+        "size",
+        path.alias("file_path"),
+        F.array_max("listed_rows").alias("listed_row"),
+    )
+    files, found = materialize_and_measure(files, "files", size=F.sum("size"))
+    return spread(files, "file_id", tasks=(found["size"] or 0) / _BYTES_PER_TASK)
+
+
 def read_workbook_folder(
     spark: SparkSession, folder: str, header_rows: Mapping[str, int] | None = None
 ) -> DataFrame:
@@ -58,6 +119,12 @@ def read_workbook_folder(
     `header_rows` gives another row for a file name. A `HEADER_ROWS_FILE` beside the files
     overrides both, with a JSON line of file_name and header_row for any of them.
     """
+    header_row = F.coalesce(_by_file_name(header_rows or {}, "int"), F.lit(1))
+    root = qualified_path(spark, folder)
+    if tenants := _tenant_folders(root):
+        files = _list_in_tasks(spark, root, tenants)
+        files = files.withColumn("header_row", F.coalesce("listed_row", header_row))
+        return files.drop("listed_row")
     reader = spark.read.format("binaryFile")
     found = reader.load(folder, pathGlobFilter="*.xlsx")
     tenant = F.col("tenant_id") if "tenant_id" in found.columns else F.lit(0)
@@ -70,7 +137,6 @@ def read_workbook_folder(
         F.col("path").alias("file_path"),
         F.col("content").alias("file_bytes"),
     )
-    header_row = F.coalesce(_by_file_name(header_rows or {}, "int"), F.lit(1))
     files = files.withColumn("header_row", header_row)
     if reader.load(folder, pathGlobFilter=HEADER_ROWS_FILE).isEmpty():
         return files.drop("file_path")

@@ -136,6 +136,31 @@ def test_workbooks_can_be_read_from_tenant_folders(spark, tmp_path):
     assert loaded.rejections.isEmpty()
 
 
+def test_tenant_folders_are_listed_without_a_task_for_each(spark, tmp_path):
+    context, count = spark.sparkContext, 20 * spark.sparkContext.defaultParallelism + 40
+    listing = '{"file_name": "A.xlsx", "header_row": 3}\n\n{"file_name": "A.xlsx"}'
+    contents = dict.fromkeys(["A.xlsx", "B.xlsx", "C %.xlsx", "_A.xlsx", ".A.xlsx", "A.csv"], "xy")
+    for tenant in range(count):
+        (folder := tmp_path / f"tenant_id={tenant}").mkdir()
+        for name, text in (contents | {"E.xlsx": "", workbooks.HEADER_ROWS_FILE: listing}).items():
+            (folder / name).write_text(text)
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        files = workbooks.read_workbook_folder(spark, str(tmp_path), {"A.xlsx": 2, "B.xlsx": 2})
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path)))
+    stages = filter(None, (tracker.getStageInfo(n) for job in jobs for n in job.stageIds))
+    assert 0 < sum(stage.numCompletedTasks for stage in stages) < count / 2
+    assert rows_of(files, "tenant_id", "file_name", "header_row", "size") == [
+        (tenant, name, header_row, 2)
+        for tenant in range(count)
+        for name, header_row in [("A.xlsx", 3), ("B.xlsx", 2), ("C %.xlsx", 1)]
+    ]
+
+
 def test_tenants_are_served_apart_and_failures_stop_no_one(spark, tmp_path):
     people = {
         "Position Staff List": [[7, None, "Ames, Ana", "a@e.org"], [7, None, " N/A", "v@e.org"]],
