@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.log.level": "OFF",
+            # Tests of cost add up their stages, so none may be forgotten while they run.
+            "spark.ui.retainedStages": "100000",
         }
     )
 
