@@ -55,6 +55,20 @@ def test_key_filter_passes_all_its_keys_and_few_others(spark):
     assert passed[:1000].tolist() == list(range(1000)) and len(passed) < 1005
 
 
+def test_the_bitmap_of_a_join_takes_a_few_bytes_a_key(spark, monkeypatch):
+    sizes, condition = [], KeyFilter.condition
+
+    def measured(wanted, *arguments):
+        sizes.append(wanted.bits.nbytes)
+        return condition(wanted, *arguments)
+
+    monkeypatch.setattr(KeyFilter, "condition", measured)
+    documents = spark.range(60_000).toDF("doc_id")
+    rest = without_ids(documents, documents.where("doc_id % 3 = 0"))
+    assert sorted(by_id(rest)) == [doc_id for doc_id in range(60_000) if doc_id % 3]
+    assert 0 < max(sizes) <= 16 * 20_000
+
+
 @pytest.mark.parametrize("links_per_task", [10, 1000])
 def test_components_are_the_same_in_one_task_and_across_many(spark, links_per_task):
     nodes = random.Random(0).sample(range(-100, 100), 60)
